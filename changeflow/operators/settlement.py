@@ -81,7 +81,7 @@ def _deciding_book() -> Column:
 
 
 def _settle_between_books(accounts: DataFrame, routed: DataFrame, passes: int) -> DataFrame | None:
-    crosses = F.col("src_book") != F.col("dst_book")
+    crosses = (F.col("src_book") != F.col("dst_book")) & (F.col("amount") > 0)
     entries = [
         _openings(accounts, F.col(BOOK)),
         _requests(routed, _deciding_book(), F.when(crosses, OUTGOING_TRANSFER).otherwise(TRANSFER)),
