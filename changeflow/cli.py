@@ -26,7 +26,9 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(plan=plan)
         command.add_argument("--input", required=True, help="folder of the input tables")
-        command.add_argument("--output", help="folder to publish to; without it, preview the result")
+        command.add_argument(
+            "--output", help="folder to publish to; without it, preview the result"
+        )
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         _add_plan_options(command, plan)
     return parser

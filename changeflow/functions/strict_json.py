@@ -6,27 +6,18 @@ the first value and turns any value into a string.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructType,
-)
-
-from changeflow.functions.predicates import all_of, any_of, holds
-
-# The kinds of JSON value, as `schema_of_variant` names them, that each column type accepts.
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from changeflow.functions.predicates import all_of
+
+# The kinds of JSON value, as `schema_of_variant` names them, that each scalar type accepts.
 _ACCEPTED_KINDS = {
-    LongType: ("BIGINT",),
-    DoubleType: ("BIGINT", "DECIMAL", "DOUBLE"),
-    StringType: ("STRING",),
-    BooleanType: ("BOOLEAN",),
-    ArrayType: ("ARRAY",),
-    StructType: ("OBJECT",),
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "string": ["STRING"],
+    "boolean": ["BOOLEAN"],
 }
+_NULL_KIND = "VOID"
 
 
 def parse_strict(text: Column) -> Column:
@@ -43,39 +34,35 @@ def parse_strict(text: Column) -> Column:
     return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
+def is_object(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
 def member(value: Column, name: str) -> Column:
     """An object's member, by its exact name; null if it is absent or the value is no object."""
     return F.try_variant_get(value, f'$["{name}"]', "variant")
 
 
-def is_kind(value: Column, column_type: type[DataType]) -> Column:
-    """Whether the value itself, regardless of what it contains, suits this kind of column."""
-    kind = F.schema_of_variant(value)
-    return holds(any_of(*(kind.startswith(name) for name in _ACCEPTED_KINDS[column_type])))
-
-
 def fits(value: Column, data_type: DataType) -> Column:
     """Whether the value has the type throughout. Nulls, absent and unknown members all pass."""
-    contents = []
+    is_null = value.isNull() | F.is_variant_null(value)
     if isinstance(data_type, StructType):
-        contents = [fits(member(value, field.name), field.dataType) for field in data_type]
-    elif isinstance(data_type, ArrayType):
-        contents = [F.forall(_elements(value), lambda item: fits(item, data_type.elementType))]
-    typed = all_of(is_kind(value, type(data_type)), *contents)
-    return value.isNull() | F.is_variant_null(value) | typed
+        members = all_of(*(fits(member(value, field.name), field.dataType) for field in data_type))
+        return F.when(is_object(value), members).otherwise(is_null)
+    if isinstance(data_type, ArrayType):
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        return F.coalesce(
+            F.forall(elements, lambda item: fits(item, data_type.elementType)), is_null
+        )
+    kind = F.coalesce(F.substring_index(F.schema_of_variant(value), "(", 1), F.lit(_NULL_KIND))
+    return kind.isin(_NULL_KIND, *_ACCEPTED_KINDS[data_type.simpleString()])
 
 
-def extract(value: Column, data_type: DataType) -> Column:
-    """The value as a column of the type. Whatever has another type becomes null, unconverted."""
-    if isinstance(data_type, StructType):
-        fields = [extract(member(value, f.name), f.dataType).alias(f.name) for f in data_type]
-        result = F.struct(*fields)
-    elif isinstance(data_type, ArrayType):
-        result = F.transform(_elements(value), lambda item: extract(item, data_type.elementType))
-    else:
-        result = F.try_variant_get(value, "$", data_type.simpleString())
-    return F.when(is_kind(value, type(data_type)), result)
+def convert(value: Column, data_type: DataType) -> Column:
+    """The value as a column of the type. Meant for values that `fits` has passed."""
+    return F.try_variant_get(value, "$", data_type.simpleString())
 
 
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
+def extract(value: Column, data_type: DataType) -> Column:
+    """The value as a column of the type, or null if it has another type."""
+    return F.when(fits(value, data_type), convert(value, data_type))

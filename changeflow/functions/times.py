@@ -4,10 +4,20 @@ Spark's `date_format`, `date_trunc` and `timestamp_diff` first place such a time
 zone, which moves it by an hour if a clock change skips it there. Nothing here uses them.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def wall_clock(iso_time: str) -> Column:
+    """A literal time, such as `2025-03-22` or `2025-03-22T14:05`."""
+    moment = datetime.fromisoformat(iso_time)
+    if moment.tzinfo is not None:
+        raise ValueError(f"Logged times have no time zone, but {iso_time!r} names one.")
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def iso_text(ts: Column) -> Column:
     """Like `2025-03-03 14:05:09`."""
     return F.substring_index(ts.cast("string"), ".", 1)
@@ -55,4 +65,4 @@ def minutes_between(start: Column, end: Column) -> Column:
 
 def period_number(ts: Column, seconds: int) -> Column:
     """Which of the consecutive periods of that length the time falls in."""
-    return F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), ts) / seconds)
+    return F.floor(seconds_between(wall_clock("1970-01-01"), ts) / seconds)

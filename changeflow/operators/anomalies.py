@@ -17,7 +17,7 @@ from changeflow.sources.scratch import materialize
 PRIOR_EVENTS = 10
 PRIOR_DAYS = 1
 # Keeps the variance of the surprise positive for a user who is equally active at all hours.
-MIN_SURPRISE_VARIANCE = 0.25
+MIN_SURPRISE_VARIANCE = 0.5
 
 
 def score_user_days(log: DataFrame, signals: Mapping[str, Column], threshold: float) -> DataFrame:
@@ -56,9 +56,15 @@ def score_user_days(log: DataFrame, signals: Mapping[str, Column], threshold: fl
         "events",
         *signals,
         *(F.round(mean, 2).alias(f"usual_{name}") for name, mean in usual.items()),
-        *(F.round(F.greatest(z, F.lit(0.0)), 2).alias(f"{name}_score") for name, z in scores.items()),
+        *(
+            F.round(F.greatest(z, F.lit(0.0)), 2).alias(f"{name}_score")
+            for name, z in scores.items()
+        ),
+    )
+    highest = F.greatest(
+        F.lit(None),
+        *(F.struct(F.col(f"{n}_score").alias("z"), F.lit(n).alias("name")) for n in scores),
     )
-    highest = F.greatest(F.lit(None), *(F.struct(F.col(f"{n}_score").alias("z"), F.lit(n).alias("name")) for n in scores))
     return scored.withColumns({
         "score": highest["z"],
         "reason": F.when(highest["z"] > 0, highest["name"]),

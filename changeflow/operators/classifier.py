@@ -1,70 +1,87 @@
-"""A multinomial naive Bayes classifier for text, kept as tables.
+"""A naive Bayes classifier for short texts.
 
-The model has one row per term and label seen together, so it stays distributed however large the
-vocabulary grows. Log-probabilities are stored as whole millionths: their sums are then the same
-in any order, and equal texts always get equal predictions.
+Most words, such as authors' names, say nothing about the label and only add noise. A G-test keeps
+those whose labels depart from the overall mix. The model is bounded in terms and labels, so it can
+be broadcast whatever the data's size. Its weights are whole numbers: their sums are the same in
+any order, and equal texts always get equal predictions.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.joins import attach
 from changeflow.sources.scratch import materialize
 
-SMOOTHING = 0.5
-MILLIONTHS = 1_000_000
+MAX_TERMS = 20_000
+MAX_LABELS = 50
+# A label with fewer examples than this share of the commonest one's is taken for a typing error.
+MIN_LABEL_SHARE = 0.02
+# A term is kept if its G statistic reaches this multiple of what chance alone would give.
+MIN_EVIDENCE = 1.5
+# Every term also counts as seen in this many examples with the overall mix of labels.
+PRIOR_EXAMPLES = 5
 
 
 @dataclass(frozen=True)
-class NaiveBayes:
-    """`weights` has, per `term` and `label`, the label's `prior`, the cost to it of `any_term`,
-    and the `gain` of this term over one never seen with it."""
+class TextClassifier:
+    """Each label's share of the examples, and per `term` its `weights` for the labels in turn."""
 
-    weights: DataFrame
-    commonest_label: str | None
+    shares: dict[str, float]
+    weights: DataFrame | None
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "NaiveBayes":
-        """Learn from rows of a `label` and a list of `terms`."""
-        # The null term, which every example gets, counts the examples of each label.
-        term = F.explode(F.array_append("terms", F.lit(None).cast("string"))).alias("term")
-        counts = materialize(examples.select("label", term).groupBy("label", "term").count())
-        is_term = F.col("term").isNotNull()
+    def fit(cls, examples: DataFrame, label: str) -> "TextClassifier":
+        """Learn from rows that have a non-null label and a list of `terms`."""
+        ranked = examples.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_LABELS)
+        sizes = {
+            name: size for name, size in ranked if size >= MIN_LABEL_SHARE * ranked[0]["count"]
+        }
+        shares = {name: size / sum(sizes.values()) for name, size in sizes.items()}
+        if not shares:
+            return cls(shares, None)
 
-        vocabulary = counts.agg(F.greatest(F.count_distinct("term"), F.lit(1))).scalar()
-        labels = counts.groupBy("label").agg(
-            F.sum(F.when(~is_term, F.col("count"))).alias("examples"),
-            F.sum(F.when(is_term, F.col("count"))).alias("terms"),
+        per_label = F.array(*(F.count_if(F.col(label) == name) for name in shares))
+        counts = (
+            examples.where(F.col(label).isin(*shares))
+            .select(label, F.explode(F.array_distinct("terms")).alias("term"))
+            .groupBy("term")
+            .agg(F.count("*").alias("total"), per_label.alias("counts"))
         )
-        weights = attach(counts.where(is_term), labels, ["label"]).select(
-            "term",
-            "label",
-            _log(F.col("examples")).alias("prior"),
-            _log(SMOOTHING / (F.col("terms") + SMOOTHING * vocabulary)).alias("any_term"),
-            _log(1 + F.col("count") / SMOOTHING).alias("gain"),
+        g_terms, weights, total = [], [], F.col("total")
+        for index, share in enumerate(shares.values()):
+            count = F.col("counts")[index]
+            g_terms.append(F.zeroifnull(2 * count * F.log(count / (total * share))))
+            weights.append(_log((count / share + PRIOR_EXAMPLES) / (total + PRIOR_EXAMPLES)))
+        telling = (
+            counts.withColumn("g", reduce(operator.add, g_terms))
+            .where(F.col("g") >= MIN_EVIDENCE * (len(shares) - 1))
+            .orderBy(F.desc("g"), "term")
+            .limit(MAX_TERMS)
         )
-        commonest = counts.where(~is_term).orderBy(F.desc("count"), "label").first()
-        return cls(weights, commonest and commonest["label"])
+        return cls(shares, materialize(telling.select("term", F.array(*weights).alias("weights"))))
 
-    def predict(self, documents: DataFrame, key: str) -> DataFrame:
-        """Add a `prediction` to rows of a unique `key` and a list of `terms`.
-
-        It is the likeliest label seen with any of the terms, or failing that the commonest.
-        """
-        evidence = documents.select(key, F.size("terms").alias("length"), F.explode("terms").alias("term"))
-        base = F.col("prior") + F.col("length") * F.col("any_term")
-        best = (
-            evidence.join(self.weights, "term")
-            .groupBy(key, "label")
-            .agg((F.max(base) + F.sum("gain")).alias("score"))
-            .groupBy(key)
-            .agg(F.max_by("label", F.struct("score", "label")).alias("prediction"))
+    def predict(self, documents: DataFrame, name: str) -> DataFrame:
+        """Replace the list of `terms` in otherwise distinct rows with the likeliest label."""
+        kept = [column for column in documents.columns if column != "terms"]
+        if self.weights is None:
+            return documents.select(*kept, F.lit(None).cast("string").alias(name))
+        scores = [
+            _log(F.lit(share)) + F.zeroifnull(F.sum(F.col("weights")[index]))
+            for index, share in enumerate(self.shares.values())
+        ]
+        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        return (
+            documents.select(*kept, F.explode_outer(F.array_distinct("terms")).alias("term"))
+            .join(F.broadcast(self.weights), "term", "left")
+            .groupBy(*kept)
+            .agg(F.array(*scores).alias("scores"))
+            .select(*kept, F.element_at(F.lit(list(self.shares)), best).alias(name))
         )
-        prediction = F.coalesce("prediction", F.lit(self.commonest_label))
-        return documents.join(best, key, "left").withColumn("prediction", prediction)
 
 
 def _log(value: Column) -> Column:
-    return F.round(F.log(value) * MILLIONTHS).cast("bigint")
+    """The logarithm in whole millionths."""
+    return F.round(F.log(value) * 1_000_000).cast("bigint")

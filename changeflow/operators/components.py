@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     components = parents_by_pass.pop() if parents_by_pass else graph.toDF("node", "component")
     for parents in reversed(parents_by_pass):
         merged = attach(parents, components.toDF("component", "merged_into"), ["component"])
-        components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        components = merged.select(
+            "node", F.coalesce("merged_into", "component").alias("component")
+        )
     return components
 
 

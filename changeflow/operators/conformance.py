@@ -4,11 +4,18 @@ Declarations are DDL text such as `username varchar(30), bonus bigint`. Widths c
 points. Null fits every column, and text is never trimmed or cut to make it fit.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructType, VarcharType
 
 
+class Conformed(NamedTuple):
+    fitting: DataFrame
+    unfit: DataFrame
+
+
 def check_rows(df: DataFrame, declaration: str) -> DataFrame:
     """Add `too_long` and `wrong_type`, which list the offending columns, and `accepted`."""
     too_long, wrong_type = [], []
@@ -18,16 +25,19 @@ def check_rows(df: DataFrame, declaration: str) -> DataFrame:
         if isinstance(field.dataType, VarcharType):
             too_long.append(F.when(F.length(value) > field.dataType.length, field.name))
         else:
-            wrong_type.append(F.when(value.isNotNull() & converted[field.name].isNull(), field.name))
+            wrong_type.append(
+                F.when(value.isNotNull() & converted[field.name].isNull(), field.name)
+            )
     listed = df.withColumns({"too_long": _listed(too_long), "wrong_type": _listed(wrong_type)})
     return listed.withColumn("accepted", F.isnull("too_long") & F.isnull("wrong_type"))
 
 
-def conform_rows(df: DataFrame, declaration: str) -> tuple[DataFrame, DataFrame]:
+def conform_rows(df: DataFrame, declaration: str) -> Conformed:
     """The rows that fit, in the declared types, and the others unchanged with their reasons."""
     checked = check_rows(df, declaration)
     fitting = checked.where("accepted").withColumns(_converted(df, declaration))
-    return fitting.select(*df.columns), checked.where(~F.col("accepted")).drop("accepted")
+    unfit = checked.where(~F.col("accepted")).drop("accepted")
+    return Conformed(fitting.select(*df.columns), unfit)
 
 
 def _converted(df: DataFrame, declaration: str) -> dict[str, Column]:
@@ -35,9 +45,13 @@ def _converted(df: DataFrame, declaration: str) -> dict[str, Column]:
     columns = {}
     for field in StructType.fromDDL(declaration):
         value, declared = F.col(field.name), field.dataType
-        if isinstance(declared, IntegralType) and isinstance(df.schema[field.name].dataType, FractionalType):
+        if isinstance(declared, IntegralType) and isinstance(
+            df.schema[field.name].dataType, FractionalType
+        ):
             value = F.round(value)
-        columns[field.name] = value.try_cast("string" if isinstance(declared, VarcharType) else declared)
+        columns[field.name] = value.try_cast(
+            "string" if isinstance(declared, VarcharType) else declared
+        )
     return columns
 
 

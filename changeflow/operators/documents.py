@@ -14,7 +14,8 @@ def run_filters(df: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
     """Run several searches in one scan: a row per document and `filter_name` that it matches."""
     names = F.array(*(F.when(condition, name) for name, condition in filters.items()))
     candidates = df.where(any_of(*filters.values()))
-    return candidates.select(F.explode(names).alias("filter_name"), "*").dropna(subset="filter_name")
+    named = candidates.select(F.explode(names).alias("filter_name"), "*")
+    return named.dropna(subset="filter_name")
 
 
 def project_include(df: DataFrame, paths: Sequence[str], keep_id: bool = True) -> DataFrame:

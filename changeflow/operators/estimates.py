@@ -35,7 +35,9 @@ def trailing_distinct(df: DataFrame, day: str, value: str, days: int) -> DataFra
     )
 
 
-def group_quantiles(df: DataFrame, group: str, value: str, quantiles: Mapping[str, float]) -> DataFrame:
+def group_quantiles(
+    df: DataFrame, group: str, value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
     """Per group, the exact `count` and the estimated quantiles, each a value of the group."""
     estimates = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY)
     summary = df.groupBy(group).agg(F.count(value).alias("count"), estimates.alias("estimates"))

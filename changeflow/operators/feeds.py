@@ -118,7 +118,10 @@ def changed_fields(feed: DataFrame, key: str) -> DataFrame:
     """One row for every field that an update changed, the key included, with values as text."""
 
     def change(name: str, old: Column, new: Column, data_type: DataType) -> Column:
-        values = [_as_text(old, data_type).alias("old_value"), _as_text(new, data_type).alias("new_value")]
+        values = [
+            _as_text(old, data_type).alias("old_value"),
+            _as_text(new, data_type).alias("new_value"),
+        ]
         return F.when(~old.eqNullSafe(new), F.struct(F.lit(name).alias("field_name"), *values))
 
     changes = [change(key, F.col("old_id"), F.col("new_id"), feed.schema["old_id"].dataType)]
@@ -143,10 +146,13 @@ def daily_group_totals(snapshot: DataFrame, feed: DataFrame, group: str, amount:
 
     def movement(side: str, sign: int) -> Column:
         image = F.col(f"{side}_row")
-        fields = image[group].alias(group), F.lit(sign).alias("rows"), (image[amount] * sign).alias("sum")
+        signed = image[amount] * sign
+        fields = image[group].alias(group), F.lit(sign).alias("rows"), signed.alias("sum")
         return F.when(F.col(f"{side}_id").isNotNull(), F.struct(*fields)).alias(side)
 
-    changes = once(feed, F.to_date("ts").alias("change_date"), movement("old", -1), movement("new", 1))
+    changes = once(
+        feed, F.to_date("ts").alias("change_date"), movement("old", -1), movement("new", 1)
+    )
     movements = changes.select("change_date", F.inline(F.array("old", "new"))).dropna(subset="rows")
     opening = snapshot.select(group, F.lit(1).alias("rows"), F.col(amount).alias("sum"))
     so_far = Window.partitionBy(group).orderBy(F.asc_nulls_first("change_date"))

@@ -25,7 +25,7 @@ BOOK = "_book"
 CELL = [BOOK, SLICE]
 
 # A slice costs up to one pass over its book, so slices are larger here than for windows.
-SLICE_SIZE_FACTOR = 5
+SLICE_SIZE_FACTOR = 10
 # A book still unsettled after this many passes is a true chain, in which guessing ahead only
 # wastes work. From then on it advances one slice at a time.
 SPECULATIVE_PASSES = 12
@@ -55,8 +55,12 @@ def solve_handoffs(
     exports = materialize(exports_of(stack([entries, used])))
     differs = F.col("_used") != F.col("_derived")
     for passes in itertools.count(1):
-        compared, differences = materialize_counting(_compare(used, handoffs_from(exports)), differs)
-        used, derived = (compared.where(flag).select(*used.columns) for flag in ("_used", "_derived"))
+        compared, differences = materialize_counting(
+            _compare(used, handoffs_from(exports)), differs
+        )
+        used, derived = (
+            compared.where(flag).select(*used.columns) for flag in ("_used", "_derived")
+        )
         if not differences:
             return derived
         if passes == max_passes:

@@ -100,7 +100,10 @@ def insert_missing_parents(parents: DataFrame, requests: DataFrame, key: str) ->
     first_mentions = (
         requests.dropna(subset=key)
         .groupBy(key)
-        .agg(F.min_by(F.struct(*parents.columns), "seq").alias("row"), F.min("seq").alias("created_seq"))
+        .agg(
+            F.min_by(F.struct(*parents.columns), "seq").alias("row"),
+            F.min("seq").alias("created_seq"),
+        )
     )
     created = first_mentions.join(parents, key, "left_anti").select("row.*", "created_seq")
     return stack([parents, created])

@@ -32,19 +32,25 @@ def fold_balances(batches: Batches) -> Iterator[pa.RecordBatch]:
     current_cell, previous_seq, balances = None, None, {}
     for batch in batches:
         outcomes = []
-        for cell, seq, kind, src, dst, cents in _entries(batch, "seq", "kind", "src", "dst", "cents"):
+        for cell, seq, kind, src, dst, cents in _entries(
+            batch, "seq", "kind", "src", "dst", "cents"
+        ):
             if cell != current_cell:
                 current_cell, previous_seq, balances = cell, None, {}
             status, src_before = None, balances.get(src)
             if kind == OPENING_BALANCE:
                 balances[dst] = cents
             elif seq != previous_seq:
-                status = "ok" if kind == INCOMING_CREDIT else _debit(balances, kind, src, dst, cents)
+                status = "ok" if kind == INCOMING_CREDIT else _debit(
+                    balances, kind, src, dst, cents
+                )
                 if status == "ok" and balances.get(dst) is not None:
                     balances[dst] += cents
             previous_seq = seq
             outcomes.append((status, src_before, balances.get(dst)))
-        yield _append(batch, outcomes, status=pa.string(), src_before=pa.int64(), dst_after=pa.int64())
+        yield _append(
+            batch, outcomes, status=pa.string(), src_before=pa.int64(), dst_after=pa.int64()
+        )
 
 
 def _debit(balances: dict, kind: int, src: int | None, dst: int | None, cents: int | None) -> str:
@@ -83,10 +89,15 @@ def fold_ordered_inserts(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _entries(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
     """Each row as its cell, which the first two columns identify, and the named values."""
-    columns = [batch.column(name).to_pylist() for name in (0, 1, *names)]
+    columns = [_values(batch.column(name)) for name in (0, 1, *names)]
     return zip(zip(*columns[:2]), *columns[2:])
 
 
+def _values(column: pa.Array) -> list:
+    """The same as `to_pylist`, which is many times slower."""
+    return column.to_pandas(integer_object_nulls=True).tolist()
+
+
 def _append(batch: pa.RecordBatch, rows: list[tuple], **types: pa.DataType) -> pa.RecordBatch:
     for index, (name, data_type) in enumerate(types.items()):
         batch = batch.append_column(name, pa.array([row[index] for row in rows], data_type))

@@ -39,7 +39,8 @@ def _updated_fields(
         if rest:
             nested[name][rest] = value
         elif name in current:
-            fields[name] = F.when(where, round_to(value, schema[name].dataType)).otherwise(current[name])
+            stored = round_to(value, schema[name].dataType)
+            fields[name] = F.when(where, stored).otherwise(current[name])
         else:
             fields[name] = F.when(where, value)
 
@@ -87,7 +88,11 @@ def find_one(df: DataFrame, where: Column, key: str = "_id", order: Order = ())
 
 
 def update_one(
-    df: DataFrame, where: Column, assignments: Mapping[str, Any], key: str = "_id", order: Order = ()
+    df: DataFrame,
+    where: Column,
+    assignments: Mapping[str, Any],
+    key: str = "_id",
+    order: Order = (),
 ) -> DataFrame:
     return update_where(df, first_match(df, where, key, order), assignments)
 

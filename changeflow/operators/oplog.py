@@ -44,8 +44,8 @@ def is_protected_drop(*names: str) -> Column:
 
 
 def screen_requests(log: DataFrame, violations: Sequence[Violation]) -> DataFrame:
-    """Every schema request once, with a `refusal_code` and `message` if it breaks a rule."""
-    requests = once(log.where(is_schema_request()), "ts", "actor", "event", *OBJECT)
+    """The schema requests, with a `refusal_code` and `message` on those that break a rule."""
+    requests = log.where(is_schema_request()).select("seq", "ts", "actor", "event", *OBJECT)
     return requests.withColumns({
         "refusal_code": first_violation(violations, "code"),
         "message": first_violation(violations, "message"),
@@ -138,7 +138,8 @@ def live_objects(log: DataFrame) -> DataFrame:
     )
     creations = named.where(is_event("CREATE")).groupBy(*OBJECT).agg(F.max("seq").alias("created"))
     alters = attach(named.where(is_event("ALTER")), creations, OBJECT, "inner")
-    alter_counts = once(alters.where(F.col("seq") > F.col("created")), *OBJECT).groupBy(*OBJECT).count()
+    since_creation = once(alters.where(F.col("seq") > F.col("created")), *OBJECT)
+    alter_counts = since_creation.groupBy(*OBJECT).count()
     return live.join(alter_counts, OBJECT, "left").select(
         *OBJECT,
         F.col("last.ts").alias("created_at"),

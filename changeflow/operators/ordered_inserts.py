@@ -28,7 +28,9 @@ def screen_ordered_inserts(table: DataFrame, requests: DataFrame, keys: Sequence
     is read several times, so materialize a costly input first.
     """
     keyed = requests.where(~lacks_key(keys))
-    bound_to_fail = stack([requests.where(lacks_key(keys)), attach(keyed, table, keys, "left_semi")])
+    bound_to_fail = stack(
+        [requests.where(lacks_key(keys)), attach(keyed, table, keys, "left_semi")]
+    )
     certain_stops = materialize(_first_per_batch(bound_to_fail))
 
     reachable = _with_stop(keyed, certain_stops).where(fails(F.col("seq") >= F.col("_stop")))
@@ -61,7 +63,7 @@ def _losing_attempts(attempts: DataFrame) -> DataFrame:
     if slicing is None:
         entries = entries.withColumn(SLICE, F.lit(0))
     else:
-        entries = materialize(slicing.apply(entries))
+        _, entries = slicing.split(entries)
         handoffs = solve_handoffs(entries, entries.limit(0), _decide, partial(_handoffs, entries))
         entries = stack([entries, handoffs])
     return _decide(entries).where(~F.col("inserted")).select("batch_id", "seq")
@@ -77,7 +79,9 @@ def _handoffs(attempts: DataFrame, decided: DataFrame) -> DataFrame:
     def inherited(kind: int, column: str, causes: DataFrame) -> DataFrame:
         since = causes.groupBy(column).agg(F.min(SLICE).alias("since"))
         later = attempts.select(*CELL, column).distinct().join(since, column)
-        return later.where(F.col(SLICE) > F.col("since")).select(*CELL, column, F.lit(kind).alias("kind"))
+        return later.where(F.col(SLICE) > F.col("since")).select(
+            *CELL, column, F.lit(kind).alias("kind")
+        )
 
     return stack([
         attempts.limit(0),

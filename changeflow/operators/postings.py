@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.numbers import MONEY, MONEY_TOTAL, money_total
 from changeflow.functions.predicates import fails
 from changeflow.operators.components import connected_components
-from changeflow.operators.joins import attach
+from changeflow.operators.joins import attach, stack
 from changeflow.operators.logs import once
 from changeflow.operators.settlement import ACCEPTED
 
@@ -86,8 +86,30 @@ def statement_lines(verdicts: DataFrame) -> DataFrame:
         F.col("leg") == "debit", F.col("source_balance") - F.col("amount")
     ).otherwise(F.col("destination_balance"))
     return legs(accepted(verdicts)).select(
-        "seq", "leg", "ts", "acc_id", "signed_amount", balance_after.cast(MONEY).alias("balance_after")
+        "seq", "leg", "ts", "acc_id", "signed_amount", balance_after.cast(MONEY).alias(
+            "balance_after"
+        )
+    )
+
+
+def control_totals(accounts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per ledger: its accounts and requests, the money they `moved`, and the totals around it."""
+    is_accepted = F.col("status") == ACCEPTED
+    moved = F.when(is_accepted, F.col("amount"))
+    totals = (
+        stack([accounts, verdicts])
+        .groupBy("ledger_id")
+        .agg(
+            F.count("acc_id").alias("accounts"),
+            F.count_if(is_accepted).alias("accepted"),
+            F.count_if(~is_accepted).alias("refused"),
+            money_total(F.sum(moved)).alias("moved"),
+            money_total(F.sum("balance")).alias("opening_total"),
+            money_total(F.sum(F.when(F.isnull("destination_balance"), moved))).alias("unbooked"),
+        )
     )
+    closing_total = F.col("opening_total") - F.col("unbooked")
+    return totals.withColumn("closing_total", closing_total.cast(MONEY_TOTAL))
 
 
 def linked_groups(accounts: DataFrame, transfers: DataFrame) -> DataFrame:

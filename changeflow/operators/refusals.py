@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changeflow.functions.predicates import any_of
+
 
 @dataclass(frozen=True)
 class Violation:
@@ -17,6 +19,10 @@ class Violation:
     condition: Column
 
 
+def any_violation(violations: Sequence[Violation]) -> Column:
+    return any_of(*(violation.condition for violation in violations))
+
+
 def first_violation(violations: Sequence[Violation], detail: str) -> Column:
     """The `name`, `code` or `message` of the first violation a row commits; null if none."""
     return F.coalesce(*(F.when(v.condition, getattr(v, detail)) for v in violations))

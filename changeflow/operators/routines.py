@@ -21,7 +21,8 @@ def register_lookup(name: str, table: DataFrame, key: str, columns: Sequence[str
             wanted_key {table.schema[key].dataType.simpleString()}
         )
         RETURNS TABLE
-        RETURN SELECT {", ".join(map(_quoted, columns))} FROM {view} WHERE {_quoted(key)} = wanted_key
+        RETURN SELECT {", ".join(map(_quoted, columns))}
+               FROM {view} WHERE {_quoted(key)} = wanted_key
     """)
 
 

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.numbers import MONEY
+from changeflow.functions.numbers import MONEY, money_total
 from changeflow.functions.predicates import any_of, holds, in_range
 
 Amount = int | Decimal
@@ -64,6 +64,25 @@ class Adjuster:
             df = df.withColumn(self.amount, self.adjusted(rule))
         return df
 
+    def effects(self, df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+        """Per named rule, applied in turn: the amounts `changed` and `voided`, and the `cost`."""
+        summaries = []
+        for step, (name, rule) in enumerate(rules.items(), start=1):
+            df = df.withColumns({self.amount: self.adjusted(rule), "_before": F.col(self.amount)})
+            df = df.withColumns({
+                f"_gain_{step}": F.col(self.amount) - F.col("_before"),
+                f"_voided_{step}": F.isnull(self.amount) & F.isnotnull("_before"),
+            })
+            summary = F.struct(
+                F.lit(step).alias("step"),
+                F.lit(name).alias("rule"),
+                F.count_if(F.col(f"_gain_{step}") != 0).alias("changed"),
+                F.count_if(f"_voided_{step}").alias("voided"),
+                money_total(F.sum(f"_gain_{step}")).alias("cost"),
+            )
+            summaries.append(summary)
+        return df.agg(F.array(*summaries).alias("steps")).select(F.inline("steps"))
+
     def _condition(self, band: Band) -> Column:
         within = in_range(self.amount, above=band.above, at_least=band.at_least, up_to=band.up_to)
         return within if band.group is None else (F.col(self.group) == band.group) & within

@@ -48,7 +48,9 @@ def search_many(
         .groupBy("term")
         .agg(F.collect_list(key).alias("keys"))
     )
-    wanted = searches.select("search_id", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+    wanted = searches.select(
+        "search_id", F.explode(F.array_distinct(terms(F.col("text")))).alias("term")
+    )
     candidates = F.array_distinct(F.flatten(F.collect_list("keys")))
     return (
         attach(wanted, first_per_term, ["term"], "inner")

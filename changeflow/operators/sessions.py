@@ -124,13 +124,17 @@ def covering_sessions(actions: DataFrame, log: DataFrame) -> DataFrame:
     logon, action, logoff = range(3)
     events = session_events(log).dropna(subset="actor")
     turns = stack([
-        events.select("seq", "actor", "ts", F.when(F.col("is_logon"), logon).otherwise(logoff).alias("turn")),
+        events.select(
+            "seq", "actor", "ts", F.when(F.col("is_logon"), logon).otherwise(logoff).alias("turn")
+        ),
         actions.select("seq", "actor", "ts", F.lit(action).alias("turn")),
     ])
     turn, moment = F.col("turn"), F.struct("ts", "seq")
     placed = (
         Timeline.of(turns, ["actor"], ["ts", "turn", "seq"])
-        .look_back(on=nearest(F.when(turn == logon, moment)), off=nearest(F.when(turn == logoff, moment)))
+        .look_back(
+            on=nearest(F.when(turn == logon, moment)), off=nearest(F.when(turn == logoff, moment))
+        )
         .rows()
         .where(turn == action)
     )
@@ -147,7 +151,9 @@ def failure_bursts(log: DataFrame, is_failure: Column, gap: int, min_attempts: i
     Events are first summed per period of `gap` seconds. Failures of one period always share a
     burst, so even a user under attack brings only one row per period into the window.
     """
-    events = once(log.where(is_failure | is_event("LOGON")), "ts", "actor", holds(is_failure).alias("failed"))
+    events = once(
+        log.where(is_failure | is_event("LOGON")), "ts", "actor", holds(is_failure).alias("failed")
+    )
     failure_time = F.when(F.col("failed"), F.col("ts"))
     logon_time = F.when(~F.col("failed") & F.col("actor").isNotNull(), F.col("ts"))
     periods = events.groupBy("actor", period_number(F.col("ts"), gap).alias("period")).agg(

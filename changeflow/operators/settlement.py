@@ -30,7 +30,7 @@ from changeflow.operators.kernels import (
     TRANSFER,
     fold_balances,
 )
-from changeflow.operators.slicing import SLICE, find_slicing
+from changeflow.operators.slicing import SLICE, Slicing, find_slicing
 from changeflow.sources.scratch import materialize
 
 ACCEPTED = "ok"
@@ -45,7 +45,7 @@ def screen_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     Unless a ledger has to be sliced, this is one shuffle and no join.
     """
     ledger = F.col("ledger_id")
-    return _settle(stack([_openings(accounts, ledger), _requests(transfers, ledger, F.lit(TRANSFER))]))
+    return _settle_books(accounts.withColumn(BOOK, ledger), transfers.withColumn(BOOK, ledger))
 
 
 def screen_across_ledgers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -56,53 +56,78 @@ def screen_across_ledgers(accounts: DataFrame, transfers: DataFrame) -> DataFram
     """
     by_ledger = accounts.withColumn(BOOK, F.col("ledger_id"))
     routed = _route(transfers, by_ledger)
-    verdicts = _settle_between_books(by_ledger, routed, CROSS_LEDGER_PASSES)
+    verdicts = _settle_linked_books(by_ledger, routed)
     if verdicts is not None:
         return verdicts
 
-    linked = connected_components(routed, "src_book", "dst_book").toDF("ledger_id", BOOK)
-    by_group = attach(accounts, linked, ["ledger_id"]).withColumn(BOOK, F.coalesce(BOOK, "ledger_id"))
-    by_group = materialize(by_group)
-    requests = _requests(_route(transfers, by_group), _deciding_book(), F.lit(TRANSFER))
-    return _settle(stack([_openings(by_group, F.col(BOOK)), requests]))
+    groups = connected_components(routed, "src_book", "dst_book").toDF("ledger_id", BOOK)
+    by_group = attach(accounts, groups, ["ledger_id"])
+    by_group = materialize(by_group.withColumn(BOOK, F.coalesce(BOOK, "ledger_id")))
+    return _settle_books(by_group, _route(transfers, by_group))
 
 
 def _route(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the books that hold each transfer's accounts, null for an unknown account."""
+    """Add the books that hold each transfer's accounts, and assign it to the source's.
+
+    A transfer from an unknown account is refused alike in any book.
+    """
     for side in ("src", "dst"):
         books = accounts.select("acc_id", BOOK).toDF(f"{side}_acc", f"{side}_book")
         transfers = attach(transfers, books, [f"{side}_acc"])
-    return materialize(transfers)
+    return materialize(transfers.withColumn(BOOK, F.coalesce("src_book", "ledger_id")))
 
 
-def _deciding_book() -> Column:
-    """The source's book. An unknown source is refused alike in any book."""
-    return F.coalesce("src_book", "ledger_id")
+def _settle_books(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The verdicts when no transfer leaves its book."""
+    entries = stack([_openings(accounts), _requests(transfers, TRANSFER)])
+    slicing = find_slicing(entries, [BOOK], ["seq"], SLICE_SIZE_FACTOR)
+    whole, sliced, slice_accounts = _cut(entries, slicing)
+    if slicing is None:
+        return _verdicts(whole)
+    openings = solve_handoffs(sliced, slice_accounts, _exports, partial(_carry, slice_accounts))
+    return _verdicts(stack([whole, sliced, openings]))
 
 
-def _settle_between_books(accounts: DataFrame, routed: DataFrame, passes: int) -> DataFrame | None:
+def _settle_linked_books(accounts: DataFrame, routed: DataFrame) -> DataFrame | None:
+    """The verdicts when books pay one another; None if those credits take too long to settle."""
     crosses = (F.col("src_book") != F.col("dst_book")) & (F.col("amount") > 0)
-    entries = [
-        _openings(accounts, F.col(BOOK)),
-        _requests(routed, _deciding_book(), F.when(crosses, OUTGOING_TRANSFER).otherwise(TRANSFER)),
-        _requests(routed.where(crosses), F.col("dst_book"), F.lit(INCOMING_CREDIT)),
-    ]
-    return _settle(stack(entries), credit_passes=passes)
+    entries = stack([
+        _openings(accounts),
+        _requests(routed, F.when(crosses, OUTGOING_TRANSFER).otherwise(TRANSFER)),
+        _requests(routed.where(crosses).withColumn(BOOK, F.col("dst_book")), INCOMING_CREDIT),
+    ])
+    slicing = find_slicing(entries, [BOOK], ["seq"], SLICE_SIZE_FACTOR)
+    whole, sliced, slice_accounts = _cut(entries, slicing)
+    entries, is_credit = stack([whole, sliced]), F.col("kind") == INCOMING_CREDIT
+    certain, credits = entries.where(~is_credit), entries.where(is_credit)
+
+    def handoffs_from(exports: DataFrame) -> DataFrame:
+        return stack([_carry(slice_accounts, exports), credits.join(exports, "seq", "left_semi")])
+
+    exporting = certain.where(F.isnotnull(SLICE) | (F.col("kind") == OUTGOING_TRANSFER))
+    handoffs = solve_handoffs(
+        entries=materialize(attach(certain, exporting.select(*CELL).distinct(), CELL, "left_semi")),
+        first_guess=stack([slice_accounts, credits]),
+        exports_of=_exports,
+        handoffs_from=handoffs_from,
+        max_passes=CROSS_LEDGER_PASSES + (2 * slicing.most_slices() if slicing else 0),
+    )
+    return None if handoffs is None else _verdicts(stack([certain, handoffs]))
 
 
-def _openings(accounts: DataFrame, book: Column) -> DataFrame:
+def _openings(accounts: DataFrame) -> DataFrame:
     return accounts.select(
-        book.alias(BOOK),
+        BOOK,
         F.lit(OPENING_BALANCE).alias("kind"),
         F.col("acc_id").alias("dst"),
         to_cents(F.col("balance")).alias("cents"),
     )
 
 
-def _requests(transfers: DataFrame, book: Column, kind: Column) -> DataFrame:
+def _requests(transfers: DataFrame, kind: Column | int) -> DataFrame:
     return transfers.select(
-        book.alias(BOOK),
-        kind.alias("kind"),
+        BOOK,
+        F.lit(kind).alias("kind"),
         F.col("src_acc").alias("src"),
         F.col("dst_acc").alias("dst"),
         to_cents(F.col("amount")).alias("cents"),
@@ -112,42 +137,19 @@ def _requests(transfers: DataFrame, book: Column, kind: Column) -> DataFrame:
     )
 
 
-def _settle(entries: DataFrame, credit_passes: int = 0) -> DataFrame | None:
-    """The verdicts; None only if there are credits between books and they did not settle."""
-    slicing = find_slicing(entries, [BOOK], ["seq"], SLICE_SIZE_FACTOR)
-    if slicing is None:
-        entries = entries.withColumn(SLICE, F.lit(None).cast("int"))
-        if not credit_passes:
-            return _verdicts(entries)
-    else:
-        entries = slicing.apply(entries)
-
-    kind, is_sliced = F.col("kind"), F.col(SLICE).isNotNull()
-    whole, sliced = entries.where(~is_sliced), entries.where(is_sliced)
-    slice_accounts = sliced
-    if slicing is not None:
-        sliced = materialize(sliced.distinct())
-        slice_accounts = materialize(_accounts_by_slice(sliced))
-    entries = stack([whole, sliced.where(kind != OPENING_BALANCE)])
-    certain, credits = entries.where(kind != INCOMING_CREDIT), entries.where(kind == INCOMING_CREDIT)
-
-    exporting = certain.where(is_sliced | (kind == OUTGOING_TRANSFER)).select(*CELL).distinct()
-    slice_passes = 2 * slicing.most_slices() if slicing else 0
-    handoffs = solve_handoffs(
-        entries=materialize(attach(certain, exporting, CELL, "left_semi")),
-        first_guess=stack([slice_accounts, credits]),
-        exports_of=_exports,
-        handoffs_from=partial(_handoffs, slice_accounts, credits),
-        max_passes=credit_passes + slice_passes if credit_passes else None,
-    )
-    return None if handoffs is None else _verdicts(stack([certain, handoffs]))
-
+def _cut(entries: DataFrame, slicing: Slicing | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The entries of whole books, the requests of sliced books, and each slice's accounts.
 
-def _accounts_by_slice(sliced: DataFrame) -> DataFrame:
-    """Repeat each account's opening balance for every slice that mentions the account."""
+    The last repeats an account's opening balance for every slice that mentions the account.
+    """
+    if slicing is None:
+        whole = entries.withColumn(SLICE, F.lit(None).cast("int"))
+        return whole, whole.limit(0), whole.limit(0)
+    whole, sliced = slicing.split(entries)
     is_opening = F.col("kind") == OPENING_BALANCE
-    mentions = sliced.where(~is_opening).select(*CELL, F.explode(F.array("src", "dst")).alias("dst"))
-    return mentions.distinct().join(sliced.where(is_opening).drop(SLICE), [BOOK, "dst"])
+    requests, openings = sliced.where(~is_opening), sliced.where(is_opening).drop(SLICE)
+    mentions = requests.select(*CELL, F.explode(F.array("src", "dst")).alias("dst")).distinct()
+    return whole, requests, mentions.join(openings, [BOOK, "dst"])
 
 
 def _fold(entries: DataFrame) -> DataFrame:
@@ -178,17 +180,16 @@ def _exports(entries: DataFrame) -> DataFrame:
     )
 
 
-def _handoffs(slice_accounts: DataFrame, credits: DataFrame, exports: DataFrame) -> DataFrame:
-    """Each slice's opening balances, and the credits whose transfers were accepted."""
+def _carry(slice_accounts: DataFrame, exports: DataFrame) -> DataFrame:
+    """Each slice's opening balances: the account's own plus its movements in earlier slices."""
     earlier_slices = (
         Window.partitionBy(BOOK, "dst").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
-    openings = (
+    return (
         slice_accounts.join(exports.drop("seq"), [*CELL, "dst"], "left")
         .withColumn("cents", F.col("cents") + F.zeroifnull(F.sum("movement").over(earlier_slices)))
         .drop("movement")
     )
-    return stack([openings, credits.join(exports, "seq", "left_semi")])
 
 
 def _verdicts(entries: DataFrame) -> DataFrame:

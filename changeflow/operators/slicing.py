@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import attach
-from changeflow.sources.scratch import materialize_counting
+from changeflow.sources.scratch import materialize, materialize_counting
 
 SLICE = "_slice"
 
@@ -34,8 +34,21 @@ class Slicing:
     cuts: DataFrame
     max_cuts: int
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, which is null for keys that stay whole."""
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of keys that stay whole, whose slice is null, and those of the hot keys.
+
+        The hot rows are materialized, each once: no cut could part the copies of one row, so they
+        are merged ahead of the shuffle that would gather them.
+        """
+        located = self._locate(rows)
+        hot = materialize(located.where(F.isnotnull(SLICE)).distinct())
+        return located.where(F.isnull(SLICE)), hot
+
+    def most_slices(self) -> int:
+        """The number of slices of the hottest key."""
+        return self.cuts.agg(F.max(F.size("_cuts"))).first()[0] + 1
+
+    def _locate(self, rows: DataFrame) -> DataFrame:
         cuts, position = F.col("_cuts"), F.struct(*self.order)
 
         def advance(passed: Column, step: Column) -> Column:
@@ -47,10 +60,6 @@ class Slicing:
         located = attach(rows, F.broadcast(self.cuts), self.keys)
         return located.withColumn(SLICE, F.when(cuts.isNotNull(), binary_search)).drop("_cuts")
 
-    def most_slices(self) -> int:
-        """The number of slices of the hottest key."""
-        return self.cuts.agg(F.max(F.size("_cuts"))).first()[0] + 1
-
 
 def find_slicing(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], size_factor: int = 1

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.joins import attach
 from changeflow.operators.slicing import SLICE, find_slicing
-from changeflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -65,13 +64,8 @@ class Timeline:
         Finding hot keys reads `rows` more than once, so materialize a costly input first.
         """
         slicing = find_slicing(rows, keys, order)
-        if slicing is None:
-            return cls(keys, order, rows.repartition(*keys).distinct())
-        located = slicing.apply(rows)
-        whole = located.where(F.col(SLICE).isNull()).drop(SLICE)
-        # No cut can part the copies of one row, so here they are merged ahead of the shuffle.
-        sliced = materialize(located.where(F.col(SLICE).isNotNull()).distinct())
-        return cls(keys, order, whole.repartition(*keys).distinct(), sliced)
+        whole, sliced = (rows, None) if slicing is None else slicing.split(rows)
+        return cls(keys, order, whole.drop(SLICE).repartition(*keys).distinct(), sliced)
 
     def look_back(self, by: Sequence[str] = (), **columns: Running) -> "Timeline":
         """Add aggregates over the key's earlier rows, or those of them that agree in `by`."""
@@ -89,7 +83,9 @@ class Timeline:
     def _scan(self, columns: Mapping[str, Running], group: list[str], ahead: bool) -> "Timeline":
         side = _one_side(group, self.order, ahead)
         whole = self.whole.withColumns({
-            name: running.merge_near_and_far(running.aggregate(running.value).over(side), F.lit(None))
+            name: running.merge_near_and_far(
+                running.aggregate(running.value).over(side), F.lit(None)
+            )
             for name, running in columns.items()
         })
         sliced = None if self.sliced is None else self._scan_slices(columns, group, ahead)
@@ -99,7 +95,8 @@ class Timeline:
         self, columns: Mapping[str, Running], group: list[str], ahead: bool
     ) -> DataFrame:
         cell = [*group, SLICE]
-        in_slice, other_slices = _one_side(cell, self.order, ahead), _one_side(group, [SLICE], ahead)
+        in_slice = _one_side(cell, self.order, ahead)
+        other_slices = _one_side(group, [SLICE], ahead)
         near, summaries, far, merged = {}, [], [], {}
         for name, running in columns.items():
             near[name] = running.aggregate(running.value).over(in_slice)

@@ -11,7 +11,6 @@ a key and the row's values after the statement. Within a session:
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,43 +39,36 @@ def is_mode_switch() -> Column:
     return is_kind("AUTOCOMMIT_ON", "AUTOCOMMIT_OFF")
 
 
-def resolve_autocommit(sessions: Timeline) -> Timeline:
-    """Add whether `autocommit` is on at each row; null before the session's first switch."""
-    return sessions.look_back(autocommit=nearest(F.when(is_mode_switch(), is_kind("AUTOCOMMIT_ON"))))
-
-
-def resolve_commits(sessions: Timeline) -> Timeline:
-    """Add the number of `earlier_endings`, the `previous_end` and the `next_ending` row."""
-    ends = _ends_transaction()
-    return sessions.look_back(
-        earlier_endings=total(ends.cast("int")), previous_end=nearest(F.when(ends, F.col("seq")))
-    ).look_ahead(next_ending=nearest(_own_ending()))
-
-
-def resolve_savepoints(sessions: Timeline) -> Timeline:
-    """Add `undone_from`, the earliest savepoint that a later `ROLLBACK_TO` returns to.
+def session_timeline(log: DataFrame) -> Timeline:
+    """All rows of the log, each once, with what `outcome_columns` needs, in one shuffle.
 
-    A change is undone if it lies after that point. Later transactions cannot interfere, since all
-    their savepoints lie after the change.
+    A change is undone if it lies after `undone_from`, the earliest savepoint that any later
+    `ROLLBACK_TO` returns to. Later transactions cannot interfere with that, since all of their
+    savepoints lie after the change.
     """
-    marks = F.when(is_kind("SAVEPOINT") & F.col("savepoint_name").isNotNull(), F.col("seq"))
-    savepoint = F.col("savepoint_seq")
-    returns = is_kind("ROLLBACK_TO") & fails(savepoint < F.col("previous_end"))
-    return sessions.look_back(by=["savepoint_name"], savepoint_seq=nearest(marks)).look_ahead(
-        undone_from=smallest(F.when(returns, savepoint))
+    seq, savepoint = F.col("seq"), F.col("savepoint_seq")
+    is_savepoint = is_kind("SAVEPOINT") & F.col("savepoint_name").isNotNull()
+    returns_to_savepoint = is_kind("ROLLBACK_TO") & fails(savepoint < F.col("previous_end"))
+    return (
+        Timeline.of(log, ["session_id"], ["seq"])
+        .look_back(by=["savepoint_name"], savepoint_seq=nearest(F.when(is_savepoint, seq)))
+        .look_back(autocommit=nearest(F.when(is_mode_switch(), is_kind("AUTOCOMMIT_ON"))))
+        .look_back(
+            earlier_endings=total(_ends_transaction().cast("int")),
+            previous_end=nearest(F.when(_ends_transaction(), seq)),
+        )
+        .look_ahead(
+            next_ending=nearest(_own_ending()),
+            undone_from=smallest(F.when(returns_to_savepoint, savepoint)),
+        )
     )
 
 
-def session_timeline(log: DataFrame) -> Timeline:
-    """All rows of the log, each once, with what `outcome_columns` needs."""
-    sessions = Timeline.of(log, ["session_id"], ["seq"])
-    return resolve_savepoints(resolve_commits(resolve_autocommit(sessions)))
-
-
 def outcome_columns() -> dict[str, Column]:
     """What became of a row of `session_timeline` and of its transaction."""
     ending = F.coalesce(_own_ending(), "next_ending")
-    outcome = F.when(ending["commits"], COMMITTED).when(ending.isNotNull(), ROLLED_BACK).otherwise(OPEN)
+    commits = ending["commits"]
+    outcome = F.when(ending.isNull(), OPEN).when(commits, COMMITTED).otherwise(ROLLED_BACK)
     undone = F.col("undone_from") < F.col("seq")
     return {
         "txn_no": F.col("earlier_endings") + 1,
@@ -84,7 +76,7 @@ def outcome_columns() -> dict[str, Column]:
         "ended_at": ending["ts"],
         "outcome": outcome,
         "status": F.when(undone, UNDONE).otherwise(outcome),
-        "commit_seq": F.when(is_kind("DML") & ending["commits"] & fails(undone), ending["seq"]),
+        "commit_seq": F.when(is_kind("DML") & commits & fails(undone), ending["seq"]),
     }
 
 
@@ -93,7 +85,9 @@ def _ends_transaction() -> Column:
 
 
 def _own_ending() -> Column:
-    return F.when(_ends_transaction(), F.struct("seq", "ts", (~is_kind("ROLLBACK")).alias("commits")))
+    return F.when(
+        _ends_transaction(), F.struct("seq", "ts", (~is_kind("ROLLBACK")).alias("commits"))
+    )
 
 
 def resolve_changes(log: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -134,10 +128,10 @@ def apply_committed(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return table.select(*base.columns, "last_seq.commit_seq")
 
 
-def snapshot_as_of(base: DataFrame, log: DataFrame, key: str, moment: datetime) -> DataFrame:
+def snapshot_as_of(base: DataFrame, log: DataFrame, key: str, moment: Column) -> DataFrame:
     """The table as a read-only transaction saw it: with the commits before `moment` only."""
     changes = resolve_changes(log, ["op", *base.columns])
-    visible = F.col("ended_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+    visible = F.col("ended_at") < moment
     writes = _writes(changes, key).where(visible).select("seq", "commit_seq", "op", *base.columns)
     return apply_committed(base, materialize(writes), key).drop("commit_seq")
 
@@ -180,7 +174,9 @@ def lost_updates(log: DataFrame, key: str) -> DataFrame:
     key's writes numbered in commit order, they are the range from the number committed when the
     write was made to the number committed when it took effect, so no pairs are ever formed.
     """
-    writes = _writes(resolve_changes(log, [key]), key).select("seq", "session_id", key, "commit_seq")
+    writes = _writes(resolve_changes(log, [key]), key).select(
+        "seq", "session_id", key, "commit_seq"
+    )
     writes = materialize(writes)
     moments = stack([
         writes.withColumns({"at": F.col("commit_seq"), "is_commit": F.lit(True)}),

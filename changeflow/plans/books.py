@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from changeflow.functions.predicates import all_of, equals, in_range, matches
 from changeflow.functions.terms import terms
 from changeflow.operators import documents, mutations, ordering, search
-from changeflow.operators.classifier import NaiveBayes
+from changeflow.operators.classifier import TextClassifier
 from changeflow.operators.joins import stack
 from changeflow.sources.output import Output
 from changeflow.sources.tables import scan_table
 
 INDEXED_FIELDS = ["title", "author"]
+HELD_OUT_EVERY = 5
 
 # The titles that the catalog's single-book edits apply to.
 BACKDATED_TITLE = "Orrowick"
@@ -28,12 +29,18 @@ def _reclassify_and_withdraw(books: DataFrame) -> tuple[DataFrame, DataFrame]:
     reclassified, updated = mutations.find_one_and_update(
         books, equals("title", CLASSIC_TITLE), {"genre": "Classic"}
     )
-    remaining, deleted = mutations.find_one_and_delete(reclassified, equals("title", WITHDRAWN_TITLE))
+    remaining, deleted = mutations.find_one_and_delete(
+        reclassified, equals("title", WITHDRAWN_TITLE)
+    )
     actions = {"updated": updated, "deleted": deleted}
-    return remaining, stack(df.select(F.lit(name).alias("action"), "*") for name, df in actions.items())
+    return remaining, stack(
+        df.select(F.lit(name).alias("action"), "*") for name, df in actions.items()
+    )
 
 
-def book_catalog_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def book_catalog_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Report on the catalog, edit it and index the outcome.
 
     Every rating rises by one, and one book each is dated five years earlier, made a classic and
@@ -44,7 +51,9 @@ def book_catalog_job(spark: SparkSession, input_dir: str, output_dir: str | None
         release.replace("counts", count_books(spark, input_dir))
         release.replace("average_year", average_publication_year(spark, input_dir))
         books = mutations.increment_where(_books(spark, input_dir), all_of(), {"rating": 1})
-        books = mutations.increment_one(books, equals("title", BACKDATED_TITLE), {"publication_year": -5})
+        books = mutations.increment_one(
+            books, equals("title", BACKDATED_TITLE), {"publication_year": -5}
+        )
         books, modified = _reclassify_and_withdraw(books)
         release.replace("books", books)
         release.replace("modified", modified)
@@ -53,7 +62,9 @@ def book_catalog_job(spark: SparkSession, input_dir: str, output_dir: str | None
     return release.read("books")
 
 
-def find_and_modify(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def find_and_modify(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Make one book a classic and withdraw another, and return both. Publishes the next `books`."""
     books, modified = _reclassify_and_withdraw(_books(spark, input_dir))
     return Output(spark, output_dir).publish(books=books, modified=modified).read("modified")
@@ -70,7 +81,9 @@ def count_books(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def average_publication_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Average the publication year over the whole catalog."""
-    return documents.global_average(_books(spark, input_dir), "publication_year", "avg_publication_year")
+    return documents.global_average(
+        _books(spark, input_dir), "publication_year", "avg_publication_year"
+    )
 
 
 def genre_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -87,15 +100,17 @@ def sort_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
 def sort_by_year_and_title(spark: SparkSession, input_dir: str) -> DataFrame:
     """Number all books from the newest to the oldest, and by title within a year."""
     books = _books(spark, input_dir).select("_id", "publication_year", "title")
-    return ordering.number_rows(books, [F.desc("publication_year"), "title", "_id"], "sort_position")
+    return ordering.number_rows(
+        books, [F.desc("publication_year"), "title", "_id"], "sort_position"
+    )
 
 
 def page_rows(spark: SparkSession, input_dir: str, *, pages: int = 2, size: int = 5) -> DataFrame:
     """List the catalog's first pages in id order."""
     books = _books(spark, input_dir).select("_id", "title", "author")
     listed = stack(
-        ordering.page_rows(books, ["_id"], size, skip=index * size).withColumn("page_no", F.lit(index + 1))
-        for index in range(pages)
+        ordering.page_rows(books, ["_id"], size, skip=n * size).withColumn("page_no", F.lit(n + 1))
+        for n in range(pages)
     )
     return listed.select("_id", "page_no", "page_position", "title", "author")
 
@@ -128,7 +143,9 @@ def _text_index(books: DataFrame) -> DataFrame:
     return search.cluster_by_term(search.build_text_index(books, INDEXED_FIELDS))
 
 
-def build_text_index(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_text_index(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the `text_index` over titles and authors, for `text_search` to read."""
     index = _text_index(_books(spark, input_dir))
     return Output(spark, output_dir).publish(text_index=index).read("text_index")
@@ -147,29 +164,45 @@ def text_search(
     return search.search_index(books, Output(spark, index_dir).read("text_index"), text)
 
 
+def index_and_search(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, text: str = "Road"
+) -> DataFrame:
+    """Search through the `text_index` in the output, building it first if it is not there yet."""
+    output = Output(spark, output_dir)
+    if "text_index" not in output:
+        build_text_index(spark, input_dir, output.path)
+    return text_search(spark, input_dir, text=text, index_dir=output.path)
+
+
 def text_search_many(spark: SparkSession, input_dir: str, *, hits: int = 5) -> DataFrame:
     """Search the catalog for every course name at once, giving each its first matching books."""
     books = _books(spark, input_dir)
-    searches = scan_table(spark, input_dir, "courses").select("_id", "course_name").toDF("search_id", "text")
+    courses = scan_table(spark, input_dir, "courses")
+    searches = courses.select("_id", "course_name").toDF("search_id", "text")
     found = search.search_many(books, INDEXED_FIELDS, searches, hits).join(books, "_id")
-    return found.select("search_id", "hit_no", "_id", "title").toDF("course_id", "hit_no", "book_id", "title")
+    return found.select("search_id", "hit_no", "_id", "title").toDF(
+        "course_id", "hit_no", "book_id", "title"
+    )
 
 
-def predict_book_genre(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_book_genre(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn genres from the words of titles and authors, to propose one where it is missing.
 
     Every fifth id is held out from training. Publishes the `predictions` for all books (the
     result) and the `accuracy` on the held-out ones.
     """
-    split = F.when(F.isnull("genre"), "unlabeled").when(F.col("_id") % 5 == 0, "test").otherwise("train")
+    is_held_out = F.col("_id") % HELD_OUT_EVERY == 0
+    split = F.when(F.isnull("genre"), "unlabeled").when(is_held_out, "test").otherwise("train")
     books = _books(spark, input_dir).select(
         "_id", split.alias("split"), "genre", terms(*map(F.col, INDEXED_FIELDS)).alias("terms")
     )
-    model = NaiveBayes.fit(books.where(equals("split", "train")).withColumnRenamed("genre", "label"))
-    predicted = model.predict(books, "_id").withColumnRenamed("prediction", "predicted_genre")
+    model = TextClassifier.fit(books.where(equals("split", "train")), label="genre")
+    predicted = model.predict(books, "predicted_genre")
 
     with Output(spark, output_dir).release() as release:
-        release.replace("predictions", predicted.drop("terms"))
+        release.replace("predictions", predicted)
         held_out = release.read("predictions").where(equals("split", "test"))
         tally = documents.count_where(held_out, correct=F.col("genre") == F.col("predicted_genre"))
         release.replace("accuracy", tally.withColumn("share", F.try_divide("correct", "total")))

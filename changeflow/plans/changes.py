@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType
 
 from changeflow.functions.numbers import round_to
 from changeflow.functions.predicates import holds
-from changeflow.functions.times import audit_text
+from changeflow.functions.times import audit_text, wall_clock
 from changeflow.operators import feeds, lineage, replicas
 from changeflow.operators.documents import group_count
 from changeflow.operators.joins import stack
@@ -26,7 +26,9 @@ def name_audit(feed: DataFrame) -> DataFrame:
 def bonuses(feed: DataFrame) -> DataFrame:
     """A bonus for every inserted employee: a share of the salary, as a whole number."""
     bonus = round_to(F.col("new_row.salary") * policy.HIRE_BONUS_RATE, LongType())
-    return feeds.derive_on_insert(feed, employee_id=F.col("new_id"), bonus=bonus, bonus_date=F.col("ts"))
+    return feeds.derive_on_insert(
+        feed, employee_id=F.col("new_id"), bonus=bonus, bonus_date=F.col("ts")
+    )
 
 
 def deleted_employees(feed: DataFrame) -> DataFrame:
@@ -41,7 +43,9 @@ def _snapshot_and_feed(spark: SparkSession, input_dir: str) -> tuple[DataFrame,
     return scan_table(spark, input_dir, "employees"), _feed(spark, input_dir)
 
 
-def table_audit_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def table_audit_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Audit every change to the employees table and bring its backup up to date.
 
     Publishes `audit` (who changed which name when, with a message; the result), `backup` (the
@@ -57,7 +61,9 @@ def table_audit_job(spark: SparkSession, input_dir: str, output_dir: str | None
     return output.read("audit")
 
 
-def employee_change_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def employee_change_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the statements that respect the salary cap, and quarantine the others whole.
 
     Publishes the next `employees` (the result, with the `last_seq` that stored each row), the
@@ -74,7 +80,9 @@ def employee_change_job(spark: SparkSession, input_dir: str, output_dir: str | N
     return output.read("employees")
 
 
-def publish_captured_changes(before: DataFrame, after: DataFrame, output_dir: str | None = None) -> DataFrame:
+def publish_captured_changes(
+    before: DataFrame, after: DataFrame, output_dir: str | None = None
+) -> DataFrame:
     """Publish the net `changes` between two employees snapshots, with whole images.
 
     Returns a digest of them: the key, the operation, and name, salary and department on each side.
@@ -103,7 +111,9 @@ def sync_replica(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return Output(spark, output_dir).publish(backup=backup).read("backup")
 
 
-def sync_backup_by_name(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def sync_backup_by_name(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a keyless `backup` of mailbox names in step by matching on the name itself.
 
     Returns each name in the backup with its number of `copies`.
@@ -115,7 +125,8 @@ def sync_backup_by_name(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def hire_bonuses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the `bonuses` of all inserted employees: a tenth of the salary each."""
-    return Output(spark, output_dir).publish(bonuses=bonuses(_feed(spark, input_dir))).read("bonuses")
+    output = Output(spark, output_dir).publish(bonuses=bonuses(_feed(spark, input_dir)))
+    return output.read("bonuses")
 
 
 def guard_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -136,7 +147,9 @@ def guard_changes(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
 
 
-def archive_deleted(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_deleted(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish `deleted_employees`: their last values, with who deleted them and when."""
     archive = deleted_employees(_feed(spark, input_dir))
     return Output(spark, output_dir).publish(deleted_employees=archive).read("deleted_employees")
@@ -147,13 +160,25 @@ def statement_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return feeds.statement_row_counts(_feed(spark, input_dir))
 
 
-def employee_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def employee_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the `history` of each employee's job, salary and department, version by version."""
     employees, feed = _snapshot_and_feed(spark, input_dir)
-    history = replicas.row_history(employees.select(KEY, "job_id", "salary", "department_id"), feed, KEY)
+    history = replicas.row_history(
+        employees.select(KEY, "job_id", "salary", "department_id"), feed, KEY
+    )
     return Output(spark, output_dir).publish(history=history).read("history")
 
 
+def employees_as_of(
+    spark: SparkSession, input_dir: str, *, moment: str = "2025-03-22"
+) -> DataFrame:
+    """Restore the employees table as it stood at `moment` (ISO 8601), to recover from a mistake."""
+    employees, feed = _snapshot_and_feed(spark, input_dir)
+    return replicas.sync_replica(employees, feed.where(F.col("ts") < wall_clock(moment)), KEY)
+
+
 def column_change_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Audit updates field by field: what changed, from what to what, by whom and when."""
     return feeds.changed_fields(_feed(spark, input_dir), KEY)
@@ -171,5 +196,7 @@ def employee_id_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def daily_payroll_by_department(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each department's headcount and payroll at the end of every day that changed it."""
-    totals = feeds.daily_group_totals(*_snapshot_and_feed(spark, input_dir), "department_id", "salary")
+    totals = feeds.daily_group_totals(
+        *_snapshot_and_feed(spark, input_dir), "department_id", "salary"
+    )
     return totals.withColumnsRenamed({"row_count": "headcount", "total": "payroll"})

@@ -31,7 +31,8 @@ def _versions(feed: str) -> str:
 def _final_rows(feed: str) -> str:
     return f"""
     SELECT employee_id, {", ".join(_FIELDS)}, seq AS last_seq FROM {_versions(feed)}
-    QUALIFY present AND row_number() OVER (PARTITION BY employee_id ORDER BY seq DESC NULLS LAST) = 1
+    QUALIFY present
+        AND row_number() OVER (PARTITION BY employee_id ORDER BY seq DESC NULLS LAST) = 1
     """
 
 
@@ -51,6 +52,8 @@ FROM ({NAME_AUDIT})
 
 EMPLOYEES_AFTER_ALL_CHANGES = f"SELECT * EXCLUDE (last_seq) FROM ({_final_rows(_FEED)})"
 
+EMPLOYEES_AT_PAST_MOMENT = _final_rows(f"(FROM {_FEED} WHERE ts < TIMESTAMP '2025-03-22')")
+
 EMPLOYEES_AFTER_ACCEPTED_CHANGES = f"""
 WITH accepted AS (
     SELECT * FROM {_FEED} QUALIFY NOT bool_or({_OFFENDS}) OVER (PARTITION BY stmt_id)
@@ -94,7 +97,9 @@ QUALIFY present
 
 
 def _field_change(field: str) -> str:
-    old, new = (f"{side}_row.{field}" if field in _FIELDS else f"{side}_id" for side in ("old", "new"))
+    old, new = (
+        f"{side}_row.{field}" if field in _FIELDS else f"{side}_id" for side in ("old", "new")
+    )
     text = "strftime({}, '%Y-%m-%d %H:%M:%S')" if field == "hire_date" else "{}::VARCHAR"
     return f"""
     SELECT seq, '{field}' AS field_name, {text.format(old)} AS old_value,

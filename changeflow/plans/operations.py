@@ -1,21 +1,22 @@
 """Jobs on the operations log: schema governance, access auditing and user activity."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.predicates import any_of, fails, holds
+from changeflow.functions.predicates import fails, holds
 from changeflow.operators import estimates, oplog, sessions
 from changeflow.operators.anomalies import score_user_days
-from changeflow.operators.conformance import check_rows, conform_rows
+from changeflow.operators.conformance import Conformed, check_rows, conform_rows
 from changeflow.operators.feeds import touches_row
 from changeflow.operators.joins import stack
 from changeflow.operators.logs import once
-from changeflow.operators.refusals import first_violation
+from changeflow.operators.refusals import any_violation, first_violation
 from changeflow.operators.rules import first_case
 from changeflow.operators.transactions import is_kind
 from changeflow.plans import policy
 from changeflow.sources.output import Output
-from changeflow.sources.scratch import materialize
 from changeflow.sources.tables import scan_table
 
 BURST_GAP_SECONDS = 600
@@ -28,39 +29,58 @@ def _log(spark: SparkSession, input_dir: str) -> DataFrame:
     return scan_table(spark, input_dir, "ops_log")
 
 
-def ddl_governance_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def _granted(log: DataFrame) -> DataFrame:
+    """The log without the schema requests that the rules refuse."""
+    return log.where(fails(any_violation(policy.schema_violations())))
+
+
+def _refused(log: DataFrame) -> DataFrame:
+    return oplog.screen_requests(log, policy.schema_violations()).dropna(subset="refusal_code")
+
+
+def _drops(log: DataFrame) -> Conformed:
+    return conform_rows(oplog.drop_log(_granted(log)), policy.DROP_LOG_COLUMNS)
+
+
+# How each table of schema governance follows from the operations log, row by row.
+GOVERNANCE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "schema_audit": lambda log: oplog.ddl_audit(_granted(log), policy.AUDITED_USER),
+    "audit_log": lambda log: oplog.table_creations(_granted(log)),
+    "drop_log": lambda log: _drops(log).fitting,
+    "quarantine": lambda log: _drops(log).unfit,
+    "refused": _refused,
+}
+
+
+def ddl_governance_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Screen every schema request against business hours and drop protection, and log the rest.
 
     Publishes `requests` (every verdict, and which logs hold the request; the result), `refused`,
     `schema_audit` (the audited user's requests), `audit_log` (table creations), `drop_log` and
     `quarantine` (drops whose names are too long for the drop log).
     """
-    violations = [policy.out_of_hours_alter(), policy.protected_drop()]
-    screened = oplog.screen_requests(_log(spark, input_dir), violations)
-    allowed = F.isnull("refusal_code")
-    flags = {
+    screened = once(oplog.screen_requests(_log(spark, input_dir), policy.schema_violations()))
+    checked = check_rows(screened.withColumns(oplog.drop_log_columns()), policy.DROP_LOG_COLUMNS)
+    logged_in = {
         "in_schema_audit": F.col("actor") == policy.AUDITED_USER,
         "in_audit_log": oplog.is_table_creation(),
         "in_drop_log": oplog.is_event("DROP") & F.col("accepted"),
     }
-    flagged = check_rows(screened.withColumns(oplog.drop_log_columns()), policy.DROP_LOG_COLUMNS).select(
-        *screened.columns, *(holds(allowed & flag).alias(name) for name, flag in flags.items())
-    )
+    flags = [holds(F.isnull("refusal_code") & test).alias(name) for name, test in logged_in.items()]
 
     with Output(spark, output_dir).release() as release:
-        release.replace("requests", flagged)
+        release.replace("requests", checked.select(*screened.columns, *flags))
         requests = release.read("requests")
-        granted = requests.where(allowed)
-        drops, too_long = conform_rows(oplog.drop_log(granted), policy.DROP_LOG_COLUMNS)
-        release.replace("refused", requests.where(~allowed).drop(*flags))
-        release.replace("schema_audit", oplog.ddl_audit(granted, policy.AUDITED_USER))
-        release.replace("audit_log", oplog.table_creations(granted))
-        release.replace("drop_log", drops)
-        release.replace("quarantine", too_long)
+        for name, derive in GOVERNANCE_TABLES.items():
+            release.replace(name, derive(requests))
     return requests.drop("obj_owner", "message")
 
 
-def access_audit_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def access_audit_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn server events into the four access tables.
 
     Publishes `startup_audit`, `logon_audit` (the audited user's logons), `failed_logins`,
@@ -68,48 +88,40 @@ def access_audit_job(spark: SparkSession, input_dir: str, output_dir: str | None
     is too long). Returns all these records as one table, with the `log_name` of each.
     """
     log = _log(spark, input_dir)
-    startups = once(oplog.startup_audit(log))
-    logons = once(oplog.logon_audit(log, policy.AUDITED_USER))
+    timed = sessions.session_durations(log)
     failures = once(oplog.failed_logins(log, policy.WRONG_PASSWORD))
-    failures, unfit_failures = conform_rows(failures, policy.USERNAME_COLUMN)
+    attempts = log.where(oplog.is_event("LOGON") | policy.failed_login().condition)
+    attempts = once(attempts, F.col("actor").alias("username"), "event", "ts")
+    output = Output(spark, output_dir).publish(
+        startup_audit=once(oplog.startup_audit(log)),
+        logon_audit=once(oplog.logon_audit(log, policy.AUDITED_USER)),
+        failed_logins=conform_rows(failures, policy.USERNAME_COLUMN).fitting,
+        user_activity_log=conform_rows(timed, policy.USERNAME_COLUMN).fitting,
+        quarantine=conform_rows(attempts, policy.USERNAME_COLUMN).unfit,
+    )
 
-    with Output(spark, output_dir).release() as release:
-        release.replace("startup_audit", startups)
-        release.replace("logon_audit", logons)
-        release.replace("failed_logins", failures)
-        timed = materialize(sessions.session_durations(log))
-        timed, unfit_sessions = conform_rows(timed, policy.USERNAME_COLUMN)
-        release.replace("user_activity_log", timed)
-        release.replace("quarantine", stack([
-            _quarantined(unfit_failures, "failed_logins", "attempt_time"),
-            _quarantined(unfit_sessions, "user_activity_log", "logon_time"),
-        ]))
-
-    def records(name: str, time: str, *details: Column | str) -> DataFrame:
+    def records(name: str, time: str, *details: str) -> DataFrame:
         identity = F.lit(name).alias("log_name"), "seq", "username"
-        return release.read(name).select(*identity, F.col(time).alias("event_time"), *details)
+        return output.read(name).select(*identity, F.col(time).alias("event_time"), *details)
 
     return stack([
         records("startup_audit", "event_date", "time_text"),
         records("logon_audit", "event_date", "time_text"),
         records("failed_logins", "attempt_time"),
         records("user_activity_log", "logon_time", "logoff_time", "duration_minutes"),
-        records("quarantine", "event_time"),
+        records("quarantine", "ts"),
     ])
 
 
-def _quarantined(unfit: DataFrame, meant_for: str, time: str) -> DataFrame:
-    return unfit.withColumnRenamed(time, "event_time").withColumn("meant_for", F.lit(meant_for))
-
-
-def conform_drop_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def conform_drop_log(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check the granted drops against the drop log's declared widths.
 
     Publishes `drop_log` and `quarantine`, and returns both with the columns that were `too_long`.
     """
-    granted = _log(spark, input_dir).where(fails(policy.protected_drop().condition))
-    fitting, unfit = conform_rows(once(oplog.drop_log(granted)), policy.DROP_LOG_COLUMNS)
-    output = Output(spark, output_dir).publish(drop_log=fitting, quarantine=unfit)
+    fitting, unfit = _drops(_log(spark, input_dir))
+    output = Output(spark, output_dir).publish(drop_log=once(fitting), quarantine=once(unfit))
     both = stack([output.read("drop_log"), output.read("quarantine")])
     return both.drop("wrong_type").withColumn("accepted", F.isnull("too_long"))
 
@@ -138,12 +150,15 @@ def changes_by_session(spark: SparkSession, input_dir: str) -> DataFrame:
 def failed_login_bursts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find bursts of failed logins per user, and flag those that ended in a successful logon."""
     failure = policy.failed_login().condition
-    return sessions.failure_bursts(_log(spark, input_dir), failure, BURST_GAP_SECONDS, BURST_MIN_ATTEMPTS)
+    return sessions.failure_bursts(
+        _log(spark, input_dir), failure, BURST_GAP_SECONDS, BURST_MIN_ATTEMPTS
+    )
 
 
 def live_objects(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rebuild the list of existing schema objects from the creations and the granted drops."""
-    return oplog.live_objects(_log(spark, input_dir).where(fails(policy.protected_drop().condition)))
+    log = _log(spark, input_dir)
+    return oplog.live_objects(log.where(fails(policy.protected_drop().condition)))
 
 
 def daily_user_activity(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -183,10 +198,14 @@ def violations_by_user(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     cap, rules = policy.salary_over_cap(), policy.operations_violations()
     statements = scan_table(spark, input_dir, "employee_changes").where(cap.condition)
-    events = _log(spark, input_dir).where(any_of(*(rule.condition for rule in rules)))
+    events = _log(spark, input_dir).where(any_violation(rules))
     breaches = stack([
-        statements.select("actor", "ts", F.lit(cap.code).alias("code"), F.col("stmt_id").alias("id")),
-        events.select("actor", "ts", first_violation(rules, "code").alias("code"), F.col("seq").alias("id")),
+        statements.select(
+            "actor", "ts", F.lit(cap.code).alias("code"), F.col("stmt_id").alias("id")
+        ),
+        events.select(
+            "actor", "ts", first_violation(rules, "code").alias("code"), F.col("seq").alias("id")
+        ),
     ])
     return breaches.groupBy(F.col("actor").alias("username"), "code").agg(
         F.count_distinct("id").alias("violations"),
@@ -222,5 +241,8 @@ def approx_busiest_objects(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def unusual_access_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score each user's days by how far hours, failures and schema requests depart from habit."""
-    signals = {"failed_logins": policy.failed_login().condition, "ddl_requests": oplog.is_schema_request()}
+    signals = {
+        "failed_logins": policy.failed_login().condition,
+        "ddl_requests": oplog.is_schema_request(),
+    }
     return score_user_days(_log(spark, input_dir), signals, UNUSUAL_SCORE)

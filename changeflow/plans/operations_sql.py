@@ -31,7 +31,9 @@ def sessions_of(log: str) -> str:
 
 SESSIONS = sessions_of(_LOG)
 
-POLICY_VIOLATIONS = f"SELECT seq, ts, actor, {_VIOLATION_CODE} AS code FROM {_LOG} WHERE code IS NOT NULL"
+POLICY_VIOLATIONS = f"""
+SELECT seq, ts, actor, {_VIOLATION_CODE} AS code FROM {_LOG} WHERE code IS NOT NULL
+"""
 
 SCHEMA_REQUEST_VERDICTS = f"""
 SELECT seq, ts, actor, event, obj_type, obj_name, {_VIOLATION_CODE} AS refusal_code,
@@ -110,7 +112,8 @@ WITH failures AS (
            ts > lag(ts) OVER (PARTITION BY actor ORDER BY ts) + INTERVAL 600 SECOND AS after_gap
     FROM {_LOG} WHERE {_IS_FAILURE}
 ), bursts AS (
-    SELECT actor AS username, min(ts) AS first_attempt, max(ts) AS last_attempt, count(*) AS attempts
+    SELECT actor AS username, min(ts) AS first_attempt, max(ts) AS last_attempt,
+           count(*) AS attempts
     FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY actor ORDER BY ts) AS burst
           FROM failures)
     GROUP BY actor, burst HAVING attempts >= 5
@@ -142,7 +145,8 @@ SELECT actor AS username, ts::DATE AS activity_date, count(*) FILTER (event = 'L
        count(*) FILTER ({_IS_FAILURE}) AS failed_logins,
        count(*) FILTER ({_IS_REQUEST}) AS ddl_requests,
        count(coalesce(old_id, new_id)) AS rows_changed,
-       count(*) FILTER (kind = 'COMMIT') AS commits, count(*) FILTER (kind = 'ROLLBACK') AS rollbacks
+       count(*) FILTER (kind = 'COMMIT') AS commits,
+       count(*) FILTER (kind = 'ROLLBACK') AS rollbacks
 FROM ({_LOG} UNION ALL BY NAME {_CHANGES} UNION ALL BY NAME SELECT DISTINCT * FROM txn_log)
 WHERE actor IS NOT NULL GROUP BY ALL
 """

@@ -52,15 +52,15 @@ COMMISSION_RAISE = [
     Band(group=40, at_least=10_000, up_to=15_000, times_rate=True),
     Band(group=40, at_least=5_000, up_to=10_000, add=20, times_rate=True),
 ]
-SALARY_REVIEW = [
-    RAISE_ABOVE_THRESHOLD,
-    RAISE_FROM_THRESHOLD,
-    THREE_TIER_RAISE,
-    FOUR_TIER_RAISE,
-    DEPARTMENT_RAISE,
-    BANDED_RAISE,
-    COMMISSION_RAISE,
-]
+SALARY_REVIEW = {
+    "above_threshold": RAISE_ABOVE_THRESHOLD,
+    "from_threshold": RAISE_FROM_THRESHOLD,
+    "three_tier": THREE_TIER_RAISE,
+    "four_tier": FOUR_TIER_RAISE,
+    "department": DEPARTMENT_RAISE,
+    "banded": BANDED_RAISE,
+    "commission": COMMISSION_RAISE,
+}
 
 # The bonus per department, and that of all others.
 DEPARTMENT_BONUSES = {10: 1_000, 20: 1_500, 30: 2_000, 90: 3_000}
@@ -97,10 +97,17 @@ def protected_drop() -> Violation:
 
 def failed_login() -> Violation:
     return Violation(
-        "failed_login", WRONG_PASSWORD, "Wrong user name or password.", oplog.is_server_error(WRONG_PASSWORD)
+        "failed_login", WRONG_PASSWORD, "Wrong user name or password.", oplog.is_server_error(
+            WRONG_PASSWORD
+        )
     )
 
 
+def schema_violations() -> list[Violation]:
+    """The reasons to refuse a schema request."""
+    return [out_of_hours_alter(), protected_drop()]
+
+
 def operations_violations() -> list[Violation]:
     """All the rules that an event of the operations log can break."""
-    return [out_of_hours_alter(), protected_drop(), failed_login()]
+    return [*schema_violations(), failed_login()]

@@ -48,21 +48,33 @@ def _publish_raise(employees: DataFrame, rule: Rule, output_dir: str | None) ->
     return employees.withColumn("new_salary", SALARIES.adjusted(rule))
 
 
-def salary_review_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def salary_review_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run all salary rules in order, each on the result of the one before, and assign bonuses.
 
     Publishes the next `employees`, `raises` (old salary, new salary and bonus; the result) and the
     text reports `report_50` and `report_90` on the new salaries.
     """
-    reviewed = SALARIES.apply(_employees(spark, input_dir), *policy.SALARY_REVIEW)
+    reviewed = SALARIES.apply(_employees(spark, input_dir), *policy.SALARY_REVIEW.values())
     new_salary = F.col("salary").alias("new_salary")
     with Output(spark, output_dir).release() as release:
         release.replace("employees", reviewed.drop("old_salary"))
-        release.replace("raises", reviewed.select("employee_id", "old_salary", new_salary, _bonus()))
+        release.replace(
+            "raises", reviewed.select("employee_id", "old_salary", new_salary, _bonus())
+        )
         _write_report(release, _report(reviewed))
     return release.read("raises")
 
 
+def salary_review_effects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show, before a review is run, how many salaries each rule changes and what that costs.
+
+    `voided` counts the salaries that a rule turns to null for want of a commission.
+    """
+    return SALARIES.effects(_employees(spark, input_dir), policy.SALARY_REVIEW)
+
+
 def report_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the text reports `report_50` and `report_90`, one line per employee."""
     report = _report(_employees(spark, input_dir))
@@ -111,7 +123,9 @@ def banded_raise(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return raised.select("employee_id", "old_salary", "new_salary")
 
 
-def commission_raise(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def commission_raise(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Raise salaries by the commission within department bands; publish the next `employees`.
 
     An employee `in_band` without a commission ends up with a null salary.

@@ -20,24 +20,45 @@ _BY_BAND = """(s + if(d = 90 AND s >= 20000 AND s <= 25000, 1000, 0)
                  + if(d = 60 AND s >= 5000 AND s <= 10000, 300, 0))"""
 _BAND_MIDDLE = "MAP {90: 20000, 40: 10000}[d]"
 _IN_COMMISSION_BAND = f"coalesce(abs(s - {_BAND_MIDDLE}) <= 5000, false)"
-_BY_COMMISSION = f"if({_IN_COMMISSION_BAND}, round((s + if(s < {_BAND_MIDDLE}, 20, 0)) * (1 + c), 2), s)"
+_WITH_COMMISSION = f"round((s + if(s < {_BAND_MIDDLE}, 20, 0)) * (1 + c), 2)"
+_BY_COMMISSION = f"if({_IN_COMMISSION_BAND}, {_WITH_COMMISSION}, s)"
 _BONUS = "coalesce(MAP {10: 1000, 20: 1500, 30: 2000, 90: 3000}[d], 500)::BIGINT"
 
+_REVIEW = {
+    "above_threshold": _ABOVE_THRESHOLD,
+    "from_threshold": _FROM_THRESHOLD,
+    "three_tier": _THREE_TIERS,
+    "four_tier": _FOUR_TIERS,
+    "department": _BY_DEPARTMENT,
+    "banded": _BY_BAND,
+    "commission": _BY_COMMISSION,
+}
+_REVIEW_STEPS = f"WITH step0 AS {_STAFF}" + "".join(
+    f""", step{step} AS (
+        SELECT employee_id, old_salary, d, c, s AS before, {rule} AS s FROM step{step - 1}
+    )"""
+    for step, rule in enumerate(_REVIEW.values(), start=1)
+)
+
 REVIEWED_SALARIES = f"""
-WITH step1 AS (SELECT * REPLACE ({_ABOVE_THRESHOLD} AS s) FROM {_STAFF}),
-     step2 AS (SELECT * REPLACE ({_FROM_THRESHOLD} AS s) FROM step1),
-     step3 AS (SELECT * REPLACE ({_THREE_TIERS} AS s) FROM step2),
-     step4 AS (SELECT * REPLACE ({_FOUR_TIERS} AS s) FROM step3),
-     step5 AS (SELECT * REPLACE ({_BY_DEPARTMENT} AS s) FROM step4),
-     step6 AS (SELECT * REPLACE ({_BY_BAND} AS s) FROM step5)
-SELECT employee_id, old_salary, {_BY_COMMISSION}::{_MONEY} AS new_salary, {_BONUS} AS bonus
-FROM step6
+{_REVIEW_STEPS}
+SELECT employee_id, old_salary, s::{_MONEY} AS new_salary, {_BONUS} AS bonus FROM step7
 """
 
+REVIEW_EFFECTS = _REVIEW_STEPS + "UNION ALL".join(
+    f"""
+    SELECT {step} AS step, '{name}' AS rule, count(*) FILTER (s <> before) AS changed,
+           count(before) - count(s) AS voided, coalesce(sum(s - before), 0)::DECIMAL(28, 2) AS cost
+    FROM step{step}
+    """
+    for step, name in enumerate(_REVIEW, start=1)
+)
+
 REPORT_LINES = """
 SELECT employee_id, department_id,
        format(if(department_id = 50, 'Name: {} | Salary: {}', 'Salary for {} is: {}'),
-              coalesce(first_name, ''), coalesce(rtrim(rtrim(salary::VARCHAR, '0'), '.'), '')) AS line
+              coalesce(first_name, ''),
+              coalesce(rtrim(rtrim(salary::VARCHAR, '0'), '.'), '')) AS line
 FROM employees WHERE department_id IN (50, 90)
 """
 

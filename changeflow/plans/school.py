@@ -15,10 +15,17 @@ from changeflow.functions.predicates import (
 )
 from changeflow.operators import inserts, mutations
 from changeflow.operators.documents import run_filters
+from changeflow.operators.inserts import was_inserted
 from changeflow.operators.joins import stack
 from changeflow.operators.logs import once
 from changeflow.operators.ordered_inserts import screen_ordered_inserts
-from changeflow.sources.documents import OK, document_id, parse_documents, with_parsed
+from changeflow.sources.documents import (
+    OK,
+    document_id,
+    parse_documents,
+    to_json_lines,
+    with_parsed,
+)
 from changeflow.sources.output import Output
 from changeflow.sources.scratch import materialize
 from changeflow.sources.tables import scan_table
@@ -34,17 +41,15 @@ def _parse_sent(spark: SparkSession, input_dir: str, collection: str) -> DataFra
     return parse_documents(once(sent, "body"), scan_table(spark, input_dir, collection).schema)
 
 
-def _insert_sent(spark: SparkSession, input_dir: str, collection: str) -> tuple[DataFrame, DataFrame]:
-    """The collection with its valid new documents, and the other bodies with their `status`.
-
-    `source_seq` tells which request a document came from, and is null on stored ones.
-    """
+def _screen_sent(
+    spark: SparkSession, input_dir: str, collection: str
+) -> tuple[DataFrame, DataFrame]:
+    """The valid documents that are new to a collection, and the other bodies with their status."""
     stored = scan_table(spark, input_dir, collection)
-    parsed = materialize(_parse_sent(spark, input_dir, collection))
-    screened = inserts.screen_inserts(stored, parsed.where(equals("status", OK)), ["_id"])
-    new = screened.where(inserts.was_inserted()).select(*stored.columns, F.col("seq").alias("source_seq"))
-    refused = stack([parsed.where(not_equal("status", OK)), screened.where(~inserts.was_inserted())])
-    return stack([stored, new]), refused.select("seq", "status", "body")
+    parsed, valid = materialize(_parse_sent(spark, input_dir, collection)), equals("status", OK)
+    screened, new = inserts.screen_inserts(stored, parsed.where(valid), ["_id"]), was_inserted()
+    refused = stack([parsed.where(~valid), screened.where(~new)])
+    return screened.where(new).select(*stored.columns), refused.select("seq", "status", "body")
 
 
 def edit_students(students: DataFrame, updated_name: str, deleted_name: str) -> DataFrame:
@@ -75,10 +80,10 @@ def student_records_job(
     Publishes `students`, and in `quarantine` the invalid and duplicate bodies. Returns the
     collection with its scores flattened.
     """
-    students, refused = _insert_sent(spark, input_dir, "students")
+    new, refused = _screen_sent(spark, input_dir, "students")
     with Output(spark, output_dir).release() as release:
         release.replace("quarantine", refused)
-        students = materialize(students.drop("source_seq"))
+        students = stack([scan_table(spark, input_dir, "students"), materialize(new)])
         release.replace("students", edit_students(students, updated_name, deleted_name))
     return release.read("students").select(*_FLAT_STUDENT, "status")
 
@@ -96,7 +101,9 @@ def course_records_job(
     Publishes `courses`, and in `quarantine` the invalid and duplicate bodies. Returns each course
     with the length of its enrolment list and whether it is new.
     """
-    courses, refused = _insert_sent(spark, input_dir, "courses")
+    new, refused = _screen_sent(spark, input_dir, "courses")
+    stored = scan_table(spark, input_dir, "courses").withColumn("inserted", F.lit(False))
+    courses = stack([stored, new.withColumn("inserted", F.lit(True))])
     cancelled = any_of(has_element("students_enrolled", student), equals("instructor", instructor))
     remaining = mutations.delete_where(courses, cancelled)
     output = Output(spark, output_dir).publish(courses=remaining, quarantine=refused)
@@ -105,7 +112,7 @@ def course_records_job(
         "course_name",
         "instructor",
         F.array_size("students_enrolled").cast("bigint").alias("enrolled"),
-        F.isnotnull("source_seq").alias("inserted"),
+        "inserted",
     )
 
 
@@ -122,6 +129,23 @@ def load_documents(spark: SparkSession, input_dir: str, output_dir: str | None =
     return parsed.select("seq", "status", *_FLAT_STUDENT)
 
 
+def export_courses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the `courses` as JSON lines for other systems, and prove that they load again.
+
+    Returns each exported course's `status` on reading it back, and whether it is `identical`.
+    """
+    courses = scan_table(spark, input_dir, "courses")
+    with Output(spark, output_dir).release() as release:
+        release.replace("courses", to_json_lines(courses), file_format="text")
+    loaded = parse_documents(release.read("courses"), courses.schema, body="value")
+    document = F.struct(*courses.columns)
+    return (
+        courses.select("_id", document.alias("stored"))
+        .join(loaded.select("_id", "status", document.alias("loaded")), "_id", "full")
+        .select("_id", "status", F.col("stored").eqNullSafe(F.col("loaded")).alias("identical"))
+    )
+
+
 def _bulk_insert(
     spark: SparkSession,
     input_dir: str,
@@ -135,11 +159,12 @@ def _bulk_insert(
     )
     sent = once(scan_table(spark, input_dir, "doc_inserts"), "batch_id", collection, "body")
     identified = with_parsed(sent, name="document").select(
-        *sent.columns, F.when(collection.isin(*COLLECTIONS), document_id(F.col("document"))).alias("_id")
+        *sent.columns,
+        F.when(collection.isin(*COLLECTIONS), document_id(F.col("document"))).alias("_id"),
     )
     with Output(spark, output_dir).release() as release:
         release.replace("requests", screen(stored, materialize(identified), stored.columns))
-        requests, inserted = release.read("requests"), inserts.was_inserted()
+        requests, inserted = release.read("requests"), was_inserted()
         for name in COLLECTIONS:
             new = requests.where(inserted & (collection == name))
             release.replace(f"new_{name}", new.select("seq", "_id", "body"))
@@ -147,7 +172,9 @@ def _bulk_insert(
     return requests.select("seq", "batch_id", "collection_name", "_id", "status")
 
 
-def insert_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def insert_documents(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Insert client documents into all collections, refusing only those without a new integer id.
 
     Publishes every request's status as `requests` (the result), the inserted bodies as
@@ -156,12 +183,16 @@ def insert_documents(spark: SparkSession, input_dir: str, output_dir: str | None
     return _bulk_insert(spark, input_dir, output_dir, inserts.screen_inserts)
 
 
-def insert_ordered_batches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def insert_ordered_batches(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Insert as `insert_documents` does, but skip the rest of a batch after its first failure."""
     return _bulk_insert(spark, input_dir, output_dir, screen_ordered_inserts)
 
 
-def split_view_insert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def split_view_insert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Insert each course through the teaching view, as one `trainer` row and one `subject` row.
 
     Returns the rows of both published tables.
@@ -202,7 +233,9 @@ def comparison_filters(spark: SparkSession, input_dir: str) -> DataFrame:
 def logical_filters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the searches that combine conditions with and, or, and both, in one scan."""
     filters = {
-        "all_of": all_of(in_range("scores.math", at_least=80), in_range("scores.science", below=90)),
+        "all_of": all_of(
+            in_range("scores.math", at_least=80), in_range("scores.science", below=90)
+        ),
         "any_of": any_of(in_range("age", below=23), in_range("scores.math", at_least=85)),
         "nested": all_of(
             in_range("scores.science", at_least=80),
@@ -217,7 +250,9 @@ def courses_with_student(
     spark: SparkSession, input_dir: str, *, student: int = 3, instructor: str = "Dr. Omsquith"
 ) -> DataFrame:
     """Find a student's courses, marking the first of them that an instructor teaches."""
-    courses = scan_table(spark, input_dir, "courses").where(has_element("students_enrolled", student))
+    courses = scan_table(spark, input_dir, "courses").where(
+        has_element("students_enrolled", student)
+    )
     is_first = mutations.first_match(courses, equals("instructor", instructor))
     return courses.select("_id", "course_name", "instructor", is_first.alias("is_first_taught"))
 
@@ -259,6 +294,8 @@ def student_enrolments(spark: SparkSession, input_dir: str) -> DataFrame:
             F.min("course_id").alias("first_course_id"),
         )
     )
-    every_student = scan_table(spark, input_dir, "students").select(F.col("_id").alias("student_id"))
+    every_student = scan_table(spark, input_dir, "students").select(
+        F.col("_id").alias("student_id")
+    )
     counts = ["course_count", "instructor_count"]
     return every_student.join(summary, "student_id", "left").fillna(0, counts)

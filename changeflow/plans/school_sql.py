@@ -33,7 +33,8 @@ UNION ALL SELECT 'nested', * FROM s WHERE science >= 80 AND (math < 75 OR age >
 
 COURSES_WITH_STUDENT = """
 SELECT _id, course_name, instructor,
-       coalesce(_id = min(_id) FILTER (instructor = 'Dr. Omsquith') OVER (), false) AS is_first_taught
+       coalesce(_id = min(_id) FILTER (instructor = 'Dr. Omsquith') OVER (), false)
+           AS is_first_taught
 FROM courses WHERE list_contains(students_enrolled, 3)
 """
 

@@ -32,14 +32,18 @@ def _hire_defaults() -> dict[str, Column]:
     return {"hire_date": F.col("ts"), "job_id": F.lit(policy.HIRE_JOB)}
 
 
-def hire_intake_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def hire_intake_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Take hires in through the view that joins employees and departments.
 
     A hire needs an unused id. The first one for an unknown department creates it, and mailbox
     name, hire date and job are derived. Publishes the next `employees` and `departments` together
     with the `quarantine`, and returns the `outcome` of every request.
     """
-    employees, departments = _employees(spark, input_dir), scan_table(spark, input_dir, "departments")
+    employees, departments = _employees(spark, input_dir), scan_table(
+        spark, input_dir, "departments"
+    )
     screened = inserts.screen_inserts(employees, _hires(spark, input_dir), [KEY])
     requests = materialize(screened.replace(HIRE_OUTCOMES, subset="status"))
     hired = inserts.was_inserted()
@@ -51,7 +55,9 @@ def hire_intake_job(spark: SparkSession, input_dir: str, output_dir: str | None
         employees=employees, departments=departments, quarantine=requests.where(~hired)
     )
 
-    placed = requests.drop("department_name").join(output.read("departments"), "department_id", "left")
+    placed = requests.drop("department_name").join(
+        output.read("departments"), "department_id", "left"
+    )
     effects = {**derived, "department_name": F.col("department_name")}
     return placed.select(
         "seq",
@@ -91,7 +97,9 @@ def append_rows(spark: SparkSession, input_dir: str, output_dir: str | None = No
     defaults = {**_hire_defaults(), "source_seq": F.col("seq")}
     with Output(spark, output_dir).release() as release:
         release.replace("employees", stored)
-        release.append("employees", inserts.shape_rows(_hires(spark, input_dir), stored.schema, defaults))
+        release.append(
+            "employees", inserts.shape_rows(_hires(spark, input_dir), stored.schema, defaults)
+        )
     return release.read("employees")
 
 
@@ -110,10 +118,14 @@ def add_column(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     return output.read("employees").select(KEY, "last_name", "salary", "test_col")
 
 
-def insert_missing_departments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def insert_missing_departments(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish `departments` with those added that only hires mention; the first mention wins."""
     departments = inserts.insert_missing_parents(
-        scan_table(spark, input_dir, "departments"), scan_table(spark, input_dir, "new_hires"), "department_id"
+        scan_table(spark, input_dir, "departments"),
+        scan_table(spark, input_dir, "new_hires"),
+        "department_id",
     )
     return Output(spark, output_dir).publish(departments=departments).read("departments")
 
@@ -131,7 +143,9 @@ def update_where(
     assignments = {"salary": F.col("salary") + amount, "prior_salary": F.col("salary")}
     updated = mutations.update_where(_employees(spark, input_dir), chosen, assignments)
     output = Output(spark, output_dir).publish(employees=updated)
-    return output.read("employees").select(KEY, "department_id", *assignments, holds(chosen).alias("updated"))
+    return output.read("employees").select(
+        KEY, "department_id", *assignments, holds(chosen).alias("updated")
+    )
 
 
 def delete_where(
@@ -170,7 +184,8 @@ def lookup_function(spark: SparkSession, input_dir: str) -> DataFrame:
         SELECT c.seq, c.emp_id,
                IF(e.employee_id IS NULL, 'no_data_found', 'ok') AS status,
                e.salary,
-               IF(e.employee_id IS NULL, NULL, concat_ws('', 'Employee Name: ', e.first_name)) AS message
+               IF(e.employee_id IS NULL, NULL, concat_ws('', 'Employee Name: ', e.first_name))
+                   AS message
         FROM {changes} AS c LEFT JOIN LATERAL employee_by_id(c.emp_id) AS e
         """,
         changes=changes,

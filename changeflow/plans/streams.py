@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from changeflow.functions.predicates import any_of, equals
+from changeflow.functions.predicates import equals
 from changeflow.functions.strict_json import extract, member
 from changeflow.functions.times import seconds_between
 from changeflow.operators.logs import once
-from changeflow.operators.refusals import first_violation
+from changeflow.operators.oplog import is_schema_request
+from changeflow.operators.refusals import any_violation, first_violation
 from changeflow.plans import changes, policy
 from changeflow.plans.books import INDEXED_FIELDS
+from changeflow.plans.operations import GOVERNANCE_TABLES
 from changeflow.sources.documents import document_id, with_parsed
 from changeflow.sources.output import Output, Release
 from changeflow.sources.tables import scan_table
@@ -57,7 +59,7 @@ def stream_replica(
 
 def _alerts(log: DataFrame) -> DataFrame:
     rules = policy.operations_violations()
-    breaches = log.where(any_of(*(rule.condition for rule in rules)))
+    breaches = log.where(any_violation(rules))
     alert, code = first_violation(rules, "name"), first_violation(rules, "code")
     return once(breaches, "ts", "actor", alert.alias("alert"), code.alias("code"))
 
@@ -72,6 +74,19 @@ def stream_policy_alerts(
     return output.read("alerts")
 
 
+def _govern(batch: DataFrame, release: Release) -> None:
+    appends.append_new_rows(once(batch.where(is_schema_request())), release, GOVERNANCE_TABLES)
+
+
+def stream_schema_audit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Keep the logs of `ddl_governance_job` up to date continuously, and return `schema_audit`."""
+    output = Output(spark, output_dir)
+    follow_log(input_dir, "ops_log", _govern, output, every)
+    return output.read("schema_audit")
+
+
 def stream_failed_login_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the continuous jobs end with, stated in DuckDB SQL. The tests compare the jobs with it."""
 
-from changeflow.plans.operations_sql import POLICY_VIOLATIONS, sessions_of
+from changeflow.plans.operations_sql import POLICY_VIOLATIONS, SCHEMA_REQUEST_VERDICTS, sessions_of
 from changeflow.plans.transactions_sql import RESOLVED_CHANGES
 
 POLICY_ALERTS = f"""
@@ -11,6 +11,12 @@ SELECT seq, ts, actor,
 FROM ({POLICY_VIOLATIONS})
 """
 
+SCHEMA_AUDIT = f"""
+SELECT seq, ts AS ddl_date, actor AS ddl_user, obj_type AS object_type, obj_name AS object_name,
+       event
+FROM ({SCHEMA_REQUEST_VERDICTS}) WHERE in_schema_audit
+"""
+
 HOURLY_FAILED_LOGINS = f"""
 SELECT date_trunc('hour', ts) AS hour_start, actor AS username, count(*) AS attempts,
        max(ts) AS last_attempt

@@ -1,10 +1,9 @@
 """Jobs on the transaction log of the employees table."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.times import wall_clock
 from changeflow.operators import transactions
 from changeflow.sources.output import Output
 from changeflow.sources.scratch import materialize
@@ -23,14 +22,18 @@ def _staff(spark: SparkSession, input_dir: str) -> DataFrame:
     return employees.select("employee_id", "first_name", "salary").toDF(KEY, "emp_name", "salary")
 
 
-def transaction_replay_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def transaction_replay_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the table from its snapshot and the log, keeping only what was committed.
 
     Publishes `employees` (the result, with the `commit_seq` that last stored each row), the
     `discarded` changes, which were rolled back or undone, and those still `pending`.
     """
     staff, status = _staff(spark, input_dir), F.col("status")
-    changes = materialize(transactions.resolve_changes(_log(spark, input_dir), ["op", *staff.columns]))
+    changes = materialize(
+        transactions.resolve_changes(_log(spark, input_dir), ["op", *staff.columns])
+    )
     output = Output(spark, output_dir).publish(
         employees=transactions.apply_committed(staff, changes, KEY),
         discarded=changes.where(status.isin(transactions.ROLLED_BACK, transactions.UNDONE)),
@@ -53,13 +56,15 @@ def transaction_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 def snapshot_as_of(spark: SparkSession, input_dir: str, *, moment: str = "2025-03-22") -> DataFrame:
     """Show the table as a read-only transaction would have seen it at `moment` (ISO 8601)."""
     return transactions.snapshot_as_of(
-        _staff(spark, input_dir), _log(spark, input_dir), KEY, datetime.fromisoformat(moment)
+        _staff(spark, input_dir), _log(spark, input_dir), KEY, wall_clock(moment)
     )
 
 
 def read_only_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the row count and the salary total that each read-only transaction saw."""
-    totals = transactions.read_only_totals(_staff(spark, input_dir), _log(spark, input_dir), KEY, "salary")
+    totals = transactions.read_only_totals(
+        _staff(spark, input_dir), _log(spark, input_dir), KEY, "salary"
+    )
     return totals.withColumnRenamed("total", "salary_total")
 
 

@@ -38,7 +38,9 @@ def _table_after(writes: str) -> str:
     FROM (SELECT employee_id AS emp_id, first_name AS emp_name, salary FROM employees
           UNION ALL BY NAME FROM {writes})
     QUALIFY op IS DISTINCT FROM 'Delete'
-        AND row_number() OVER (PARTITION BY emp_id ORDER BY commit_seq DESC NULLS LAST, seq DESC) = 1
+        AND row_number() OVER (
+            PARTITION BY emp_id ORDER BY commit_seq DESC NULLS LAST, seq DESC
+        ) = 1
     """
 
 

@@ -5,36 +5,49 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import MONEY
 from changeflow.functions.predicates import holds
+from changeflow.functions.text import concat_text
 from changeflow.operators import postings, routines, settlement
+from changeflow.operators.rules import value_by_group
 from changeflow.sources.output import Output
 from changeflow.sources.scratch import materialize
 from changeflow.sources.tables import scan_table
 
+# What a requester is told, by status. Any other status follows the failure message.
+MESSAGES = {"ok": "Transfer successful", "insufficient": "Error: Insufficient balance in account"}
+FAILURE_MESSAGE = "Transfer failed: "
+
 
 def _inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     return scan_table(spark, input_dir, "accounts"), scan_table(spark, input_dir, "transfers")
 
 
-def _publish_postings(accounts: DataFrame, verdicts: DataFrame, output_dir: str | None) -> Output:
+def _publish_settlement(accounts: DataFrame, verdicts: DataFrame, output_dir: str | None) -> Output:
     """Publish `accepted`, `refused`, the per-account `turnover` and the next `accounts`."""
-    verdicts = materialize(verdicts)
-    turnover = postings.post_transfers(accounts, postings.accepted(verdicts))
-    return Output(accounts.sparkSession, output_dir).publish(
-        accepted=postings.accepted(verdicts),
-        refused=postings.refused(verdicts),
-        turnover=turnover,
-        accounts=postings.closing_accounts(turnover),
+    failure = concat_text(FAILURE_MESSAGE, F.col("status"))
+    verdicts = materialize(verdicts).withColumn(
+        "message", value_by_group("status", MESSAGES, failure)
     )
-
-
-def transfer_settlement_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    output = Output(accounts.sparkSession, output_dir)
+    with output.release() as release:
+        release.replace("accepted", postings.accepted(verdicts))
+        release.replace("refused", postings.refused(verdicts))
+        release.replace("turnover", postings.post_transfers(accounts, postings.accepted(verdicts)))
+        release.replace("accounts", postings.closing_accounts(release.read("turnover")))
+    return output
+
+
+def transfer_settlement_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Screen all requests against running balances and post those that are covered.
 
     Publishes the next `accounts` together with the `accepted` and the `refused` transfers, so no
     reader ever sees a debit without its credit. Returns each account's opening and closing balance.
     """
     accounts, transfers = _inputs(spark, input_dir)
-    output = _publish_postings(accounts, settlement.screen_transfers(accounts, transfers), output_dir)
+    output = _publish_settlement(
+        accounts, settlement.screen_transfers(accounts, transfers), output_dir
+    )
     return output.read("turnover").select(
         "acc_id",
         "ledger_id",
@@ -51,14 +64,16 @@ def screen_transfers(spark: SparkSession, input_dir: str) -> DataFrame:
     return verdicts.select("seq", "ledger_id", "status", "source_balance")
 
 
-def settle_across_ledgers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def settle_across_ledgers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Settle as `transfer_settlement_job` does, but let any account pay any other.
 
     Returns the verdict on every request.
     """
     accounts, transfers = _inputs(spark, input_dir)
     verdicts = settlement.screen_across_ledgers(accounts, transfers)
-    output = _publish_postings(accounts, verdicts, output_dir)
+    output = _publish_settlement(accounts, verdicts, output_dir)
     both = output.read("accepted").unionByName(output.read("refused"))
     return both.select("seq", "status", "source_balance")
 
@@ -66,15 +81,31 @@ def settle_across_ledgers(spark: SparkSession, input_dir: str, output_dir: str |
 def post_transfers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Post all well-formed transfers without a funds check, to show who would end overdrawn.
 
-    Publishes the same tables as `transfer_settlement_job`.
+    Publishes the `balances` (the result) and, in `quarantine`, the transfers that cannot be posted.
     """
     accounts, transfers = _inputs(spark, input_dir)
-    output = _publish_postings(accounts, postings.check_postable(accounts, transfers), output_dir)
+    checked = materialize(postings.check_postable(accounts, transfers))
     overdrawn = holds(F.col("closing_balance") < 0).alias("overdrawn")
-    return output.read("turnover").select("acc_id", "debits", "credits", "closing_balance", overdrawn)
+    balances = postings.post_transfers(accounts, postings.accepted(checked))
+    output = Output(spark, output_dir).publish(
+        balances=balances.select("acc_id", "debits", "credits", "closing_balance", overdrawn),
+        quarantine=postings.refused(checked),
+    )
+    return output.read("balances")
+
+
+def ledger_control_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each ledger's control totals for a settlement, to be checked before it is posted.
+
+    A ledger keeps its total except for what is credited to null balances, which is `unbooked`.
+    """
+    accounts, transfers = _inputs(spark, input_dir)
+    return postings.control_totals(accounts, settlement.screen_transfers(accounts, transfers))
 
 
-def account_statements(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def account_statements(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the `statements`: every accepted debit and credit with the balance after it."""
     lines = postings.statement_lines(settlement.screen_transfers(*_inputs(spark, input_dir)))
     return Output(spark, output_dir).publish(statements=lines).read("statements")

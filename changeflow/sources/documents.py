@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from changeflow.functions.strict_json import extract, fits, is_kind, member, parse_strict
+from changeflow.functions.strict_json import convert, extract, fits, is_object, member, parse_strict
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -26,14 +26,14 @@ def parse_documents(rows: DataFrame, schema: StructType, body: str = "body") ->
     """
     parsed = F.col("_parsed")
     status = (
-        F.when(~is_kind(parsed, StructType), MALFORMED)
+        F.when(~is_object(parsed), MALFORMED)
         .when(document_id(parsed).isNull(), BAD_ID)
         .when(~fits(parsed, schema), BAD_TYPE)
         .otherwise(OK)
     )
-    valid = F.col("status") == OK
-    fields = {f.name: F.when(valid, extract(member(parsed, f.name), f.dataType)) for f in schema}
-    return with_parsed(rows, body).withColumn("status", status).withColumns(fields).drop("_parsed")
+    checked = with_parsed(rows, body).withColumn("status", status)
+    document = F.when(F.col("status") == OK, convert(parsed, schema))
+    return checked.select(*rows.columns, "status", F.inline(F.array(document)))
 
 
 def with_parsed(rows: DataFrame, body: str = "body", name: str = "_parsed") -> DataFrame:
@@ -45,6 +45,11 @@ def with_parsed(rows: DataFrame, body: str = "body", name: str = "_parsed") -> D
     return rows.withColumn(name, F.explode(F.array(parse_strict(F.col(body)))))
 
 
+def to_json_lines(documents: DataFrame) -> DataFrame:
+    """Each document as one line of JSON in the column `value`. Null fields are left out."""
+    return documents.select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("value"))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parse files with one document per line, as `parse_documents` does."""
     return parse_documents(spark.read.text(path).withColumnRenamed("value", "body"), schema)

@@ -1,5 +1,6 @@
 """Small-file operations on whatever file system Spark is configured for."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,6 @@ class Location:
     """A path on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -17,7 +17,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -40,13 +42,13 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
-        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft._path, False)
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
+        if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(str(self))
 
     def create_temporary_folder(self) -> None:

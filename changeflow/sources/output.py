@@ -91,9 +91,9 @@ class Release:
         self._tables = dict(output.tables)
         self._writes: list[tuple[str, Future]] = []
 
-    def replace(self, name: str, df: DataFrame, file_format: str = "parquet") -> None:
-        """Make `df` the whole content of a table."""
-        folder = self._start_write(name, df, file_format)
+    def replace(self, name: str, df: DataFrame, file_format: str = "parquet", **options) -> None:
+        """Make `df` the whole content of a table. `options` go to Spark's writer."""
+        folder = self._start_write(name, df, file_format, **options)
         self._tables[name] = StoredTable(df.schema.toNullable().jsonValue(), file_format, [folder])
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -104,7 +104,9 @@ class Release:
             return
         stored = StructType.fromJson(table.schema)
         if dict(df.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
-            raise ValueError(f"{name} holds {stored.simpleString()}, not {df.schema.simpleString()}")
+            raise ValueError(
+                f"{name} holds {stored.simpleString()}, not {df.schema.simpleString()}"
+            )
         folder = self._start_write(name, df, table.file_format)
         self._tables[name] = replace(table, folders=[*table.folders, folder])
 
@@ -136,8 +138,9 @@ class Release:
             write.result()
         return self._tables
 
-    def _start_write(self, name: str, df: DataFrame, file_format: str) -> str:
+    def _start_write(self, name: str, df: DataFrame, file_format: str, **options) -> str:
         folder = f"{name}/{self.previous.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        save = inheritable_thread_target(df.sparkSession)(df.write.format(file_format).save)
+        writer = df.write.format(file_format).options(**options)
+        save = inheritable_thread_target(df.sparkSession)(writer.save)
         self._writes.append((name, self._pool.submit(save, f"{self.previous.path}/{folder}")))
         return folder

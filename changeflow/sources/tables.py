@@ -5,6 +5,9 @@ order; rows may arrive late or more than once, and rows with equal `seq` are cop
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from changeflow.sources.output import Output
 
 _EMPLOYEE_FIELDS = """
     first_name string, last_name string, email string, hire_date timestamp_ntz, job_id string,
@@ -54,10 +57,20 @@ SCHEMAS = SNAPSHOTS | LOGS
 
 
 def table_path(input_dir: str, name: str) -> str:
-    """Where an input table lies: one Parquet file, or a folder of them."""
-    return f"{input_dir}/{name}.parquet"
+    """Where a table lies in the input folder: one Parquet file, or a folder of them."""
+    return f"{str(input_dir).rpartition(',')[2]}/{name}.parquet"
 
 
 def scan_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, which spares Spark a pass over the files."""
+    """Read an input table with its declared schema, which spares Spark a pass over the files.
+
+    To build on earlier jobs, list their outputs before the input folder, separated by commas. The
+    table is taken from the first of them that has published one of this name.
+    """
+    for folder in str(input_dir).split(",")[:-1]:
+        earlier = Output(spark, folder)
+        if not earlier.version:
+            raise FileNotFoundError(f"Nothing has been published in {folder}.")
+        if name in earlier:
+            return earlier.read(name).to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))

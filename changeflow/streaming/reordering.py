@@ -68,10 +68,12 @@ def _resolve_in_order(
 def close_sessions(batch: DataFrame, release: Release, is_late: Column) -> None:
     """Keep the changelog `sessions`. Late logons and logoffs are set aside and counted."""
     late = batch.where(is_event("LOGON", "LOGOFF") & is_late)
-    late = unseen(once(late, "ts", "actor", "event", "received_at"), release.previous, "late_events")
+    late = unseen(
+        once(late, "ts", "actor", "event", "received_at"), release.previous, "late_events"
+    )
     release.append("late_events", late)
     release.accumulate("late_counts", late.select("event", F.lit(1).alias("events")), _merge_counts)
-    events = session_events(batch.where(~is_late))
+    events = session_events(batch.where(~is_late).dropna(subset="actor"))
     _resolve_in_order(events, release, "actor", "ts", _pair_with_horizon, sessions=as_sessions)
 
 
@@ -100,9 +102,12 @@ def _resolve_with_horizon(log: DataFrame) -> DataFrame:
     """A row matters until its transaction ends, a mode switch until that of the next one does."""
     outcome = outcome_columns()
     transaction = F.struct(outcome["end_seq"].alias("end_seq"))
-    rows = session_timeline(log).look_ahead(next_switch=nearest(F.when(is_mode_switch(), transaction))).rows()
+    next_switch = nearest(F.when(is_mode_switch(), transaction))
+    rows = session_timeline(log).look_ahead(next_switch=next_switch).rows()
     horizon = F.when(is_mode_switch(), F.col("next_switch.end_seq")).otherwise(outcome["end_seq"])
-    return rows.select(*log.columns, outcome["commit_seq"].alias("commit_seq"), horizon.alias(HORIZON))
+    return rows.select(
+        *log.columns, outcome["commit_seq"].alias("commit_seq"), horizon.alias(HORIZON)
+    )
 
 
 def _committed(resolved: DataFrame) -> DataFrame:

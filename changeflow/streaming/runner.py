@@ -1,5 +1,6 @@
 """Reading a log as a stream and publishing one release per micro-batch."""
 
+import math
 import time
 from collections.abc import Callable
 from urllib.parse import unquote
@@ -53,8 +54,9 @@ def read_log_stream(input_dir: str, name: str, output: Output) -> DataFrame:
 def _land(log: DataFrame, output: Output) -> str:
     """Split a one-file log into consecutive files, dated in that order, and return their folder."""
     if LANDING not in output:
-        in_order = log.repartitionByRange(BACKLOG_BATCHES, "_metadata.row_index")
-        output.publish(**{LANDING: in_order.select(*log.columns)})
+        rows_per_file = max(math.ceil(log.count() / BACKLOG_BATCHES), 1)
+        with output.release() as release:
+            release.replace(LANDING, log, maxRecordsPerFile=rows_per_file)
         files = sorted(output.read(LANDING).inputFiles())
         now = time.time_ns() // 1_000_000
         for age, file in enumerate(reversed(files)):
@@ -77,4 +79,5 @@ def start_stream(
 
     writer = stream.writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", f"{output.path}/_checkpoint")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import MONEY, money_total
-from changeflow.operators.joins import stack
+from changeflow.operators.joins import attach, stack
 from changeflow.operators.postings import accepted, legs
 from changeflow.operators.settlement import screen_transfers
 from changeflow.sources.output import Output, Release
@@ -29,7 +29,8 @@ def settle_transfers(batch: DataFrame, release: Release) -> None:
     output = release.previous
     reopened = reopen(output, "verdicts", batch, "ledger_id", "seq", horizon="seq")
     ledgers = batch.select("ledger_id").distinct()
-    accounts, requests = output.read("opening_balances").join(ledgers, "ledger_id", "left_semi"), batch
+    accounts = attach(output.read("opening_balances"), ledgers, ["ledger_id"], "left_semi")
+    requests = batch
     if reopened is not None:
         rewound = stack([output.read("movements"), _movements(withdrawn(reopened))])
         accounts, requests = materialize(_moved(accounts, rewound)), stack([batch, reopened])

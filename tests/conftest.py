@@ -3,11 +3,12 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from changeflow.operators.slicing import MIN_SLICE_ROWS_SETTING
 from changeflow.session import build_session
-from tests.support.datasets import Dataset, write_dataset
+from tests.support.datasets import Dataset, arrow_schema, write_dataset
 from tests.support.messy import messy_tables
 
 
@@ -15,7 +16,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="messy,sf0.001",
-        help="inputs for the job tests: folders under TEST_DATA_DIR, 'messy', 'messy:SEED' or 'empty'",
+        help="job inputs: folders under TEST_DATA_DIR, 'messy', 'messy:SEED' or 'empty'",
     )
 
 
@@ -44,6 +45,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Builds a DataFrame from DDL text and tuples."""
+
+    def build(ddl, rows):
+        schema = arrow_schema(ddl)
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, schema), ddl)
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def make_dataset(spark, tmp_path_factory):
     """Writes the given rows as an input folder; tables that are not given are empty."""
@@ -86,4 +99,4 @@ def configure(spark):
 @pytest.fixture
 def tiny_slices(configure):
     """Makes even the keys of small inputs count as hot, so that they are cut into slices."""
-    configure({MIN_SLICE_ROWS_SETTING: "8"})
+    configure({MIN_SLICE_ROWS_SETTING: "4"})

@@ -1,6 +1,6 @@
 """Every job that SQL cannot state agrees with a row-at-a-time replay."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -61,7 +61,9 @@ def closing_balances(data):
     sent, received = Counter(r.src_acc for r in accepted), Counter(r.dst_acc for r in accepted)
     for account in data.rows("accounts"):
         key = account.acc_id
-        yield key, account.ledger_id, account.balance, settled.balances[key], sent[key], received[key]
+        yield key, account.ledger_id, account.balance, settled.balances[key], sent[key], received[
+            key
+        ]
 
 
 def statement_lines(data):
@@ -71,13 +73,26 @@ def statement_lines(data):
             yield r.seq, "credit", r.ts, r.dst_acc, r.amount, r.destination_balance
 
 
+def control_totals(data):
+    settled, totals = models.settle(data), defaultdict(Counter)
+    for account in data.rows("accounts"):
+        closing = settled.balances[account.acc_id] or 0
+        totals[account.ledger_id].update(accounts=1, opening=account.balance or 0, closing=closing)
+    for request in settled.verdicts:
+        ok = request.status == "ok"
+        totals[request.ledger_id].update({"ok": 1, "moved": request.amount} if ok else {"no": 1})
+    for ledger, t in totals.items():
+        lost = t["opening"] - t["closing"]
+        yield ledger, t["accounts"], t["ok"], t["no"], t["moved"], t["opening"], lost, t["closing"]
+
+
 def account_groups(data):
     links = [(request.src_acc, request.dst_acc) for request in data.rows("transfers")]
     return models.linked_groups([account.acc_id for account in data.rows("accounts")], links)
 
 
-def fields(rows, *names):
-    return [tuple(getattr(row, name) for name in names) for row in rows]
+def fields(rows, names):
+    return [tuple(getattr(row, name) for name in names.split()) for row in rows]
 
 
 EXPECTED = {
@@ -86,23 +101,25 @@ EXPECTED = {
     school.load_documents: loaded_students,
     school.student_records_job: edited_students,
     school.course_records_job: remaining_courses,
+    school.export_courses: lambda data: [(row._id, "ok", True) for row in data.rows("courses")],
     school.insert_documents: lambda data: models.bulk_insert(data, ordered=False),
     school.insert_ordered_batches: lambda data: models.bulk_insert(data, ordered=True),
     transactions.resolve_transactions: lambda data: fields(
-        models.replay_transactions(data).changes, "seq", "session_id", "txn_no", "status", "commit_seq"
+        models.replay_transactions(data).changes, "seq session_id txn_no status commit_seq"
     ),
     transactions.read_only_totals: lambda data: models.replay_transactions(data).views,
     transfers.transfer_settlement_job: closing_balances,
     transfers.screen_transfers: lambda data: fields(
-        models.settle(data).verdicts, "seq", "ledger_id", "status", "source_balance"
+        models.settle(data).verdicts, "seq ledger_id status source_balance"
     ),
     transfers.settle_across_ledgers: lambda data: fields(
-        models.settle(data, across_ledgers=True).verdicts, "seq", "status", "source_balance"
+        models.settle(data, across_ledgers=True).verdicts, "seq status source_balance"
     ),
     transfers.account_statements: statement_lines,
+    transfers.ledger_control_totals: control_totals,
     transfers.linked_account_groups: account_groups,
     streams.stream_transfer_settlement: lambda data: fields(
-        models.settle(data).verdicts, "seq", "ledger_id", "status"
+        models.settle(data).verdicts, "seq ledger_id status"
     ),
     streams.stream_text_index: term_counts,
 }

@@ -33,6 +33,7 @@ EXPECTED = {
     changes.archive_deleted: changes_sql.DELETED_EMPLOYEES,
     changes.statement_row_counts: changes_sql.STATEMENT_ROW_COUNTS,
     changes.employee_history: changes_sql.EMPLOYEE_HISTORY,
+    changes.employees_as_of: changes_sql.EMPLOYEES_AT_PAST_MOMENT,
     changes.column_change_audit: changes_sql.CHANGED_FIELDS,
     changes.replica_drift_check: changes_sql.REPLICA_DRIFT,
     changes.daily_payroll_by_department: changes_sql.DAILY_PAYROLL,
@@ -58,6 +59,7 @@ EXPECTED = {
     staff.lookup_exact: staff_sql.LAST_NAME_LOOKUPS,
     staff.lookup_function: staff_sql.EMPLOYEE_LOOKUPS,
     salaries.salary_review_job: salaries_sql.REVIEWED_SALARIES,
+    salaries.salary_review_effects: salaries_sql.REVIEW_EFFECTS,
     salaries.report_lines: salaries_sql.REPORT_LINES,
     salaries.threshold_raise: salaries_sql.THRESHOLD_RAISES,
     salaries.tiered_raise: salaries_sql.TIERED_RAISES,
@@ -86,6 +88,7 @@ EXPECTED = {
     books.regex_filters: books_sql.PATTERN_MATCHES,
     books.build_text_index: books_sql.TEXT_INDEX,
     books.text_search: books_sql.BOOKS_ABOUT_ROADS,
+    books.index_and_search: books_sql.BOOKS_ABOUT_ROADS,
     books.text_search_many: books_sql.FIRST_BOOKS_PER_COURSE,
     transactions.transaction_replay_job: transactions_sql.COMMITTED_TABLE,
     transactions.resolve_transactions: transactions_sql.CHANGE_STATUSES,
@@ -97,6 +100,7 @@ EXPECTED = {
     streams.stream_audit: changes_sql.NAME_AUDIT,
     streams.stream_replica: changes_sql.EMPLOYEES_AFTER_ALL_CHANGES,
     streams.stream_policy_alerts: streams_sql.POLICY_ALERTS,
+    streams.stream_schema_audit: streams_sql.SCHEMA_AUDIT,
     streams.stream_failed_login_counts: streams_sql.HOURLY_FAILED_LOGINS,
     streams.stream_sessions: streams_sql.CLOSED_PUNCTUAL_SESSIONS,
     streams.stream_committed_changes: streams_sql.COMMITTED_CHANGES,

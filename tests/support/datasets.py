@@ -42,9 +42,13 @@ class Dataset:
             return connection.sql(query).to_arrow_table()
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def write_dataset(folder: Path, tables: Mapping[str, list[dict]]) -> Dataset:
     for name, ddl in SCHEMAS.items():
-        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(ddl)))
+        table = pa.Table.from_pylist(tables.get(name, []), arrow_schema(ddl))
         pq.write_table(table, table_path(str(folder), name))
     return Dataset(folder)
 
@@ -60,7 +64,9 @@ def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tup
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
     if isinstance(expected, pa.Table):
-        assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+        assert [(f.name, f.type) for f in actual.schema] == [
+            (f.name, f.type) for f in expected.schema
+        ]
         expected = tuples(expected)
     found, wanted = Counter(map(_hashable, tuples(actual))), Counter(map(_hashable, expected))
     unexpected, missing = list(found - wanted), list(wanted - found)

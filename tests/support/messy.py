@@ -13,7 +13,7 @@ from decimal import Decimal
 # Shortly before an hour that North American clocks skip.
 START = datetime(2025, 3, 9, 1, 50)
 
-NAMES = ["Quelmi", "Zorveth", "Tavrin", "tavrin", "Tavrin ", "", "Weiß", "éva", "😀x", "Жук"]
+NAMES = ["Quelmi", "Zorveth", "Tavrin", "tavrin", "Tavrin ", "", "Weiß", "e\u0301va", "😀x", "Жук"]
 ACTORS = ["LOADER"] * 4 + ["HR", "hr", "", "é" * 30, "😀" * 31]
 SALARIES = [
     Decimal(base) + Decimal(cents) / 100
@@ -31,7 +31,7 @@ TITLES = [
     "THE stories, aies and series",
     "A bus's glass s ies",
     "of the",
-    "cafés_42 ½ ٣",
+    "cafe\u0301s_42 ½ ٣",
     "",
 ]
 AUTHORS = ["Ana Lee", "ASHLEE", "Lee\n", "Lee\n\n", "Lee\r\n", "Lee ", "Leeds", "Bo Roads", "Жуки"]
@@ -170,11 +170,16 @@ class _Maker(random.Random):
 
     def account(self, key):
         balances = ["1000.00", "1000.00", "999.99", "0.00", "-5.00", "4000.50"]
-        return {"ledger_id": max(key // 6, 1), "balance": self.maybe(Decimal(self.choice(balances)))}
+        return {
+            "ledger_id": max(key // 6, 1),
+            "balance": self.maybe(Decimal(self.choice(balances))),
+        }
 
     def transfer(self, _index, _ts):
         ledger = self.choice([1, 1, 1, 1, 2, 3, 4, 9])
-        members = range(-3, 12) if ledger == 1 else range(6 * ledger - (ledger == 3), 6 * ledger + 6)
+        members = range(-3, 12) if ledger == 1 else range(
+            6 * ledger - (ledger == 3), 6 * ledger + 6
+        )
         amounts = ["1000.00", "999.99", "250.00", "250.00", "400.25", "0.01", "0.00", "-3.00"]
         return {
             "ledger_id": ledger if self.random() < 0.95 else 2,
@@ -185,13 +190,19 @@ class _Maker(random.Random):
 
     def student(self, _key):
         scores = {subject: self.pick([70, 75, 79, 80, 85, 90]) for subject in ("math", "science")}
-        return {"name": self.pick(NAMES), "age": self.pick(range(19, 25)), "scores": self.maybe(scores)}
+        return {
+            "name": self.pick(NAMES),
+            "age": self.pick(range(19, 25)),
+            "scores": self.maybe(scores),
+        }
 
     def course(self, _key):
         enrolled = [self.pick(range(1, 16)) for _ in range(self.randrange(8))]
         return {
             "course_name": self.pick(TITLES),
-            "instructor": self.pick(["Dr. Halvrek", "Dr. Omsquith", "dr. omsquith", "Dr. Omsquith", ""]),
+            "instructor": self.pick(
+                ["Dr. Halvrek", "Dr. Omsquith", "dr. omsquith", "Dr. Omsquith", ""]
+            ),
             "students_enrolled": self.maybe(enrolled),
         }
 

@@ -16,7 +16,10 @@ COLLECTION_TYPES = {
 
 
 def id_lineage(data: Dataset) -> list[tuple]:
-    holders = {row.employee_id: [[row.employee_id, row.employee_id, 0, 0, None]] for row in data.rows("employees")}
+    holders = {
+        row.employee_id: [[row.employee_id, row.employee_id, 0, 0, None]]
+        for row in data.rows("employees")
+    }
     people = [person for group in holders.values() for person in group]
     for change in data.rows("employee_changes"):
         for person in holders.pop(change.old_id, []):
@@ -45,7 +48,9 @@ def backup_by_name(data: Dataset) -> list[tuple]:
 def replay_transactions(data: Dataset) -> SimpleNamespace:
     """The `changes` with their fates, and the `views` of the read-only transactions."""
     table = {row.employee_id: row.salary for row in data.rows("employees")}
-    sessions = defaultdict(lambda: SimpleNamespace(number=1, autocommit=False, pending=[], marks={}))
+    sessions = defaultdict(
+        lambda: SimpleNamespace(number=1, autocommit=False, pending=[], marks={})
+    )
     changes, views = [], []
     for row in data.rows("txn_log"):
         session = sessions[row.session_id]
@@ -84,7 +89,11 @@ def settle(data: Dataset, across_ledgers: bool = False) -> SimpleNamespace:
     ledgers = {account.acc_id: account.ledger_id for account in accounts}
     for request in verdicts:
         src, dst, amount = request.src_acc, request.dst_acc, request.amount
-        known = [a for a in (src, dst) if a in ledgers and (across_ledgers or ledgers[a] == request.ledger_id)]
+        known = [
+            a
+            for a in (src, dst)
+            if a in ledgers and (across_ledgers or ledgers[a] == request.ledger_id)
+        ]
         request.source_balance = balances[src] if src in known else None
         if amount is None or amount <= 0:
             request.status = "bad_amount"
@@ -176,7 +185,9 @@ def terms(text) -> list[str]:
         return unicodedata.category(character).startswith(("L", "Nd"))
 
     found = []
-    for is_word, characters in groupby(text.lower() if type(text) is str else "", is_word_character):
+    for is_word, characters in groupby(
+        text.lower() if type(text) is str else "", is_word_character
+    ):
         word = "".join(characters)
         if not is_word or word in ("a", "an", "and", "in", "of", "on", "the", "to"):
             continue
