@@ -6,12 +6,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.sources.scratch import materialize
+
 # 2**15 registers give a standard error of about 0.6%.
 HLL_PRECISION = 15
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
-# With this many counters per unit of threshold, a count is off by under 4% of the threshold.
+# With this many counters per unit of threshold, a count is off by under 8% of the threshold.
 COUNTERS_PER_SHARE = 70
+MERGE_GROUPS = 128
 
 
 def trailing_distinct(df: DataFrame, day: str, value: str, days: int) -> DataFrame:
@@ -46,14 +49,23 @@ def group_quantiles(
 
 
 def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
-    """The keys whose estimated `count` is at least `share` of all rows, in one pass."""
-    item = F.to_json(F.struct(*keys))
-    most, counters = math.ceil(2 / share), math.ceil(COUNTERS_PER_SHARE / share)
-    frequent = F.call_function("approx_top_k", item, F.lit(most), F.lit(counters))
+    """The keys whose estimated `count` is at least `share` of all rows, in one pass.
+
+    The tasks' sketches are merged in groups, so that no single task receives them all, and the
+    groups' estimates are then added up.
+    """
+    counters = F.lit(math.ceil(COUNTERS_PER_SHARE / share))
+    frequent = F.call_function("approx_top_k", F.to_json(F.struct(*keys)), counters, counters)
+    groups = materialize(
+        df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(frequent.alias("frequent"), F.count("*").alias("rows"))
+    )
     return (
-        df.agg(frequent.alias("frequent"), F.count("*").alias("rows"))
-        .select(F.inline("frequent"), "rows")
-        .where(F.col("count") >= share * F.col("rows"))
+        groups.select(F.inline("frequent"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= share * groups.agg(F.sum("rows")).scalar())
         .select(F.from_json("item", df.select(*keys).schema).alias("key"), "count")
         .select("key.*", "count")
     )

@@ -23,7 +23,7 @@ from changeflow.sources.files import Location
 from changeflow.sources.scratch import scratch_path
 
 CONCURRENT_WRITES = 8
-FOLDERS_BEFORE_COMPACTION = 16
+FOLDERS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,7 @@ class StoredTable:
     schema: dict
     file_format: str
     folders: list[str]
+    additions: int = 0
 
 
 class Output:
@@ -110,12 +111,24 @@ class Release:
         folder = self._start_write(name, df, table.file_format)
         self._tables[name] = replace(table, folders=[*table.folders, folder])
 
-    def accumulate(self, name: str, df: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Append to a table that readers pass through `merge`, and compact it now and then."""
-        if name in self._tables and len(self._tables[name].folders) >= FOLDERS_BEFORE_COMPACTION:
-            self.replace(name, merge(self.read(name).unionByName(df)))
-        else:
-            self.append(name, merge(df))
+    def accumulate(
+        self, name: str, df: DataFrame, merge: Callable[[DataFrame], DataFrame] = lambda df: df
+    ) -> None:
+        """Append to a table that grows with every batch, keeping the number of its folders small.
+
+        Every 16 additions are rewritten as one, every 16 of those as one again, and so on. `merge`
+        may condense the rows on the way; readers must then apply it too.
+        """
+        table = self._tables.get(name)
+        if table is not None:
+            additions = carry = table.additions + 1
+            kept = len(table.folders)
+            while carry % FOLDERS_PER_MERGE == 0:
+                carry, kept = carry // FOLDERS_PER_MERGE, kept - (FOLDERS_PER_MERGE - 1)
+            if recent := table.folders[kept:]:
+                df = self._written(name, replace(table, folders=recent)).unionByName(df)
+            self._tables[name] = replace(table, folders=table.folders[:kept], additions=additions)
+        self.append(name, merge(df))
 
     def add_column(self, name: str, column: str, data_type: DataType) -> None:
         """Widen a table without touching its files. Rows stored so far read null."""
@@ -127,10 +140,7 @@ class Release:
 
     def read(self, name: str) -> DataFrame:
         """A table as this release will publish it, so that other tables can be derived from it."""
-        for table, write in self._writes:
-            if table == name:
-                write.result()
-        return self.previous.scan(self._tables[name])
+        return self._written(name, self._tables[name])
 
     def finish(self) -> dict[str, StoredTable]:
         """Wait for all writes and return the next manifest's entries."""
@@ -138,6 +148,12 @@ class Release:
             write.result()
         return self._tables
 
+    def _written(self, name: str, table: StoredTable) -> DataFrame:
+        for target, write in self._writes:
+            if target == name:
+                write.result()
+        return self.previous.scan(table)
+
     def _start_write(self, name: str, df: DataFrame, file_format: str, **options) -> str:
         folder = f"{name}/{self.previous.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.format(file_format).options(**options)

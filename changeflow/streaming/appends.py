@@ -15,7 +15,7 @@ def append_new_rows(
 ) -> None:
     """Derive rows for each table, one per `seq` at most, and append those it does not have."""
     for name, derive in tables.items():
-        release.append(name, unseen(derive(batch), release.previous, name))
+        release.accumulate(name, unseen(derive(batch), release.previous, name))
 
 
 def unseen(rows: DataFrame, output: Output, name: str) -> DataFrame:
@@ -39,7 +39,7 @@ def count_by_hour(batch: DataFrame, release: Release, counted: Column) -> None:
         F.lit(1).alias("attempts"),
         F.col("ts").alias("last_attempt"),
     )
-    release.append("counted_events", events)
+    release.accumulate("counted_events", events)
     release.accumulate("hourly_counts", counts, _merge_counts)
 
 

@@ -59,10 +59,10 @@ def _resolve_in_order(
     resolved = materialize(resolve(events.select(*batch.columns)))
 
     settled = resolved.dropna(subset=HORIZON)
-    release.append("settled_events", revisions(reopened, settled))
+    release.accumulate("settled_events", revisions(reopened, settled))
     release.replace("pending_events", resolved.where(F.isnull(HORIZON)))
     for name, derive in results.items():
-        release.append(name, revisions(reopened and derive(reopened), derive(settled)))
+        release.accumulate(name, revisions(reopened and derive(reopened), derive(settled)))
 
 
 def close_sessions(batch: DataFrame, release: Release, is_late: Column) -> None:
@@ -71,7 +71,7 @@ def close_sessions(batch: DataFrame, release: Release, is_late: Column) -> None:
     late = unseen(
         once(late, "ts", "actor", "event", "received_at"), release.previous, "late_events"
     )
-    release.append("late_events", late)
+    release.accumulate("late_events", late)
     release.accumulate("late_counts", late.select("event", F.lit(1).alias("events")), _merge_counts)
     events = session_events(batch.where(~is_late).dropna(subset="actor"))
     _resolve_in_order(events, release, "actor", "ts", _pair_with_horizon, sessions=as_sessions)

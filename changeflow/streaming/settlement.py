@@ -17,6 +17,8 @@ from changeflow.sources.scratch import materialize
 from changeflow.streaming.changelog import WEIGHT, revisions, withdrawn
 from changeflow.streaming.reordering import reopen
 
+ACCOUNT = ["acc_id", "ledger_id"]
+
 
 def open_accounts(output: Output, accounts: DataFrame) -> None:
     """Store the opening balances, unless an earlier run already did."""
@@ -26,18 +28,20 @@ def open_accounts(output: Output, accounts: DataFrame) -> None:
 
 def settle_transfers(batch: DataFrame, release: Release) -> None:
     """Keep the changelog `verdicts` and each account's net `movements`."""
-    output = release.previous
+    output, ledgers = release.previous, batch.select("ledger_id").distinct()
+
+    def of_touched_ledgers(name: str) -> DataFrame:
+        return attach(output.read(name), ledgers, ["ledger_id"], "left_semi")
+
+    accounts, requests = of_touched_ledgers("opening_balances"), batch
     reopened = reopen(output, "verdicts", batch, "ledger_id", "seq", horizon="seq")
-    ledgers = batch.select("ledger_id").distinct()
-    accounts = attach(output.read("opening_balances"), ledgers, ["ledger_id"], "left_semi")
-    requests = batch
     if reopened is not None:
-        rewound = stack([output.read("movements"), _movements(withdrawn(reopened))])
+        rewound = stack([of_touched_ledgers("movements"), _movements(withdrawn(reopened))])
         accounts, requests = materialize(_moved(accounts, rewound)), stack([batch, reopened])
 
     verdicts = materialize(screen_transfers(accounts, requests).select(*batch.columns, "status"))
     changes = revisions(reopened, verdicts)
-    release.append("verdicts", changes)
+    release.accumulate("verdicts", changes)
     release.accumulate("movements", _movements(changes), _net_movements)
 
 
@@ -48,14 +52,13 @@ def read_balances(output: Output) -> DataFrame:
 
 def _movements(changelog: DataFrame) -> DataFrame:
     movement = F.col("signed_amount") * F.col(WEIGHT).cast("int")
-    return legs(accepted(changelog)).select("acc_id", movement.alias("movement"))
+    return legs(accepted(changelog)).select(*ACCOUNT, movement.alias("movement"))
 
 
 def _net_movements(movements: DataFrame) -> DataFrame:
-    return movements.groupBy("acc_id").agg(money_total(F.sum("movement")).alias("movement"))
+    return movements.groupBy(*ACCOUNT).agg(money_total(F.sum("movement")).alias("movement"))
 
 
 def _moved(accounts: DataFrame, movements: DataFrame) -> DataFrame:
-    balance = (F.col("balance") + F.zeroifnull("movement")).cast(MONEY)
-    moved = accounts.join(_net_movements(movements), "acc_id", "left")
-    return moved.withColumn("balance", balance).drop("movement")
+    balance = F.max("balance") + F.zeroifnull(F.sum("movement"))
+    return stack([accounts, movements]).groupBy(*ACCOUNT).agg(balance.cast(MONEY).alias("balance"))

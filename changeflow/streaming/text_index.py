@@ -17,27 +17,26 @@ from changeflow.streaming.changelog import WEIGHT, added, current, revisions, wi
 
 
 def index_stored(output: Output, documents: DataFrame, fields: Sequence[str]) -> None:
-    """Index the stored documents, unless an earlier run already did. Their ids are taken."""
+    """Index the stored documents, unless an earlier run already did.
+
+    They have no `seq`, which ranks before any, so no arrival displaces them.
+    """
     if "postings" not in output:
+        indexed = documents.select("_id", F.lit(None).cast("bigint").alias("seq"), *fields)
         postings = cluster_by_term(added(build_text_index(documents, fields)))
-        output.publish(postings=postings, stored_ids=documents.select("_id"))
+        output.publish(documents=added(indexed), postings=postings)
 
 
 def index_arrivals(arrivals: DataFrame, release: Release, fields: Sequence[str]) -> None:
     """Update the changelogs `documents` and `postings` from rows of `seq`, `_id` and `fields`."""
-    output = release.previous
-    candidates = _earliest(arrivals, fields).join(output.read("stored_ids"), "_id", "left_anti")
-    rivals = None
-    if "documents" in output:
-        candidates = materialize(candidates)
-        rivals = current(output.read("documents").join(candidates, "_id", "left_semi"))
-        candidates = _earliest(stack([candidates, rivals]), fields)
-    changes = materialize(revisions(rivals, candidates))
+    arrivals = materialize(_earliest(arrivals, fields))
+    rivals = current(release.previous.read("documents").join(arrivals, "_id", "left_semi"))
+    changes = materialize(revisions(rivals, _earliest(stack([arrivals, rivals]), fields)))
 
     new = added(build_text_index(changes.where(F.col(WEIGHT) > 0), fields))
     displaced = withdrawn(build_text_index(changes.where(F.col(WEIGHT) < 0), fields))
-    release.append("documents", changes)
-    release.append("postings", cluster_by_term(stack([new, displaced])))
+    release.accumulate("documents", changes)
+    release.accumulate("postings", stack([new, displaced]), cluster_by_term)
 
 
 def read_term_counts(output: Output) -> DataFrame:
@@ -49,5 +48,5 @@ def read_term_counts(output: Output) -> DataFrame:
 
 
 def _earliest(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    first = F.min_by(F.struct("seq", *fields), "seq").alias("first")
+    first = F.min_by(F.struct("seq", *fields), F.struct("seq")).alias("first")
     return documents.groupBy("_id").agg(first).select("_id", "first.*")

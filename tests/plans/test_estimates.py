@@ -8,7 +8,9 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from changeflow.operators.estimates import heavy_hitters
 from changeflow.operators.oplog import SCHEMA_EVENTS
 from changeflow.plans import books, operations, operations_sql
 from changeflow.sources.output import Output
@@ -70,6 +72,28 @@ def test_busiest_objects(spark, data):
         assert abs(estimate - exact[key]) <= 0.001 * exact.total()
 
 
+def test_heavy_hitters_among_far_more_keys_than_the_sketches_can_hold(spark):
+    number = F.col("id")
+    key = F.when(number % 100 < 6, -1).when(number % 100 < 10, -2).otherwise(number)
+    rows = spark.range(200_000, numPartitions=4).select(key.alias("key"))
+    [(found, count)] = heavy_hitters(rows, ["key"], share=0.05).collect()
+    assert found == -1 and count == pytest.approx(12_000, abs=0.08 * 10_000)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        operations.approx_daily_users,
+        operations.approx_session_percentiles,
+        operations.approx_busiest_objects,
+        operations.unusual_access_scores,
+        books.predict_book_genre,
+    ],
+)
+def test_no_rows_give_no_estimates(spark, make_dataset, query):
+    assert query(spark, make_dataset().path).collect() == []
+
+
 @pytest.mark.parametrize("size", [1_400, 30_000])
 def test_held_out_genres_are_predicted_far_better_than_by_the_commonest(
     spark, larger, make_dataset, tmp_path, size

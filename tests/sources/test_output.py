@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from changeflow.sources.output import FOLDERS_BEFORE_COMPACTION, Output
+from changeflow.sources.output import Output
 from changeflow.sources.scratch import materialize, shared_folder
 from tests.support.datasets import assert_rows
 
@@ -54,16 +54,16 @@ def test_rows_of_another_shape_are_not_appended(spark, table, tmp_path):
         release.append("people", table("id string", [("2",)]))
 
 
-def test_an_accumulated_table_is_compacted_without_changing_its_meaning(spark, tmp_path):
-    def merge(counts):
-        return counts.agg(F.sum("id").alias("id"))
-
-    output, releases = Output(spark, tmp_path), FOLDERS_BEFORE_COMPACTION + 2
-    for _ in range(releases):
+def test_an_accumulated_table_keeps_few_folders_and_all_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("changeflow.sources.output.FOLDERS_PER_MERGE", 2)
+    folders = []
+    for number in range(10):
+        output = Output(spark, tmp_path)
         with output.release() as release:
-            release.accumulate("total", spark.range(3, numPartitions=1), merge)
-    assert len(output.tables["total"].folders) == 2
-    assert_rows(merge(output.read("total")), [(3 * releases,)])
+            release.accumulate("numbers", spark.range(number, number + 1, numPartitions=1))
+        folders.append(len(output.tables["numbers"].folders))
+    assert folders == [1, 2, 2, 3, 2, 3, 3, 4, 2, 3]
+    assert_rows(output.read("numbers"), [(number,) for number in range(10)])
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):

@@ -88,6 +88,7 @@ def cut_off(monkeypatch, when):
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_late_rows_repeats_and_stops_change_nothing(spark, messy, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("changeflow.sources.output.FOLDERS_PER_MERGE", 2)
     name, check_other_tables = STREAMS[job]
     inputs, output = tmp_path / "in", str(tmp_path / "out")
     folder = inputs / f"{name}.parquet"
