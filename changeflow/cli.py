@@ -14,6 +14,7 @@ PREVIEW_ROWS = 20
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with its docstring as help."""
     parser = argparse.ArgumentParser(prog="changeflow", description="Run a job or query on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, plan in all_plans().items():
@@ -51,6 +52,7 @@ def _add_plan_options(command: argparse.ArgumentParser, plan: Callable[..., Data
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and publish or preview its result."""
     options = vars(build_parser().parse_args(argv))
     plan, input_dir, output_dir = (options.pop(name) for name in ("plan", "input", "output"))
     spark = build_session(options.pop("master"))

@@ -1,5 +1,7 @@
 """Exact arithmetic on money."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
@@ -33,4 +35,4 @@ def to_cents(money: Column) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
-    return (cents.cast("decimal(20,0)") / 100).cast(MONEY)
+    return (cents * Decimal("0.01")).cast(MONEY)

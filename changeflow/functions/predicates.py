@@ -33,6 +33,11 @@ def any_of(*conditions: Column) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def present(*paths: str) -> Column:
+    """None of the fields is missing. Unlike `dropna`, this reaches the Parquet scan."""
+    return all_of(*map(F.isnotnull, paths))
+
+
 def equals(path: str, value: Any) -> Column:
     """The field has exactly this value; `None` asks for a missing field."""
     return F.col(path).isNull() if value is None else F.col(path) == value

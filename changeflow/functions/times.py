@@ -4,7 +4,7 @@ Spark's `date_format`, `date_trunc` and `timestamp_diff` first place such a time
 zone, which moves it by an hour if a clock change skips it there. Nothing here uses them.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,10 +37,12 @@ def audit_text(ts: Column) -> Column:
 
 
 def whole_seconds(ts: Column) -> Column:
+    """The time without its fraction of a second."""
     return _on_same_day(ts, hours=F.hour(ts), mins=F.minute(ts), secs=F.second(ts))
 
 
 def hour_start(ts: Column) -> Column:
+    """The start of the clock hour."""
     return _on_same_day(ts, hours=F.hour(ts))
 
 
@@ -65,4 +67,4 @@ def minutes_between(start: Column, end: Column) -> Column:
 
 def period_number(ts: Column, seconds: int) -> Column:
     """Which of the consecutive periods of that length the time falls in."""
-    return F.floor(seconds_between(wall_clock("1970-01-01"), ts) / seconds)
+    return F.call_function("div", ts - wall_clock("0001-01-01"), F.lit(timedelta(seconds=seconds)))

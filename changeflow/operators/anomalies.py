@@ -10,9 +10,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.predicates import present
 from changeflow.operators.logs import once
 from changeflow.sources.scratch import materialize
 
+USER_DAY = ["username", "activity_date"]
+
 # The weight of everyone's habits, in events for the hours and in days for the counts.
 PRIOR_EVENTS = 10
 PRIOR_DAYS = 1
@@ -27,65 +30,55 @@ def score_user_days(log: DataFrame, signals: Mapping[str, Column], threshold: fl
     on events, the day's count comes with `usual_<signal>` and `<signal>_score`. `score` is the
     highest of the scores, `reason` names it, and `unusual` tells whether it reaches `threshold`.
     """
-    events = once(
-        log.dropna(subset="actor"),
-        F.col("actor").alias("username"),
-        F.to_date("ts").alias("activity_date"),
-        F.hour("ts").alias("hour"),
-        *(condition.alias(name) for name, condition in signals.items()),
-    )
-    hourly = materialize(
-        events.groupBy("username", "activity_date", "hour").agg(
-            F.count("*").alias("events"), *(F.count_if(name).alias(name) for name in signals)
-        )
-    )
-    days = _with_surprise(hourly).groupBy("username", "activity_date").agg(
-        *(F.sum(name).alias(name) for name in ["events", *signals]),
+    hourly = materialize(_count_by_hour(log, signals))
+    sums = [F.sum(name).alias(name) for name in ["events", *signals]]
+    means = [F.avg(name).alias(name) for name in ["events", *signals]]
+    everyone = hourly.groupBy(*USER_DAY).agg(*sums).agg(*means).first()
+    days = _with_surprise(hourly).groupBy(*USER_DAY).agg(
+        *sums,
         F.sum(F.col("events") * F.col("surprise")).alias("surprise"),
         F.sum(F.col("events") * F.col("surprise") ** 2).alias("squared_surprise"),
         F.count("*").alias("active_hours"),
     )
 
-    usual, scores = {}, {"hours": _hours_score()}
+    usual, scores = [], {"hours": _hours_score()}
     for name in signals:
-        everyone = F.try_divide(F.sum(name), F.count_distinct("username", "activity_date"))
-        usual[name], scores[name] = _count_score(F.col(name), hourly.agg(everyone).scalar())
-    scored = days.select(
-        "username",
-        "activity_date",
-        "events",
-        *signals,
-        *(F.round(mean, 2).alias(f"usual_{name}") for name, mean in usual.items()),
-        *(
-            F.round(F.greatest(z, F.lit(0.0)), 2).alias(f"{name}_score")
-            for name, z in scores.items()
-        ),
-    )
-    highest = F.greatest(
-        F.lit(None),
-        *(F.struct(F.col(f"{n}_score").alias("z"), F.lit(n).alias("name")) for n in scores),
-    )
-    return scored.withColumns({
+        mean, scores[name] = _count_score(F.col(name), everyone[name] or 0.0)
+        usual.append(F.round(mean, 2).alias(f"usual_{name}"))
+    rounded = [F.round(F.greatest(z, F.lit(0.0)), 2).alias(f"{n}_score") for n, z in scores.items()]
+    ranked = [F.struct(F.col(f"{n}_score").alias("z"), F.lit(n).alias("name")) for n in scores]
+    highest = F.array_max(F.array(*ranked))
+    return days.select(*USER_DAY, "events", *signals, *usual, *rounded).withColumns({
         "score": highest["z"],
         "reason": F.when(highest["z"] > 0, highest["name"]),
         "unusual": highest["z"] >= threshold,
     })
 
 
+def _count_by_hour(log: DataFrame, signals: Mapping[str, Column]) -> DataFrame:
+    events = once(
+        log.where(present("actor")),
+        F.col("actor").alias("username"),
+        F.to_date("ts").alias("activity_date"),
+        F.hour("ts").alias("hour"),
+        *(condition.alias(name) for name, condition in signals.items()),
+    )
+    counts = [F.count("*").alias("events"), *(F.count_if(name).alias(name) for name in signals)]
+    return events.groupBy(*USER_DAY, "hour").agg(*counts)
+
+
 def _with_surprise(hourly: DataFrame) -> DataFrame:
     """Add the negative log-probability of each hour under the user's other days."""
     events = F.col("events")
-    all_events = hourly.agg(F.sum(events)).scalar()
-    shares = hourly.groupBy("hour").agg(F.sum(events).alias("events"))
-    shares = shares.select("hour", (events / all_events).alias("share"))
+    by_hour = dict(hourly.groupBy("hour").agg(F.sum(events)).take(24))
+    shares = [by_hour.get(hour, 0) / max(sum(by_hour.values()), 1) for hour in range(24)]
 
     def events_of(*columns: str) -> Column:
         return F.sum(events).over(Window.partitionBy("username", *columns))
 
-    at_hour = events_of("hour") - events + PRIOR_EVENTS * F.col("share")
+    at_hour = events_of("hour") - events + PRIOR_EVENTS * F.lit(shares)[F.col("hour")]
     at_any_hour = events_of() - events_of("activity_date") + PRIOR_EVENTS
-    with_shares = hourly.repartition("username").join(F.broadcast(shares), "hour")
-    return with_shares.withColumn("surprise", -F.log(at_hour / at_any_hour))
+    return hourly.repartition("username").withColumn("surprise", -F.log(at_hour / at_any_hour))
 
 
 def _hours_score() -> Column:
@@ -97,7 +90,7 @@ def _hours_score() -> Column:
     return (F.col("surprise") / events - mean) / F.sqrt(variance / F.col("active_hours"))
 
 
-def _count_score(count: Column, everyone: Column) -> tuple[Column, Column]:
+def _count_score(count: Column, everyone: float) -> tuple[Column, Column]:
     """A count's usual level and its score. The spread is at least that of random arrivals."""
     days = _on_other_days(F.lit(1)) + PRIOR_DAYS
     mean = (_on_other_days(count) + PRIOR_DAYS * everyone) / days

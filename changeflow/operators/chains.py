@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import attach, stack
-from changeflow.sources.scratch import materialize_counting
+from changeflow.sources.scratch import materialize_measuring
 
 
 def follow_chains(links: DataFrame, sums: Sequence[str], finals: Sequence[str]) -> DataFrame:
@@ -25,7 +25,7 @@ def follow_chains(links: DataFrame, sums: Sequence[str], finals: Sequence[str])
     jumped |= {name: ahead[name] for name in ["next_node", *finals]}
 
     finished = []
-    latest, remaining = materialize_counting(links, unfinished)
+    latest, remaining = materialize_measuring(links, F.count_if(unfinished))
     while remaining:
         successors = (
             stack([*finished, latest])
@@ -33,7 +33,7 @@ def follow_chains(links: DataFrame, sums: Sequence[str], finals: Sequence[str])
             .select(F.col("node").alias("next_node"), F.struct(*jumped).alias("_ahead"))
         )
         finished.append(latest.where(~unfinished))
-        moving = attach(latest.where(unfinished), successors, ["next_node"])
+        moving = attach(latest.where(unfinished), successors, ["next_node"], "inner")
         moved = moving.withColumns(jumped).drop("_ahead")
-        latest, remaining = materialize_counting(moved, unfinished)
+        latest, remaining = materialize_measuring(moved, F.count_if(unfinished))
     return stack([*finished, latest]).drop("next_node")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.joins import attach
 from changeflow.operators.kernels import contract_edges
-from changeflow.sources.scratch import materialize, materialize_counting
+from changeflow.sources.scratch import materialize, materialize_measuring
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -43,4 +43,4 @@ def _simple_graph(edges: DataFrame, one_end: str, other_end: str) -> tuple[DataF
     pairs = edges.where(ends[0] != ends[1]).select(
         F.least(*ends).alias("low"), F.greatest(*ends).alias("high")
     )
-    return materialize_counting(pairs.distinct(), F.lit(True))
+    return materialize_measuring(pairs.distinct(), F.count("*"))

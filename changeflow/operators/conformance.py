@@ -12,6 +12,8 @@ from pyspark.sql.types import FractionalType, IntegralType, StructType, VarcharT
 
 
 class Conformed(NamedTuple):
+    """The rows that fit a declaration, and those that do not."""
+
     fitting: DataFrame
     unfit: DataFrame
 

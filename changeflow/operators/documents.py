@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.predicates import any_of
+from changeflow.functions.predicates import any_of, present
 from changeflow.operators.ordering import number_rows
 
 
@@ -15,7 +15,7 @@ def run_filters(df: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
     names = F.array(*(F.when(condition, name) for name, condition in filters.items()))
     candidates = df.where(any_of(*filters.values()))
     named = candidates.select(F.explode(names).alias("filter_name"), "*")
-    return named.dropna(subset="filter_name")
+    return named.where(present("filter_name"))
 
 
 def project_include(df: DataFrame, paths: Sequence[str], keep_id: bool = True) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.predicates import present
 from changeflow.sources.scratch import materialize
 
 # 2**15 registers give a standard error of about 0.6%.
@@ -25,7 +26,7 @@ def trailing_distinct(df: DataFrame, day: str, value: str, days: int) -> DataFra
     """
     # Hashed first, because the sketch would ignore empty text.
     sketch = F.hll_sketch_agg(F.xxhash64(value), HLL_PRECISION)
-    daily = df.dropna(subset=value).groupBy(day).agg(sketch.alias("sketch"))
+    daily = df.where(present(value)).groupBy(day).agg(sketch.alias("sketch"))
     own_day = F.when(F.col("age") == 0, F.hll_sketch_estimate("sketch"))
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -34,7 +35,7 @@ def trailing_distinct(df: DataFrame, day: str, value: str, days: int) -> DataFra
             F.max(own_day).alias("on_day"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("in_period"),
         )
-        .dropna(subset="on_day")
+        .where(present("on_day"))
     )
 
 

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
 
 from changeflow.functions.numbers import money_total
-from changeflow.functions.predicates import fails, holds
+from changeflow.functions.predicates import fails, holds, present
 from changeflow.functions.text import concat_text
 from changeflow.functions.times import iso_text
 from changeflow.operators.joins import attach, stack
 from changeflow.operators.logs import once
 from changeflow.operators.refusals import Violation
+from changeflow.sources.scratch import materialize
 
 INSERT, UPDATE, DELETE = "Insert", "Update", "Delete"
 
@@ -91,7 +92,7 @@ def guard_changes(
     if scope == "row":
         accepted, rejected = feed.where(fails(violation.condition)), feed.where(violation.condition)
     elif scope == "statement":
-        refused = feed.where(violation.condition).select("stmt_id").distinct()
+        refused = materialize(feed.where(violation.condition).select("stmt_id").distinct())
         accepted = attach(feed, refused, ["stmt_id"], "left_anti")
         rejected = attach(feed, refused, ["stmt_id"], "left_semi")
     else:
@@ -128,7 +129,7 @@ def changed_fields(feed: DataFrame, key: str) -> DataFrame:
     for field in feed.schema["old_row"].dataType:
         old, new = F.col("old_row")[field.name], F.col("new_row")[field.name]
         changes.append(change(field.name, old, new, field.dataType))
-    updates = feed.dropna(subset=["old_id", "new_id"])
+    updates = feed.where(present("old_id", "new_id"))
     fields = updates.select("seq", F.inline(F.array(*changes)), "actor", "ts")
     return once(fields.where(F.col("field_name").isNotNull()))
 
@@ -153,11 +154,11 @@ def daily_group_totals(snapshot: DataFrame, feed: DataFrame, group: str, amount:
     changes = once(
         feed, F.to_date("ts").alias("change_date"), movement("old", -1), movement("new", 1)
     )
-    movements = changes.select("change_date", F.inline(F.array("old", "new"))).dropna(subset="rows")
+    movements = changes.select("change_date", F.inline(F.array("old", "new")))
     opening = snapshot.select(group, F.lit(1).alias("rows"), F.col(amount).alias("sum"))
     so_far = Window.partitionBy(group).orderBy(F.asc_nulls_first("change_date"))
     return (
-        stack([movements, opening])
+        stack([movements.where(present("rows")), opening])
         .groupBy(group, "change_date")
         .agg(F.sum("rows").alias("rows"), F.sum("sum").alias("sum"))
         .select(

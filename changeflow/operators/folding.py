@@ -19,13 +19,11 @@ from pyspark.sql.types import StructType
 
 from changeflow.operators.joins import attach, stack
 from changeflow.operators.slicing import SLICE
-from changeflow.sources.scratch import materialize, materialize_counting
+from changeflow.sources.scratch import materialize, materialize_measuring
 
 BOOK = "_book"
 CELL = [BOOK, SLICE]
 
-# A slice costs up to one pass over its book, so slices are larger here than for windows.
-SLICE_SIZE_FACTOR = 10
 # A book still unsettled after this many passes is a true chain, in which guessing ahead only
 # wastes work. From then on it advances one slice at a time.
 SPECULATIVE_PASSES = 12
@@ -38,14 +36,14 @@ def fold_cells(entries: DataFrame, kernel: Callable, added_columns: str) -> Data
     return entries.repartition(*CELL).sortWithinPartitions(*CELL, "seq").mapInArrow(kernel, schema)
 
 
-def solve_handoffs(
+def solve_exports(
     entries: DataFrame,
     first_guess: DataFrame,
     exports_of: Callable[[DataFrame], DataFrame],
     handoffs_from: Callable[[DataFrame], DataFrame],
     max_passes: int | None = None,
 ) -> DataFrame | None:
-    """The true handoffs, or None if `max_passes` were not enough to find them.
+    """The cells' exports under the true handoffs, or None if `max_passes` were not enough.
 
     `exports_of` folds whole cells, given with their handoffs, and returns for each cell what
     others depend on. `handoffs_from` turns the exports of all cells into distinct handoffs.
@@ -55,17 +53,15 @@ def solve_handoffs(
     exports = materialize(exports_of(stack([entries, used])))
     differs = F.col("_used") != F.col("_derived")
     for passes in itertools.count(1):
-        compared, differences = materialize_counting(
-            _compare(used, handoffs_from(exports)), differs
-        )
-        used, derived = (
-            compared.where(flag).select(*used.columns) for flag in ("_used", "_derived")
-        )
+        compared = _compare(used, handoffs_from(exports))
+        compared, differences = materialize_measuring(compared, F.count_if(differs))
         if not differences:
-            return derived
+            return exports
         if passes == max_passes:
             return None
 
+        used = compared.where("_used").select(*first_guess.columns)
+        derived = compared.where("_derived").select(*first_guess.columns)
         stale = compared.where(differs).select(*CELL).distinct()
         if passes > SPECULATIVE_PASSES:
             stale = stale.groupBy(BOOK).agg(F.min(SLICE).alias(SLICE))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.functions.numbers import round_to
-from changeflow.functions.predicates import any_of
+from changeflow.functions.predicates import present
 from changeflow.operators.joins import stack
 from changeflow.operators.ordering import number_rows
 
@@ -66,10 +66,6 @@ def number_requests(table: DataFrame, requests: DataFrame, key: str) -> DataFram
     )
 
 
-def lacks_key(keys: Sequence[str]) -> Column:
-    return any_of(*(F.isnull(key) for key in keys))
-
-
 def screen_inserts(table: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a `status` to each request: `invalid` without a key, `duplicate`, or `inserted`.
 
@@ -77,13 +73,13 @@ def screen_inserts(table: DataFrame, requests: DataFrame, keys: Sequence[str]) -
     so a key that is requested a great many times burdens no single task.
     """
     winners = (
-        requests.where(~lacks_key(keys))
+        requests.where(present(*keys))
         .groupBy(*keys)
         .agg(F.min("seq").alias("seq"))
         .join(table.select(*keys), list(keys), "left_anti")
         .select("seq", F.lit(True).alias("_wins"))
     )
-    status = F.when(F.col("_wins"), INSERTED).when(lacks_key(keys), INVALID).otherwise(DUPLICATE)
+    status = F.when(F.col("_wins"), INSERTED).when(present(*keys), DUPLICATE).otherwise(INVALID)
     return requests.join(winners, "seq", "left").withColumn("status", status).drop("_wins")
 
 
@@ -98,7 +94,7 @@ def insert_missing_parents(parents: DataFrame, requests: DataFrame, key: str) ->
     """
     parents = parents.drop("created_seq")
     first_mentions = (
-        requests.dropna(subset=key)
+        requests.where(present(key))
         .groupBy(key)
         .agg(
             F.min_by(F.struct(*parents.columns), "seq").alias("row"),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.predicates import all_of
+from changeflow.functions.predicates import all_of, present
 from changeflow.functions.text import concat_text
 
 FOUND = "ok"
@@ -55,7 +55,7 @@ def lookup_exact(
     )
     matches = F.coalesce("matches", F.lit(0))
     status = F.when(matches == 1, FOUND).when(matches == 0, NO_DATA_FOUND).otherwise(TOO_MANY_ROWS)
-    looked_up = wanted.select(key).dropna().distinct().join(found, key, "left")
+    looked_up = wanted.select(key).where(present(key)).distinct().join(found, key, "left")
     if strict:
         problem = concat_text(status, f" for {key} ", F.col(key))
         looked_up = looked_up.where(F.assert_true(matches == 1, problem).isNull())

@@ -20,6 +20,13 @@ OPENING_BALANCE, TRANSFER, OUTGOING_TRANSFER, INCOMING_CREDIT = range(4)
 # Kinds of entry in a run of ordered inserts.
 KEY_TAKEN, BATCH_STOPPED, ATTEMPT = range(3)
 
+# Verdicts on a transfer.
+ACCEPTED = "ok"
+BAD_AMOUNT = "bad_amount"
+NO_SOURCE = "no_source"
+INSUFFICIENT = "insufficient"
+NO_DESTINATION = "no_destination"
+
 EDGES_PER_CONTRACTION = 2_000_000
 
 
@@ -31,40 +38,37 @@ def fold_balances(batches: Batches) -> Iterator[pa.RecordBatch]:
     """
     current_cell, previous_seq, balances = None, None, {}
     for batch in batches:
-        outcomes = []
-        for cell, seq, kind, src, dst, cents in _entries(
-            batch, "seq", "kind", "src", "dst", "cents"
-        ):
+        entries, outcomes = _entries(batch, "seq", "kind", "src", "dst", "cents"), []
+        for cell, seq, kind, src, dst, cents in entries:
             if cell != current_cell:
                 current_cell, previous_seq, balances = cell, None, {}
             status, src_before = None, balances.get(src)
             if kind == OPENING_BALANCE:
                 balances[dst] = cents
             elif seq != previous_seq:
-                status = "ok" if kind == INCOMING_CREDIT else _debit(
-                    balances, kind, src, dst, cents
-                )
-                if status == "ok" and balances.get(dst) is not None:
-                    balances[dst] += cents
+                status = _transfer(balances, kind, src, dst, cents)
             previous_seq = seq
             outcomes.append((status, src_before, balances.get(dst)))
-        yield _append(
-            batch, outcomes, status=pa.string(), src_before=pa.int64(), dst_after=pa.int64()
-        )
-
-
-def _debit(balances: dict, kind: int, src: int | None, dst: int | None, cents: int | None) -> str:
-    """Take the amount from the source, or say why not."""
-    if cents is None or cents <= 0:
-        return "bad_amount"
-    if src not in balances:
-        return "no_source"
-    if balances[src] is None or balances[src] < cents:
-        return "insufficient"
-    if kind == TRANSFER and dst not in balances:
-        return "no_destination"
-    balances[src] -= cents
-    return "ok"
+        yield _append(batch, outcomes, status="string", src_before="int64", dst_after="int64")
+
+
+def _transfer(
+    balances: dict, kind: int, src: int | None, dst: int | None, cents: int | None
+) -> str:
+    """Move the amount, or say why not. An incoming credit was already decided elsewhere."""
+    if kind != INCOMING_CREDIT:
+        if cents is None or cents <= 0:
+            return BAD_AMOUNT
+        if src not in balances:
+            return NO_SOURCE
+        if balances[src] is None or balances[src] < cents:
+            return INSUFFICIENT
+        if kind == TRANSFER and dst not in balances:
+            return NO_DESTINATION
+        balances[src] -= cents
+    if balances.get(dst) is not None:
+        balances[dst] += cents
+    return ACCEPTED
 
 
 def fold_ordered_inserts(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -84,7 +88,7 @@ def fold_ordered_inserts(batches: Batches) -> Iterator[pa.RecordBatch]:
             elif kind == BATCH_STOPPED or inserted is False:
                 stopped.add(batch_id)
             outcomes.append((inserted,))
-        yield _append(batch, outcomes, inserted=pa.bool_())
+        yield _append(batch, outcomes, inserted="bool")
 
 
 def _entries(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
@@ -98,7 +102,7 @@ def _values(column: pa.Array) -> list:
     return column.to_pandas(integer_object_nulls=True).tolist()
 
 
-def _append(batch: pa.RecordBatch, rows: list[tuple], **types: pa.DataType) -> pa.RecordBatch:
+def _append(batch: pa.RecordBatch, rows: list[tuple], **types: str) -> pa.RecordBatch:
     for index, (name, data_type) in enumerate(types.items()):
         batch = batch.append_column(name, pa.array([row[index] for row in rows], data_type))
     return batch

@@ -7,12 +7,13 @@ Each stay therefore has one successor, and a row's fate is the end of a chain of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.predicates import fails
+from changeflow.functions.predicates import fails, present
 from changeflow.operators.chains import follow_chains
 from changeflow.operators.feeds import DELETE, INSERT, UPDATE, touches_row
 from changeflow.operators.joins import attach, stack
 from changeflow.operators.logs import once
 from changeflow.operators.timeline import Timeline, largest, nearest, total
+from changeflow.sources.scratch import materialize
 
 
 def key_lineage(snapshot: DataFrame, feed: DataFrame, key: str) -> DataFrame:
@@ -43,18 +44,25 @@ def sync_by_value(snapshot: DataFrame, feed: DataFrame, field: str) -> DataFrame
     An update or delete affects all rows that hold the old value at that moment, so rows that come
     to share a value move together from then on. Null matches nothing.
     """
-    feed, op = feed.where(touches_row()), F.col("op")
-    old, new = F.col("old_row")[field].alias("value"), F.col("new_row")[field]
+    op, old, new = F.col("op"), F.col("old_row")[field], F.col("new_row")[field]
+    matters = touches_row() & (op.isin(INSERT, DELETE) | ((op == UPDATE) & ~old.eqNullSafe(new)))
+    changes = materialize(once(feed.where(matters), "op", old.alias("old"), new.alias("new")))
+    inserted = changes.where(op == INSERT).select("seq", F.col("new").alias("value"))
+    steps = changes.where(op != INSERT).select(
+        "seq",
+        F.col("old").alias("value"),
+        F.when(op == UPDATE, F.col("new")).alias("target"),
+        (op == DELETE).alias("removes"),
+    )
+    fates = _trace(stack([inserted, steps.select("value")]), steps)
+
+    from_the_start = F.isnull("seq")
     stored = snapshot.select(F.col(field).alias("value"))
-    inserted = once(feed.where(op == INSERT), new.alias("value"))
-    steps = feed.where((op == DELETE) | ((op == UPDATE) & ~old.eqNullSafe(new))).select(
-        "seq", old, F.when(op == UPDATE, new).alias("target"), (op == DELETE).alias("removes")
+    rows = stack(
+        [attach(stored, fates.where(from_the_start), ["value"]), fates.where(~from_the_start)]
     )
-    survivors = _trace(stack([stored, inserted]), steps).where(~F.col("removed"))
-    fates = survivors.select("seq", "value", "final_value")
-    from_snapshot = attach(stored, fates.where(F.isnull("seq")), ["value"], "inner")
-    rows = stack([from_snapshot, fates.where(F.isnotnull("seq"))])
-    return rows.select(F.col("final_value").alias(field))
+    final_value = F.when(F.col("steps") > 0, F.col("final_value")).otherwise(F.col("value"))
+    return rows.where(fails(F.col("removed"))).select(final_value.alias(field))
 
 
 def _trace(starts: DataFrame, steps: DataFrame) -> DataFrame:
@@ -64,7 +72,7 @@ def _trace(starts: DataFrame, steps: DataFrame) -> DataFrame:
     the `final_value`, whether the row was `removed`, the number of `steps` followed, the number of
     `moves` to another value among them, and the `last_seq` followed.
     """
-    steps = steps.dropna(subset="value")
+    steps = steps.where(present("value"))
     steps = steps.withColumn("is_move", fails(F.col("value") == F.col("target")))
     arrivals = steps.where("is_move").select(
         "seq", F.col("target").alias("value"), F.col("seq").alias("node"), "removes"

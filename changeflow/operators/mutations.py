@@ -70,6 +70,7 @@ def _has_path(schema: StructType, path: str) -> bool:
 
 
 def delete_where(df: DataFrame, where: Column) -> DataFrame:
+    """The rows for which the condition is false or unknown."""
     return df.where(fails(where))
 
 
@@ -84,6 +85,7 @@ def first_match(df: DataFrame, where: Column, key: str = "_id", order: Order = (
 
 
 def find_one(df: DataFrame, where: Column, key: str = "_id", order: Order = ()) -> DataFrame:
+    """The first matching document, or no row."""
     return df.where(where).orderBy(*order, key).limit(1)
 
 
@@ -94,16 +96,19 @@ def update_one(
     key: str = "_id",
     order: Order = (),
 ) -> DataFrame:
+    """`update_where` on the first match only."""
     return update_where(df, first_match(df, where, key, order), assignments)
 
 
 def increment_one(
     df: DataFrame, where: Column, deltas: Mapping[str, Any], key: str = "_id", order: Order = ()
 ) -> DataFrame:
+    """`increment_where` on the first match only."""
     return increment_where(df, first_match(df, where, key, order), deltas)
 
 
 def delete_one(df: DataFrame, where: Column, key: str = "_id", order: Order = ()) -> DataFrame:
+    """All rows but the first match."""
     return delete_where(df, first_match(df, where, key, order))
 
 

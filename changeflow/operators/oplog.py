@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.predicates import present
 from changeflow.functions.times import clock_text, outside_hours, whole_seconds
 from changeflow.operators.joins import attach
 from changeflow.operators.logs import once
@@ -69,6 +70,7 @@ def is_table_creation() -> Column:
 
 
 def table_creations(log: DataFrame) -> DataFrame:
+    """Who created which table, and when."""
     return log.where(is_table_creation()).select(
         "seq",
         F.col("obj_name").alias("table_name"),
@@ -78,6 +80,7 @@ def table_creations(log: DataFrame) -> DataFrame:
 
 
 def drop_log_columns() -> dict[str, Column]:
+    """The drop log's columns, from those of a request."""
     return {
         "object_name": F.col("obj_name"),
         "object_type": F.col("obj_type"),
@@ -87,11 +90,13 @@ def drop_log_columns() -> dict[str, Column]:
 
 
 def drop_log(log: DataFrame) -> DataFrame:
+    """Who dropped which object, and when."""
     columns = drop_log_columns()
     return log.where(is_event("DROP")).withColumns(columns).select("seq", *columns)
 
 
 def startup_audit(log: DataFrame) -> DataFrame:
+    """Every start of the server, with its time of day as text."""
     return _event_times(log.where(is_event("STARTUP")))
 
 
@@ -115,6 +120,7 @@ def _event_times(events: DataFrame) -> DataFrame:
 
 
 def failed_logins(log: DataFrame, code: int) -> DataFrame:
+    """The user and time of every server error with the `code` of a failed login."""
     return log.where(is_server_error(code)).select(
         "seq", F.col("actor").alias("username"), F.col("ts").alias("attempt_time")
     )
@@ -126,7 +132,7 @@ def live_objects(log: DataFrame) -> DataFrame:
     Gives when and by whom each was last created, how often it was created in all, and the number
     of requests to alter it since. Leave refused drops out of `log`.
     """
-    named = log.dropna(subset=OBJECT)
+    named = log.where(present(*OBJECT))
     lifecycle = once(named.where(is_event("CREATE", "DROP")), *OBJECT, "event", "ts", "actor")
     live = (
         lifecycle.groupBy(*OBJECT)

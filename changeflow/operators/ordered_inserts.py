@@ -11,12 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.predicates import fails
-from changeflow.operators.folding import BOOK, CELL, SLICE_SIZE_FACTOR, fold_cells, solve_handoffs
-from changeflow.operators.inserts import DUPLICATE, INSERTED, INVALID, SKIPPED, lacks_key
+from changeflow.functions.predicates import fails, present
+from changeflow.operators.folding import BOOK, CELL, fold_cells, solve_exports
+from changeflow.operators.inserts import DUPLICATE, INSERTED, INVALID, SKIPPED
 from changeflow.operators.joins import attach, stack
 from changeflow.operators.kernels import ATTEMPT, BATCH_STOPPED, KEY_TAKEN, fold_ordered_inserts
-from changeflow.operators.slicing import SLICE, find_slicing
+from changeflow.operators.slicing import COARSE, LAST_SLICE, SLICE, find_slicing
 from changeflow.sources.scratch import materialize
 
 
@@ -27,9 +27,9 @@ def screen_ordered_inserts(table: DataFrame, requests: DataFrame, keys: Sequence
     if the table or an earlier inserted request has the key, and otherwise `inserted`. `requests`
     is read several times, so materialize a costly input first.
     """
-    keyed = requests.where(~lacks_key(keys))
+    keyed = requests.where(present(*keys))
     bound_to_fail = stack(
-        [requests.where(lacks_key(keys)), attach(keyed, table, keys, "left_semi")]
+        [requests.where(~present(*keys)), attach(keyed, table, keys, "left_semi")]
     )
     certain_stops = materialize(_first_per_batch(bound_to_fail))
 
@@ -40,7 +40,7 @@ def screen_ordered_inserts(table: DataFrame, requests: DataFrame, keys: Sequence
 
     status = (
         F.when(F.col("seq") > F.col("_stop"), SKIPPED)
-        .when(lacks_key(keys), INVALID)
+        .when(~present(*keys), INVALID)
         .when(F.col("seq") == F.col("_stop"), DUPLICATE)
         .otherwise(INSERTED)
     )
@@ -59,18 +59,17 @@ def _with_stop(requests: DataFrame, stops: DataFrame) -> DataFrame:
 def _losing_attempts(attempts: DataFrame) -> DataFrame:
     """The attempts that find their key taken and thereby stop their batch."""
     entries = attempts.withColumns({BOOK: F.lit(0), "kind": F.lit(ATTEMPT)})
-    slicing = find_slicing(entries, [BOOK], ["seq"], SLICE_SIZE_FACTOR)
+    slicing = find_slicing(entries, [BOOK], ["seq"], COARSE)
     if slicing is None:
-        entries = entries.withColumn(SLICE, F.lit(0))
+        decided = _decide(entries.withColumn(SLICE, F.lit(LAST_SLICE)))
     else:
         _, entries = slicing.split(entries)
-        handoffs = solve_handoffs(entries, entries.limit(0), _decide, partial(_handoffs, entries))
-        entries = stack([entries, handoffs])
-    return _decide(entries).where(~F.col("inserted")).select("batch_id", "seq")
+        decided = solve_exports(entries, entries.limit(0), _decide, partial(_handoffs, entries))
+    return decided.where(~F.col("inserted")).select("batch_id", "seq")
 
 
 def _decide(entries: DataFrame) -> DataFrame:
-    return fold_cells(entries, fold_ordered_inserts, "inserted boolean").dropna(subset="inserted")
+    return fold_cells(entries, fold_ordered_inserts, "inserted boolean").where(present("inserted"))
 
 
 def _handoffs(attempts: DataFrame, decided: DataFrame) -> DataFrame:

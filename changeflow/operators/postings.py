@@ -7,8 +7,8 @@ from changeflow.functions.numbers import MONEY, MONEY_TOTAL, money_total
 from changeflow.functions.predicates import fails
 from changeflow.operators.components import connected_components
 from changeflow.operators.joins import attach, stack
+from changeflow.operators.kernels import ACCEPTED, BAD_AMOUNT, NO_DESTINATION, NO_SOURCE
 from changeflow.operators.logs import once
-from changeflow.operators.settlement import ACCEPTED
 
 
 def check_postable(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def check_postable(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
         ledgers = accounts.select("acc_id", "ledger_id").toDF(f"{side}_acc", f"{side}_ledger")
         checked = attach(checked, ledgers, [f"{side}_acc"])
     status = (
-        F.when(fails(F.col("amount") > 0), "bad_amount")
-        .when(fails(F.col("src_ledger") == F.col("ledger_id")), "no_source")
-        .when(fails(F.col("dst_ledger") == F.col("ledger_id")), "no_destination")
+        F.when(fails(F.col("amount") > 0), BAD_AMOUNT)
+        .when(fails(F.col("src_ledger") == F.col("ledger_id")), NO_SOURCE)
+        .when(fails(F.col("dst_ledger") == F.col("ledger_id")), NO_DESTINATION)
         .otherwise(ACCEPTED)
     )
     return checked.select(*transfers.columns, status.alias("status"))
@@ -114,7 +114,7 @@ def control_totals(accounts: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def linked_groups(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Group the accounts that chains of transfers link, under each group's smallest id."""
-    links = transfers.select("src_acc", "dst_acc").dropna().distinct()
+    links = transfers.where(F.col("src_acc") != F.col("dst_acc")).select("src_acc", "dst_acc")
     for end in links.columns:
         links = attach(links, accounts.select(F.col("acc_id").alias(end)), [end], "left_semi")
     components = connected_components(links, "src_acc", "dst_acc").toDF("acc_id", "component")

@@ -20,6 +20,7 @@ class Violation:
 
 
 def any_violation(violations: Sequence[Violation]) -> Column:
+    """Whether a row commits at least one of the violations."""
     return any_of(*(violation.condition for violation in violations))
 
 

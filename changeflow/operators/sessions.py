@@ -7,7 +7,7 @@ and a logoff closes all of the user's open sessions, if any. Sessions never time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.predicates import fails, holds
+from changeflow.functions.predicates import fails, holds, present
 from changeflow.functions.times import minutes_between, period_number, seconds_between
 from changeflow.operators.joins import attach, stack
 from changeflow.operators.logs import once
@@ -68,7 +68,7 @@ def latest_open(log: DataFrame) -> DataFrame:
 
     Only a user's last logoff matters here, so nothing has to be sorted.
     """
-    events = session_events(log).dropna(subset="actor")
+    events = session_events(log).where(present("actor"))
     moment = F.struct("ts", "seq")
     last_logoffs = events.where(~F.col("is_logon")).groupBy("actor").agg(F.max(moment).alias("off"))
     logons = attach(events.where("is_logon"), last_logoffs, ["actor"])
@@ -93,7 +93,7 @@ def peak_users_online(log: DataFrame) -> DataFrame:
     """
     online = F.col("is_logon").cast("int")
     moments = (
-        Timeline.of(session_events(log).dropna(subset="actor"), ["actor"], ["ts", "seq"])
+        Timeline.of(session_events(log).where(present("actor")), ["actor"], ["ts", "seq"])
         .look_back(was_online=nearest(online))
         .rows()
         .groupBy(F.to_date("ts").alias("activity_date"), "ts")
@@ -122,7 +122,7 @@ def covering_sessions(actions: DataFrame, log: DataFrame) -> DataFrame:
     """
     # Within one timestamp an action comes after the logons and before the logoffs.
     logon, action, logoff = range(3)
-    events = session_events(log).dropna(subset="actor")
+    events = session_events(log).where(present("actor"))
     turns = stack([
         events.select(
             "seq", "actor", "ts", F.when(F.col("is_logon"), logon).otherwise(logoff).alias("turn")

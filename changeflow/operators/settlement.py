@@ -21,20 +21,19 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import from_cents, to_cents
 from changeflow.operators.components import connected_components
-from changeflow.operators.folding import BOOK, CELL, SLICE_SIZE_FACTOR, fold_cells, solve_handoffs
+from changeflow.operators.folding import BOOK, CELL, fold_cells, solve_exports
 from changeflow.operators.joins import attach, stack
 from changeflow.operators.kernels import (
+    ACCEPTED,
     INCOMING_CREDIT,
     OPENING_BALANCE,
     OUTGOING_TRANSFER,
     TRANSFER,
     fold_balances,
 )
-from changeflow.operators.slicing import SLICE, Slicing, find_slicing
+from changeflow.operators.slicing import COARSE, LAST_SLICE, SLICE, Slicing, find_slicing
 from changeflow.sources.scratch import materialize
 
-ACCEPTED = "ok"
-
 # Passes allowed for credits between ledgers to settle before the linked ledgers are merged.
 CROSS_LEDGER_PASSES = 6
 
@@ -80,12 +79,15 @@ def _route(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
 def _settle_books(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """The verdicts when no transfer leaves its book."""
     entries = stack([_openings(accounts), _requests(transfers, TRANSFER)])
-    slicing = find_slicing(entries, [BOOK], ["seq"], SLICE_SIZE_FACTOR)
+    slicing = find_slicing(entries, [BOOK], ["seq"], COARSE)
     whole, sliced, slice_accounts = _cut(entries, slicing)
     if slicing is None:
         return _verdicts(whole)
-    openings = solve_handoffs(sliced, slice_accounts, _exports, partial(_carry, slice_accounts))
-    return _verdicts(stack([whole, sliced, openings]))
+    early_accounts = slice_accounts.where(_hands_on())
+    exports = solve_exports(
+        sliced.where(_hands_on()), early_accounts, _exports, partial(_carry, early_accounts)
+    )
+    return _verdicts(stack([whole, sliced, _carry(slice_accounts, exports)]))
 
 
 def _settle_linked_books(accounts: DataFrame, routed: DataFrame) -> DataFrame | None:
@@ -96,7 +98,7 @@ def _settle_linked_books(accounts: DataFrame, routed: DataFrame) -> DataFrame |
         _requests(routed, F.when(crosses, OUTGOING_TRANSFER).otherwise(TRANSFER)),
         _requests(routed.where(crosses).withColumn(BOOK, F.col("dst_book")), INCOMING_CREDIT),
     ])
-    slicing = find_slicing(entries, [BOOK], ["seq"], SLICE_SIZE_FACTOR)
+    slicing = find_slicing(entries, [BOOK], ["seq"], COARSE)
     whole, sliced, slice_accounts = _cut(entries, slicing)
     entries, is_credit = stack([whole, sliced]), F.col("kind") == INCOMING_CREDIT
     certain, credits = entries.where(~is_credit), entries.where(is_credit)
@@ -104,15 +106,15 @@ def _settle_linked_books(accounts: DataFrame, routed: DataFrame) -> DataFrame |
     def handoffs_from(exports: DataFrame) -> DataFrame:
         return stack([_carry(slice_accounts, exports), credits.join(exports, "seq", "left_semi")])
 
-    exporting = certain.where(F.isnotnull(SLICE) | (F.col("kind") == OUTGOING_TRANSFER))
-    handoffs = solve_handoffs(
+    exporting = certain.where(_hands_on() | (F.col("kind") == OUTGOING_TRANSFER))
+    exports = solve_exports(
         entries=materialize(attach(certain, exporting.select(*CELL).distinct(), CELL, "left_semi")),
         first_guess=stack([slice_accounts, credits]),
         exports_of=_exports,
         handoffs_from=handoffs_from,
-        max_passes=CROSS_LEDGER_PASSES + (2 * slicing.most_slices() if slicing else 0),
+        max_passes=CROSS_LEDGER_PASSES + (2 * slicing.most_cuts if slicing else 0),
     )
-    return None if handoffs is None else _verdicts(stack([certain, handoffs]))
+    return None if exports is None else _verdicts(stack([certain, handoffs_from(exports)]))
 
 
 def _openings(accounts: DataFrame) -> DataFrame:
@@ -142,23 +144,28 @@ def _cut(entries: DataFrame, slicing: Slicing | None) -> tuple[DataFrame, DataFr
 
     The last repeats an account's opening balance for every slice that mentions the account.
     """
-    if slicing is None:
-        whole = entries.withColumn(SLICE, F.lit(None).cast("int"))
+    whole, sliced = (entries, None) if slicing is None else slicing.split(entries)
+    whole = whole.withColumn(SLICE, F.lit(None).cast("int"))
+    if sliced is None:
         return whole, whole.limit(0), whole.limit(0)
-    whole, sliced = slicing.split(entries)
     is_opening = F.col("kind") == OPENING_BALANCE
     requests, openings = sliced.where(~is_opening), sliced.where(is_opening).drop(SLICE)
     mentions = requests.select(*CELL, F.explode(F.array("src", "dst")).alias("dst")).distinct()
     return whole, requests, mentions.join(openings, [BOOK, "dst"])
 
 
+def _hands_on() -> Column:
+    """Whether the cell is a slice that another one follows."""
+    return F.col(SLICE) < LAST_SLICE
+
+
 def _fold(entries: DataFrame) -> DataFrame:
     return fold_cells(entries, fold_balances, "status string, src_before bigint, dst_after bigint")
 
 
 def _exports(entries: DataFrame) -> DataFrame:
     """Per cell: each account's net `movement` in a slice, and the `seq` of each credit it sends."""
-    kind, cents, is_sliced = F.col("kind"), F.col("cents"), F.col(SLICE).isNotNull()
+    kind, cents = F.col("kind"), F.col("cents")
     none = F.lit(None).cast("bigint")
 
     def export(applies: Column, account: Column, seq: Column, movement: Column) -> Column:
@@ -166,8 +173,8 @@ def _exports(entries: DataFrame) -> DataFrame:
         return F.when(applies, F.struct(*fields))
 
     effects = F.array(
-        export(is_sliced & (kind != INCOMING_CREDIT), F.col("src"), none, -cents),
-        export(is_sliced & (kind != OUTGOING_TRANSFER), F.col("dst"), none, cents),
+        export(_hands_on() & (kind != INCOMING_CREDIT), F.col("src"), none, -cents),
+        export(_hands_on() & (kind != OUTGOING_TRANSFER), F.col("dst"), none, cents),
         export(kind == OUTGOING_TRANSFER, none, F.col("seq"), cents),
     )
     return (

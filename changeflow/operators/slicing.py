@@ -7,74 +7,83 @@ in their order. The sample only balances the work; any cut points give the same
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import attach
-from changeflow.sources.scratch import materialize, materialize_counting
+from changeflow.sources.scratch import materialize, materialize_measuring
 
 SLICE = "_slice"
+# A key's slices are numbered in order, up to this one.
+LAST_SLICE = 0
 
 MIN_SLICE_ROWS_SETTING = "spark.changeflow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
 
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 32
+SAMPLES_PER_SLICE = 64
 # Bounds the sample, the cut points and everything kept per slice, whatever the input's size.
 MAX_SLICES = 2**16
 
 
+class Grain(NamedTuple):
+    """How finely to cut: slices per average shuffle partition, and a factor on the least size."""
+
+    per_partition: int
+    min_rows_factor: int
+
+
+FINE = Grain(per_partition=4, min_rows_factor=1)
+# For work in which every further slice can cost another pass.
+COARSE = Grain(per_partition=1, min_rows_factor=10)
+
+
 @dataclass(frozen=True)
 class Slicing:
-    """The cut points of the hot keys: at most `max_cuts` in all, in one sorted list per key."""
+    """The cut points of the hot keys, as one sorted list `_cuts` per key."""
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame
-    max_cuts: int
+    most_cuts: int
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of keys that stay whole, whose slice is null, and those of the hot keys.
+        """The rows of the keys that stay whole, and those of the hot keys with their slice.
 
         The hot rows are materialized, each once: no cut could part the copies of one row, so they
         are merged ahead of the shuffle that would gather them.
         """
-        located = self._locate(rows)
-        hot = materialize(located.where(F.isnotnull(SLICE)).distinct())
-        return located.where(F.isnull(SLICE)), hot
+        cuts = F.broadcast(self.cuts)
+        hot = self._number_slices(attach(rows, cuts, self.keys, "inner"))
+        return attach(rows, cuts, self.keys, "left_anti"), materialize(hot.distinct())
 
-    def most_slices(self) -> int:
-        """The number of slices of the hottest key."""
-        return self.cuts.agg(F.max(F.size("_cuts"))).first()[0] + 1
+    def _number_slices(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts that each row has passed, by binary search.
 
-    def _locate(self, rows: DataFrame) -> DataFrame:
-        cuts, position = F.col("_cuts"), F.struct(*self.order)
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + step) <= position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        steps = [F.lit(2**bit) for bit in reversed(range(self.max_cuts.bit_length()))]
-        binary_search = F.aggregate(F.array(*steps), F.lit(0), advance)
-        located = attach(rows, F.broadcast(self.cuts), self.keys)
-        return located.withColumn(SLICE, F.when(cuts.isNotNull(), binary_search)).drop("_cuts")
+        The steps are plain projections, which are compiled together with the join and read the
+        list in place. A lambda over the list would make Spark copy it into every row.
+        """
+        rows = rows.withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            further = F.col(SLICE) + 2**bit
+            passed = F.try_element_at("_cuts", further) <= F.struct(*self.order)
+            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+        return rows.withColumn(SLICE, F.col(SLICE) - F.size("_cuts") + LAST_SLICE).drop("_cuts")
 
 
 def find_slicing(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size_factor: int = 1
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], grain: Grain = FINE
 ) -> Slicing | None:
-    """Choose cut points for the keys of `rows` that overload a task; None if there are none.
-
-    `size_factor` raises the smallest slice, for work in which every further slice is costly.
-    """
+    """Choose cut points for the keys of `rows` that overload a task; None if there are none."""
     conf = rows.sparkSession.conf
-    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))) * size_factor
+    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_rows *= grain.min_rows_factor
     row_count = rows.count()
     if row_count <= 2 * min_rows:
         return None
 
-    slices = min(SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    slices = min(grain.per_partition * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
     slice_rows = max(min_rows, row_count // slices)
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*keys, *order).sample(fraction=spacing / slice_rows, seed=0)
@@ -85,5 +94,5 @@ def find_slicing(
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
     )
-    cuts, hot_keys = materialize_counting(cuts, F.lit(True))
-    return Slicing(keys, order, cuts, max_cuts=4 * slices) if hot_keys else None
+    cuts, most_cuts = materialize_measuring(cuts, F.max(F.size("_cuts")))
+    return Slicing(keys, order, cuts, most_cuts) if most_cuts else None

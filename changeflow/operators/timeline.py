@@ -9,6 +9,7 @@ the aggregate across the cuts. Chained scans share a single shuffle.
         .rows()
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -27,8 +28,12 @@ class Running:
     value: Column
     aggregate: Callable[[Column], Column]
     merge_near_and_far: Callable[[Column, Column], Column]
+    if_empty: int | None = None
     depends_on_order: bool = False
 
+    def over(self, window: WindowSpec) -> Column:
+        return F.coalesce(self.aggregate(self.value).over(window), F.lit(self.if_empty))
+
 
 def nearest(value: Column) -> Running:
     """The closest non-null value."""
@@ -37,14 +42,16 @@ def nearest(value: Column) -> Running:
 
 def total(value: Column) -> Running:
     """The sum, 0 if there is no value."""
-    return Running(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return Running(value, F.sum, operator.add, if_empty=0)
 
 
 def smallest(value: Column) -> Running:
+    """The least value."""
     return Running(value, F.min, F.least)
 
 
 def largest(value: Column) -> Running:
+    """The greatest value."""
     return Running(value, F.max, F.greatest)
 
 
@@ -65,7 +72,7 @@ class Timeline:
         """
         slicing = find_slicing(rows, keys, order)
         whole, sliced = (rows, None) if slicing is None else slicing.split(rows)
-        return cls(keys, order, whole.drop(SLICE).repartition(*keys).distinct(), sliced)
+        return cls(keys, order, whole.repartition(*keys).distinct(), sliced)
 
     def look_back(self, by: Sequence[str] = (), **columns: Running) -> "Timeline":
         """Add aggregates over the key's earlier rows, or those of them that agree in `by`."""
@@ -76,32 +83,31 @@ class Timeline:
         return self._scan(columns, [*self.keys, *by], ahead=True)
 
     def rows(self) -> DataFrame:
+        """The rows of all keys, with the columns that the scans added."""
         if self.sliced is None:
             return self.whole
         return self.whole.unionByName(self.sliced.drop(SLICE))
 
     def _scan(self, columns: Mapping[str, Running], group: list[str], ahead: bool) -> "Timeline":
         side = _one_side(group, self.order, ahead)
-        whole = self.whole.withColumns({
-            name: running.merge_near_and_far(
-                running.aggregate(running.value).over(side), F.lit(None)
-            )
-            for name, running in columns.items()
-        })
+        whole = self.whole.withColumns(
+            {name: column.over(side) for name, column in columns.items()}
+        )
         sliced = None if self.sliced is None else self._scan_slices(columns, group, ahead)
         return replace(self, whole=whole, sliced=sliced)
 
     def _scan_slices(
         self, columns: Mapping[str, Running], group: list[str], ahead: bool
     ) -> DataFrame:
+        """Merge the aggregate within each slice (near) with that of the slices beyond (far)."""
         cell = [*group, SLICE]
         in_slice = _one_side(cell, self.order, ahead)
         other_slices = _one_side(group, [SLICE], ahead)
         near, summaries, far, merged = {}, [], [], {}
         for name, running in columns.items():
-            near[name] = running.aggregate(running.value).over(in_slice)
+            near[name] = running.over(in_slice)
             summaries.append(self._slice_summary(running, ahead).alias(name))
-            far.append(running.aggregate(F.col(name)).over(other_slices).alias(name))
+            far.append(replace(running, value=F.col(name)).over(other_slices).alias(name))
             merged[name] = running.merge_near_and_far(F.col(name), F.col("_far")[name])
 
         carried = self.sliced.groupBy(*cell).agg(*summaries)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import money_total
-from changeflow.functions.predicates import fails
+from changeflow.functions.predicates import fails, present
 from changeflow.operators.feeds import DELETE
 from changeflow.operators.joins import stack
 from changeflow.operators.logs import once
@@ -162,7 +162,7 @@ def read_only_totals(base: DataFrame, log: DataFrame, key: str, amount: str) ->
     )
     readers = once(log.where(is_kind("READ_ONLY")), "session_id")
     seen = running_totals(stack([commits, readers]), ["seq"], {"row_count": "rows", "total": "sum"})
-    return seen.dropna(subset="session_id").select(
+    return seen.where(present("session_id")).select(
         "seq", "session_id", "row_count", money_total(F.col("total")).alias("total")
     )
 

@@ -32,9 +32,17 @@ def bonuses(feed: DataFrame) -> DataFrame:
 
 
 def deleted_employees(feed: DataFrame) -> DataFrame:
+    """What is kept of each deleted employee."""
     return feeds.archive_deleted(feed, KEY, ["first_name", "last_name", "salary", "job_id"])
 
 
+def verdicts(checked: DataFrame) -> DataFrame:
+    """For accepted and rejected changes together: whether each `offends` and is `rejected`."""
+    offends, rejected = holds(F.col("offends")), F.isnotnull("error_code")
+    flags = offends.alias("offends"), rejected.alias("rejected")
+    return checked.select("seq", "stmt_id", "op", *flags, "error_code", "message")
+
+
 def _feed(spark: SparkSession, input_dir: str) -> DataFrame:
     return scan_table(spark, input_dir, "employee_changes")
 
@@ -136,15 +144,7 @@ def guard_changes(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     accepted, rejected = feeds.guard_changes(_feed(spark, input_dir), policy.salary_over_cap())
     output = Output(spark, output_dir).publish(accepted=once(accepted), rejected=once(rejected))
-    return stack([output.read("accepted"), output.read("rejected")]).select(
-        "seq",
-        "stmt_id",
-        "op",
-        holds(F.col("offends")).alias("offends"),
-        F.isnotnull("error_code").alias("rejected"),
-        "error_code",
-        "message",
-    )
+    return verdicts(stack([output.read("accepted"), output.read("rejected")]))
 
 
 def archive_deleted(

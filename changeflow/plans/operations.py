@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.predicates import fails, holds
+from changeflow.functions.predicates import fails, holds, present
 from changeflow.operators import estimates, oplog, sessions
 from changeflow.operators.anomalies import score_user_days
 from changeflow.operators.conformance import Conformed, check_rows, conform_rows
@@ -19,9 +19,12 @@ from changeflow.plans import policy
 from changeflow.sources.output import Output
 from changeflow.sources.tables import scan_table
 
-BURST_GAP_SECONDS = 600
+# A burst is this many failed logins, each at most this long after the one before.
 BURST_MIN_ATTEMPTS = 5
+BURST_GAP_SECONDS = 600
+# A little under one in 200, so that no estimation error can hide an object at that share.
 BUSY_OBJECT_SHARE = 0.0045
+# In standard deviations above a user's usual level.
 UNUSUAL_SCORE = 4.0
 
 
@@ -35,7 +38,7 @@ def _granted(log: DataFrame) -> DataFrame:
 
 
 def _refused(log: DataFrame) -> DataFrame:
-    return oplog.screen_requests(log, policy.schema_violations()).dropna(subset="refusal_code")
+    return oplog.screen_requests(log, policy.schema_violations()).where(present("refusal_code"))
 
 
 def _drops(log: DataFrame) -> Conformed:
@@ -176,7 +179,7 @@ def daily_user_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     def labelled(log: str) -> DataFrame:
         activity = first_case(((test, name) for name, test in activities[log].items()), None)
         # A row that counts for nothing only shows that the user was there, and needs no `seq`.
-        return scan_table(spark, input_dir, log).dropna(subset="actor").select(
+        return scan_table(spark, input_dir, log).where(present("actor")).select(
             F.col("actor").alias("username"),
             F.to_date("ts").alias("activity_date"),
             activity.alias("activity"),
@@ -200,15 +203,11 @@ def violations_by_user(spark: SparkSession, input_dir: str) -> DataFrame:
     statements = scan_table(spark, input_dir, "employee_changes").where(cap.condition)
     events = _log(spark, input_dir).where(any_violation(rules))
     breaches = stack([
-        statements.select(
-            "actor", "ts", F.lit(cap.code).alias("code"), F.col("stmt_id").alias("id")
-        ),
-        events.select(
-            "actor", "ts", first_violation(rules, "code").alias("code"), F.col("seq").alias("id")
-        ),
+        statements.withColumns({"code": F.lit(cap.code), "breach": F.col("stmt_id")}),
+        events.withColumns({"code": first_violation(rules, "code"), "breach": F.col("seq")}),
     ])
     return breaches.groupBy(F.col("actor").alias("username"), "code").agg(
-        F.count_distinct("id").alias("violations"),
+        F.count_distinct("breach").alias("violations"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
     )
@@ -224,7 +223,7 @@ def approx_daily_users(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_session_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the median and the long tail of the lengths of the sessions closed each day."""
-    closed = session_durations(spark, input_dir).dropna(subset="logoff_time")
+    closed = session_durations(spark, input_dir).where(present("logoff_time"))
     closed = closed.withColumn("logoff_date", F.to_date("logoff_time"))
     quantiles = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
     summary = estimates.group_quantiles(closed, "logoff_date", "duration_minutes", quantiles)
@@ -234,7 +233,7 @@ def approx_session_percentiles(spark: SparkSession, input_dir: str) -> DataFrame
 def approx_busiest_objects(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the objects that draw about one schema request in 200 or more, with estimated counts."""
     keys = ["obj_owner", "obj_name"]
-    requests = _log(spark, input_dir).where(oplog.is_schema_request()).dropna(subset=keys)
+    requests = _log(spark, input_dir).where(oplog.is_schema_request()).where(present(*keys))
     busiest = estimates.heavy_hitters(once(requests, *keys), keys, BUSY_OBJECT_SHARE)
     return busiest.withColumnRenamed("count", "requests")
 

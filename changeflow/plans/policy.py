@@ -78,6 +78,7 @@ def salary_over_cap() -> Violation:
 
 
 def out_of_hours_alter() -> Violation:
+    """Altering the guarded table outside business hours, which are the same every day."""
     return Violation(
         "out_of_hours_alter",
         -20002,
@@ -87,6 +88,7 @@ def out_of_hours_alter() -> Violation:
 
 
 def protected_drop() -> Violation:
+    """Dropping anything that bears the protected name."""
     return Violation(
         "protected_drop",
         -20003,
@@ -96,6 +98,7 @@ def protected_drop() -> Violation:
 
 
 def failed_login() -> Violation:
+    """Trying to log on with a wrong password."""
     return Violation(
         "failed_login", WRONG_PASSWORD, "Wrong user name or password.", oplog.is_server_error(
             WRONG_PASSWORD

@@ -46,8 +46,9 @@ def _screen_sent(
 ) -> tuple[DataFrame, DataFrame]:
     """The valid documents that are new to a collection, and the other bodies with their status."""
     stored = scan_table(spark, input_dir, collection)
-    parsed, valid = materialize(_parse_sent(spark, input_dir, collection)), equals("status", OK)
-    screened, new = inserts.screen_inserts(stored, parsed.where(valid), ["_id"]), was_inserted()
+    parsed = materialize(_parse_sent(spark, input_dir, collection))
+    valid, new = equals("status", OK), was_inserted()
+    screened = inserts.screen_inserts(stored, parsed.where(valid), ["_id"])
     refused = stack([parsed.where(~valid), screened.where(~new)])
     return screened.where(new).select(*stored.columns), refused.select("seq", "status", "body")
 
@@ -250,9 +251,8 @@ def courses_with_student(
     spark: SparkSession, input_dir: str, *, student: int = 3, instructor: str = "Dr. Omsquith"
 ) -> DataFrame:
     """Find a student's courses, marking the first of them that an instructor teaches."""
-    courses = scan_table(spark, input_dir, "courses").where(
-        has_element("students_enrolled", student)
-    )
+    enrolled = has_element("students_enrolled", student)
+    courses = scan_table(spark, input_dir, "courses").where(enrolled)
     is_first = mutations.first_match(courses, equals("instructor", instructor))
     return courses.select("_id", "course_name", "instructor", is_first.alias("is_first_taught"))
 

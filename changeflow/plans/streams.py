@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from changeflow.functions.predicates import equals
+from changeflow.functions.predicates import equals, present
 from changeflow.functions.strict_json import extract, member
 from changeflow.functions.times import seconds_between
 from changeflow.operators.logs import once
@@ -24,7 +24,7 @@ from changeflow.plans.operations import GOVERNANCE_TABLES
 from changeflow.sources.documents import document_id, with_parsed
 from changeflow.sources.output import Output, Release
 from changeflow.sources.tables import scan_table
-from changeflow.streaming import appends, reordering, replica, settlement, text_index
+from changeflow.streaming import appends, guard, reordering, replica, settlement, text_index
 from changeflow.streaming.changelog import current
 from changeflow.streaming.runner import follow_log
 
@@ -57,6 +57,16 @@ def stream_replica(
     return replica.read_replica(output, changes.KEY)
 
 
+def stream_guarded_changes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Apply the salary cap to the live feed, taking back statements that a late row condemns."""
+    output = Output(spark, output_dir)
+    step = partial(guard.guard_statements, violation=policy.salary_over_cap())
+    follow_log(input_dir, "employee_changes", step, output, every)
+    return changes.verdicts(current(output.read("checked_changes").drop("old_row", "new_row")))
+
+
 def _alerts(log: DataFrame) -> DataFrame:
     rules = policy.operations_violations()
     breaches = log.where(any_violation(rules))
@@ -135,7 +145,7 @@ def _index_new_books(batch: DataFrame, release: Release) -> None:
         document_id(document).alias("_id"),
         *(extract(member(document, field), StringType()).alias(field) for field in INDEXED_FIELDS),
     )
-    text_index.index_arrivals(books.dropna(subset="_id"), release, INDEXED_FIELDS)
+    text_index.index_arrivals(books.where(present("_id")), release, INDEXED_FIELDS)
 
 
 def stream_text_index(

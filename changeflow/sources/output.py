@@ -42,14 +42,10 @@ class Output:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path or scratch_path(spark))
-        self.version = 0
-        self.tables: dict[str, StoredTable] = {}
         self._manifests = Location(spark, f"{self.path}/_published")
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        if published:
-            self.version = int(published[-1].removesuffix(".json"))
-            entries = json.loads((self._manifests / published[-1]).read_text())
-            self.tables = {name: StoredTable(**entry) for name, entry in entries.items()}
+        self.version = self._latest_version()
+        entries = json.loads(self._manifest(self.version).read_text()) if self.version else {}
+        self.tables = {name: StoredTable(**entry) for name, entry in entries.items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -61,6 +57,7 @@ class Output:
         return self.scan(self.tables[name])
 
     def scan(self, table: StoredTable) -> DataFrame:
+        """The rows in the folders of a manifest entry."""
         reader = self.spark.read.format(table.file_format).schema(StructType.fromJson(table.schema))
         return reader.load([f"{self.path}/{folder}" for folder in table.folders])
 
@@ -72,7 +69,7 @@ class Output:
             yield release
             tables = release.finish()
         manifest = json.dumps({name: asdict(table) for name, table in tables.items()}, indent=1)
-        (self._manifests / f"{self.version + 1:010d}.json").create_text(manifest)
+        self._manifest(self.version + 1).create_text(manifest)
         self.version, self.tables = self.version + 1, tables
 
     def publish(self, **tables: DataFrame) -> "Output":
@@ -82,6 +79,19 @@ class Output:
                 release.replace(name, df)
         return self
 
+    def _manifest(self, version: int) -> Location:
+        return self._manifests / f"{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions count up from 1, so a search finds the last without listing a long history."""
+        version, step = 0, 1
+        while step:
+            if self._manifest(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
 
 class Release:
     """The next version of an output. Its tables are written side by side, as separate jobs."""

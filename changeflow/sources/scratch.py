@@ -7,10 +7,10 @@ true size and lets each reader prune columns, which matters inside loops.
 import functools
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from changeflow.sources.files import Location
 
@@ -45,8 +45,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Materialize `df` and, in the same pass, count its rows that meet `condition`."""
+def materialize_measuring(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize `df` and, in the same pass, compute an aggregate over its rows."""
     observation = Observation()
-    stored = materialize(df.observe(observation, F.count_if(condition).alias("rows")))
-    return stored, observation.get["rows"]
+    stored = materialize(df.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]

@@ -44,6 +44,7 @@ def count_by_hour(batch: DataFrame, release: Release, counted: Column) -> None:
 
 
 def read_hourly_counts(output: Output) -> DataFrame:
+    """The counts that `count_by_hour` has published, summed over its batches."""
     return _merge_counts(output.read("hourly_counts"))
 
 

@@ -10,6 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.operators.joins import attach
+from changeflow.sources.output import Output
+from changeflow.sources.scratch import materialize
+
 WEIGHT = "weight"
 
 
@@ -35,3 +39,20 @@ def revisions(before: DataFrame | None, after: DataFrame) -> DataFrame:
 def current(changelog: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The rows that stand. If `columns` names only some, they must include the rows' key."""
     return net(changelog.select(*columns, WEIGHT) if columns else changelog).drop(WEIGHT)
+
+
+def reopen(
+    output: Output, name: str, batch: DataFrame, key: str, position: str, horizon: str | None = None
+) -> DataFrame | None:
+    """The standing rows of a changelog that a batch may affect; None before the first batch.
+
+    Those are the rows of the batch's keys whose `horizon`, by default their own position, is not
+    before the key's earliest `position` in the batch. Older files are skipped by their statistics.
+    """
+    if name not in output:
+        return None
+    reach = F.col(horizon or position)
+    tail = output.read(name).where(reach >= batch.agg(F.min(position)).scalar())
+    earliest = batch.groupBy(key).agg(F.min(position).alias("_earliest"))
+    reached = attach(tail, earliest, [key], "inner").where(reach >= F.col("_earliest"))
+    return materialize(current(reached.drop("_earliest")))

@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.joins import attach, stack
+from changeflow.functions.predicates import present
+from changeflow.operators.joins import stack
 from changeflow.operators.logs import once
 from changeflow.operators.oplog import is_event
 from changeflow.operators.sessions import as_sessions, pair_events, session_events
@@ -20,25 +21,13 @@ from changeflow.operators.transactions import is_mode_switch, outcome_columns, s
 from changeflow.sources.output import Output, Release
 from changeflow.sources.scratch import materialize
 from changeflow.streaming.appends import unseen
-from changeflow.streaming.changelog import current, revisions
+from changeflow.streaming.changelog import reopen, revisions
 
 HORIZON = "horizon"
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def reopen(
-    output: Output, name: str, batch: DataFrame, key: str, position: str, horizon: str = HORIZON
-) -> DataFrame | None:
-    """The rows of a changelog whose horizon is not before the batch's first event of their key."""
-    if name not in output:
-        return None
-    tail = output.read(name).where(F.col(horizon) >= batch.agg(F.min(position)).scalar())
-    earliest = batch.groupBy(key).agg(F.min(position).alias("_earliest"))
-    reached = attach(tail, earliest, [key], "inner").where(F.col(horizon) >= F.col("_earliest"))
-    return materialize(current(reached.drop("_earliest")))
-
-
 def _resolve_in_order(
     batch: DataFrame,
     release: Release,
@@ -52,17 +41,18 @@ def _resolve_in_order(
     `resolve` merges copies and adds each event's outcome and horizon. Each of `results` derives
     its rows from settled events.
     """
-    reopened = reopen(release.previous, "settled_events", batch, key, position)
+    reopened = reopen(release.previous, "settled_events", batch, key, position, HORIZON)
     events = batch
     if reopened is not None:
         events = stack([batch, reopened, release.previous.read("pending_events")])
     resolved = materialize(resolve(events.select(*batch.columns)))
 
-    settled = resolved.dropna(subset=HORIZON)
+    settled = resolved.where(present(HORIZON))
     release.accumulate("settled_events", revisions(reopened, settled))
     release.replace("pending_events", resolved.where(F.isnull(HORIZON)))
     for name, derive in results.items():
-        release.accumulate(name, revisions(reopened and derive(reopened), derive(settled)))
+        before = None if reopened is None else derive(reopened)
+        release.accumulate(name, revisions(before, derive(settled)))
 
 
 def close_sessions(batch: DataFrame, release: Release, is_late: Column) -> None:
@@ -73,7 +63,7 @@ def close_sessions(batch: DataFrame, release: Release, is_late: Column) -> None:
     )
     release.accumulate("late_events", late)
     release.accumulate("late_counts", late.select("event", F.lit(1).alias("events")), _merge_counts)
-    events = session_events(batch.where(~is_late).dropna(subset="actor"))
+    events = session_events(batch.where(~is_late).where(present("actor")))
     _resolve_in_order(events, release, "actor", "ts", _pair_with_horizon, sessions=as_sessions)
 
 
@@ -111,4 +101,4 @@ def _resolve_with_horizon(log: DataFrame) -> DataFrame:
 
 
 def _committed(resolved: DataFrame) -> DataFrame:
-    return resolved.dropna(subset="commit_seq").drop("kind", "savepoint_name", HORIZON)
+    return resolved.where(present("commit_seq")).drop("kind", "savepoint_name", HORIZON)

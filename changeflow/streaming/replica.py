@@ -19,11 +19,13 @@ def seed_replica(output: Output, snapshot: DataFrame) -> None:
 
 
 def merge_changes(batch: DataFrame, release: Release, key: str) -> None:
+    """Store the batch's latest action on each key."""
     fields = batch.schema["new_row"].dataType.names
     actions = key_actions(batch, key, fields).select(key, "seq", "row")
     release.accumulate("replica_actions", actions, partial(latest_actions, key=key))
 
 
 def read_replica(output: Output, key: str) -> DataFrame:
+    """The backup after all changes so far."""
     replica = apply_actions(output.read("replica_base"), output.read("replica_actions"), key)
     return replica.drop("last_seq")

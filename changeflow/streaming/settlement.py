@@ -14,8 +14,7 @@ from changeflow.operators.postings import accepted, legs
 from changeflow.operators.settlement import screen_transfers
 from changeflow.sources.output import Output, Release
 from changeflow.sources.scratch import materialize
-from changeflow.streaming.changelog import WEIGHT, revisions, withdrawn
-from changeflow.streaming.reordering import reopen
+from changeflow.streaming.changelog import WEIGHT, reopen, revisions, withdrawn
 
 ACCOUNT = ["acc_id", "ledger_id"]
 
@@ -34,7 +33,7 @@ def settle_transfers(batch: DataFrame, release: Release) -> None:
         return attach(output.read(name), ledgers, ["ledger_id"], "left_semi")
 
     accounts, requests = of_touched_ledgers("opening_balances"), batch
-    reopened = reopen(output, "verdicts", batch, "ledger_id", "seq", horizon="seq")
+    reopened = reopen(output, "verdicts", batch, key="ledger_id", position="seq")
     if reopened is not None:
         rewound = stack([of_touched_ledgers("movements"), _movements(withdrawn(reopened))])
         accounts, requests = materialize(_moved(accounts, rewound)), stack([batch, reopened])

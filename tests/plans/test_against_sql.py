@@ -99,6 +99,7 @@ EXPECTED = {
     transfers.scalar_function: transfers_sql.BALANCES_PLUS_TEN,
     streams.stream_audit: changes_sql.NAME_AUDIT,
     streams.stream_replica: changes_sql.EMPLOYEES_AFTER_ALL_CHANGES,
+    streams.stream_guarded_changes: changes_sql.SALARY_CAP_VERDICTS,
     streams.stream_policy_alerts: streams_sql.POLICY_ALERTS,
     streams.stream_schema_audit: streams_sql.SCHEMA_AUDIT,
     streams.stream_failed_login_counts: streams_sql.HOURLY_FAILED_LOGINS,

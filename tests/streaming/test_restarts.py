@@ -53,6 +53,7 @@ def check_balances(output, data):
 STREAMS = {
     streams.stream_audit: ("employee_changes", check_audit_tables),
     streams.stream_replica: ("employee_changes", None),
+    streams.stream_guarded_changes: ("employee_changes", None),
     streams.stream_policy_alerts: ("ops_log", None),
     streams.stream_schema_audit: ("ops_log", check_governance_tables),
     streams.stream_failed_login_counts: ("ops_log", None),
