@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 from changeflow.operators.joins import attach
 from changeflow.sources.scratch import materialize, materialize_measuring
 
-SLICE = "_slice"
+SLICE, TASK = "_slice", "_task"
 # A key's slices are numbered in order, up to this one.
 LAST_SLICE = 0
 
 MIN_SLICE_ROWS_SETTING = "spark.changeflow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
 
+# Slicing costs a few more passes. A key that exceeds a slice is worth them once it holds this
+# share of all rows, or as many rows as this number of the smallest slices.
+HOT_SHARE = 1 / 6
+HOT_MIN_SLICES = 20
+
 SAMPLES_PER_SLICE = 64
 # Bounds the sample, the cut points and everything kept per slice, whatever the input's size.
 MAX_SLICES = 2**16
@@ -83,16 +88,34 @@ def find_slicing(
     if row_count <= 2 * min_rows:
         return None
 
-    slices = min(grain.per_partition * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    slices = min(grain.per_partition * _shuffle_partitions(rows), MAX_SLICES)
     slice_rows = max(min_rows, row_count // slices)
+    hot_rows = min(HOT_SHARE * row_count, HOT_MIN_SLICES * min_rows)
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*keys, *order).sample(fraction=spacing / slice_rows, seed=0)
+    fraction = spacing / slice_rows
+
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     cuts = (
-        sample.withColumn("_rank", rank)
-        .where(F.col("_rank") % spacing == 0)
+        rows.select(*keys, *order)
+        .sample(fraction, seed=0)
+        .withColumns({"_rank": rank, "_sampled": F.count("*").over(Window.partitionBy(*keys))})
+        .where((F.col("_sampled") >= fraction * hot_rows) & (F.col("_rank") % spacing == 0))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
     )
     cuts, most_cuts = materialize_measuring(cuts, F.max(F.size("_cuts")))
     return Slicing(keys, order, cuts, most_cuts) if most_cuts else None
+
+
+def spread_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal each key's slices out to the tasks in turn, where hashing would let several collide.
+
+    A window that includes the added column `TASK` among its keys needs no further shuffle.
+    """
+    tasks = _shuffle_partitions(rows)
+    task = F.pmod(F.pmod(F.hash(*keys), tasks) + F.col(SLICE), tasks)
+    return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

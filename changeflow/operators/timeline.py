@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import attach
-from changeflow.operators.slicing import SLICE, find_slicing
+from changeflow.operators.slicing import SLICE, TASK, find_slicing, spread_slices
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,7 @@ class Timeline:
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None = None
+    slices_are_spread: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -76,46 +77,55 @@ class Timeline:
 
     def look_back(self, by: Sequence[str] = (), **columns: Running) -> "Timeline":
         """Add aggregates over the key's earlier rows, or those of them that agree in `by`."""
-        return self._scan(columns, [*self.keys, *by], ahead=False)
+        return self._scan(columns, by, ahead=False)
 
     def look_ahead(self, by: Sequence[str] = (), **columns: Running) -> "Timeline":
         """Add aggregates over the key's later rows, or those of them that agree in `by`."""
-        return self._scan(columns, [*self.keys, *by], ahead=True)
+        return self._scan(columns, by, ahead=True)
 
     def rows(self) -> DataFrame:
         """The rows of all keys, with the columns that the scans added."""
         if self.sliced is None:
             return self.whole
-        return self.whole.unionByName(self.sliced.drop(SLICE))
+        return self.whole.unionByName(self.sliced.drop(SLICE, TASK))
 
-    def _scan(self, columns: Mapping[str, Running], group: list[str], ahead: bool) -> "Timeline":
-        side = _one_side(group, self.order, ahead)
-        whole = self.whole.withColumns(
-            {name: column.over(side) for name, column in columns.items()}
-        )
-        sliced = None if self.sliced is None else self._scan_slices(columns, group, ahead)
-        return replace(self, whole=whole, sliced=sliced)
+    def _scan(self, columns: Mapping[str, Running], by: Sequence[str], ahead: bool) -> "Timeline":
+        side = _one_side([*self.keys, *by], self.order, ahead)
+        added = {name: running.over(side) for name, running in columns.items()}
+        scanned = replace(self, whole=self.whole.withColumns(added))
+        if self.sliced is None:
+            return scanned
+        sliced = self._scan_slices(columns, by, ahead)
+        return replace(scanned, sliced=sliced, slices_are_spread=not by)
 
     def _scan_slices(
-        self, columns: Mapping[str, Running], group: list[str], ahead: bool
+        self, columns: Mapping[str, Running], by: Sequence[str], ahead: bool
     ) -> DataFrame:
         """Merge the aggregate within each slice (near) with that of the slices beyond (far)."""
-        cell = [*group, SLICE]
-        in_slice = _one_side(cell, self.order, ahead)
+        cell, rows = [*self.keys, *by, SLICE], self.sliced
+        if not self.slices_are_spread:
+            rows = spread_slices(rows, self.keys)
+        in_slice = _one_side([TASK, *cell], self.order, ahead)
+        near = {name: running.over(in_slice) for name, running in columns.items()}
+        merged = {
+            name: running.merge_near_and_far(F.col(name), F.col("_far")[name])
+            for name, running in columns.items()
+        }
+        # Without `by` there is one row per slice, and the number of slices is capped.
+        far = self._beyond_each_slice(columns, [*self.keys, *by], ahead)
+        far = far if by else F.broadcast(far)
+        return attach(rows.withColumns(near), far, cell).withColumns(merged).drop("_far")
+
+    def _beyond_each_slice(
+        self, columns: Mapping[str, Running], group: Sequence[str], ahead: bool
+    ) -> DataFrame:
         other_slices = _one_side(group, [SLICE], ahead)
-        near, summaries, far, merged = {}, [], [], {}
+        summaries, beyond = [], []
         for name, running in columns.items():
-            near[name] = running.over(in_slice)
             summaries.append(self._slice_summary(running, ahead).alias(name))
-            far.append(replace(running, value=F.col(name)).over(other_slices).alias(name))
-            merged[name] = running.merge_near_and_far(F.col(name), F.col("_far")[name])
-
-        carried = self.sliced.groupBy(*cell).agg(*summaries)
-        carried = carried.select(*cell, F.struct(*far).alias("_far"))
-        if group == list(self.keys):
-            # One row per slice, and the number of slices is capped.
-            carried = F.broadcast(carried)
-        return attach(self.sliced.withColumns(near), carried, cell).withColumns(merged).drop("_far")
+            beyond.append(replace(running, value=F.col(name)).over(other_slices).alias(name))
+        slices = self.sliced.groupBy(*group, SLICE).agg(*summaries)
+        return slices.select(*group, SLICE, F.struct(*beyond).alias("_far"))
 
     def _slice_summary(self, running: Running, ahead: bool) -> Column:
         if not running.depends_on_order:

@@ -17,15 +17,17 @@ def sessions_of(log: str) -> str:
     """One row per logon. A hundredth of a minute is 600,000 microseconds."""
     return f"""
     WITH grouped AS (
-        SELECT *, count(*) FILTER (event = 'LOGOFF' AND actor IS NOT NULL)
-                  OVER (PARTITION BY actor ORDER BY ts DESC, seq DESC) AS logoffs_left
+        SELECT *, event = 'LOGOFF' AND actor IS NOT NULL AS closes,
+               sum(closes::INT) OVER (PARTITION BY actor ORDER BY ts DESC, seq DESC) AS logoffs_left
         FROM {log} WHERE event IN ('LOGON', 'LOGOFF')
+    ), closings AS (
+        SELECT actor, logoffs_left, max(ts) FILTER (closes) AS logoff_time,
+               epoch_us(logoff_time) - epoch_us(max(ts) FILTER (event = 'LOGON')) AS microseconds
+        FROM grouped GROUP BY actor, logoffs_left
     )
-    SELECT seq, actor AS username, ts AS logon_time,
-           max(ts) FILTER (event = 'LOGOFF' AND actor IS NOT NULL) OVER w AS logoff_time,
-           ((epoch_us(logoff_time) - epoch_us(max(ts) FILTER (event = 'LOGON') OVER w) + 300000)
-             // 600000 * 0.01)::DECIMAL(18, 2) AS duration_minutes
-    FROM grouped WINDOW w AS (PARTITION BY actor, logoffs_left) QUALIFY event = 'LOGON'
+    SELECT seq, actor AS username, ts AS logon_time, logoff_time,
+           ((microseconds + 300000) // 600000 * 0.01)::DECIMAL(18, 2) AS duration_minutes
+    FROM grouped LEFT JOIN closings USING (actor, logoffs_left) WHERE event = 'LOGON'
     """
 
 

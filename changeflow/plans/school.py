@@ -153,24 +153,25 @@ def _bulk_insert(
     output_dir: str | None,
     screen: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
+    """Screen the requests by their ids alone, then sort the bodies by the verdicts."""
     collection = F.col("collection_name")
     stored = stack(
         scan_table(spark, input_dir, name).select(F.lit(name).alias("collection_name"), "_id")
         for name in COLLECTIONS
     )
-    sent = once(scan_table(spark, input_dir, "doc_inserts"), "batch_id", collection, "body")
-    identified = with_parsed(sent, name="document").select(
-        *sent.columns,
-        F.when(collection.isin(*COLLECTIONS), document_id(F.col("document"))).alias("_id"),
-    )
+    sent = scan_table(spark, input_dir, "doc_inserts").drop("ts")
+    sent_id = F.when(collection.isin(*COLLECTIONS), document_id(F.col("document"))).alias("_id")
+    ids = materialize(once(with_parsed(sent, name="document"), "batch_id", collection, sent_id))
+
     with Output(spark, output_dir).release() as release:
-        release.replace("requests", screen(stored, materialize(identified), stored.columns))
-        requests, inserted = release.read("requests"), was_inserted()
+        release.replace("requests", screen(stored, ids, stored.columns))
+        verdicts = release.read("requests").select("seq", "_id", "status")
+        bodies = once(sent).join(verdicts, "seq")
         for name in COLLECTIONS:
-            new = requests.where(inserted & (collection == name))
+            new = bodies.where(was_inserted() & (collection == name))
             release.replace(f"new_{name}", new.select("seq", "_id", "body"))
-        release.replace("quarantine", requests.where(~inserted))
-    return requests.select("seq", "batch_id", "collection_name", "_id", "status")
+        release.replace("quarantine", bodies.where(~was_inserted()))
+    return release.read("requests")
 
 
 def insert_documents(

@@ -6,12 +6,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's objects for a path and for its file system. PySpark has no file API of its own."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved, resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 class Location:
     """A path on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path, self._fs = _resolve(spark, path)
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -45,12 +50,20 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(str(self))
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, to be removed when the application ends. It must not exist yet."""
-        if self.exists():
-            raise FileExistsError(str(self))
+    def set_modified(self, epoch_millis: int) -> None:
+        self._fs.setTimes(self._path, epoch_millis, -1)
+
+
+class TemporaryFolder:
+    """A new folder with a random name inside `parent`, removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/changeflow-{uuid.uuid4().hex}"
+        self._path, self._fs = _resolve(spark, self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._fs.setTimes(self._path, epoch_millis, -1)
+    def remove(self) -> None:
+        """Remove the folder ahead of time."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -7,12 +7,17 @@ true size and lets each reader prune columns, which matters inside loops.
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from changeflow.sources.files import Location
+from changeflow.sources.files import TemporaryFolder
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,14 +33,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _application_folder(context: SparkContext, parent: str) -> str:
-    folder = Location(SparkSession(context), f"{parent}/changeflow-{uuid.uuid4().hex}")
-    folder.create_temporary_folder()
-    return str(folder)
+    return TemporaryFolder(SparkSession(context), parent).path
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused shared path that lasts until the application ends."""
-    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused shared path that lasts until the `scratch_scope`, or else the application, ends."""
+    return f"{_current_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate tables at its end, as a long-running application must."""
+    folder = TemporaryFolder(spark, _current_folder(spark))
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:

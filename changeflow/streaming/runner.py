@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.sources.files import Location
 from changeflow.sources.output import Output, Release
+from changeflow.sources.scratch import scratch_scope
 from changeflow.sources.tables import SCHEMAS, scan_table, table_path
 
 BatchStep = Callable[[DataFrame, Release], None]
@@ -31,6 +32,9 @@ def follow_log(
             step(log, release)
     query = start_stream(read_log_stream(input_dir, name, output), step, output, every)
     try:
+        # Waiting here instead of inside the JVM lets an interrupt stop the query cleanly.
+        while every and query.isActive:
+            time.sleep(1)
         query.awaitTermination()
     finally:
         query.stop()
@@ -74,7 +78,7 @@ def start_stream(
     """
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        with output.release() as release:
+        with scratch_scope(output.spark), output.release() as release:
             step(batch, release)
 
     writer = stream.writeStream.foreachBatch(process)

@@ -2,11 +2,12 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
-from changeflow.operators.slicing import MIN_SLICE_ROWS_SETTING
+from changeflow.operators.slicing import MIN_SLICE_ROWS_SETTING, Slicing
 from changeflow.session import build_session
 from tests.support.datasets import Dataset, arrow_schema, write_dataset
 from tests.support.messy import messy_tables
@@ -98,5 +99,8 @@ def configure(spark):
 
 @pytest.fixture
 def tiny_slices(configure):
-    """Makes even the keys of small inputs count as hot, so that they are cut into slices."""
+    """Makes even the keys of small inputs count as hot, and checks that some were sliced."""
     configure({MIN_SLICE_ROWS_SETTING: "4"})
+    with patch.object(Slicing, "split", autospec=True, side_effect=Slicing.split) as split:
+        yield
+    split.assert_called()

@@ -79,3 +79,12 @@ def test_a_flood_of_copies_is_merged_before_it_is_gathered(spark, configure):
     rows = spark.range(30_000).select(position.alias("key"), position.alias("position"))
     _, hot = find_slicing(rows, ["key"], ["position"]).split(rows)
     assert hot.count() == 1
+
+
+def test_a_key_with_all_rows_is_scanned_evenly_by_all_tasks(spark, configure):
+    configure({MIN_SLICE_ROWS_SETTING: "1000"})
+    rows = spark.range(64_000).withColumn("key", F.col("id") < 0)
+    scanned = Timeline.of(rows, ["key"], ["id"]).look_back(earlier=total(F.lit(1))).rows()
+    right = F.count_if(F.col("earlier") == F.col("id"))
+    loads = [row[1] for row in scanned.groupBy(F.spark_partition_id()).agg(right).collect()]
+    assert sum(loads) == 64_000 and max(loads) < 1.3 * 64_000 / 8
