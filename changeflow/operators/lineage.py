@@ -58,9 +58,8 @@ def sync_by_value(snapshot: DataFrame, feed: DataFrame, field: str) -> DataFrame
 
     from_the_start = F.isnull("seq")
     stored = snapshot.select(F.col(field).alias("value"))
-    rows = stack(
-        [attach(stored, fates.where(from_the_start), ["value"]), fates.where(~from_the_start)]
-    )
+    stored = attach(stored, fates.where(from_the_start), ["value"])
+    rows = stack([stored, fates.where(~from_the_start)])
     final_value = F.when(F.col("steps") > 0, F.col("final_value")).otherwise(F.col("value"))
     return rows.where(fails(F.col("removed"))).select(final_value.alias(field))
 

@@ -27,10 +27,8 @@ def screen_ordered_inserts(table: DataFrame, requests: DataFrame, keys: Sequence
     if the table or an earlier inserted request has the key, and otherwise `inserted`. `requests`
     is read several times, so materialize a costly input first.
     """
-    keyed = requests.where(present(*keys))
-    bound_to_fail = stack(
-        [requests.where(~present(*keys)), attach(keyed, table, keys, "left_semi")]
-    )
+    keyed, keyless = requests.where(present(*keys)), requests.where(~present(*keys))
+    bound_to_fail = stack([keyless, attach(keyed, table, keys, "left_semi")])
     certain_stops = materialize(_first_per_batch(bound_to_fail))
 
     reachable = _with_stop(keyed, certain_stops).where(fails(F.col("seq") >= F.col("_stop")))
@@ -77,10 +75,9 @@ def _handoffs(attempts: DataFrame, decided: DataFrame) -> DataFrame:
 
     def inherited(kind: int, column: str, causes: DataFrame) -> DataFrame:
         since = causes.groupBy(column).agg(F.min(SLICE).alias("since"))
-        later = attempts.select(*CELL, column).distinct().join(since, column)
-        return later.where(F.col(SLICE) > F.col("since")).select(
-            *CELL, column, F.lit(kind).alias("kind")
-        )
+        mentions = attempts.select(*CELL, column).distinct().join(since, column)
+        later = mentions.where(F.col(SLICE) > F.col("since"))
+        return later.select(*CELL, column, F.lit(kind).alias("kind"))
 
     return stack([
         attempts.limit(0),

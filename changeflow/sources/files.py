@@ -50,6 +50,10 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(str(self))
 
+    def modified(self) -> int:
+        """When the file was last changed, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)
 

@@ -58,9 +58,8 @@ def _resolve_in_order(
 def close_sessions(batch: DataFrame, release: Release, is_late: Column) -> None:
     """Keep the changelog `sessions`. Late logons and logoffs are set aside and counted."""
     late = batch.where(is_event("LOGON", "LOGOFF") & is_late)
-    late = unseen(
-        once(late, "ts", "actor", "event", "received_at"), release.previous, "late_events"
-    )
+    late = once(late, "ts", "actor", "event", "received_at")
+    late = unseen(late, release.previous, "late_events")
     release.accumulate("late_events", late)
     release.accumulate("late_counts", late.select("event", F.lit(1).alias("events")), _merge_counts)
     events = session_events(batch.where(~is_late).where(present("actor")))

@@ -11,26 +11,32 @@ from pyspark.sql.streaming import StreamingQuery
 from changeflow.sources.files import Location
 from changeflow.sources.output import Output, Release
 from changeflow.sources.scratch import scratch_scope
-from changeflow.sources.tables import SCHEMAS, scan_table, table_path
+from changeflow.sources.tables import SCHEMAS, table_path
 
 BatchStep = Callable[[DataFrame, Release], None]
 
 # A backlog is worked off in at least this many batches, so that a stop never loses all the work.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-LANDING = "landing"
 
 
 def follow_log(
     input_dir: str, name: str, step: BatchStep, output: Output, every: str | None = None
 ) -> None:
-    """Run `step` over a log as `start_stream` does, and wait until the stream ends."""
-    log = scan_table(output.spark, input_dir, name)
-    if not log.inputFiles():
+    """Stream a log's files, oldest first, through `start_stream`, and wait until that ends."""
+    spark, folder = output.spark, table_path(input_dir, name)
+    if not Location(spark, folder).is_folder():
+        folder = _land(folder, SCHEMAS[name], output)
+    backlog = spark.read.schema(SCHEMAS[name]).parquet(folder)
+    files = len(backlog.inputFiles())
+    if not files:
         # No file means no batch, but readers should still find the tables.
         with output.release() as release:
-            step(log, release)
-    query = start_stream(read_log_stream(input_dir, name, output), step, output, every)
+            step(backlog, release)
+
+    share = MAX_FILES_PER_BATCH if every else max(files // BACKLOG_BATCHES, 1)
+    reader = spark.readStream.option("maxFilesPerTrigger", min(share, MAX_FILES_PER_BATCH))
+    query = start_stream(reader.schema(SCHEMAS[name]).parquet(folder), step, output, every)
     try:
         # Waiting here instead of inside the JVM lets an interrupt stop the query cleanly.
         while every and query.isActive:
@@ -40,32 +46,24 @@ def follow_log(
         query.stop()
 
 
-def read_log_stream(input_dir: str, name: str, output: Output) -> DataFrame:
-    """Stream a log from its folder, oldest files first; files that arrive later are picked up.
+def _land(file: str, schema: str, output: Output) -> str:
+    """Split a one-file log, which Spark cannot stream, into consecutive files dated in order.
 
-    Spark cannot stream from a single file, so such a log is first split into a `landing` table of
-    the output. That happens once: a restart finds the same files.
+    Each version of the file is split once, so a restart finds the same parts. What a later version
+    repeats is a redelivery like any other. Returns the folder of the parts.
     """
-    spark, folder = output.spark, table_path(input_dir, name)
-    if not Location(spark, folder).is_folder():
-        folder = _land(scan_table(spark, input_dir, name), output)
-    backlog = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    files_per_batch = min(max(backlog // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def _land(log: DataFrame, output: Output) -> str:
-    """Split a one-file log into consecutive files, dated in that order, and return their folder."""
-    if LANDING not in output:
+    spark, folder = output.spark, f"{output.path}/landing"
+    marker = Location(spark, f"{folder}/_copied-{Location(spark, file).modified()}")
+    if not marker.exists():
+        log = spark.read.schema(schema).parquet(file)
         rows_per_file = max(math.ceil(log.count() / BACKLOG_BATCHES), 1)
-        with output.release() as release:
-            release.replace(LANDING, log, maxRecordsPerFile=rows_per_file)
-        files = sorted(output.read(LANDING).inputFiles())
+        log.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        parts = sorted(spark.read.schema(schema).parquet(folder).inputFiles())
         now = time.time_ns() // 1_000_000
-        for age, file in enumerate(reversed(files)):
-            Location(output.spark, unquote(file)).set_modified(now - 1_000 * age)
-    return f"{output.path}/{output.tables[LANDING].folders[0]}"
+        for age, part in enumerate(reversed(parts)):
+            Location(spark, unquote(part)).set_modified(now - 1_000 * age)
+        marker.create_text(file)
+    return folder
 
 
 def start_stream(

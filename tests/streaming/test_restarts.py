@@ -1,5 +1,8 @@
 """Streams end with the batch result, however rows arrive and wherever a run is cut off."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -117,15 +120,43 @@ def test_late_rows_repeats_and_stops_change_nothing(spark, messy, tmp_path, monk
         check_other_tables(Output(spark, output), messy)
 
 
-def test_a_one_file_log_takes_several_batches_and_a_rerun_none(spark, messy, tmp_path):
-    folder = str(tmp_path / "with blank")
-    streams.stream_policy_alerts(spark, messy.path, folder)
-    after_first_run = Output(spark, folder)
-    streams.stream_policy_alerts(spark, messy.path, folder)
-    assert len(after_first_run.tables["alerts"].folders) >= 3
-    assert Output(spark, folder).version == after_first_run.version
-
-
-def test_a_folder_without_files_yet_gives_empty_tables(spark, tmp_path):
-    (tmp_path / "ops_log.parquet").mkdir()
-    assert streams.stream_sessions(spark, str(tmp_path)).isEmpty()
+def test_a_one_file_log_takes_several_batches_and_is_read_again_only_if_changed(
+    spark, messy, tmp_path
+):
+    log, file = messy.arrow("ops_log"), tmp_path / "ops_log.parquet"
+    output = str(tmp_path / "with blank")
+
+    def batches_so_far():
+        streams.stream_policy_alerts(spark, str(tmp_path), output)
+        return Output(spark, output).version
+
+    pq.write_table(log[:500], file)
+    assert batches_so_far() == batches_so_far() == 3
+    pq.write_table(log, file)
+    assert batches_so_far() > 3
+    assert_rows(Output(spark, output).read("alerts"), messy.sql(SQL[streams.stream_policy_alerts]))
+
+
+def test_a_watched_folder_starts_empty_and_follows_new_files(spark, messy, tmp_path):
+    folder, output = tmp_path / "ops_log.parquet", str(tmp_path / "out")
+    folder.mkdir()
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not watcher.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = streams.stream_policy_alerts
+        watcher = pool.submit(job, spark, str(tmp_path), output, every="1 second")
+        try:
+            wait_until(lambda: spark.streams.active)
+            assert Output(spark, output).read("alerts").isEmpty()
+            pq.write_table(messy.arrow("ops_log"), tmp_path / "new.parquet")
+            os.link(tmp_path / "new.parquet", folder / "new.parquet")
+            wait_until(lambda: Output(spark, output).version > 1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(watcher.result(), messy.sql(SQL[job]))
