@@ -9,6 +9,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MONTHS = "JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC"
+
 
 def wall_clock(iso_time: str) -> Column:
     """A literal time, such as `2025-03-22` or `2025-03-22T14:05`."""
@@ -31,9 +33,9 @@ def clock_text(ts: Column) -> Column:
 def audit_text(ts: Column) -> Column:
     """Like `03/MAR/2025 14:05:09`."""
     day = F.lpad(F.dayofmonth(ts).cast("string"), 2, "0")
+    month = F.element_at(F.split(F.lit(_MONTHS), " "), F.month(ts))
     year = F.lpad(F.year(ts).cast("string"), 4, "0")
-    date = F.concat(day, F.lit("/"), F.upper(F.monthname(ts)), F.lit("/"), year)
-    return F.concat(date, F.lit(" "), clock_text(ts))
+    return F.concat(day, F.lit("/"), month, F.lit("/"), year, F.lit(" "), clock_text(ts))
 
 
 def whole_seconds(ts: Column) -> Column:
