@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import attach, stack
-from changeflow.sources.scratch import materialize_measuring
+from changeflow.sources.scratch import materialize
 
 
 def follow_chains(links: DataFrame, sums: Sequence[str], finals: Sequence[str]) -> DataFrame:
@@ -24,9 +24,8 @@ def follow_chains(links: DataFrame, sums: Sequence[str], finals: Sequence[str])
     jumped = {name: F.col(name) + ahead[name] for name in sums}
     jumped |= {name: ahead[name] for name in ["next_node", *finals]}
 
-    finished = []
-    latest, remaining = materialize_measuring(links, F.count_if(unfinished))
-    while remaining:
+    finished, latest = [], materialize(links)
+    while not latest.where(unfinished).isEmpty():
         successors = (
             stack([*finished, latest])
             .where(F.col("node").isNotNull())
@@ -34,6 +33,5 @@ def follow_chains(links: DataFrame, sums: Sequence[str], finals: Sequence[str])
         )
         finished.append(latest.where(~unfinished))
         moving = attach(latest.where(unfinished), successors, ["next_node"], "inner")
-        moved = moving.withColumns(jumped).drop("_ahead")
-        latest, remaining = materialize_measuring(moved, F.count_if(unfinished))
+        latest = materialize(moving.withColumns(jumped).drop("_ahead"))
     return stack([*finished, latest]).drop("next_node")

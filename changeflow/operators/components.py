@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.joins import attach
 from changeflow.operators.kernels import contract_edges
-from changeflow.sources.scratch import materialize, materialize_measuring
+from changeflow.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -19,14 +19,14 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     path by a constant factor per pass. No task ever holds a whole component.
     """
     parents_by_pass = []
-    graph, edge_count = _simple_graph(edges, one_end, other_end)
-    while edge_count:
+    graph = _simple_graph(edges, one_end, other_end)
+    while not graph.isEmpty():
         contract = partial(contract_edges, seed=len(parents_by_pass))
         shares = graph.repartitionByRange("low", "high")
         roots = materialize(shares.mapInArrow(contract, "node bigint, root bigint"))
         parents = roots.groupBy("node").agg(F.min("root").alias("component"))
         parents_by_pass.append(parents)
-        graph, edge_count = _simple_graph(attach(roots, parents, ["node"]), "root", "component")
+        graph = _simple_graph(attach(roots, parents, ["node"]), "root", "component")
 
     components = parents_by_pass.pop() if parents_by_pass else graph.toDF("node", "component")
     for parents in reversed(parents_by_pass):
@@ -37,10 +37,10 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     return components
 
 
-def _simple_graph(edges: DataFrame, one_end: str, other_end: str) -> tuple[DataFrame, int]:
-    """The edges without direction, repeats and loops, and their number."""
+def _simple_graph(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """The edges without direction, repeats and loops."""
     ends = F.col(one_end).cast("bigint"), F.col(other_end).cast("bigint")
     pairs = edges.where(ends[0] != ends[1]).select(
         F.least(*ends).alias("low"), F.greatest(*ends).alias("high")
     )
-    return materialize_measuring(pairs.distinct(), F.count("*"))
+    return materialize(pairs.distinct())

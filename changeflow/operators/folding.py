@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from changeflow.operators.joins import attach, stack
 from changeflow.operators.slicing import SLICE
-from changeflow.sources.scratch import materialize, materialize_measuring
+from changeflow.sources.scratch import materialize
 
 BOOK = "_book"
 CELL = [BOOK, SLICE]
@@ -51,18 +51,17 @@ def solve_exports(
     """
     used = first_guess
     exports = materialize(exports_of(stack([entries, used])))
-    differs = F.col("_used") != F.col("_derived")
     for passes in itertools.count(1):
-        compared = _compare(used, handoffs_from(exports))
-        compared, differences = materialize_measuring(compared, F.count_if(differs))
-        if not differences:
+        compared = materialize(_compare(used, handoffs_from(exports)))
+        differences = compared.where(F.col("_used") != F.col("_derived"))
+        if differences.isEmpty():
             return exports
         if passes == max_passes:
             return None
 
         used = compared.where("_used").select(*first_guess.columns)
         derived = compared.where("_derived").select(*first_guess.columns)
-        stale = compared.where(differs).select(*CELL).distinct()
+        stale = differences.select(*CELL).distinct()
         if passes > SPECULATIVE_PASSES:
             stale = stale.groupBy(BOOK).agg(F.min(SLICE).alias(SLICE))
         corrected = attach(derived, stale, CELL, "left_semi")

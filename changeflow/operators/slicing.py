@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import attach
-from changeflow.sources.scratch import materialize, materialize_measuring
+from changeflow.sources.scratch import materialize
 
 SLICE, TASK = "_slice", "_task"
 # A key's slices are numbered in order, up to this one.
@@ -95,7 +95,7 @@ def find_slicing(
     fraction = spacing / slice_rows
 
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    cuts = (
+    cuts = materialize(
         rows.select(*keys, *order)
         .sample(fraction, seed=0)
         .withColumns({"_rank": rank, "_sampled": F.count("*").over(Window.partitionBy(*keys))})
@@ -103,7 +103,7 @@ def find_slicing(
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
     )
-    cuts, most_cuts = materialize_measuring(cuts, F.max(F.size("_cuts")))
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     return Slicing(keys, order, cuts, most_cuts) if most_cuts else None
 
 

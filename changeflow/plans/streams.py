@@ -15,14 +15,13 @@ from pyspark.sql.types import StringType
 from changeflow.functions.predicates import equals, present
 from changeflow.functions.strict_json import extract, member
 from changeflow.functions.times import seconds_between
-from changeflow.operators.logs import once
 from changeflow.operators.oplog import is_schema_request
 from changeflow.operators.refusals import any_violation, first_violation
 from changeflow.plans import changes, policy
 from changeflow.plans.books import INDEXED_FIELDS
 from changeflow.plans.operations import GOVERNANCE_TABLES
 from changeflow.sources.documents import document_id, with_parsed
-from changeflow.sources.output import Output, Release
+from changeflow.sources.output import Output
 from changeflow.sources.tables import scan_table
 from changeflow.streaming import appends, guard, reordering, replica, settlement, text_index
 from changeflow.streaming.changelog import current
@@ -69,9 +68,9 @@ def stream_guarded_changes(
 
 def _alerts(log: DataFrame) -> DataFrame:
     rules = policy.operations_violations()
-    breaches = log.where(any_violation(rules))
     alert, code = first_violation(rules, "name"), first_violation(rules, "code")
-    return once(breaches, "ts", "actor", alert.alias("alert"), code.alias("code"))
+    breaches = log.where(any_violation(rules))
+    return breaches.select("seq", "ts", "actor", alert.alias("alert"), code.alias("code"))
 
 
 def stream_policy_alerts(
@@ -79,13 +78,13 @@ def stream_policy_alerts(
 ) -> DataFrame:
     """Raise `alerts` for out-of-hours alters, drops of the protected table and failed logins."""
     output = Output(spark, output_dir)
-    step = partial(appends.append_new_rows, tables={"alerts": _alerts})
-    follow_log(input_dir, "ops_log", step, output, every)
+    step = partial(appends.append_new_rows, tables={"alerts": lambda alerts: alerts})
+    follow_log(input_dir, "ops_log", step, output, every, prepare=_alerts)
     return output.read("alerts")
 
 
-def _govern(batch: DataFrame, release: Release) -> None:
-    appends.append_new_rows(once(batch.where(is_schema_request())), release, GOVERNANCE_TABLES)
+def _schema_requests(log: DataFrame) -> DataFrame:
+    return log.where(is_schema_request())
 
 
 def stream_schema_audit(
@@ -93,17 +92,21 @@ def stream_schema_audit(
 ) -> DataFrame:
     """Keep the logs of `ddl_governance_job` up to date continuously, and return `schema_audit`."""
     output = Output(spark, output_dir)
-    follow_log(input_dir, "ops_log", _govern, output, every)
+    step = partial(appends.append_new_rows, tables=GOVERNANCE_TABLES)
+    follow_log(input_dir, "ops_log", step, output, every, prepare=_schema_requests)
     return output.read("schema_audit")
 
 
+def _failed_logins(log: DataFrame) -> DataFrame:
+    return log.where(policy.failed_login().condition).select("seq", "ts", "actor")
+
+
 def stream_failed_login_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep hourly counts of failed logins per user. Late rows count in their own hour."""
     output = Output(spark, output_dir)
-    step = partial(appends.count_by_hour, counted=policy.failed_login().condition)
-    follow_log(input_dir, "ops_log", step, output, every)
+    follow_log(input_dir, "ops_log", appends.count_by_hour, output, every, prepare=_failed_logins)
     return appends.read_hourly_counts(output)
 
 
@@ -114,7 +117,7 @@ def stream_sessions(
     output = Output(spark, output_dir)
     is_late = seconds_between(F.col("ts"), F.col("received_at")) > SESSION_LATENESS_SECONDS
     step = partial(reordering.close_sessions, is_late=is_late)
-    follow_log(input_dir, "ops_log", step, output, every)
+    follow_log(input_dir, "ops_log", step, output, every, prepare=reordering.logons_and_logoffs)
     return current(output.read("sessions"))
 
 
@@ -138,14 +141,12 @@ def stream_transfer_settlement(
     return current(output.read("verdicts"), ["seq", "ledger_id", "status"])
 
 
-def _index_new_books(batch: DataFrame, release: Release) -> None:
+def _sent_books(log: DataFrame) -> DataFrame:
+    """The books that have an id. A title or author that is not a string counts as missing."""
     document = F.col("document")
-    books = with_parsed(batch.where(equals("collection_name", "books")), name="document").select(
-        "seq",
-        document_id(document).alias("_id"),
-        *(extract(member(document, field), StringType()).alias(field) for field in INDEXED_FIELDS),
-    )
-    text_index.index_arrivals(books.where(present("_id")), release, INDEXED_FIELDS)
+    texts = [extract(member(document, name), StringType()).alias(name) for name in INDEXED_FIELDS]
+    parsed = with_parsed(log.where(equals("collection_name", "books")), name="document")
+    return parsed.select("seq", document_id(document).alias("_id"), *texts).where(present("_id"))
 
 
 def stream_text_index(
@@ -154,5 +155,6 @@ def stream_text_index(
     """Keep the catalog's `postings` up to date as books arrive, and return counts per term."""
     output = Output(spark, output_dir)
     text_index.index_stored(output, scan_table(spark, input_dir, "books"), INDEXED_FIELDS)
-    follow_log(input_dir, "doc_inserts", _index_new_books, output, every)
+    step = partial(text_index.index_arrivals, fields=INDEXED_FIELDS)
+    follow_log(input_dir, "doc_inserts", step, output, every, prepare=_sent_books)
     return text_index.read_term_counts(output).withColumnRenamed("documents", "book_count")

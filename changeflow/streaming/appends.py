@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.times import hour_start
@@ -15,7 +15,7 @@ def append_new_rows(
 ) -> None:
     """Derive rows for each table, one per `seq` at most, and append those it does not have."""
     for name, derive in tables.items():
-        release.accumulate(name, unseen(derive(batch), release.previous, name))
+        release.accumulate(name, unseen(once(derive(batch)), release.previous, name))
 
 
 def unseen(rows: DataFrame, output: Output, name: str) -> DataFrame:
@@ -30,9 +30,9 @@ def unseen(rows: DataFrame, output: Output, name: str) -> DataFrame:
     return rows.join(tail, "seq", "left_anti")
 
 
-def count_by_hour(batch: DataFrame, release: Release, counted: Column) -> None:
-    """Add the batch's new events that meet `counted` to the counts per clock hour and user."""
-    events = unseen(once(batch.where(counted), "ts", "actor"), release.previous, "counted_events")
+def count_by_hour(batch: DataFrame, release: Release) -> None:
+    """Add the batch's new `(seq, ts, actor)` events to the counts per clock hour and user."""
+    events = unseen(once(batch), release.previous, "counted_events")
     counts = events.select(
         hour_start(F.col("ts")).alias("hour_start"),
         F.col("actor").alias("username"),

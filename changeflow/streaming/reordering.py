@@ -41,8 +41,8 @@ def _resolve_in_order(
     `resolve` merges copies and adds each event's outcome and horizon. Each of `results` derives
     its rows from settled events.
     """
+    events = batch = materialize(batch)
     reopened = reopen(release.previous, "settled_events", batch, key, position, HORIZON)
-    events = batch
     if reopened is not None:
         events = stack([batch, reopened, release.previous.read("pending_events")])
     resolved = materialize(resolve(events.select(*batch.columns)))
@@ -55,11 +55,15 @@ def _resolve_in_order(
         release.accumulate(name, revisions(before, derive(settled)))
 
 
+def logons_and_logoffs(log: DataFrame) -> DataFrame:
+    """What `close_sessions` needs of an operations log."""
+    events = log.where(is_event("LOGON", "LOGOFF"))
+    return events.select("seq", "ts", "actor", "event", "received_at")
+
+
 def close_sessions(batch: DataFrame, release: Release, is_late: Column) -> None:
     """Keep the changelog `sessions`. Late logons and logoffs are set aside and counted."""
-    late = batch.where(is_event("LOGON", "LOGOFF") & is_late)
-    late = once(late, "ts", "actor", "event", "received_at")
-    late = unseen(late, release.previous, "late_events")
+    late = unseen(once(batch.where(is_late)), release.previous, "late_events")
     release.accumulate("late_events", late)
     release.accumulate("late_counts", late.select("event", F.lit(1).alias("events")), _merge_counts)
     events = session_events(batch.where(~is_late).where(present("actor")))

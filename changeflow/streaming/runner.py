@@ -21,9 +21,18 @@ MAX_FILES_PER_BATCH = 10_000
 
 
 def follow_log(
-    input_dir: str, name: str, step: BatchStep, output: Output, every: str | None = None
+    input_dir: str,
+    name: str,
+    step: BatchStep,
+    output: Output,
+    every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda log: log,
 ) -> None:
-    """Stream a log's files, oldest first, through `start_stream`, and wait until that ends."""
+    """Stream a log's files, oldest first, through `start_stream`, and wait until that ends.
+
+    Row-by-row work belongs in `prepare`: its filters and columns reach the file scan, while those
+    of `step` cannot.
+    """
     spark, folder = output.spark, table_path(input_dir, name)
     if not Location(spark, folder).is_folder():
         folder = _land(folder, SCHEMAS[name], output)
@@ -32,11 +41,12 @@ def follow_log(
     if not files:
         # No file means no batch, but readers should still find the tables.
         with output.release() as release:
-            step(backlog, release)
+            step(prepare(backlog), release)
 
     share = MAX_FILES_PER_BATCH if every else max(files // BACKLOG_BATCHES, 1)
     reader = spark.readStream.option("maxFilesPerTrigger", min(share, MAX_FILES_PER_BATCH))
-    query = start_stream(reader.schema(SCHEMAS[name]).parquet(folder), step, output, every)
+    stream = reader.schema(SCHEMAS[name]).parquet(folder)
+    query = start_stream(prepare(stream), step, output, every)
     try:
         # Waiting here instead of inside the JVM lets an interrupt stop the query cleanly.
         while every and query.isActive:
