@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     In each pass, every task shrinks its share of the edges to one root per connected piece. Roots
     that have a node in common form the next, smaller graph. Edges are shared out by range, as
     neighbouring ids tend to be linked, and roots are chosen at random, which shrinks even a long
-    path by a constant factor per pass. No task ever holds a whole component.
+    path by a constant factor per pass. No task needs to hold a whole component.
     """
     parents_by_pass = []
     graph = _simple_graph(edges, one_end, other_end)
@@ -30,10 +30,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
     components = parents_by_pass.pop() if parents_by_pass else graph.toDF("node", "component")
     for parents in reversed(parents_by_pass):
-        merged = attach(parents, components.toDF("component", "merged_into"), ["component"])
-        components = merged.select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+        merged = attach(parents, components.toDF("component", "outer"), ["component"])
+        components = merged.select("node", F.coalesce("outer", "component").alias("component"))
     return components
 
 

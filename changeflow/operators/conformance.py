@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructType, VarcharType
+from pyspark.sql.types import FractionalType, IntegralType, StringType, StructType, VarcharType
 
 
 class Conformed(NamedTuple):
@@ -27,9 +27,8 @@ def check_rows(df: DataFrame, declaration: str) -> DataFrame:
         if isinstance(field.dataType, VarcharType):
             too_long.append(F.when(F.length(value) > field.dataType.length, field.name))
         else:
-            wrong_type.append(
-                F.when(value.isNotNull() & converted[field.name].isNull(), field.name)
-            )
+            is_lost = value.isNotNull() & converted[field.name].isNull()
+            wrong_type.append(F.when(is_lost, field.name))
     listed = df.withColumns({"too_long": _listed(too_long), "wrong_type": _listed(wrong_type)})
     return listed.withColumn("accepted", F.isnull("too_long") & F.isnull("wrong_type"))
 
@@ -46,14 +45,12 @@ def _converted(df: DataFrame, declaration: str) -> dict[str, Column]:
     """Each declared column in its declared type; null where it has no such value."""
     columns = {}
     for field in StructType.fromDDL(declaration):
-        value, declared = F.col(field.name), field.dataType
-        if isinstance(declared, IntegralType) and isinstance(
-            df.schema[field.name].dataType, FractionalType
-        ):
+        value, given, declared = F.col(field.name), df.schema[field.name].dataType, field.dataType
+        if isinstance(declared, VarcharType):
+            declared = StringType()
+        elif isinstance(declared, IntegralType) and isinstance(given, FractionalType):
             value = F.round(value)
-        columns[field.name] = value.try_cast(
-            "string" if isinstance(declared, VarcharType) else declared
-        )
+        columns[field.name] = value.try_cast(declared)
     return columns
 
 

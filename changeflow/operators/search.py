@@ -39,18 +39,16 @@ def search_many(
 
     Returns `search_id`, `hit_no` and the key. A search's first hits are among the first hits of
     its terms, so each term's postings are cut to that many before anything is joined. This is
-    exact, and a common word costs no more than a rare one.
+    exact, and Spark makes the cut ahead of the shuffle too, so a common word is no hot key.
     """
-    postings = documents.select(F.explode(F.array_distinct(_terms_of(fields))).alias("term"), key)
+    postings = documents.select(key, _each_distinct_term(fields))
     first_per_term = (
         postings.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(key)))
         .where(F.col("rank") <= hits)
         .groupBy("term")
         .agg(F.collect_list(key).alias("keys"))
     )
-    wanted = searches.select(
-        "search_id", F.explode(F.array_distinct(terms(F.col("text")))).alias("term")
-    )
+    wanted = searches.select("search_id", _each_distinct_term(["text"]))
     candidates = F.array_distinct(F.flatten(F.collect_list("keys")))
     return (
         attach(wanted, first_per_term, ["term"], "inner")
@@ -65,6 +63,10 @@ def _terms_of(fields: Sequence[str]) -> Column:
     return terms(*(F.col(field) for field in fields))
 
 
+def _each_distinct_term(fields: Sequence[str]) -> Column:
+    return F.explode(F.array_distinct(_terms_of(fields))).alias("term")
+
+
 def _search_terms(df: DataFrame, text: str) -> list[str]:
     """The terms of one search text as plain values, which a Parquet scan can filter by."""
     return df.sparkSession.sql("VALUES (0)").select(terms(F.lit(text))).first()[0]

@@ -22,7 +22,7 @@ LAST_SLICE = 0
 MIN_SLICE_ROWS_SETTING = "spark.changeflow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
 
-# Slicing costs a few more passes. A key that exceeds a slice is worth them once it holds this
+# Slicing costs a few more passes. A key that fills two slices is worth them once it holds this
 # share of all rows, or as many rows as this number of the smallest slices.
 HOT_SHARE = 1 / 6
 HOT_MIN_SLICES = 20
@@ -90,7 +90,7 @@ def find_slicing(
 
     slices = min(grain.per_partition * _shuffle_partitions(rows), MAX_SLICES)
     slice_rows = max(min_rows, row_count // slices)
-    hot_rows = min(HOT_SHARE * row_count, HOT_MIN_SLICES * min_rows)
+    hot_rows = max(2 * slice_rows, min(HOT_SHARE * row_count, HOT_MIN_SLICES * min_rows))
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
     fraction = spacing / slice_rows
 

@@ -85,9 +85,8 @@ def _ends_transaction() -> Column:
 
 
 def _own_ending() -> Column:
-    return F.when(
-        _ends_transaction(), F.struct("seq", "ts", (~is_kind("ROLLBACK")).alias("commits"))
-    )
+    commits = (~is_kind("ROLLBACK")).alias("commits")
+    return F.when(_ends_transaction(), F.struct("seq", "ts", commits))
 
 
 def resolve_changes(log: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -174,18 +173,15 @@ def lost_updates(log: DataFrame, key: str) -> DataFrame:
     key's writes numbered in commit order, they are the range from the number committed when the
     write was made to the number committed when it took effect, so no pairs are ever formed.
     """
-    writes = _writes(resolve_changes(log, [key]), key).select(
-        "seq", "session_id", key, "commit_seq"
+    writes = _writes(resolve_changes(log, [key]), key)
+    writes = materialize(writes.select("seq", "session_id", key, "commit_seq"))
+    commits = writes.withColumns({"at": F.col("commit_seq"), "is_commit": F.lit(True)})
+    # Each pending write takes two readings: when it is made, and just before its own commit.
+    readings = writes.where(F.col("seq") < F.col("commit_seq")).withColumns(
+        {"at": F.explode(F.array("seq", "commit_seq")), "is_commit": F.lit(False)}
     )
-    writes = materialize(writes)
-    moments = stack([
-        writes.withColumns({"at": F.col("commit_seq"), "is_commit": F.lit(True)}),
-        writes.where(F.col("seq") < F.col("commit_seq"))
-        .withColumn("at", F.explode(F.array("seq", "commit_seq")))
-        .withColumn("is_commit", F.lit(False)),
-    ])
     numbered = materialize(
-        Timeline.of(moments, [key], ["at", "is_commit", "seq"])
+        Timeline.of(stack([commits, readings]), [key], ["at", "is_commit", "seq"])
         .look_back(position=total(F.col("is_commit").cast("int")))
         .rows()
     )

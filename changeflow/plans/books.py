@@ -32,10 +32,9 @@ def _reclassify_and_withdraw(books: DataFrame) -> tuple[DataFrame, DataFrame]:
     remaining, deleted = mutations.find_one_and_delete(
         reclassified, equals("title", WITHDRAWN_TITLE)
     )
-    actions = {"updated": updated, "deleted": deleted}
-    return remaining, stack(
-        df.select(F.lit(name).alias("action"), "*") for name, df in actions.items()
-    )
+    updated = updated.select(F.lit("updated").alias("action"), "*")
+    deleted = deleted.select(F.lit("deleted").alias("action"), "*")
+    return remaining, stack([updated, deleted])
 
 
 def book_catalog_job(
@@ -180,9 +179,8 @@ def text_search_many(spark: SparkSession, input_dir: str, *, hits: int = 5) -> D
     courses = scan_table(spark, input_dir, "courses")
     searches = courses.select("_id", "course_name").toDF("search_id", "text")
     found = search.search_many(books, INDEXED_FIELDS, searches, hits).join(books, "_id")
-    return found.select("search_id", "hit_no", "_id", "title").toDF(
-        "course_id", "hit_no", "book_id", "title"
-    )
+    found = found.withColumnsRenamed({"search_id": "course_id", "_id": "book_id"})
+    return found.select("course_id", "hit_no", "book_id", "title")
 
 
 def predict_book_genre(

@@ -41,9 +41,8 @@ def hire_intake_job(
     name, hire date and job are derived. Publishes the next `employees` and `departments` together
     with the `quarantine`, and returns the `outcome` of every request.
     """
-    employees, departments = _employees(spark, input_dir), scan_table(
-        spark, input_dir, "departments"
-    )
+    employees = _employees(spark, input_dir)
+    departments = scan_table(spark, input_dir, "departments")
     screened = inserts.screen_inserts(employees, _hires(spark, input_dir), [KEY])
     requests = materialize(screened.replace(HIRE_OUTCOMES, subset="status"))
     hired = inserts.was_inserted()
@@ -55,9 +54,8 @@ def hire_intake_job(
         employees=employees, departments=departments, quarantine=requests.where(~hired)
     )
 
-    placed = requests.drop("department_name").join(
-        output.read("departments"), "department_id", "left"
-    )
+    departments = output.read("departments")
+    placed = requests.drop("department_name").join(departments, "department_id", "left")
     effects = {**derived, "department_name": F.col("department_name")}
     return placed.select(
         "seq",

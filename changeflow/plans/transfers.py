@@ -23,10 +23,8 @@ def _inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _publish_settlement(accounts: DataFrame, verdicts: DataFrame, output_dir: str | None) -> Output:
     """Publish `accepted`, `refused`, the per-account `turnover` and the next `accounts`."""
-    failure = concat_text(FAILURE_MESSAGE, F.col("status"))
-    verdicts = materialize(verdicts).withColumn(
-        "message", value_by_group("status", MESSAGES, failure)
-    )
+    message = value_by_group("status", MESSAGES, concat_text(FAILURE_MESSAGE, F.col("status")))
+    verdicts = materialize(verdicts).withColumn("message", message)
     output = Output(accounts.sparkSession, output_dir)
     with output.release() as release:
         release.replace("accepted", postings.accepted(verdicts))
@@ -45,9 +43,8 @@ def transfer_settlement_job(
     reader ever sees a debit without its credit. Returns each account's opening and closing balance.
     """
     accounts, transfers = _inputs(spark, input_dir)
-    output = _publish_settlement(
-        accounts, settlement.screen_transfers(accounts, transfers), output_dir
-    )
+    verdicts = settlement.screen_transfers(accounts, transfers)
+    output = _publish_settlement(accounts, verdicts, output_dir)
     return output.read("turnover").select(
         "acc_id",
         "ledger_id",

@@ -113,11 +113,9 @@ class Release:
         if table is None:
             self.replace(name, df)
             return
-        stored = StructType.fromJson(table.schema)
-        if dict(df.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
-            raise ValueError(
-                f"{name} holds {stored.simpleString()}, not {df.schema.simpleString()}"
-            )
+        columns = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
+        if dict(df.dtypes) != columns:
+            raise ValueError(f"{name} holds {columns}, not {dict(df.dtypes)}")
         folder = self._start_write(name, df, table.file_format)
         self._tables[name] = replace(table, folders=[*table.folders, folder])
 

@@ -95,9 +95,11 @@ def test_business_hours_include_their_start_but_not_their_end(evaluate):
 
 def test_a_missing_field_passes_only_the_not_equal_test(evaluate):
     def outcomes(_x):
-        tests = predicates.equals(X, 20), predicates.not_equal(X, 20), predicates.in_range(
-            X, up_to=20
-        )
+        tests = [
+            predicates.equals(X, 20),
+            predicates.not_equal(X, 20),
+            predicates.in_range(X, up_to=20),
+        ]
         return F.array(*map(predicates.holds, tests), predicates.equals(X, None))
 
     assert evaluate(outcomes, "bigint", [20, 21, None]) == [

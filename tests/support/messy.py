@@ -177,9 +177,8 @@ class _Maker(random.Random):
 
     def transfer(self, _index, _ts):
         ledger = self.choice([1, 1, 1, 1, 2, 3, 4, 9])
-        members = range(-3, 12) if ledger == 1 else range(
-            6 * ledger - (ledger == 3), 6 * ledger + 6
-        )
+        # Ledger 3 also names an account of ledger 2, and ledger 9 has no accounts at all.
+        members = range({1: -3, 3: 17}.get(ledger, 6 * ledger), 6 * ledger + 6)
         amounts = ["1000.00", "999.99", "250.00", "250.00", "400.25", "0.01", "0.00", "-3.00"]
         return {
             "ledger_id": ledger if self.random() < 0.95 else 2,

@@ -184,10 +184,8 @@ def terms(text) -> list[str]:
     def is_word_character(character: str) -> bool:
         return unicodedata.category(character).startswith(("L", "Nd"))
 
-    found = []
-    for is_word, characters in groupby(
-        text.lower() if type(text) is str else "", is_word_character
-    ):
+    found, lowered = [], text.lower() if type(text) is str else ""
+    for is_word, characters in groupby(lowered, is_word_character):
         word = "".join(characters)
         if not is_word or word in ("a", "an", "and", "in", "of", "on", "the", "to"):
             continue
