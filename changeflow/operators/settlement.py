@@ -109,7 +109,7 @@ def _settle_linked_books(accounts: DataFrame, routed: DataFrame) -> DataFrame |
     exporting = certain.where(_hands_on() | (F.col("kind") == OUTGOING_TRANSFER))
     exports = solve_exports(
         entries=materialize(attach(certain, exporting.select(*CELL).distinct(), CELL, "left_semi")),
-        first_guess=stack([slice_accounts, credits]),
+        first_guess=slice_accounts,
         exports_of=_exports,
         handoffs_from=handoffs_from,
         max_passes=CROSS_LEDGER_PASSES + (2 * slicing.most_cuts if slicing else 0),

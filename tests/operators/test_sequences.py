@@ -92,6 +92,14 @@ def test_one_cent_decides_a_relay_through_hundreds_of_ledgers(table, balance, st
     assert_rows(verdicts.groupBy("status").count(), [(status, 500)])
 
 
+def test_huge_uncovered_requests_between_ledgers_are_just_refused(table):
+    accounts = table(SCHEMAS["accounts"], [(1, 1, Decimal(5)), (2, 2, Decimal(5))])
+    requests = [(seq, NOON, 1, 1, 2, Decimal("9999999999999999.99")) for seq in range(12)]
+    transfers = table(SCHEMAS["transfers"], [*requests, (12, NOON, 2, 2, 1, Decimal(6))])
+    verdicts = settlement.screen_across_ledgers(accounts, transfers)
+    assert_rows(verdicts.groupBy("status", "source_balance").count(), [("insufficient", 5, 13)])
+
+
 @pytest.mark.usefixtures("tiny_slices")
 def test_a_relay_through_the_slices_of_one_ledger_settles_slice_by_slice(table, monkeypatch):
     monkeypatch.setattr(folding, "SPECULATIVE_PASSES", 1)
