@@ -55,7 +55,7 @@ def pack_documents(
 
     sizes = encoded.select("source", "draw", "row", "doc_tokens")
     queued = running_totals(sizes, ["source", "draw", "row"], {"queue_end": "doc_tokens"})
-    quanta = broadcast_if_small(_quanta(sizes, weights, sequence_length, min_turn))
+    quanta = broadcast_if_small(_quanta(queued, weights, sequence_length, min_turn))
     turns = _cut_into_turns(attach(queued, quanta, ["source"]))
     stream = running_totals(turns, ["cycle", "source", "queue_end"], {"stream_end": "length"})
     cuts = _cut_into_sequences(stream, sequence_length)
@@ -75,15 +75,16 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _quanta(
-    sizes: DataFrame, weights: Mapping[str | None, float] | None, length: int, min_turn: int
+    queued: DataFrame, weights: Mapping[str | None, float] | None, length: int, min_turn: int
 ) -> DataFrame:
-    """For each source, the `period` of its turns in cycles and the `quantum` it earns in one."""
+    """Each queue's `head` among all queues, its turns' `period` in cycles and their `quantum`."""
     weight = F.sum("doc_tokens") if weights is None else _given_weight(weights)
-    sources = store(sizes.groupBy("source").agg(weight.alias("weight")))
+    head = F.min(F.col("queue_end") - F.col("doc_tokens"))
+    sources = store(queued.groupBy("source").agg(weight.alias("weight"), head.alias("head")))
     total = sources.agg(F.sum(F.col("weight").cast("decimal(38,18)"))).first()[0] or 1
     per_cycle = F.col("weight") * float(length) / float(total)
     period = F.ceil(min_turn / per_cycle)
-    return sources.select("source", period.alias("period"), (period * per_cycle).alias("quantum"))
+    return sources.withColumns({"period": period, "quantum": period * per_cycle})
 
 
 def _given_weight(weights: Mapping[str | None, float]) -> Column:
@@ -98,7 +99,7 @@ def _cut_into_turns(queued: DataFrame) -> DataFrame:
 
     After `k` turns a queue has sent `floor(k * quantum)` tokens; the fraction is its deficit.
     """
-    end, quantum, turn = F.col("queue_end"), F.col("quantum"), F.col("turn")
+    end, quantum, turn = F.col("queue_end") - F.col("head"), F.col("quantum"), F.col("turn")
     begin = end - F.col("doc_tokens")
     turns = F.sequence(F.floor(begin / quantum) - 1, F.ceil(end / quantum))
     low = F.greatest(begin, F.floor(turn * quantum))
