@@ -9,6 +9,7 @@ built-in Spark functions only.
 import math
 from collections import deque
 from collections.abc import Iterator, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def assign_shards(
 
 def _capacities(rows: int, shards: int, slack: float) -> list[int]:
     if slack:
-        return [math.ceil((1 + slack) * rows / shards)] * shards
+        return [math.ceil((1 + Fraction(str(slack))) * rows / shards)] * shards
     return [rows // shards + (shard < rows % shards) for shard in range(shards)]
 
 
