@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import tempfile
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from changeflow.plans.catalog import all_plans
 from changeflow.session import build_session
 from changeflow.sources.output import Output
+from changeflow.sources.scratch import set_local_default
 
 PREVIEW_ROWS = 20
 
@@ -56,6 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     plan, input_dir, output_dir = (options.pop(name) for name in ("plan", "input", "output"))
     spark = build_session(options.pop("master"))
+    set_local_default(tempfile.gettempdir())
 
     if output_dir is None:
         plan(spark, input_dir, **options).show(PREVIEW_ROWS, truncate=40)

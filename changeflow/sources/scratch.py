@@ -5,29 +5,43 @@ true size and lets each reader prune columns, which matters inside loops.
 """
 
 import functools
-import tempfile
 import uuid
-from collections.abc import Iterator
+import warnings
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Self
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.sources.files import TemporaryFolder
 
+SHARED_MOUNT_SETTING = "spark.changeflow.sharedMount"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_local_default: str | None = None
+
+
+def set_local_default(folder: str) -> None:
+    """Give local sessions without `spark.checkpoint.dir` this folder instead of the warehouse."""
+    global _local_default
+    _local_default = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return tempfile.gettempdir()
+    if not configured:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        return _local_default or spark.conf.get("spark.sql.warehouse.dir")
+    is_doubtful = configured.startswith("file:") and not context.master.startswith("local")
+    if is_doubtful and spark.conf.get(SHARED_MOUNT_SETTING, "false") != "true":
+        advice = f"If it is, set {SHARED_MOUNT_SETTING}=true."
+        warnings.warn(f"{configured} must be mounted on every machine. {advice}", stacklevel=1)
+    return configured
 
 
 @functools.cache
@@ -58,6 +72,48 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return it without its lineage."""
-    path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
+    return _write(df, scratch_path(df.sparkSession))
+
+
+class ScratchTable:
+    """An intermediate table that a loop extends or replaces.
+
+    It belongs to the scope in which it was created, and a `with` block removes it earlier.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, _current_folder(spark)
+        self._parts: list[tuple[TemporaryFolder, DataFrame]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._remove_first(len(self._parts))
+
+    def append(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store more rows, and return just those."""
+        folder = TemporaryFolder(self._spark, self._parent)
+        self._parts.append((folder, _write(df, f"{folder.path}/rows", partition_by)))
+        return self._parts[-1][1]
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store `df`, which may be derived from the rows so far, and then remove those."""
+        rows = self.append(df)
+        self._remove_first(len(self._parts) - 1)
+        return rows
+
+    def read(self) -> DataFrame:
+        """All rows so far in one scan, with the columns of the first."""
+        reader = self._spark.read.schema(self._parts[0][1].schema)
+        return reader.parquet(*(f"{folder.path}/rows" for folder, _ in self._parts))
+
+    def _remove_first(self, count: int) -> None:
+        for folder, _ in self._parts[:count]:
+            folder.remove()
+        del self._parts[:count]
+
+
+def _write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
