@@ -1,7 +1,5 @@
 """A shared session and the input folders that the jobs are tested on."""
 
-import os
-from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -9,7 +7,7 @@ import pytest
 
 from changeflow.operators.slicing import MIN_SLICE_ROWS_SETTING, Slicing
 from changeflow.session import build_session
-from tests.support.datasets import Dataset, arrow_schema, write_dataset
+from tests.support.datasets import Dataset, arrow_schema, sample_folder, write_dataset
 from tests.support.messy import messy_tables
 
 
@@ -76,7 +74,7 @@ def dataset(request, make_dataset):
         return make_dataset(**messy_tables(int(seed or 0)))
     if name == "empty":
         return make_dataset()
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
+    return Dataset(sample_folder(name))
 
 
 @pytest.fixture
