@@ -1,87 +1,72 @@
-"""A naive Bayes classifier for short texts.
+"""A naive Bayes classifier for short texts, for any number of terms and labels.
 
-Most words, such as authors' names, say nothing about the label and only add noise. A G-test keeps
-those whose labels depart from the overall mix. The model is bounded in terms and labels, so it can
-be broadcast whatever the data's size. Its weights are whole numbers: their sums are the same in
-any order, and equal texts always get equal predictions.
+The model is a table with a row for each term and label that were seen together. Its weights are
+whole numbers: their sums are the same in any order, and equal texts always get equal predictions.
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.operators.joins import attach
 from changeflow.sources.scratch import materialize
 
-MAX_TERMS = 20_000
-MAX_LABELS = 50
-# A label with fewer examples than this share of the commonest one's is taken for a typing error.
-MIN_LABEL_SHARE = 0.02
-# A term is kept if its G statistic reaches this multiple of what chance alone would give.
-MIN_EVIDENCE = 1.5
 # Every term also counts as seen in this many examples with the overall mix of labels.
-PRIOR_EXAMPLES = 5
+PRIOR_EXAMPLES = 8
+# Taken off every count, since a term and a label that met only once mostly met by chance.
+DISCOUNT = 0.9
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Each label's share of the examples, and per `term` its `weights` for the labels in turn."""
+    """Rows of `term`, `label`, `weight` and the label's `size`, and the commonest label."""
 
-    shares: dict[str, float]
-    weights: DataFrame | None
+    weights: DataFrame
+    commonest: str | None
+    commonest_size: int
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str) -> "TextClassifier":
         """Learn from rows that have a non-null label and a list of `terms`."""
-        ranked = examples.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_LABELS)
-        sizes = {
-            name: size for name, size in ranked if size >= MIN_LABEL_SHARE * ranked[0]["count"]
-        }
-        shares = {name: size / sum(sizes.values()) for name, size in sizes.items()}
-        if not shares:
-            return cls(shares, None)
-
-        per_label = F.array(*(F.count_if(F.col(label) == name) for name in shares))
-        counts = (
-            examples.where(F.col(label).isin(*shares))
-            .select(label, F.explode(F.array_distinct("terms")).alias("term"))
-            .groupBy("term")
-            .agg(F.count("*").alias("total"), per_label.alias("counts"))
-        )
-        g_terms, weights, total = [], [], F.col("total")
-        for index, share in enumerate(shares.values()):
-            count = F.col("counts")[index]
-            g_terms.append(F.zeroifnull(2 * count * F.log(count / (total * share))))
-            weights.append(_log((count / share + PRIOR_EXAMPLES) / (total + PRIOR_EXAMPLES)))
-        telling = (
-            counts.withColumn("g", reduce(operator.add, g_terms))
-            .where(F.col("g") >= MIN_EVIDENCE * (len(shares) - 1))
-            .orderBy(F.desc("g"), "term")
-            .limit(MAX_TERMS)
-        )
-        return cls(shares, materialize(telling.select("term", F.array(*weights).alias("weights"))))
+        examples = examples.select(F.col(label).alias("label"), "terms")
+        sizes = materialize(examples.groupBy("label").agg(F.count("*").alias("size")))
+        total, largest = sizes.agg(F.sum("size"), F.max(F.struct("size", "label"))).first()
+
+        counts = examples.select("label", _each_term()).groupBy("term", "label").count()
+        expected = PRIOR_EXAMPLES * F.col("size") / F.lit(total or 1)
+        weight = _log(1 + (F.col("count") - DISCOUNT) / expected).alias("weight")
+        weights = attach(counts.where(F.isnotnull("term")), sizes, ["label"])
+        size, commonest = largest or (1, None)
+        return cls(materialize(weights.select("term", "label", weight, "size")), commonest, size)
 
     def predict(self, documents: DataFrame, name: str) -> DataFrame:
-        """Replace the list of `terms` in otherwise distinct rows with the likeliest label."""
+        """Replace the list of `terms` in otherwise distinct rows with the likeliest label.
+
+        Weights are positive, so of the labels that no term speaks for only the commonest can win.
+        Ties go to the label that sorts last.
+        """
         kept = [column for column in documents.columns if column != "terms"]
-        if self.weights is None:
-            return documents.select(*kept, F.lit(None).cast("string").alias(name))
-        scores = [
-            _log(F.lit(share)) + F.zeroifnull(F.sum(F.col("weights")[index]))
-            for index, share in enumerate(self.shares.values())
-        ]
-        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        score = _log(F.col("size")) + F.sum("weight")
+        by_default = F.struct(
+            _log(F.lit(self.commonest_size)).alias("score"),
+            F.lit(self.commonest).cast("string").alias("label"),
+        )
         return (
-            documents.select(*kept, F.explode_outer(F.array_distinct("terms")).alias("term"))
-            .join(F.broadcast(self.weights), "term", "left")
-            .groupBy(*kept)
-            .agg(F.array(*scores).alias("scores"))
-            .select(*kept, F.element_at(F.lit(list(self.shares)), best).alias(name))
+            documents.select(F.struct(*kept).alias("row"), _each_term())
+            .join(self.weights, "term", "left")
+            .groupBy("row", "label", "size")
+            .agg(score.alias("score"))
+            .groupBy("row")
+            .agg(F.greatest(F.max(F.struct("score", "label")), by_default)["label"].alias(name))
+            .select("row.*", name)
         )
 
 
+def _each_term() -> Column:
+    return F.explode_outer(F.array_distinct("terms")).alias("term")
+
+
 def _log(value: Column) -> Column:
     """The logarithm in whole millionths."""
     return F.round(F.log(value) * 1_000_000).cast("bigint")

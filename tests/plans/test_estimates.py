@@ -1,11 +1,9 @@
 """Estimates stay within their error bounds, and the learned models find what they should."""
 
 import math
-import os
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,13 +12,13 @@ from changeflow.operators.estimates import heavy_hitters
 from changeflow.operators.oplog import SCHEMA_EVENTS
 from changeflow.plans import books, operations, operations_sql
 from changeflow.sources.output import Output
-from tests.support.datasets import Dataset, assert_rows
+from tests.support.datasets import Dataset, assert_rows, sample_folder
 
 
 @pytest.fixture
 def larger():
     """Large enough that the sketches no longer count exactly."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return Dataset(sample_folder("sf0.1"))
 
 
 @pytest.fixture(params=["messy", "larger"])
@@ -131,6 +129,17 @@ def test_a_catalog_with_one_genre_or_none(spark, make_dataset, genre, prediction
     assert_rows(predicted.select("_id", "predicted_genre"), [(1, prediction), (5, prediction)])
 
 
+@pytest.mark.parametrize("sizes", [[10] * 60, [2_970, 30]], ids=["many", "rare"])
+def test_every_separable_genre_is_predicted(spark, make_dataset, sizes):
+    genres = [f"genre{n}" for n, size in enumerate(sizes) for _ in range(size)]
+    rows = [
+        {"_id": key, "genre": genre, "title": f"Tale {genre} part{key % 7}", "author": f"pen{key}"}
+        for key, genre in enumerate(genres)
+    ]
+    predicted = books.predict_book_genre(spark, make_dataset(books=rows).path)
+    assert_rows(predicted.select("_id", "predicted_genre"), enumerate(genres))
+
+
 def test_planted_incidents_are_the_only_unusual_days(spark, make_dataset):
     # A made-up month: day workers, a night worker, a careless typist and a schema developer.
     chance, events = random.Random(3), []
