@@ -1,78 +1,61 @@
 """Running a sequential decision process in parallel, with exact results.
 
-When each decision rests on all earlier ones, no window can make it. The entries are instead
-split into *cells*: a book of related entries, or one slice of a large book. A cell is folded in
-`seq` order inside a task. What it needs from other cells, such as an account's balance at the
-start of a slice, reaches it as extra entries called *handoffs*.
-
-Handoffs start as a guess. All cells are folded at once, the handoffs are derived again from the
-results, and only cells whose handoffs changed are folded again. Decisions depend only on earlier
-ones, so the earliest wrong guess is always corrected and the handoffs settle on the true ones.
+When each decision rests on all earlier ones, no window can make it. The entries are instead split
+into *books* that do not affect one another, and each is folded in `seq` order inside a task. A
+book too large for one task is cut into slices. These are folded one after another, each once, and
+hand on their state as entries of the later slices that need it.
 """
 
-import itertools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changeflow.functions.predicates import present
 from changeflow.operators.joins import attach, stack
-from changeflow.operators.slicing import SLICE
-from changeflow.sources.scratch import materialize
+from changeflow.operators.slicing import LAST_SLICE, SLICE
+from changeflow.sources.scratch import ScratchTable
 
 BOOK = "_book"
 CELL = [BOOK, SLICE]
 
-# A book still unsettled after this many passes is a true chain, in which guessing ahead only
-# wastes work. From then on it advances one slice at a time.
-SPECULATIVE_PASSES = 12
+_NEXT_SLICE = "_next_slice"
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def fold_cells(entries: DataFrame, kernel: Callable, added_columns: str) -> DataFrame:
-    """Stream each cell through `kernel`: entries without a `seq` first, then in `seq` order."""
+    """Stream each book or slice through `kernel`: entries without a `seq` first, then by `seq`."""
+    if SLICE not in entries.columns:
+        entries = entries.withColumn(SLICE, F.lit(LAST_SLICE))
     entries = entries.select(*CELL, *(name for name in entries.columns if name not in CELL))
     schema = StructType([*entries.schema, *StructType.fromDDL(added_columns)])
     return entries.repartition(*CELL).sortWithinPartitions(*CELL, "seq").mapInArrow(kernel, schema)
 
 
-def solve_exports(
-    entries: DataFrame,
-    first_guess: DataFrame,
-    exports_of: Callable[[DataFrame], DataFrame],
-    handoffs_from: Callable[[DataFrame], DataFrame],
-    max_passes: int | None = None,
-) -> DataFrame | None:
-    """The cells' exports under the true handoffs, or None if `max_passes` were not enough.
+def fold_slices(
+    entries: DataFrame, mentions: DataFrame, fold: Transform, closing_state: Transform
+) -> DataFrame:
+    """Fold sliced books side by side, slice by slice. A step reads and writes only its own slice.
 
-    `exports_of` folds whole cells, given with their handoffs, and returns for each cell what
-    others depend on. `handoffs_from` turns the exports of all cells into distinct handoffs.
-    `entries` is read in every pass and needs only the cells that export something.
+    `mentions` has the cell and further columns that name a piece of state, such as an account, for
+    every use of it. `closing_state` turns a folded slice into one entry for each such piece, which
+    is passed straight to the next slice that mentions the piece.
     """
-    used = first_guess
-    exports = materialize(exports_of(stack([entries, used])))
-    for passes in itertools.count(1):
-        compared = materialize(_compare(used, handoffs_from(exports)))
-        differences = compared.where(F.col("_used") != F.col("_derived"))
-        if differences.isEmpty():
-            return exports
-        if passes == max_passes:
-            return None
-
-        used = compared.where("_used").select(*first_guess.columns)
-        derived = compared.where("_derived").select(*first_guess.columns)
-        stale = differences.select(*CELL).distinct()
-        if passes > SPECULATIVE_PASSES:
-            stale = stale.groupBy(BOOK).agg(F.min(SLICE).alias(SLICE))
-        corrected = attach(derived, stale, CELL, "left_semi")
-        refolded = exports_of(stack([attach(entries, stale, CELL, "left_semi"), corrected]))
-        used = stack([attach(used, stale, CELL, "left_anti"), corrected])
-        exports = materialize(stack([attach(exports, stale, CELL, "left_anti"), refolded]))
-
-
-def _compare(used: DataFrame, derived: DataFrame) -> DataFrame:
-    """Every handoff of either table, with flags for which of them has it."""
-    both = stack([used.withColumn("_new", F.lit(False)), derived.withColumn("_new", F.lit(True))])
-    return both.groupBy(*used.columns).agg(
-        F.bool_or(~F.col("_new")).alias("_used"), F.bool_or("_new").alias("_derived")
-    )
+    spark, piece = entries.sparkSession, [name for name in mentions.columns if name != SLICE]
+    next_slice = F.lead(SLICE).over(Window.partitionBy(*piece).orderBy(SLICE))
+    routes = mentions.distinct().withColumn(_NEXT_SLICE, next_slice).where(present(_NEXT_SLICE))
+
+    results = ScratchTable(spark)
+    with ScratchTable(spark) as inputs, ScratchTable(spark) as handoffs:
+        entries, routes = (inputs.append(df, partition_by=[SLICE]) for df in (entries, routes))
+        handoffs.append(entries.limit(0))
+        for number in range(entries.agg(F.min(SLICE)).first()[0], LAST_SLICE + 1):
+            is_current = F.col(SLICE) == number
+            folded = results.append(fold(stack([entries, handoffs.read()]).where(is_current)))
+            if number < LAST_SLICE:
+                routed = attach(closing_state(folded), routes.where(is_current), piece, "inner")
+                addressed = routed.withColumn(SLICE, F.col(_NEXT_SLICE)).drop(_NEXT_SLICE)
+                handoffs.append(addressed.sortWithinPartitions(SLICE))
+    return results.read()

@@ -2,21 +2,21 @@
 
 A skipped request leaves its key free for a later batch, so batches depend on one another. Most
 requests are still decided by joins alone: only those that compete for a key need a sequential
-fold, which runs in bounded slices (see `folding`).
+fold (see `folding`), and batches that no chain of such keys links are folded apart.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.predicates import fails, present
-from changeflow.operators.folding import BOOK, CELL, fold_cells, solve_exports
+from changeflow.operators.components import connected_components
+from changeflow.operators.folding import BOOK, CELL, fold_cells, fold_slices
 from changeflow.operators.inserts import DUPLICATE, INSERTED, INVALID, SKIPPED
 from changeflow.operators.joins import attach, stack
 from changeflow.operators.kernels import ATTEMPT, BATCH_STOPPED, KEY_TAKEN, fold_ordered_inserts
-from changeflow.operators.slicing import COARSE, LAST_SLICE, SLICE, find_slicing
+from changeflow.operators.slicing import COARSE, find_slicing
 from changeflow.sources.scratch import materialize
 
 
@@ -33,8 +33,9 @@ def screen_ordered_inserts(table: DataFrame, requests: DataFrame, keys: Sequence
 
     reachable = _with_stop(keyed, certain_stops).where(fails(F.col("seq") >= F.col("_stop")))
     attempts = reachable.select("seq", "batch_id", F.to_json(F.struct(*keys)).alias("key"))
-    contested = attempts.groupBy("key").count().where(F.col("count") > 1)
-    losers = _losing_attempts(materialize(attach(attempts, contested, ["key"], "left_semi")))
+    rivals = attempts.groupBy("key").agg(F.count("*").alias("n"), F.min("batch_id").alias("rival"))
+    contested = attach(attempts, rivals.where(F.col("n") > 1).drop("n"), ["key"], "inner")
+    losers = _decide(_into_books(materialize(contested))).where(~F.col("inserted"))
 
     status = (
         F.when(F.col("seq") > F.col("_stop"), SKIPPED)
@@ -54,33 +55,32 @@ def _with_stop(requests: DataFrame, stops: DataFrame) -> DataFrame:
     return attach(requests, stops.withColumnRenamed("seq", "_stop"), ["batch_id"])
 
 
-def _losing_attempts(attempts: DataFrame) -> DataFrame:
-    """The attempts that find their key taken and thereby stop their batch."""
-    entries = attempts.withColumns({BOOK: F.lit(0), "kind": F.lit(ATTEMPT)})
-    slicing = find_slicing(entries, [BOOK], ["seq"], COARSE)
+def _into_books(attempts: DataFrame) -> DataFrame:
+    """One book for each group of batches that compete for keys, directly or through others."""
+    groups = connected_components(attempts, "batch_id", "rival").toDF("batch_id", "group")
+    book, kind = F.coalesce("group", "batch_id").alias(BOOK), F.lit(ATTEMPT).alias("kind")
+    return attach(attempts, groups, ["batch_id"]).select(book, kind, "seq", "batch_id", "key")
+
+
+def _decide(attempts: DataFrame) -> DataFrame:
+    """Add `inserted`, which is false for the attempts that find their key taken."""
+    slicing = find_slicing(attempts, [BOOK], ["seq"], COARSE)
     if slicing is None:
-        decided = _decide(entries.withColumn(SLICE, F.lit(LAST_SLICE)))
-    else:
-        _, entries = slicing.split(entries)
-        decided = solve_exports(entries, entries.limit(0), _decide, partial(_handoffs, entries))
-    return decided.where(~F.col("inserted")).select("batch_id", "seq")
+        return _fold(attempts)
+    whole, sliced = slicing.split(attempts)
+    mentions = stack([sliced.select(*CELL, "key"), sliced.select(*CELL, "batch_id")])
+    return stack([_fold(whole), fold_slices(sliced, mentions, _fold, _taken_and_stopped)])
 
 
-def _decide(entries: DataFrame) -> DataFrame:
-    return fold_cells(entries, fold_ordered_inserts, "inserted boolean").where(present("inserted"))
+def _fold(entries: DataFrame) -> DataFrame:
+    return fold_cells(entries, fold_ordered_inserts, "inserted boolean")
 
 
-def _handoffs(attempts: DataFrame, decided: DataFrame) -> DataFrame:
-    """Tell each slice which of its keys were taken, and of its batches stopped, before it."""
+def _taken_and_stopped(folded: DataFrame) -> DataFrame:
+    """The keys that are taken and the batches that have stopped by the end of a slice."""
 
-    def inherited(kind: int, column: str, causes: DataFrame) -> DataFrame:
-        since = causes.groupBy(column).agg(F.min(SLICE).alias("since"))
-        mentions = attempts.select(*CELL, column).distinct().join(since, column)
-        later = mentions.where(F.col(SLICE) > F.col("since"))
-        return later.select(*CELL, column, F.lit(kind).alias("kind"))
+    def state(kind: int, column: str, inserted: bool) -> DataFrame:
+        rows = folded.where((F.col("kind") == kind) | (F.col("inserted") == inserted))
+        return rows.select(BOOK, column, F.lit(kind).alias("kind"))
 
-    return stack([
-        attempts.limit(0),
-        inherited(KEY_TAKEN, "key", decided.where("inserted")),
-        inherited(BATCH_STOPPED, "batch_id", decided.where(~F.col("inserted"))),
-    ])
+    return stack([state(KEY_TAKEN, "key", True), state(BATCH_STOPPED, "batch_id", False)])

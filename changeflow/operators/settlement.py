@@ -1,9 +1,9 @@
 """Deciding transfer requests against running balances.
 
 A transfer is accepted only if its source covers it at that moment, so every verdict rests on the
-earlier ones. Accounts are grouped into books that are folded side by side (see `folding`). A book
-too large for one task is cut into slices, which hand on their balances; a transfer between two
-books is decided in the source's and handed to the destination's as a credit.
+earlier ones. Ledgers are folded side by side (see `folding`). One that is too large for a task is
+split into groups of accounts between which no money can move, and such a group, if need be, into
+slices that hand on their balances.
 
 `accounts` has `acc_id`, `ledger_id` and `balance`. `transfers` is a log with `seq`, `ts`,
 `ledger_id`, `src_acc`, `dst_acc` and `amount`. The verdicts repeat each request once and add:
@@ -11,113 +11,43 @@ books is decided in the source's and handed to the destination's as a credit.
 - `status`: the first that applies of `bad_amount` (null or not positive), `no_source`,
   `insufficient` (balance null or below the amount) and `no_destination`, or else `ok`;
 - `source_balance`: the source's balance just before the request;
-- `destination_balance`: the destination's just after it, if both accounts share a book.
+- `destination_balance`: the destination's just after an accepted transfer within one book.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import from_cents, to_cents
+from changeflow.functions.predicates import present
 from changeflow.operators.components import connected_components
-from changeflow.operators.folding import BOOK, CELL, fold_cells, solve_exports
+from changeflow.operators.folding import BOOK, CELL, fold_cells, fold_slices
 from changeflow.operators.joins import attach, stack
 from changeflow.operators.kernels import (
     ACCEPTED,
+    BAD_AMOUNT,
     INCOMING_CREDIT,
+    NO_SOURCE,
     OPENING_BALANCE,
     OUTGOING_TRANSFER,
     TRANSFER,
     fold_balances,
 )
-from changeflow.operators.slicing import COARSE, LAST_SLICE, SLICE, Slicing, find_slicing
+from changeflow.operators.slicing import COARSE, SLICE, find_slicing
 from changeflow.sources.scratch import materialize
 
-# Passes allowed for credits between ledgers to settle before the linked ledgers are merged.
-CROSS_LEDGER_PASSES = 6
-
 
 def screen_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Decide each transfer within its ledger; accounts of other ledgers count as unknown.
 
-    Unless a ledger has to be sliced, this is one shuffle and no join.
+    Unless a ledger has to be split, this is one shuffle and no join.
     """
     ledger = F.col("ledger_id")
-    return _settle_books(accounts.withColumn(BOOK, ledger), transfers.withColumn(BOOK, ledger))
-
-
-def screen_across_ledgers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Decide all transfers as one book, in which any account may pay any other.
-
-    Ledgers only serve to divide the work, as most transfers stay inside one. If long chains of
-    transfers fund one another across ledgers, the ledgers they link are folded together instead.
-    """
-    by_ledger = accounts.withColumn(BOOK, F.col("ledger_id"))
-    routed = _route(transfers, by_ledger)
-    verdicts = _settle_linked_books(by_ledger, routed)
-    if verdicts is not None:
-        return verdicts
+    requests = request_entries(transfers.withColumn(BOOK, ledger), TRANSFER)
+    return settle_books(stack([opening_entries(accounts.withColumn(BOOK, ledger)), requests]))
 
-    groups = connected_components(routed, "src_book", "dst_book").toDF("ledger_id", BOOK)
-    by_group = attach(accounts, groups, ["ledger_id"])
-    by_group = materialize(by_group.withColumn(BOOK, F.coalesce(BOOK, "ledger_id")))
-    return _settle_books(by_group, _route(transfers, by_group))
 
-
-def _route(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the books that hold each transfer's accounts, and assign it to the source's.
-
-    A transfer from an unknown account is refused alike in any book.
-    """
-    for side in ("src", "dst"):
-        books = accounts.select("acc_id", BOOK).toDF(f"{side}_acc", f"{side}_book")
-        transfers = attach(transfers, books, [f"{side}_acc"])
-    return materialize(transfers.withColumn(BOOK, F.coalesce("src_book", "ledger_id")))
-
-
-def _settle_books(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
-    """The verdicts when no transfer leaves its book."""
-    entries = stack([_openings(accounts), _requests(transfers, TRANSFER)])
-    slicing = find_slicing(entries, [BOOK], ["seq"], COARSE)
-    whole, sliced, slice_accounts = _cut(entries, slicing)
-    if slicing is None:
-        return _verdicts(whole)
-    early_accounts = slice_accounts.where(_hands_on())
-    exports = solve_exports(
-        sliced.where(_hands_on()), early_accounts, _exports, partial(_carry, early_accounts)
-    )
-    return _verdicts(stack([whole, sliced, _carry(slice_accounts, exports)]))
-
-
-def _settle_linked_books(accounts: DataFrame, routed: DataFrame) -> DataFrame | None:
-    """The verdicts when books pay one another; None if those credits take too long to settle."""
-    crosses = (F.col("src_book") != F.col("dst_book")) & (F.col("amount") > 0)
-    entries = stack([
-        _openings(accounts),
-        _requests(routed, F.when(crosses, OUTGOING_TRANSFER).otherwise(TRANSFER)),
-        _requests(routed.where(crosses).withColumn(BOOK, F.col("dst_book")), INCOMING_CREDIT),
-    ])
-    slicing = find_slicing(entries, [BOOK], ["seq"], COARSE)
-    whole, sliced, slice_accounts = _cut(entries, slicing)
-    entries, is_credit = stack([whole, sliced]), F.col("kind") == INCOMING_CREDIT
-    certain, credits = entries.where(~is_credit), entries.where(is_credit)
-
-    def handoffs_from(exports: DataFrame) -> DataFrame:
-        return stack([_carry(slice_accounts, exports), credits.join(exports, "seq", "left_semi")])
-
-    exporting = certain.where(_hands_on() | (F.col("kind") == OUTGOING_TRANSFER))
-    exports = solve_exports(
-        entries=materialize(attach(certain, exporting.select(*CELL).distinct(), CELL, "left_semi")),
-        first_guess=slice_accounts,
-        exports_of=_exports,
-        handoffs_from=handoffs_from,
-        max_passes=CROSS_LEDGER_PASSES + (2 * slicing.most_cuts if slicing else 0),
-    )
-    return None if exports is None else _verdicts(stack([certain, handoffs_from(exports)]))
-
-
-def _openings(accounts: DataFrame) -> DataFrame:
+def opening_entries(accounts: DataFrame) -> DataFrame:
+    """The entries that give each account of a book its balance."""
     return accounts.select(
         BOOK,
         F.lit(OPENING_BALANCE).alias("kind"),
@@ -126,7 +56,8 @@ def _openings(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _requests(transfers: DataFrame, kind: Column | int) -> DataFrame:
+def request_entries(transfers: DataFrame, kind: Column | int) -> DataFrame:
+    """The entries for transfers that were assigned to books."""
     return transfers.select(
         BOOK,
         F.lit(kind).alias("kind"),
@@ -139,80 +70,79 @@ def _requests(transfers: DataFrame, kind: Column | int) -> DataFrame:
     )
 
 
-def _cut(entries: DataFrame, slicing: Slicing | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The entries of whole books, the requests of sliced books, and each slice's accounts.
+def settle_books(entries: DataFrame) -> DataFrame:
+    """The verdicts on the requests among the entries. Every entry is folded at most once."""
+    slicing = find_slicing(entries, [BOOK], ["seq"], COARSE)
+    if slicing is None:
+        return _verdicts(_fold(entries))
+    ordinary, hot = slicing.split(entries)
+    sourceless, grouped = _group_accounts(hot.drop(SLICE))
+    return _verdicts(stack([_fold(ordinary), sourceless, _fold_groups(grouped)]))
 
-    The last repeats an account's opening balance for every slice that mentions the account.
-    """
-    whole, sliced = (entries, None) if slicing is None else slicing.split(entries)
-    whole = whole.withColumn(SLICE, F.lit(None).cast("int"))
-    if sliced is None:
-        return whole, whole.limit(0), whole.limit(0)
-    is_opening = F.col("kind") == OPENING_BALANCE
-    requests, openings = sliced.where(~is_opening), sliced.where(is_opening).drop(SLICE)
-    mentions = requests.select(*CELL, F.explode(F.array("src", "dst")).alias("dst")).distinct()
-    return whole, requests, mentions.join(openings, [BOOK, "dst"])
 
+def _group_accounts(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests without a source, decided, and the other entries in books of linked accounts."""
+    kind, cents = F.col("kind"), F.col("cents")
+    accounts = entries.where(kind == OPENING_BALANCE).select(BOOK, "dst")
+    holder = F.when(kind.isin(OPENING_BALANCE, INCOMING_CREDIT), F.col("dst"))
+    entries = entries.withColumn("holder", holder.otherwise(F.col("src")))
+    held, sourceless = (
+        attach(entries, accounts.toDF(BOOK, "holder"), [BOOK, "holder"], how)
+        for how in ("left_semi", "left_anti")
+    )
+    links = attach(held.where((kind == TRANSFER) & (cents > 0)), accounts, [BOOK, "dst"], "semi")
+    groups = connected_components(links, "src", "dst").toDF("holder", "group")
+    grouped = attach(held, groups, ["holder"]).withColumn(BOOK, F.coalesce("group", "holder"))
+    status = F.when(cents > 0, NO_SOURCE).otherwise(BAD_AMOUNT)
+    return sourceless.withColumn("status", status), materialize(grouped.drop("holder", "group"))
 
-def _hands_on() -> Column:
-    """Whether the cell is a slice that another one follows."""
-    return F.col(SLICE) < LAST_SLICE
+
+def _fold_groups(entries: DataFrame) -> DataFrame:
+    slicing = find_slicing(entries, [BOOK], ["seq"], COARSE)
+    if slicing is None:
+        return _fold(entries)
+    whole, sliced = slicing.split(entries)
+    is_opening = F.col("kind") == OPENING_BALANCE
+    requests = sliced.where(~is_opening)
+    mentions = requests.select(*CELL, F.explode(F.array("src", "dst")).alias("dst"))
+    first_mentions = mentions.groupBy(BOOK, "dst").agg(F.min(SLICE).alias(SLICE))
+    openings = sliced.where(is_opening).drop(SLICE).join(first_mentions, [BOOK, "dst"])
+    in_slices = fold_slices(stack([requests, openings]), mentions, _fold, _closing_balances)
+    return stack([_fold(whole), in_slices])
 
 
 def _fold(entries: DataFrame) -> DataFrame:
     return fold_cells(entries, fold_balances, "status string, src_before bigint, dst_after bigint")
 
 
-def _exports(entries: DataFrame) -> DataFrame:
-    """Per cell: each account's net `movement` in a slice, and the `seq` of each credit it sends."""
-    kind, cents = F.col("kind"), F.col("cents")
-    none = F.lit(None).cast("bigint")
-
-    def export(applies: Column, account: Column, seq: Column, movement: Column) -> Column:
-        fields = account.alias("dst"), seq.alias("seq"), movement.alias("movement")
-        return F.when(applies, F.struct(*fields))
-
-    effects = F.array(
-        export(_hands_on() & (kind != INCOMING_CREDIT), F.col("src"), none, -cents),
-        export(_hands_on() & (kind != OUTGOING_TRANSFER), F.col("dst"), none, cents),
-        export(kind == OUTGOING_TRANSFER, none, F.col("seq"), cents),
-    )
-    return (
-        _fold(entries)
-        .where(F.col("status") == ACCEPTED)
-        .select(*CELL, F.inline(effects))
-        .where(F.col("movement").isNotNull())
-        .groupBy(*CELL, "dst", "seq")
-        .agg(F.sum("movement").alias("movement"))
-    )
-
-
-def _carry(slice_accounts: DataFrame, exports: DataFrame) -> DataFrame:
-    """Each slice's opening balances: the account's own plus its movements in earlier slices."""
-    earlier_slices = (
-        Window.partitionBy(BOOK, "dst").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    )
+def _closing_balances(folded: DataFrame) -> DataFrame:
+    """Each account's opening balance plus its movements, as the opening entry of a later slice."""
+    kind, cents, is_accepted = F.col("kind"), F.col("cents"), F.col("status") == ACCEPTED
+    debits = folded.where(is_accepted & (kind != INCOMING_CREDIT))
+    credits = folded.where(is_accepted & (kind != OUTGOING_TRANSFER))
+    movements = stack([
+        debits.select(BOOK, F.col("src").alias("dst"), (-cents).alias("movement")),
+        credits.select(BOOK, "dst", cents.alias("movement")),
+    ])
+    closing = F.max(cents) + F.zeroifnull(F.sum(F.col("movement").cast("decimal(20,0)")))
     return (
-        slice_accounts.join(exports.drop("seq"), [*CELL, "dst"], "left")
-        .withColumn("cents", F.col("cents") + F.zeroifnull(F.sum("movement").over(earlier_slices)))
-        .drop("movement")
+        stack([folded.where(kind == OPENING_BALANCE), movements])
+        .groupBy(BOOK, "dst")
+        .agg(F.max(kind).alias("kind"), closing.cast("bigint").alias("cents"))
+        .where(present("kind"))
     )
 
 
-def _verdicts(entries: DataFrame) -> DataFrame:
-    decided = F.col("status").isNotNull() & (F.col("kind") != INCOMING_CREDIT)
-    return (
-        _fold(entries)
-        .where(decided)
-        .select(
-            "seq",
-            "ts",
-            "ledger_id",
-            F.col("src").alias("src_acc"),
-            F.col("dst").alias("dst_acc"),
-            from_cents(F.col("cents")).alias("amount"),
-            "status",
-            from_cents(F.col("src_before")).alias("source_balance"),
-            from_cents(F.col("dst_after")).alias("destination_balance"),
-        )
+def _verdicts(folded: DataFrame) -> DataFrame:
+    destination = F.when(F.col("status") == ACCEPTED, from_cents(F.col("dst_after")))
+    return folded.where(present("status") & (F.col("kind") != INCOMING_CREDIT)).select(
+        "seq",
+        "ts",
+        "ledger_id",
+        F.col("src").alias("src_acc"),
+        F.col("dst").alias("dst_acc"),
+        from_cents(F.col("cents")).alias("amount"),
+        "status",
+        from_cents(F.col("src_before")).alias("source_balance"),
+        destination.alias("destination_balance"),
     )

@@ -22,10 +22,9 @@ LAST_SLICE = 0
 MIN_SLICE_ROWS_SETTING = "spark.changeflow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
 
-# Slicing costs a few more passes. A key that fills two slices is worth them once it holds this
-# share of all rows, or as many rows as this number of the smallest slices.
+# Slicing costs a few more passes. A key that fills two slices is always worth them once it holds
+# this share of all rows.
 HOT_SHARE = 1 / 6
-HOT_MIN_SLICES = 20
 
 SAMPLES_PER_SLICE = 64
 # Bounds the sample, the cut points and everything kept per slice, whatever the input's size.
@@ -33,15 +32,20 @@ MAX_SLICES = 2**16
 
 
 class Grain(NamedTuple):
-    """How finely to cut: slices per average shuffle partition, and a factor on the least size."""
+    """How finely to cut, and from what size on.
+
+    There are `per_partition` slices to an average shuffle partition, and `min_rows_factor` scales
+    their least size. A key is hot, whatever its share, with `hot_slices` times that least size.
+    """
 
     per_partition: int
     min_rows_factor: int
+    hot_slices: int
 
 
-FINE = Grain(per_partition=4, min_rows_factor=1)
-# For work in which every further slice can cost another pass.
-COARSE = Grain(per_partition=1, min_rows_factor=10)
+FINE = Grain(per_partition=4, min_rows_factor=1, hot_slices=20)
+# For work in which every further slice costs another step.
+COARSE = Grain(per_partition=1, min_rows_factor=10, hot_slices=2)
 
 
 @dataclass(frozen=True)
@@ -90,7 +94,7 @@ def find_slicing(
 
     slices = min(grain.per_partition * _shuffle_partitions(rows), MAX_SLICES)
     slice_rows = max(min_rows, row_count // slices)
-    hot_rows = max(2 * slice_rows, min(HOT_SHARE * row_count, HOT_MIN_SLICES * min_rows))
+    hot_rows = max(2 * slice_rows, min(HOT_SHARE * row_count, grain.hot_slices * min_rows))
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
     fraction = spacing / slice_rows
 

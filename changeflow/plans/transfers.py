@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.numbers import MONEY
 from changeflow.functions.predicates import holds
 from changeflow.functions.text import concat_text
-from changeflow.operators import postings, routines, settlement
+from changeflow.operators import clearing, postings, routines, settlement
 from changeflow.operators.rules import value_by_group
 from changeflow.sources.output import Output
 from changeflow.sources.scratch import materialize
@@ -69,7 +69,7 @@ def settle_across_ledgers(
     Returns the verdict on every request.
     """
     accounts, transfers = _inputs(spark, input_dir)
-    verdicts = settlement.screen_across_ledgers(accounts, transfers)
+    verdicts = clearing.screen_across_ledgers(accounts, transfers)
     output = _publish_settlement(accounts, verdicts, output_dir)
     both = output.read("accepted").unionByName(output.read("refused"))
     return both.select("seq", "status", "source_balance")

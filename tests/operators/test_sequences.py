@@ -1,14 +1,20 @@
 """Hand-made sessions, transactions, transfers and insert batches with known outcomes."""
 
+import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.operators import folding, sessions, settlement, transactions
+from changeflow.operators import clearing, ordered_inserts, sessions, settlement, transactions
+from changeflow.operators.folding import BOOK, CELL, fold_cells
 from changeflow.operators.ordered_inserts import screen_ordered_inserts
+from changeflow.operators.slicing import COARSE, MIN_SLICE_ROWS_SETTING, find_slicing
+from changeflow.plans.transfers import screen_transfers, settle_across_ledgers
 from changeflow.sources.tables import SCHEMAS
+from tests.support import models
 from tests.support.datasets import assert_rows
 
 NOON = datetime(2025, 3, 3, 12)
@@ -78,6 +84,30 @@ def test_interleaved_sessions_each_follow_their_own_script(table):
     }
 
 
+@pytest.fixture
+def cell_sizes(monkeypatch):
+    """Records, for each module that folds, the number of requests in every cell that it folds."""
+    sizes = {settlement: [], ordered_inserts: []}
+
+    def record(module, entries, *arguments):
+        cells = entries.where("seq IS NOT NULL").groupBy(*set(CELL) & set(entries.columns))
+        sizes[module] += [row["count"] for row in cells.count().collect()]
+        return fold_cells(entries, *arguments)
+
+    for module in sizes:
+        monkeypatch.setattr(module, "fold_cells", partial(record, module))
+    return sizes
+
+
+def account(key, ledger, balance):
+    return {"acc_id": key, "ledger_id": ledger, "balance": Decimal(balance)}
+
+
+def request(seq, ledger, source, payee, amount):
+    ends = {"src_acc": source, "dst_acc": payee}
+    return {"seq": seq, "ts": NOON, "ledger_id": ledger, **ends, "amount": Decimal(amount)}
+
+
 def relay(table, length, first_balance, ledger_of):
     """Each account passes 1000 on to the next, and only the first has money of its own."""
     balances = [Decimal(first_balance)] + [Decimal(0)] * length
@@ -88,7 +118,7 @@ def relay(table, length, first_balance, ledger_of):
 
 @pytest.mark.parametrize(("balance", "status"), [("1000.00", "ok"), ("999.99", "insufficient")])
 def test_one_cent_decides_a_relay_through_hundreds_of_ledgers(table, balance, status):
-    verdicts = settlement.screen_across_ledgers(*relay(table, 500, balance, ledger_of=lambda n: n))
+    verdicts = clearing.screen_across_ledgers(*relay(table, 500, balance, ledger_of=lambda n: n))
     assert_rows(verdicts.groupBy("status").count(), [(status, 500)])
 
 
@@ -96,15 +126,60 @@ def test_huge_uncovered_requests_between_ledgers_are_just_refused(table):
     accounts = table(SCHEMAS["accounts"], [(1, 1, Decimal(5)), (2, 2, Decimal(5))])
     requests = [(seq, NOON, 1, 1, 2, Decimal("9999999999999999.99")) for seq in range(12)]
     transfers = table(SCHEMAS["transfers"], [*requests, (12, NOON, 2, 2, 1, Decimal(6))])
-    verdicts = settlement.screen_across_ledgers(accounts, transfers)
+    verdicts = clearing.screen_across_ledgers(accounts, transfers)
     assert_rows(verdicts.groupBy("status", "source_balance").count(), [("insufficient", 5, 13)])
 
 
+def test_a_relay_among_widely_linked_ledgers_merges_only_its_own(spark, make_dataset, cell_sizes):
+    chance = random.Random(1)
+    accounts = [account(key, key // 10, chance.randrange(3_000)) for key in range(2_000)]
+    requests = []
+    for seq in range(0, 16_000, 2):
+        source = chance.randrange(2_000)
+        ledger = chance.randrange(200) if chance.random() < 0.05 else source // 10
+        payee = 10 * ledger + chance.randrange(10)
+        requests.append(request(seq, source // 10, source, payee, chance.randrange(1, 1_500)))
+    accounts += [account(5_000 + n, 5 * n, 7_000 if n == 0 else 0) for n in range(21)]
+    requests += [request(750 * n + 1, 5 * n, 5_000 + n, 5_001 + n, 7_000) for n in range(20)]
+    data = make_dataset(accounts=accounts, transfers=requests)
+
+    replayed = models.settle(data, across_ledgers=True).verdicts
+    expected = [(r.seq, r.status, r.source_balance) for r in replayed]
+    assert_rows(settle_across_ledgers(spark, data.path), expected)
+    sizes = cell_sizes[settlement]
+    assert max(sizes) < 0.15 * len(requests) and sum(sizes) < 5 * len(requests)
+
+
+def test_a_ledger_with_a_tenth_of_the_rows_is_cut_once_it_fills_two_slices(spark, configure):
+    configure({MIN_SLICE_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": "200"})
+    entries = spark.range(30_000).selectExpr("id AS seq", f"if(id % 10 = 0, 0, id) AS {BOOK}")
+    assert_rows(find_slicing(entries, [BOOK], ["seq"], COARSE).cuts.select(BOOK), [(0,)])
+
+
 @pytest.mark.usefixtures("tiny_slices")
-def test_a_relay_through_the_slices_of_one_ledger_settles_slice_by_slice(table, monkeypatch):
-    monkeypatch.setattr(folding, "SPECULATIVE_PASSES", 1)
+def test_a_hot_ledger_falls_into_its_unlinked_groups(spark, make_dataset, cell_sizes):
+    accounts = [account(key, 1, 25) for key in range(40)]
+    requests = [request(seq, 1, seq % 40, seq % 40 ^ 1, seq % 37) for seq in range(200)]
+    requests += [request(200, 1, 99, 0, 5), request(201, 1, None, 0, 0), request(202, 1, 0, 99, 1)]
+    data = make_dataset(accounts=accounts, transfers=requests)
+    expected = [(r.seq, 1, r.status, r.source_balance) for r in models.settle(data).verdicts]
+    assert_rows(screen_transfers(spark, data.path), expected)
+    assert sorted(cell_sizes[settlement]) == [10] * 19 + [11]
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_relay_through_the_slices_of_one_ledger_is_folded_once(table, cell_sizes):
     verdicts = settlement.screen_transfers(*relay(table, 150, "1000.00", ledger_of=lambda n: 1))
     assert_rows(verdicts.groupBy("status", "source_balance").count(), [("ok", 1_000, 150)])
+    assert sum(cell_sizes[settlement]) == 150 and max(cell_sizes[settlement]) <= 50
+
+
+def test_unrelated_conflicts_between_batches_are_folded_apart(table, cell_sizes):
+    requests = table("seq bigint, batch_id bigint, id bigint", [(n, n, n // 2) for n in range(40)])
+    screened = screen_ordered_inserts(table("id bigint", []), requests, ["id"])
+    expected = [(n, "duplicate" if n % 2 else "inserted") for n in range(40)]
+    assert_rows(screened.select("seq", "status"), expected)
+    assert cell_sizes[ordered_inserts] == [2] * 20
 
 
 @pytest.mark.usefixtures("tiny_slices")
