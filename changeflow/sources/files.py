@@ -32,6 +32,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

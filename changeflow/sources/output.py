@@ -10,30 +10,42 @@ and nothing on disk is ever overwritten or deleted. One job writes to an output
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType, VarcharType
 
 from changeflow.sources.files import Location
 from changeflow.sources.scratch import scratch_path
+from changeflow.sources.versions import DELETED, VERSION, live_rows, newest_versions
 
 CONCURRENT_WRITES = 8
 FOLDERS_PER_MERGE = 16
 
+_WIDTH = "width"
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest's entry for one table."""
+    """A manifest's entry for one table. Only those that `Release.upsert` keeps have a `key`."""
 
     schema: dict
     file_format: str
     folders: list[str]
     additions: int = 0
+    key: list[str] | None = None
+
+    @property
+    def widths(self) -> dict[str, int]:
+        """The text columns that were declared with a width, in code points."""
+        fields = StructType.fromJson(self.schema)
+        return {field.name: field.metadata[_WIDTH] for field in fields if _WIDTH in field.metadata}
 
 
 class Output:
@@ -54,7 +66,11 @@ class Output:
         """A table as last published. Later releases do not change the returned DataFrame."""
         if name not in self.tables:
             raise KeyError(f"{self.path} has no table {name!r}, only {sorted(self.tables)}")
-        return self.scan(self.tables[name])
+        table = self.tables[name]
+        rows = self.scan(table)
+        if table.key is None:
+            return rows
+        return live_rows(newest_versions(rows, table.key) if table.folders[1:] else rows)
 
     def scan(self, table: StoredTable) -> DataFrame:
         """The rows in the folders of a manifest entry."""
@@ -108,7 +124,10 @@ class Release:
         self._tables[name] = StoredTable(df.schema.toNullable().jsonValue(), file_format, [folder])
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table, creating it if need be. Stored files stay as they are."""
+        """Add rows to a table, creating it if need be. Stored files stay as they are.
+
+        Text that is too long for a column's declared width fails the release.
+        """
         table = self._tables.get(name)
         if table is None:
             self.replace(name, df)
@@ -116,6 +135,10 @@ class Release:
         columns = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
         if dict(df.dtypes) != columns:
             raise ValueError(f"{name} holds {columns}, not {dict(df.dtypes)}")
+        for column, width in table.widths.items():
+            refusal = F.raise_error(f"{name}.{column} holds at most {width} characters.")
+            checked = F.when(F.length(column) > width, refusal).otherwise(F.col(column))
+            df = df.withColumn(column, checked)
         folder = self._start_write(name, df, table.file_format)
         self._tables[name] = replace(table, folders=[*table.folders, folder])
 
@@ -138,13 +161,37 @@ class Release:
             self._tables[name] = replace(table, folders=table.folders[:kept], additions=additions)
         self.append(name, merge(df))
 
+    def upsert(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
+        """Store rows under their key, at a cost that follows their number and not the table's size.
+
+        Rows may have a `_version`, by default this release's, and a flag `_deleted`. `Output.read`
+        shows each key's newest version. The first call gives the base, with one row per key. Later
+        versions are folded into it once they take as much room as it does.
+        """
+        defaults = {VERSION: F.lit(self.previous.version + 1).cast("bigint"), DELETED: F.lit(False)}
+        df = df.withColumns({c: value for c, value in defaults.items() if c not in df.columns})
+        table, merge = self._tables.get(name), partial(newest_versions, key=key)
+        if table is None:
+            self.replace(name, df.sortWithinPartitions(*key))
+        elif self._size(table.folders[1:]) >= self._size(table.folders[:1]):
+            self.replace(name, merge(self._written(name, table).unionByName(df)))
+        else:
+            self.accumulate(name, df, merge)
+        self._tables[name] = replace(self._tables[name], key=list(key))
+
     def add_column(self, name: str, column: str, data_type: DataType) -> None:
-        """Widen a table without touching its files. Rows stored so far read null."""
+        """Widen a table without touching its files. Rows stored so far read null.
+
+        The width of a `VarcharType` stays with the table and binds every later append.
+        """
         schema = StructType.fromJson(self._tables[name].schema)
         if column in schema.names:
             raise ValueError(f"{name} already has a column {column!r}")
-        widened = schema.add(column, data_type).jsonValue()
-        self._tables[name] = replace(self._tables[name], schema=widened)
+        if isinstance(data_type, VarcharType):
+            schema.add(column, StringType(), metadata={_WIDTH: data_type.length})
+        else:
+            schema.add(column, data_type)
+        self._tables[name] = replace(self._tables[name], schema=schema.jsonValue())
 
     def read(self, name: str) -> DataFrame:
         """A table as this release will publish it, so that other tables can be derived from it."""
@@ -162,6 +209,10 @@ class Release:
                 write.result()
         return self.previous.scan(table)
 
+    def _size(self, folders: Sequence[str]) -> int:
+        output = Location(self.previous.spark, self.previous.path)
+        return sum((output / folder).size() for folder in folders)
+
     def _start_write(self, name: str, df: DataFrame, file_format: str) -> str:
         folder = f"{name}/{self.previous.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         save = inheritable_thread_target(df.sparkSession)(df.write.format(file_format).save)

@@ -4,7 +4,10 @@ Snapshots have a unique, non-null first column. Logs start with `seq`, which giv
 order; rows may arrive late or more than once, and rows with equal `seq` are copies.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.sources.output import Output
@@ -65,12 +68,31 @@ def scan_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which spares Spark a pass over the files.
 
     To build on earlier jobs, list their outputs before the input folder, separated by commas. The
-    table is taken from the first of them that has published one of this name.
+    table is taken from the first of them that has published one of this name, and must have all
+    declared columns.
     """
     for folder in str(input_dir).split(",")[:-1]:
         earlier = Output(spark, folder)
         if not earlier.version:
             raise FileNotFoundError(f"Nothing has been published in {folder}.")
         if name in earlier:
-            return earlier.read(name).to(StructType.fromDDL(SCHEMAS[name]))
+            table, declared = earlier.read(name), StructType.fromDDL(SCHEMAS[name])
+            if missing := sorted(set(_paths(declared)) - set(_paths(table.schema))):
+                raise ValueError(f"The table {name} in {folder} lacks {', '.join(missing)}.")
+            return table.to(declared)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
+
+
+def file_stamp(table: DataFrame) -> DataFrame:
+    """One row that changes whenever a file of a scanned table is added, removed or rewritten."""
+    facts = "file_name", "file_size", "file_modification_time"
+    files = table.select(*(f"_metadata.{fact}" for fact in facts))
+    return files.distinct().agg(F.bit_xor(F.xxhash64(*files.columns)).alias("stamp"))
+
+
+def _paths(schema: StructType) -> Iterator[str]:
+    """The names of all columns and nested fields."""
+    for field in schema:
+        yield field.name
+        if isinstance(field.dataType, StructType):
+            yield from (f"{field.name}.{path}" for path in _paths(field.dataType))

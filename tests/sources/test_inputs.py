@@ -35,3 +35,13 @@ def test_earlier_outputs_take_precedence_over_the_input_folder(spark, table, mes
 def test_a_mistyped_earlier_output_is_not_passed_over(spark, messy, tmp_path):
     with pytest.raises(FileNotFoundError):
         scan_table(spark, f"{tmp_path},{messy.path}", "departments")
+
+
+@pytest.mark.parametrize(
+    ("ddl", "missing"),
+    [("value string", "_id"), (SCHEMAS["students"].replace("math", "art"), "scores.math")],
+)
+def test_an_earlier_table_must_have_every_declared_column(spark, table, tmp_path, ddl, missing):
+    Output(spark, tmp_path).publish(students=table(ddl, []))
+    with pytest.raises(ValueError, match=f"lacks {missing}"):
+        scan_table(spark, f"{tmp_path},input", "students")

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from changeflow.sources.output import Output
-from changeflow.sources.scratch import materialize, scratch_scope, shared_folder
+from changeflow.sources.scratch import (
+    SHARED_MOUNT_SETTING,
+    ScratchTable,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support.datasets import assert_rows
 
 
@@ -67,6 +73,20 @@ def test_an_accumulated_table_keeps_few_folders_and_all_its_rows(spark, tmp_path
     assert_rows(output.read("numbers"), [(number,) for number in range(10)])
 
 
+def test_a_keyed_table_shows_its_newest_rows_and_folds_them_into_its_base(spark, table, tmp_path):
+    expected, folders = {}, []
+    for step in range(8):
+        rows = [(key, 0, False) for key in range(400)] if step == 0 else [(1, step, False)]
+        rows.append((1_000, 0, False) if step == 0 else (step + 1, None, True))
+        expected |= {key: value for key, value, _ in rows}
+        with Output(spark, tmp_path).release() as release:
+            release.upsert("t", table("id int, n int, _deleted boolean", rows).coalesce(1), ["id"])
+        output = Output(spark, tmp_path)
+        assert_rows(output.read("t"), [row for row in expected.items() if row[1] is not None])
+        folders.append(len(output.tables["t"].folders))
+    assert folders[:3] == [1, 2, 3] and 1 in folders[3:]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     slower = Output(spark, tmp_path)
     Output(spark, tmp_path).publish(numbers=spark.range(1))
@@ -92,3 +112,23 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_file_path_on_a_cluster_is_questioned_unless_declared_shared(recwarn):
+    conf = {"spark.checkpoint.dir": "file:///mnt/scratch", SHARED_MOUNT_SETTING: "true"}
+    session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn"))
+    assert shared_folder(session) == "file:///mnt/scratch" and not recwarn
+    del conf[SHARED_MOUNT_SETTING]
+    with pytest.warns(UserWarning, match="mounted on every machine"):
+        shared_folder(session)
+
+
+def test_a_loop_s_table_frees_each_pass_that_it_replaces(spark):
+    def is_stored(files):
+        return all(Path(urlparse(file).path).exists() for file in files)
+
+    with ScratchTable(spark) as latest:
+        first = latest.replace(spark.range(3))
+        second = latest.replace(first.where("id > 0"))
+        assert second.count() == 2 and not is_stored(first.inputFiles())
+    assert not is_stored(second.inputFiles())
