@@ -10,14 +10,30 @@ from changeflow.operators.joins import attach
 
 
 def build_text_index(documents: DataFrame, fields: Sequence[str], key: str = "_id") -> DataFrame:
-    """The postings `(term, key, tf)`: how often each document's fields yield each term."""
-    occurrences = documents.select(F.explode(_terms_of(fields)).alias("term"), key)
-    return occurrences.groupBy("term", key).agg(F.count("*").alias("tf"))
+    """The postings `(term, key, tf)`: how often each document's fields yield each term.
+
+    Terms are counted within their row, as the lengths of runs in the sorted list.
+    """
+    words, ends = F.col("_terms"), F.col("_run_ends")
+
+    def run_end(term: Column, index: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get(words, index + 1)), index)
+
+    def posting(end: Column, run: Column) -> Column:
+        length = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
+        return F.struct(words[end].alias("term"), length.cast("bigint").alias("tf"))
+
+    return (
+        documents.select(key, F.sort_array(_terms_of(fields)).alias("_terms"))
+        .withColumn("_run_ends", F.array_compact(F.transform(words, run_end)))
+        .select(key, F.inline(F.transform(ends, posting)))
+        .select("term", key, "tf")
+    )
 
 
 def cluster_by_term(index: DataFrame, key: str = "_id") -> DataFrame:
-    """Order postings for storage, so that a search skips the row groups of other terms."""
-    return index.sortWithinPartitions("term", key)
+    """Lay postings out by term, so that a search skips the files and row groups of other terms."""
+    return index.repartitionByRange("term", key).sortWithinPartitions("term", key)
 
 
 def search_index(documents: DataFrame, index: DataFrame, text: str, key: str = "_id") -> DataFrame:

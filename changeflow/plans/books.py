@@ -8,8 +8,8 @@ from changeflow.functions.terms import terms
 from changeflow.operators import documents, mutations, ordering, search
 from changeflow.operators.classifier import TextClassifier
 from changeflow.operators.joins import stack
-from changeflow.sources.output import Output
-from changeflow.sources.tables import scan_table
+from changeflow.sources.output import Output, Release
+from changeflow.sources.tables import file_stamp, scan_table
 
 INDEXED_FIELDS = ["title", "author"]
 HELD_OUT_EVERY = 5
@@ -56,8 +56,8 @@ def book_catalog_job(
         books, modified = _reclassify_and_withdraw(books)
         release.replace("books", books)
         release.replace("modified", modified)
-        release.replace("text_index", _text_index(books))
         release.replace("genres", genre_counts(spark, input_dir))
+        _write_index(release, release.read("books"))
     return release.read("books")
 
 
@@ -138,16 +138,26 @@ def regex_filters(spark: SparkSession, input_dir: str) -> DataFrame:
     return documents.run_filters(_books(spark, input_dir).select("_id", "title", "author"), filters)
 
 
-def _text_index(books: DataFrame) -> DataFrame:
-    return search.cluster_by_term(search.build_text_index(books, INDEXED_FIELDS))
+def _write_index(release: Release, books: DataFrame) -> None:
+    """Write the index of stored books, and in `text_index_source` the stamp of their files."""
+    postings = search.build_text_index(books, INDEXED_FIELDS)
+    release.replace("text_index", search.cluster_by_term(postings))
+    release.replace("text_index_source", file_stamp(books))
+
+
+def _has_index_of(books: DataFrame, output: Output) -> bool:
+    if "text_index_source" not in output:
+        return False
+    return output.read("text_index_source").first() == file_stamp(books).first()
 
 
 def build_text_index(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the `text_index` over titles and authors, for `text_search` to read."""
-    index = _text_index(_books(spark, input_dir))
-    return Output(spark, output_dir).publish(text_index=index).read("text_index")
+    with Output(spark, output_dir).release() as release:
+        _write_index(release, _books(spark, input_dir))
+    return release.read("text_index")
 
 
 def text_search(
@@ -155,22 +165,28 @@ def text_search(
 ) -> DataFrame:
     """Find the books whose title or author holds any word of `text` as a whole word.
 
-    Uses the index published in `index_dir`, if one is given, and scans the catalog otherwise.
+    Uses the index published in `index_dir`, if one is given, and scans the catalog otherwise. An
+    index that was built from other files than the catalog's present ones is refused.
     """
     books = _books(spark, input_dir).select("_id", *INDEXED_FIELDS)
     if index_dir is None:
         return search.search_scan(books, INDEXED_FIELDS, text)
-    return search.search_index(books, Output(spark, index_dir).read("text_index"), text)
+    output = Output(spark, index_dir)
+    if not _has_index_of(books, output):
+        raise ValueError(f"{index_dir} has no index of this catalog. Run build_text_index again.")
+    return search.search_index(books, output.read("text_index"), text)
 
 
 def index_and_search(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, text: str = "Road"
 ) -> DataFrame:
-    """Search through the `text_index` in the output, building it first if it is not there yet."""
+    """Search through the `text_index` in the output, building it if it is missing or outdated."""
+    books = _books(spark, input_dir).select("_id", *INDEXED_FIELDS)
     output = Output(spark, output_dir)
-    if "text_index" not in output:
-        build_text_index(spark, input_dir, output.path)
-    return text_search(spark, input_dir, text=text, index_dir=output.path)
+    if not _has_index_of(books, output):
+        with output.release() as release:
+            _write_index(release, books)
+    return search.search_index(books, output.read("text_index"), text)
 
 
 def text_search_many(spark: SparkSession, input_dir: str, *, hits: int = 5) -> DataFrame:
