@@ -24,6 +24,8 @@ from changeflow.sources.scratch import materialize
 
 INSERT, UPDATE, DELETE = "Insert", "Update", "Delete"
 
+Scope = Literal["statement", "row"]
+
 # The wording of the audit messages. The user name or the row count follows directly.
 OPERATION_MESSAGES = {INSERT: "Inserted by ", UPDATE: "Updated by ", DELETE: "Deleted by "}
 INSERT_GREETING = "You Just Inserted a Row Mr."
@@ -81,27 +83,31 @@ def archive_deleted(feed: DataFrame, key: str, fields: Sequence[str]) -> DataFra
     )
 
 
-def guard_changes(
-    feed: DataFrame, violation: Violation, scope: Literal["statement", "row"] = "statement"
-) -> tuple[DataFrame, DataFrame]:
-    """Split a feed into the accepted and the rejected changes; both are feeds again.
+def check_changes(feed: DataFrame, violation: Violation, scope: Scope = "statement") -> DataFrame:
+    """Add to each change whether it `offends`, and if it is rejected `error_code` and `message`.
 
-    One offending row rejects its whole statement, unless `scope` is `row`. Each rejected change
-    tells whether it `offends` itself, and has the violation's `error_code` and `message`.
+    One offending row rejects its whole statement, unless `scope` is `row`.
     """
     if scope == "row":
-        accepted, rejected = feed.where(fails(violation.condition)), feed.where(violation.condition)
+        checked = feed.withColumn("_rejected", violation.condition)
     elif scope == "statement":
         refused = materialize(feed.where(violation.condition).select("stmt_id").distinct())
-        accepted = attach(feed, refused, ["stmt_id"], "left_anti")
-        rejected = attach(feed, refused, ["stmt_id"], "left_semi")
+        checked = attach(feed, refused.withColumn("_rejected", F.lit(True)), ["stmt_id"])
     else:
         raise ValueError(f"scope must be 'statement' or 'row', not {scope!r}")
-    return accepted, rejected.withColumns({
+    return checked.withColumns({
         "offends": holds(violation.condition),
-        "error_code": F.lit(violation.code),
-        "message": F.lit(violation.message),
-    })
+        "error_code": F.when(F.col("_rejected"), violation.code),
+        "message": F.when(F.col("_rejected"), violation.message),
+    }).drop("_rejected")
+
+
+def guard_changes(
+    feed: DataFrame, violation: Violation, scope: Scope = "statement"
+) -> tuple[DataFrame, DataFrame]:
+    """Check a feed once and split it into the accepted and the rejected changes; both are feeds."""
+    checked, is_rejected = materialize(check_changes(feed, violation, scope)), present("error_code")
+    return checked.where(~is_rejected).select(*feed.columns), checked.where(is_rejected)
 
 
 def statement_row_counts(feed: DataFrame) -> DataFrame:

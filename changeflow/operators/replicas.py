@@ -13,20 +13,29 @@ from pyspark.sql import functions as F
 from changeflow.functions.predicates import holds
 from changeflow.operators.feeds import DELETE, INSERT, UPDATE
 from changeflow.operators.joins import stack
+from changeflow.operators.ordering import number_rows
 from changeflow.operators.timeline import Timeline, nearest, total
+from changeflow.sources.scratch import materialize
 
 
-def capture_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """The net changes between two snapshots: `op`, the keys and the images of a feed."""
+def capture_changes(
+    before: DataFrame, after: DataFrame, key: str, actor: Column, ts: Column, first_seq: int = 1
+) -> DataFrame:
+    """The net changes between two snapshots as a feed, made by `actor` at the time `ts`.
+
+    Changes are numbered from `first_seq` in the order of their keys, and each is its own statement.
+    """
     image = F.struct(*_fields(before, key))
     old = before.select(F.col(key).alias("old_id"), image.alias("old_row"))
     new = after.select(F.col(key).alias("new_id"), image.alias("new_row"))
+    pairs = old.join(new, F.col("old_id") == F.col("new_id"), "full")
+    # Stored first, or the sampling for the numbering would compare the snapshots a second time.
+    changes = materialize(pairs.where(~F.col("old_row").eqNullSafe(F.col("new_row"))))
+    seq = F.col("position") + (first_seq - 1)
     op = F.when(F.isnull("old_id"), INSERT).when(F.isnull("new_id"), DELETE).otherwise(UPDATE)
-    return (
-        old.join(new, F.col("old_id") == F.col("new_id"), "full")
-        .where(~F.col("old_row").eqNullSafe(F.col("new_row")))
-        .select(op.alias("op"), "old_id", "new_id", "old_row", "new_row")
-    )
+    details = {"seq": seq, "stmt_id": seq, "ts": ts, "actor": actor, "op": op}
+    numbered = number_rows(changes, [F.coalesce("old_id", "new_id")]).withColumns(details)
+    return numbered.select(*details, "old_id", "new_id", "old_row", "new_row")
 
 
 def sync_replica(replica: DataFrame, feed: DataFrame, key: str) -> DataFrame:

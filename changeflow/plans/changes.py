@@ -1,6 +1,6 @@
 """Jobs on the change feed of the employees table: auditing, guarding and replicating it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -88,29 +88,80 @@ def employee_change_job(
     return output.read("employees")
 
 
-def publish_captured_changes(
-    before: DataFrame, after: DataFrame, output_dir: str | None = None
+def captured_feed(
+    before: DataFrame,
+    after: DataFrame,
+    user: str | None = None,
+    time: str | None = None,
+    first_seq: int = 1,
 ) -> DataFrame:
-    """Publish the net `changes` between two employees snapshots, with whole images.
+    """The feed between two employees snapshots, by default as made by the current user just now."""
+    actor = F.current_user() if user is None else F.lit(user)
+    ts = F.localtimestamp() if time is None else wall_clock(time)
+    return replicas.capture_changes(before, after, KEY, actor, ts, first_seq)
 
-    Returns a digest of them: the key, the operation, and name, salary and department on each side.
+
+def publish_captured_changes(feed: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Publish a captured feed as `employee_changes`, which any job on that table can read.
+
+    Returns a digest of it: the key, the operation, and name, salary and department on each side.
+    """
+    output = Output(feed.sparkSession, output_dir).publish(employee_changes=feed)
+    values = _both_sides("last_name", "salary", "department_id")
+    return output.read("employee_changes").select(_changed_key(), "op", *values)
+
+
+def audit_captured_changes(
+    before: DataFrame, feed: DataFrame, output_dir: str | None = None
+) -> DataFrame:
+    """Take a captured feed through the salary cap, the audit and the backup.
+
+    Publishes the feed as `employee_changes`, its refused changes as `quarantine`, and from the
+    others `audit` and `backup`. Returns each change with its verdict and the salary in the backup.
     """
-    changes = replicas.capture_changes(before, after, KEY)
-    output = Output(before.sparkSession, output_dir).publish(changes=changes)
-    values = [
-        F.col(f"{side}_row")[field].alias(f"{side}_{field}")
-        for field in ("last_name", "salary", "department_id")
-        for side in ("old", "new")
-    ]
-    return output.read("changes").select(F.coalesce("old_id", "new_id").alias(KEY), "op", *values)
+    with Output(feed.sparkSession, output_dir).release() as release:
+        release.replace("employee_changes", feed)
+        feed = release.read("employee_changes")
+        checked = feeds.check_changes(feed, policy.salary_over_cap(), scope="row")
+        accepted = checked.where(F.isnull("error_code"))
+        release.replace("quarantine", checked.where(F.isnotnull("error_code")))
+        release.replace("audit", name_audit(accepted))
+        release.replace("backup", replicas.sync_replica(before, accepted, KEY).drop("last_seq"))
+    backup = release.read("backup").select(KEY, F.col("salary").alias("backup_salary"))
+    details = "seq", "stmt_id", "ts", "actor", "op", *_both_sides("salary"), "error_code"
+    return checked.select(_changed_key(), *details).join(backup, KEY, "left")
+
+
+def _changed_key() -> Column:
+    return F.coalesce("old_id", "new_id").alias(KEY)
+
+
+def _both_sides(*fields: str) -> list[Column]:
+    sides = "old", "new"
+    return [F.col(f"{side}_row")[name].alias(f"{side}_{name}") for name in fields for side in sides]
 
 
 def compare_snapshots(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, later_dir: str
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    later_dir: str,
+    user: str | None = None,
+    time: str | None = None,
+    first_seq: int = 1,
+    audit: bool = False,
 ) -> DataFrame:
-    """Derive a change feed by comparing the employees table with a later copy in `later_dir`."""
+    """Derive a change feed by comparing the employees table with a later copy in `later_dir`.
+
+    Publishes it as `employee_changes`, numbered from `first_seq` and made by `user` at `time`. With
+    `audit`, it also goes through the salary cap into `quarantine`, `audit` and `backup`.
+    """
     before, after = (scan_table(spark, folder, "employees") for folder in (input_dir, later_dir))
-    return publish_captured_changes(before, after, output_dir)
+    feed = captured_feed(before, after, user, time, first_seq)
+    if audit:
+        return audit_captured_changes(before, feed, output_dir)
+    return publish_captured_changes(feed, output_dir)
 
 
 def sync_replica(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,7 +193,9 @@ def guard_changes(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Returns for every change whether it `offends` itself and whether its statement is `rejected`.
     """
-    accepted, rejected = feeds.guard_changes(_feed(spark, input_dir), policy.salary_over_cap())
+    feed, is_rejected = _feed(spark, input_dir), F.isnotnull("error_code")
+    checked = feeds.check_changes(feed, policy.salary_over_cap())
+    accepted, rejected = checked.where(~is_rejected)[feed.columns], checked.where(is_rejected)
     output = Output(spark, output_dir).publish(accepted=once(accepted), rejected=once(rejected))
     return verdicts(stack([output.read("accepted"), output.read("rejected")]))
 

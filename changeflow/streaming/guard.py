@@ -6,7 +6,7 @@ therefore checks the statements it touches again, whole, and publishes the verdi
 
 from pyspark.sql import DataFrame
 
-from changeflow.operators.feeds import guard_changes
+from changeflow.operators.feeds import check_changes
 from changeflow.operators.joins import stack
 from changeflow.operators.logs import once
 from changeflow.operators.refusals import Violation
@@ -18,5 +18,5 @@ def guard_statements(batch: DataFrame, release: Release, violation: Violation) -
     """Keep the changelog `checked_changes`, in which the rejected changes have an `error_code`."""
     reopened = reopen(release.previous, "checked_changes", batch, key="stmt_id", position="stmt_id")
     changes = batch if reopened is None else stack([batch, reopened.select(*batch.columns)])
-    checked = once(stack(guard_changes(changes, violation)))
+    checked = once(check_changes(changes, violation))
     release.accumulate("checked_changes", revisions(reopened, checked))

@@ -27,8 +27,9 @@ def synced(snapshot, feed):
 
 def test_a_captured_feed_leads_from_one_snapshot_to_the_other_without_drift(before, feed):
     after = synced(before, feed)
-    captured = replicas.capture_changes(before, after, KEY)
-    captured = captured.withColumn("seq", F.coalesce("old_id", "new_id"))
+    captured = replicas.capture_changes(before, after, KEY, F.lit("ANA"), F.localtimestamp(), 50)
+    assert captured.dtypes == feed.dtypes
+    assert_rows(captured.select("seq"), [(50 + n,) for n in range(captured.count())])
     assert_rows(synced(before, captured), after)
     assert_rows(replicas.find_drift(before, captured, KEY), [])
 

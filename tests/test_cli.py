@@ -46,7 +46,7 @@ def test_two_snapshots_are_compared(spark, messy, make_dataset, tmp_path):
     folders = ["--input", messy.path, "--later-dir", later.path, "--output", str(tmp_path)]
     cli.main(["compare_snapshots", *folders])
     assert_rows(
-        Output(spark, tmp_path).read("changes").select("op", "old_id", "new_id"),
+        Output(spark, tmp_path).read("employee_changes").select("op", "old_id", "new_id"),
         [
             ("Delete", gone["employee_id"], None),
             ("Update", edited["employee_id"], edited["employee_id"]),
