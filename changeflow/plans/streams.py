@@ -48,12 +48,12 @@ def stream_audit(
 def stream_replica(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep a backup of the employees in step with their feed, despite late and repeated changes."""
+    """Keep a `backup` of the employees in step with their feed, despite late and repeated rows."""
     output = Output(spark, output_dir)
-    replica.seed_replica(output, scan_table(spark, input_dir, "employees"))
+    replica.seed_replica(output, scan_table(spark, input_dir, "employees"), changes.KEY)
     step = partial(replica.merge_changes, key=changes.KEY)
     follow_log(input_dir, "employee_changes", step, output, every)
-    return replica.read_replica(output, changes.KEY)
+    return output.read("backup")
 
 
 def stream_guarded_changes(
@@ -104,10 +104,10 @@ def _failed_logins(log: DataFrame) -> DataFrame:
 def stream_failed_login_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep hourly counts of failed logins per user. Late rows count in their own hour."""
+    """Keep `hourly_counts` of failed logins per user. Late rows count in their own hour."""
     output = Output(spark, output_dir)
     follow_log(input_dir, "ops_log", appends.count_by_hour, output, every, prepare=_failed_logins)
-    return appends.read_hourly_counts(output)
+    return output.read("hourly_counts")
 
 
 def stream_sessions(
@@ -134,7 +134,7 @@ def stream_committed_changes(
 def stream_transfer_settlement(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Settle transfer requests continuously, keeping `verdicts` and balances in step."""
+    """Settle transfer requests continuously, keeping `verdicts` and `balances` in step."""
     output = Output(spark, output_dir)
     settlement.open_accounts(output, scan_table(spark, input_dir, "accounts"))
     follow_log(input_dir, "transfers", settlement.settle_transfers, output, every)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.times import hour_start
+from changeflow.operators.joins import attach
 from changeflow.operators.logs import once
 from changeflow.sources.output import Output, Release
+from changeflow.sources.scratch import materialize
 
 
 def append_new_rows(
@@ -31,21 +33,21 @@ def unseen(rows: DataFrame, output: Output, name: str) -> DataFrame:
 
 
 def count_by_hour(batch: DataFrame, release: Release) -> None:
-    """Add the batch's new `(seq, ts, actor)` events to the counts per clock hour and user."""
-    events = unseen(once(batch), release.previous, "counted_events")
+    """Add the batch's new `(seq, ts, actor)` events to the `hourly_counts` per hour and user."""
+    output, key = release.previous, ["hour_start", "username"]
+    events = materialize(unseen(once(batch), output, "counted_events"))
     counts = events.select(
         hour_start(F.col("ts")).alias("hour_start"),
         F.col("actor").alias("username"),
         F.lit(1).alias("attempts"),
         F.col("ts").alias("last_attempt"),
     )
+    if "hourly_counts" in output:
+        earliest = counts.agg(F.min("hour_start")).scalar()
+        recent = output.read("hourly_counts").where(F.col("hour_start") >= earliest)
+        counts = counts.unionByName(attach(recent, counts.select(*key), key, "left_semi"))
     release.accumulate("counted_events", events)
-    release.accumulate("hourly_counts", counts, _merge_counts)
-
-
-def read_hourly_counts(output: Output) -> DataFrame:
-    """The counts that `count_by_hour` has published, summed over its batches."""
-    return _merge_counts(output.read("hourly_counts"))
+    release.upsert("hourly_counts", _merge_counts(counts), key)
 
 
 def _merge_counts(counts: DataFrame) -> DataFrame:

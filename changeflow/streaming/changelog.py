@@ -5,7 +5,7 @@ the old row again with `weight` -1 and the new one with +1. Consumers can follow
 corrections or net it into the current table. Filters on the netted table reach the file scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from changeflow.sources.output import Output
 from changeflow.sources.scratch import materialize
 
 WEIGHT = "weight"
+# Up to this many keys are pushed into a scan one by one; more are pushed as their range.
+MAX_LISTED_KEYS = 200
 
 
 def added(rows: DataFrame) -> DataFrame:
@@ -41,6 +43,24 @@ def current(changelog: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return net(changelog.select(*columns, WEIGHT) if columns else changelog).drop(WEIGHT)
 
 
+def touched(state: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table with a key of the batch. Keys are not null.
+
+    If the table is sorted by that key, the pages of other keys are skipped by their statistics.
+    """
+    keys = batch.select(key).distinct()
+    listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return state.where(F.col(key).isin(listed))
+    in_range = F.col(key).between(*(batch.agg(end(key)).scalar() for end in (F.min, F.max)))
+    return attach(state.where(in_range), keys, [key], "left_semi")
+
+
+def netted_by(key: str) -> Callable[[DataFrame], DataFrame]:
+    """How to merge a changelog that serves as state, so that `touched` can skip most of it."""
+    return lambda changelog: net(changelog).sortWithinPartitions(key)
+
+
 def reopen(
     output: Output, name: str, batch: DataFrame, key: str, position: str, horizon: str | None = None
 ) -> DataFrame | None:

@@ -3,7 +3,7 @@
 Every stored event has a *horizon*: the last position in its key's order at which a newly arrived
 event could still change it or need it. A logon's horizon, for example, is its logoff. Events that
 have no horizon yet are *pending*. A batch reopens the stored events whose horizon it reaches back
-to, resolves them again with its own and the pending ones, and publishes the difference.
+to, resolves them again with its own and its keys' pending ones, and publishes the difference.
 """
 
 from collections.abc import Callable
@@ -21,7 +21,7 @@ from changeflow.operators.transactions import is_mode_switch, outcome_columns, s
 from changeflow.sources.output import Output, Release
 from changeflow.sources.scratch import materialize
 from changeflow.streaming.appends import unseen
-from changeflow.streaming.changelog import reopen, revisions
+from changeflow.streaming.changelog import current, netted_by, reopen, revisions, touched
 
 HORIZON = "horizon"
 
@@ -36,20 +36,22 @@ def _resolve_in_order(
     resolve: Transform,
     **results: Transform,
 ) -> None:
-    """Keep `settled_events`, `pending_events` and a changelog per result up to date.
+    """Keep the changelogs `settled_events`, `pending_events` and one per result up to date.
 
     `resolve` merges copies and adds each event's outcome and horizon. Each of `results` derives
     its rows from settled events.
     """
     events = batch = materialize(batch)
     reopened = reopen(release.previous, "settled_events", batch, key, position, HORIZON)
+    pending = None
     if reopened is not None:
-        events = stack([batch, reopened, release.previous.read("pending_events")])
+        pending = materialize(current(touched(release.previous.read("pending_events"), batch, key)))
+        events = stack([batch, reopened, pending])
     resolved = materialize(resolve(events.select(*batch.columns)))
 
-    settled = resolved.where(present(HORIZON))
+    settled, still_pending = resolved.where(present(HORIZON)), resolved.where(F.isnull(HORIZON))
     release.accumulate("settled_events", revisions(reopened, settled))
-    release.replace("pending_events", resolved.where(F.isnull(HORIZON)))
+    release.accumulate("pending_events", revisions(pending, still_pending), netted_by(key))
     for name, derive in results.items():
         before = None if reopened is None else derive(reopened)
         release.accumulate(name, revisions(before, derive(settled)))

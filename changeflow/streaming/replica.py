@@ -1,31 +1,28 @@
 """Keeping a keyed backup in step with a change stream.
 
-The backup is its starting snapshot plus each key's latest action. Removals stay as actions with
-their `seq`, so a late change can neither overwrite a newer one nor revive a deleted key.
+Each row of the backup carries the `seq` that stored it as its version. Removals are versions too,
+so a late change can neither overwrite a newer one nor revive a deleted key.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changeflow.operators.replicas import apply_actions, key_actions, latest_actions
+from changeflow.operators.replicas import key_actions
 from changeflow.sources.output import Output, Release
+from changeflow.sources.versions import DELETED, VERSION
 
-
-def seed_replica(output: Output, snapshot: DataFrame) -> None:
-    """Store the starting snapshot, unless an earlier run already did."""
-    if "replica_base" not in output:
-        output.publish(replica_base=snapshot)
+_BEFORE_ANY_SEQ = -(2**63)
 
 
-def merge_changes(batch: DataFrame, release: Release, key: str) -> None:
-    """Store the batch's latest action on each key."""
-    fields = batch.schema["new_row"].dataType.names
-    actions = key_actions(batch, key, fields).select(key, "seq", "row")
-    release.accumulate("replica_actions", actions, partial(latest_actions, key=key))
+def seed_replica(output: Output, snapshot: DataFrame, key: str) -> None:
+    """Start the table `backup` from a snapshot, unless an earlier run already did."""
+    if "backup" not in output:
+        with output.release() as release:
+            release.upsert("backup", snapshot.withColumn(VERSION, F.lit(_BEFORE_ANY_SEQ)), [key])
 
 
-def read_replica(output: Output, key: str) -> DataFrame:
-    """The backup after all changes so far."""
-    replica = apply_actions(output.read("replica_base"), output.read("replica_actions"), key)
-    return replica.drop("last_seq")
+def merge_changes(batch: DataFrame, release: Release, key: str) -> None:
+    """Merge the batch's latest action on each key into `backup`."""
+    actions = key_actions(batch, key, batch.schema["new_row"].dataType.names)
+    version, deleted = F.col("seq").alias(VERSION), F.isnull("row").alias(DELETED)
+    release.upsert("backup", actions.select(key, "row.*", version, deleted), [key])

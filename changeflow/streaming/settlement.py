@@ -8,45 +8,38 @@ changed verdicts together with their effect on the balances.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.numbers import MONEY, money_total
-from changeflow.operators.joins import attach, stack
+from changeflow.functions.numbers import MONEY
+from changeflow.operators.joins import stack
 from changeflow.operators.postings import accepted, legs
 from changeflow.operators.settlement import screen_transfers
 from changeflow.sources.output import Output, Release
 from changeflow.sources.scratch import materialize
-from changeflow.streaming.changelog import WEIGHT, reopen, revisions, withdrawn
+from changeflow.streaming.changelog import WEIGHT, reopen, revisions, touched, withdrawn
 
-ACCOUNT = ["acc_id", "ledger_id"]
+ACCOUNT = ["ledger_id", "acc_id"]
 
 
 def open_accounts(output: Output, accounts: DataFrame) -> None:
-    """Store the opening balances, unless an earlier run already did."""
-    if "opening_balances" not in output:
-        output.publish(opening_balances=accounts)
+    """Start the table `balances` from the accounts, unless an earlier run already did."""
+    if "balances" not in output:
+        with output.release() as release:
+            release.upsert("balances", accounts, ACCOUNT)
 
 
 def settle_transfers(batch: DataFrame, release: Release) -> None:
-    """Keep the changelog `verdicts` and each account's net `movements`."""
-    output, ledgers = release.previous, batch.select("ledger_id").distinct()
-
-    def of_touched_ledgers(name: str) -> DataFrame:
-        return attach(output.read(name), ledgers, ["ledger_id"], "left_semi")
-
-    accounts, requests = of_touched_ledgers("opening_balances"), batch
-    reopened = reopen(output, "verdicts", batch, key="ledger_id", position="seq")
+    """Keep the changelog `verdicts`, and store the `balances` that it changes."""
+    accounts = materialize(touched(release.previous.read("balances"), batch, "ledger_id"))
+    rewound, requests = accounts, batch
+    reopened = reopen(release.previous, "verdicts", batch, key="ledger_id", position="seq")
     if reopened is not None:
-        rewound = stack([of_touched_ledgers("movements"), _movements(withdrawn(reopened))])
-        accounts, requests = materialize(_moved(accounts, rewound)), stack([batch, reopened])
+        rewound = _moved(accounts, _movements(withdrawn(reopened)))
+        requests = stack([batch, reopened])
 
-    verdicts = materialize(screen_transfers(accounts, requests).select(*batch.columns, "status"))
+    verdicts = materialize(screen_transfers(rewound, requests).select(*batch.columns, "status"))
     changes = revisions(reopened, verdicts)
+    moved = _moved(accounts, _movements(changes)).where(F.col("movement") != 0)
     release.accumulate("verdicts", changes)
-    release.accumulate("movements", _movements(changes), _net_movements)
-
-
-def read_balances(output: Output) -> DataFrame:
-    """The accounts with their balances after all requests so far."""
-    return _moved(output.read("opening_balances"), output.read("movements"))
+    release.upsert("balances", moved.select(*accounts.columns), ACCOUNT)
 
 
 def _movements(changelog: DataFrame) -> DataFrame:
@@ -54,10 +47,9 @@ def _movements(changelog: DataFrame) -> DataFrame:
     return legs(accepted(changelog)).select(*ACCOUNT, movement.alias("movement"))
 
 
-def _net_movements(movements: DataFrame) -> DataFrame:
-    return movements.groupBy(*ACCOUNT).agg(money_total(F.sum("movement")).alias("movement"))
-
-
 def _moved(accounts: DataFrame, movements: DataFrame) -> DataFrame:
-    balance = F.max("balance") + F.zeroifnull(F.sum("movement"))
-    return stack([accounts, movements]).groupBy(*ACCOUNT).agg(balance.cast(MONEY).alias("balance"))
+    """The accounts with their net `movement` and their balance after it."""
+    movement = F.zeroifnull(F.sum("movement"))
+    return stack([accounts, movements]).groupBy(*ACCOUNT).agg(
+        (F.max("balance") + movement).cast(MONEY).alias("balance"), movement.alias("movement")
+    )

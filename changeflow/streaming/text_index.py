@@ -13,7 +13,15 @@ from changeflow.operators.joins import stack
 from changeflow.operators.search import build_text_index, cluster_by_term
 from changeflow.sources.output import Output, Release
 from changeflow.sources.scratch import materialize
-from changeflow.streaming.changelog import WEIGHT, added, current, revisions, withdrawn
+from changeflow.streaming.changelog import (
+    WEIGHT,
+    added,
+    current,
+    netted_by,
+    revisions,
+    touched,
+    withdrawn,
+)
 
 
 def index_stored(output: Output, documents: DataFrame, fields: Sequence[str]) -> None:
@@ -24,18 +32,18 @@ def index_stored(output: Output, documents: DataFrame, fields: Sequence[str]) ->
     if "postings" not in output:
         indexed = documents.select("_id", F.lit(None).cast("bigint").alias("seq"), *fields)
         postings = cluster_by_term(added(build_text_index(documents, fields)))
-        output.publish(documents=added(indexed), postings=postings)
+        output.publish(documents=added(indexed).sortWithinPartitions("_id"), postings=postings)
 
 
 def index_arrivals(arrivals: DataFrame, release: Release, fields: Sequence[str]) -> None:
     """Update the changelogs `documents` and `postings` from rows of `seq`, `_id` and `fields`."""
     arrivals = materialize(_earliest(arrivals, fields))
-    rivals = current(release.previous.read("documents").join(arrivals, "_id", "left_semi"))
+    rivals = current(touched(release.previous.read("documents"), arrivals, "_id"))
     changes = materialize(revisions(rivals, _earliest(stack([arrivals, rivals]), fields)))
 
     new = added(build_text_index(changes.where(F.col(WEIGHT) > 0), fields))
     displaced = withdrawn(build_text_index(changes.where(F.col(WEIGHT) < 0), fields))
-    release.accumulate("documents", changes)
+    release.accumulate("documents", changes, netted_by("_id"))
     release.accumulate("postings", stack([new, displaced]), cluster_by_term)
 
 

@@ -4,6 +4,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,8 +13,8 @@ from pyspark.errors import StreamingQueryException
 
 from changeflow.plans import changes_sql, operations, streams
 from changeflow.sources.output import Output, Release
-from changeflow.sources.tables import SNAPSHOTS
-from changeflow.streaming import reordering, settlement
+from changeflow.sources.tables import SCHEMAS, SNAPSHOTS
+from changeflow.streaming import reordering
 from changeflow.streaming.changelog import WEIGHT
 from tests.plans.test_against_models import EXPECTED as MODELS
 from tests.plans.test_against_sql import EXPECTED as SQL
@@ -49,7 +50,7 @@ def check_corrections(output, _data):
 
 
 def check_balances(output, data):
-    balances = settlement.read_balances(output).select("acc_id", "balance")
+    balances = output.read("balances").select("acc_id", "balance")
     assert_rows(balances, models.settle(data).balances.items())
 
 
@@ -93,6 +94,7 @@ def cut_off(monkeypatch, when):
 @pytest.mark.parametrize("job", STREAMS)
 def test_late_rows_repeats_and_stops_change_nothing(spark, messy, tmp_path, monkeypatch, job):
     monkeypatch.setattr("changeflow.sources.output.FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr("changeflow.streaming.changelog.MAX_LISTED_KEYS", 2)
     name, check_other_tables = STREAMS[job]
     inputs, output = tmp_path / "in", str(tmp_path / "out")
     folder = inputs / f"{name}.parquet"
@@ -120,6 +122,27 @@ def test_late_rows_repeats_and_stops_change_nothing(spark, messy, tmp_path, monk
         check_other_tables(Output(spark, output), messy)
 
 
+def test_a_batch_neither_resolves_nor_rewrites_other_keys(spark, table, tmp_path, monkeypatch):
+    output, resolved, timeline = Output(spark, tmp_path), [], reordering.session_timeline
+
+    def record(log):
+        resolved.append({row.session_id for row in log.collect()})
+        return timeline(log)
+
+    def process(*events):
+        rows = [(*ids, datetime(2025, 3, 3), "ANA", kind, *[None] * 5) for *ids, kind in events]
+        with output.release() as release:
+            reordering.commit_changes(table(SCHEMAS["txn_log"], rows), release)
+
+    monkeypatch.setattr(reordering, "session_timeline", record)
+    process(*((session, session, "DML") for session in range(50)))
+    process((100, 7, "COMMIT"))
+    written = spark.read.parquet(f"{tmp_path}/{output.tables['pending_events'].folders[-1]}")
+    assert resolved[-1] == {7}
+    assert_rows(written.select("session_id", WEIGHT), [(7, -1)])
+    assert_rows(output.read("committed_changes").select("seq", "commit_seq"), [(7, 100)])
+
+
 def test_a_one_file_log_takes_several_batches_and_is_read_again_only_if_changed(
     spark, messy, tmp_path
 ):
