@@ -17,6 +17,7 @@ from changeflow.operators.rules import first_case
 from changeflow.operators.transactions import is_kind
 from changeflow.plans import policy
 from changeflow.sources.output import Output
+from changeflow.sources.scratch import materialize
 from changeflow.sources.tables import scan_table
 
 # A burst is this many failed logins, each at most this long after the one before.
@@ -90,14 +91,17 @@ def access_audit_job(
     `user_activity_log` (timed sessions) and `quarantine` (records of the last two whose user name
     is too long). Returns all these records as one table, with the `log_name` of each.
     """
-    log = _log(spark, input_dir)
-    timed = sessions.session_durations(log)
-    failures = once(oplog.failed_logins(log, policy.WRONG_PASSWORD))
-    attempts = log.where(oplog.is_event("LOGON") | policy.failed_login().condition)
-    attempts = once(attempts, F.col("actor").alias("username"), "event", "ts")
+    is_failure = policy.failed_login().condition
+    is_relevant = oplog.is_event("STARTUP", "LOGON", "LOGOFF") | is_failure
+    relevant = _log(spark, input_dir).where(is_relevant)
+    events = materialize(once(relevant, "ts", "actor", "event", "error_code"))
+    timed = sessions.session_durations(events)
+    failures = oplog.failed_logins(events, policy.WRONG_PASSWORD)
+    attempts = events.where(oplog.is_event("LOGON") | is_failure)
+    attempts = attempts.select("seq", F.col("actor").alias("username"), "event", "ts")
     output = Output(spark, output_dir).publish(
-        startup_audit=once(oplog.startup_audit(log)),
-        logon_audit=once(oplog.logon_audit(log, policy.AUDITED_USER)),
+        startup_audit=oplog.startup_audit(events),
+        logon_audit=oplog.logon_audit(events, policy.AUDITED_USER),
         failed_logins=conform_rows(failures, policy.USERNAME_COLUMN).fitting,
         user_activity_log=conform_rows(timed, policy.USERNAME_COLUMN).fitting,
         quarantine=conform_rows(attempts, policy.USERNAME_COLUMN).unfit,
