@@ -4,15 +4,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.functions.predicates import (
     all_of,
     any_of,
     equals,
+    fails,
     has_element,
     in_range,
     not_equal,
 )
+from changeflow.functions.times import wall_clock
 from changeflow.operators import inserts, mutations
 from changeflow.operators.documents import run_filters
 from changeflow.operators.inserts import was_inserted
@@ -22,35 +25,40 @@ from changeflow.operators.ordered_inserts import screen_ordered_inserts
 from changeflow.sources.documents import (
     OK,
     document_id,
+    fitting_fields,
     parse_documents,
     to_json_lines,
     with_parsed,
 )
 from changeflow.sources.output import Output
 from changeflow.sources.scratch import materialize
-from changeflow.sources.tables import scan_table
+from changeflow.sources.tables import SCHEMAS, scan_table
 
 COLLECTIONS = ("students", "courses", "books")
+UNKNOWN_COLLECTION = "unknown_collection"
 
 _FLAT_STUDENT = ["_id", "name", "age", "scores.math", "scores.science"]
 
 
-def _parse_sent(spark: SparkSession, input_dir: str, collection: str) -> DataFrame:
+def _sent(spark: SparkSession, input_dir: str) -> DataFrame:
+    return scan_table(spark, input_dir, "doc_inserts")
+
+
+def _parse_sent(sent: DataFrame, collection: str) -> DataFrame:
     """The bodies sent to a collection, parsed against its schema."""
-    sent = scan_table(spark, input_dir, "doc_inserts").where(equals("collection_name", collection))
-    return parse_documents(once(sent, "body"), scan_table(spark, input_dir, collection).schema)
+    own = sent.where(equals("collection_name", collection))
+    return parse_documents(once(own, "body"), StructType.fromDDL(SCHEMAS[collection]))
 
 
 def _screen_sent(
-    spark: SparkSession, input_dir: str, collection: str
+    stored: DataFrame, sent: DataFrame, collection: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The valid documents that are new to a collection, and the other bodies with their status."""
-    stored = scan_table(spark, input_dir, collection)
-    parsed = materialize(_parse_sent(spark, input_dir, collection))
+    """The valid new documents with their `seq`, and the other bodies with their status."""
+    parsed = materialize(_parse_sent(sent, collection))
     valid, new = equals("status", OK), was_inserted()
     screened = inserts.screen_inserts(stored, parsed.where(valid), ["_id"])
     refused = stack([parsed.where(~valid), screened.where(~new)])
-    return screened.where(new).select(*stored.columns), refused.select("seq", "status", "body")
+    return screened.where(new).drop("status", "body"), refused.select("seq", "status", "body")
 
 
 def edit_students(students: DataFrame, updated_name: str, deleted_name: str) -> DataFrame:
@@ -81,10 +89,11 @@ def student_records_job(
     Publishes `students`, and in `quarantine` the invalid and duplicate bodies. Returns the
     collection with its scores flattened.
     """
-    new, refused = _screen_sent(spark, input_dir, "students")
+    stored = scan_table(spark, input_dir, "students")
+    new, refused = _screen_sent(stored, _sent(spark, input_dir), "students")
     with Output(spark, output_dir).release() as release:
         release.replace("quarantine", refused)
-        students = stack([scan_table(spark, input_dir, "students"), materialize(new)])
+        students = stack([stored, materialize(new.drop("seq"))])
         release.replace("students", edit_students(students, updated_name, deleted_name))
     return release.read("students").select(*_FLAT_STUDENT, "status")
 
@@ -102,9 +111,9 @@ def course_records_job(
     Publishes `courses`, and in `quarantine` the invalid and duplicate bodies. Returns each course
     with the length of its enrolment list and whether it is new.
     """
-    new, refused = _screen_sent(spark, input_dir, "courses")
     stored = scan_table(spark, input_dir, "courses").withColumn("inserted", F.lit(False))
-    courses = stack([stored, new.withColumn("inserted", F.lit(True))])
+    new, refused = _screen_sent(stored, _sent(spark, input_dir), "courses")
+    courses = stack([stored, new.drop("seq").withColumn("inserted", F.lit(True))])
     cancelled = any_of(has_element("students_enrolled", student), equals("instructor", instructor))
     remaining = mutations.delete_where(courses, cancelled)
     output = Output(spark, output_dir).publish(courses=remaining, quarantine=refused)
@@ -122,7 +131,7 @@ def load_documents(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Returns the `status` of every body, with the flattened fields of the valid ones.
     """
-    parsed = materialize(_parse_sent(spark, input_dir, "students"))
+    parsed = materialize(_parse_sent(_sent(spark, input_dir), "students"))
     Output(spark, output_dir).publish(
         documents=parsed.where(equals("status", OK)).drop("status", "body"),
         quarantine=parsed.where(not_equal("status", OK)).select("seq", "status", "body"),
@@ -130,15 +139,73 @@ def load_documents(spark: SparkSession, input_dir: str, output_dir: str | None =
     return parsed.select("seq", "status", *_FLAT_STUDENT)
 
 
+def load_collections(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, before: str | None = None
+) -> DataFrame:
+    """Add the valid documents with new ids, or those sent `before` a time, to all collections.
+
+    Publishes the next `students`, `courses` and `books`, which a later load or job can take as its
+    input, the other bodies with the reason in `quarantine`, and the `added` ids (the result).
+    """
+    sent = _sent(spark, input_dir)
+    if before is not None:
+        sent = sent.where(F.col("ts") < wall_clock(before))
+    astray = sent.where(fails(F.col("collection_name").isin(*COLLECTIONS)))
+    unknown = F.lit(UNKNOWN_COLLECTION).alias("status")
+    added, quarantine = [], [once(astray, "collection_name", unknown, "body")]
+    with Output(spark, output_dir).release() as release:
+        for name in COLLECTIONS:
+            stored, collection = scan_table(spark, input_dir, name), F.lit(name)
+            new, refused = _screen_sent(stored, sent, name)
+            release.replace(name, stack([stored, new.drop("seq")]))
+            added.append(new.select(collection.alias("collection_name"), "_id", "seq"))
+            quarantine.append(refused.withColumn("collection_name", collection))
+        release.replace("added", stack(added))
+        release.replace("quarantine", stack(quarantine))
+    return release.read("added")
+
+
+def collection_load_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cut: str = "2025-03-22"
+) -> DataFrame:
+    """Run `load_collections` up to the time `cut`, and again on its output with the whole log.
+
+    The loads publish to `load_1` and `load_2` in the output. Returns every document afterwards,
+    with the `load_no` and `source_seq` that added it.
+    """
+    folder = Output(spark, output_dir).path
+    first, second = f"{folder}/load_1", f"{folder}/load_2"
+    loads = [
+        load_collections(spark, input_dir, first, before=cut),
+        load_collections(spark, f"{first},{input_dir}", second),
+    ]
+    added = stack(load.withColumn("load_no", F.lit(n)) for n, load in enumerate(loads, 1))
+    output = Output(spark, second)
+    documents = stack(
+        output.read(name).withColumn("collection_name", F.lit(name)) for name in COLLECTIONS
+    )
+    return documents.join(added, ["collection_name", "_id"], "left").select(
+        "collection_name",
+        "_id",
+        "load_no",
+        F.col("seq").alias("source_seq"),
+        *_FLAT_STUDENT[1:],
+        "course_name",
+        "instructor",
+        F.array_size("students_enrolled").cast("bigint").alias("enrolled"),
+        *output.read("books").columns[1:],
+    )
+
+
 def export_courses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the `courses` as JSON lines for other systems, and prove that they load again.
+    """Publish the courses as JSON lines in `courses_json`, and prove that they load again.
 
     Returns each exported course's `status` on reading it back, and whether it is `identical`.
     """
     courses = scan_table(spark, input_dir, "courses")
     with Output(spark, output_dir).release() as release:
-        release.replace("courses", to_json_lines(courses), file_format="text")
-    loaded = parse_documents(release.read("courses"), courses.schema, body="value")
+        release.replace("courses_json", to_json_lines(courses), file_format="text")
+    loaded = parse_documents(release.read("courses_json"), courses.schema, body="value")
     document = F.struct(*courses.columns)
     return (
         courses.select("_id", document.alias("stored"))
@@ -154,21 +221,24 @@ def _bulk_insert(
     screen: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
     """Screen the requests by their ids alone, then sort the bodies by the verdicts."""
-    collection = F.col("collection_name")
+    collection, document = F.col("collection_name"), F.col("document")
+    tables = {name: scan_table(spark, input_dir, name) for name in COLLECTIONS}
     stored = stack(
-        scan_table(spark, input_dir, name).select(F.lit(name).alias("collection_name"), "_id")
-        for name in COLLECTIONS
+        table.select(F.lit(name).alias("collection_name"), "_id") for name, table in tables.items()
     )
-    sent = scan_table(spark, input_dir, "doc_inserts").drop("ts")
-    sent_id = F.when(collection.isin(*COLLECTIONS), document_id(F.col("document"))).alias("_id")
+    sent = _sent(spark, input_dir).drop("ts")
+    sent_id = F.when(collection.isin(*COLLECTIONS), document_id(document)).alias("_id")
     ids = materialize(once(with_parsed(sent, name="document"), "batch_id", collection, sent_id))
 
     with Output(spark, output_dir).release() as release:
         release.replace("requests", screen(stored, ids, stored.columns))
         verdicts = release.read("requests").select("seq", "_id", "status")
-        bodies = once(sent).join(verdicts, "seq")
-        for name in COLLECTIONS:
+        # One shuffle by `seq` serves both to merge the copies of a body and to join its verdict.
+        bodies = materialize(sent.dropDuplicates(["seq"]).join(verdicts, "seq"))
+        for name, table in tables.items():
             new = bodies.where(was_inserted() & (collection == name))
+            typed = with_parsed(new, name="document").select(fitting_fields(document, table.schema))
+            release.replace(name, table.unionByName(typed))
             release.replace(f"new_{name}", new.select("seq", "_id", "body"))
         release.replace("quarantine", bodies.where(~was_inserted()))
     return release.read("requests")
@@ -180,7 +250,8 @@ def insert_documents(
     """Insert client documents into all collections, refusing only those without a new integer id.
 
     Publishes every request's status as `requests` (the result), the inserted bodies as
-    `new_students`, `new_courses` and `new_books`, and the others as `quarantine`.
+    `new_students`, `new_courses` and `new_books`, and the others as `quarantine`. The next
+    `students`, `courses` and `books` hold the inserted documents, without fields of a wrong type.
     """
     return _bulk_insert(spark, input_dir, output_dir, inserts.screen_inserts)
 

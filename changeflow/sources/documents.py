@@ -17,6 +17,11 @@ def document_id(document: Column) -> Column:
     return extract(member(document, "_id"), LongType())
 
 
+def fitting_fields(document: Column, schema: StructType) -> list[Column]:
+    """The schema's columns from a parsed document, each null where it has another type."""
+    return [extract(member(document, f.name), f.dataType).alias(f.name) for f in schema]
+
+
 def parse_documents(rows: DataFrame, schema: StructType, body: str = "body") -> DataFrame:
     """Add a `status` and the schema's fields to rows that hold one JSON text each.
 

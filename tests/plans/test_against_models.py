@@ -1,6 +1,7 @@
 """Every job that SQL cannot state agrees with a row-at-a-time replay."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -46,6 +47,27 @@ def remaining_courses(data):
             yield key, course.get("course_name"), instructor, size, course["inserted"]
 
 
+def twice_loaded_collections(data):
+    book_types = dict.fromkeys(["title", "author", "genre", "publication_year", "isbn"], str)
+    book_types |= {"publication_year": int, "rating": int}
+    types = models.COLLECTION_TYPES | {"books": book_types}
+    stored = {(name, row._id): (None, None, vars(row)) for name in types for row in data.rows(name)}
+    requests = [r for r in data.rows("doc_inserts") if r.collection_name in types]
+    early = [request for request in requests if request.ts < datetime(2025, 3, 22)]
+    for load_no, load in enumerate([early, requests], 1):
+        for r in load:
+            status, document = models.parse_body(r.body, types[r.collection_name])
+            if status == "ok":
+                stored.setdefault((r.collection_name, document["_id"]), (load_no, r.seq, document))
+    for (name, key), (load_no, seq, document) in stored.items():
+        own = {field: document.get(field) for field in types[name]}
+        enrolled = own.get("students_enrolled")
+        student = list(flat_student(own).values())[1:]
+        course = own.get("course_name"), own.get("instructor")
+        size = None if enrolled is None else len(enrolled)
+        yield name, key, load_no, seq, *student, *course, size, *map(own.get, book_types)
+
+
 def term_counts(data):
     books, occurrences = Counter(), Counter()
     for book in models.collection_with_inserts(data, "books").values():
@@ -61,9 +83,8 @@ def closing_balances(data):
     sent, received = Counter(r.src_acc for r in accepted), Counter(r.dst_acc for r in accepted)
     for account in data.rows("accounts"):
         key = account.acc_id
-        yield key, account.ledger_id, account.balance, settled.balances[key], sent[key], received[
-            key
-        ]
+        balances = account.balance, settled.balances[key]
+        yield key, account.ledger_id, *balances, sent[key], received[key]
 
 
 def statement_lines(data):
@@ -101,6 +122,7 @@ EXPECTED = {
     school.load_documents: loaded_students,
     school.student_records_job: edited_students,
     school.course_records_job: remaining_courses,
+    school.collection_load_job: twice_loaded_collections,
     school.export_courses: lambda data: [(row._id, "ok", True) for row in data.rows("courses")],
     school.insert_documents: lambda data: models.bulk_insert(data, ordered=False),
     school.insert_ordered_batches: lambda data: models.bulk_insert(data, ordered=True),
@@ -131,6 +153,7 @@ SLICED_PLANS = [
     transactions.read_only_totals,
     transfers.screen_transfers,
     transfers.settle_across_ledgers,
+    transfers.account_statements,
 ]
 
 

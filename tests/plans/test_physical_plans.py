@@ -94,3 +94,25 @@ def test_filters_and_columns_reach_the_scan(plans_of, job, pushed, unread):
 )
 def test_no_nested_loops_and_no_python(plans_of, job):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InArrow|InPandas", plans_of(job))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (operations.access_audit_job, "ops_log", 1),
+        (changes.employee_change_job, "employee_changes", 2),
+        (school.insert_documents, "doc_inserts", 2),
+    ],
+)
+def test_number_of_scans_of_the_log(plans_of, job, table, scans):
+    assert plans_of(job).count(f"/{table}.parquet]") == scans
+
+
+def test_no_body_is_a_shuffle_key(plans_of):
+    assert not re.search(r"hashpartitioning\([^)]*body", plans_of(school.insert_documents))
+
+
+def test_postings_are_shuffled_once_and_by_range(plans_of):
+    assert re.findall(r"Exchange (\w+)\(term", plans_of(books.build_text_index)) == [
+        "rangepartitioning"
+    ]
