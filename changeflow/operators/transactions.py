@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import money_total
 from changeflow.functions.predicates import fails, present
-from changeflow.operators.feeds import DELETE
+from changeflow.operators.feeds import DELETE, INSERT, UPDATE
 from changeflow.operators.joins import stack
 from changeflow.operators.logs import once
 from changeflow.operators.ordering import running_totals
@@ -127,6 +127,34 @@ def apply_committed(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return table.select(*base.columns, "last_seq.commit_seq")
 
 
+def committed_feed(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The committed ones among resolved changes as a change feed, with the values they replaced.
+
+    `op` tells what a change did to the table in commit order, whatever the log called it. The
+    delete of an absent key does nothing and is left out. `changes` needs an `actor`.
+    """
+    values = F.struct(*(name for name in base.columns if name != key))
+    details = ["seq", "commit_seq", "ts", "actor"]
+    writes = _writes(changes, key).select(key, *details, F.when(_stores(), values).alias("new_row"))
+    versions = stack([writes, base.select(key, values.alias("new_row"))])
+    rows = (
+        Timeline.of(versions, [key], ["commit_seq", "seq"])
+        # Wrapped in a struct so that a removal, whose row is null, is not skipped.
+        .look_back(previous=nearest(F.struct("new_row")))
+        .rows()
+        .withColumn("old_row", F.col("previous.new_row"))
+    )
+    had_row, has_row = present("old_row"), present("new_row")
+    return rows.where(present("seq") & (had_row | has_row)).select(
+        *details,
+        F.when(~has_row, DELETE).when(had_row, UPDATE).otherwise(INSERT).alias("op"),
+        F.when(had_row, F.col(key)).alias("old_id"),
+        F.when(has_row, F.col(key)).alias("new_id"),
+        "old_row",
+        "new_row",
+    )
+
+
 def snapshot_as_of(base: DataFrame, log: DataFrame, key: str, moment: Column) -> DataFrame:
     """The table as a read-only transaction saw it: with the commits before `moment` only."""
     changes = resolve_changes(log, ["op", *base.columns])

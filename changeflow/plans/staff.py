@@ -1,13 +1,15 @@
 """Jobs on the employees and departments tables: hiring, editing and looking up."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import VarcharType
 
 from changeflow.functions.predicates import holds
 from changeflow.functions.text import email_handle
 from changeflow.operators import inserts, joins, mutations, routines
-from changeflow.operators.conformance import conform_rows
+from changeflow.operators.conformance import check_rows
 from changeflow.operators.logs import once
 from changeflow.operators.transactions import is_kind
 from changeflow.plans import policy
@@ -101,19 +103,60 @@ def append_rows(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return release.read("employees")
 
 
+def load_employees(rows: DataFrame, table_dir: str) -> DataFrame:
+    """Append rows to the `employees` published in `table_dir`, within the widths stored there.
+
+    Rows that are too long go to `quarantine` unchanged, with the offending columns in `too_long`.
+    Returns all rows with that column and whether they were `accepted`.
+    """
+    output = Output(rows.sparkSession, table_dir)
+    schema, widths = output.read("employees").schema, output.tables["employees"].widths
+    declared = [f"{name} varchar({widths[name]})" for name in rows.columns if name in widths]
+    checked = materialize(check_rows(rows, f"struct<{', '.join(declared)}>"))
+    with output.release() as release:
+        release.append("employees", inserts.shape_rows(checked.where("accepted"), schema))
+        refused = checked.where(~F.col("accepted"))
+        release.replace("quarantine", refused.select(*rows.columns, "too_long"))
+    return checked
+
+
+def _store_with_column(
+    spark: SparkSession, input_dir: str, output_dir: str | None, width: int
+) -> str:
+    """Publish `employees`, then give it the column `test_col`. Returns the output's folder."""
+    output = Output(spark, output_dir).publish(employees=_employees(spark, input_dir))
+    with output.release() as release:
+        release.add_column("employees", "test_col", VarcharType(width))
+    return output.path
+
+
 def add_column(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store `employees`, give it a new text column without rewriting it, and append the hires.
 
     Stored rows read null in `test_col`; appended ones carry the date of their request.
     """
-    output = Output(spark, output_dir).publish(employees=_employees(spark, input_dir))
+    table_dir = _store_with_column(spark, input_dir, output_dir, width=10)
     hires = _hires(spark, input_dir).withColumn("test_col", F.to_date("ts").cast("string"))
-    fitting, unfit = conform_rows(hires, "test_col varchar(10)")
-    with output.release() as release:
-        release.add_column("employees", "test_col", StringType())
-        release.append("employees", inserts.shape_rows(fitting, release.read("employees").schema))
-        release.replace("quarantine", unfit)
-    return output.read("employees").select(KEY, "last_name", "salary", "test_col")
+    load_employees(hires, table_dir)
+    return Output(spark, table_dir).read("employees").select(KEY, "last_name", "salary", "test_col")
+
+
+def enforce_stored_width(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, width: int = 10
+) -> DataFrame:
+    """Declare a column's width on the stored `employees`, and hold a later load to it.
+
+    The load offers each hire's last name as `test_col`, and knows only where the table is. Returns
+    whether each row was `appended` or `too_long` for the width that the load found.
+    """
+    table_dir = _store_with_column(spark, input_dir, output_dir, width)
+    hires = scan_table(spark, input_dir, "new_hires")
+    offered = once(hires, KEY, F.col("last_name").alias("test_col"))
+    found = Output(spark, table_dir).tables["employees"].widths["test_col"]
+    status = F.when(F.col("accepted"), "appended").otherwise("too_long")
+    return load_employees(offered, table_dir).select(
+        *offered.columns, F.lit(found).alias("declared_width"), status.alias("status")
+    )
 
 
 def insert_missing_departments(
@@ -165,6 +208,28 @@ def join_departments(spark: SparkSession, input_dir: str) -> DataFrame:
     return staff.select(KEY, "first_name", "last_name", "department_name")
 
 
+def employee_by_id(
+    spark: SparkSession, input_dir: str, *, ids: int | str | Iterable[int] = "100,101,105"
+) -> DataFrame:
+    """Look up employees by id: names, salary and department, or that nothing was found.
+
+    `ids` is one id, several, or several separated by commas. Each gets one row.
+    """
+    listed = str(ids).split(",") if isinstance(ids, int | str) else ids
+    keys = sorted({int(key) for key in listed})
+    wanted = spark.range(1).select(F.explode(F.lit(keys).cast("array<bigint>")).alias(KEY))
+    employees, is_wanted = _employees(spark, input_dir), F.col(KEY).isin(keys)
+    columns = ["first_name", "last_name", "salary"]
+    found = joins.lookup_exact(employees.where(is_wanted), wanted, KEY, columns)
+
+    departments = scan_table(spark, input_dir, "departments")
+    placed = joins.join_lookup(employees, departments, "department_id", where=is_wanted)
+    status = F.when(F.isnull("department_id"), joins.NO_DATA_FOUND).otherwise(joins.FOUND)
+    return found.join(placed.drop(*columns), KEY, "left").select(
+        KEY, "status", *columns, status.alias("department_status"), "department_name"
+    )
+
+
 def lookup_exact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Look up the hires' last names among the employees, reporting missing and ambiguous ones."""
     names = scan_table(spark, input_dir, "new_hires")

@@ -48,6 +48,21 @@ UNION ALL
 SELECT employee_id, last_name, salary, strftime(ts, '%Y-%m-%d') FROM {_HIRES}
 """
 
+WIDTH_VERDICTS = f"""
+SELECT seq, employee_id, last_name AS test_col, 10 AS declared_width,
+       CASE WHEN length(last_name) > 10 THEN 'too_long' ELSE 'appended' END AS status
+FROM {_HIRES}
+"""
+
+CHOSEN_EMPLOYEES = """
+SELECT id::BIGINT AS employee_id, if(e.employee_id IS NULL, 'no_data_found', 'ok') AS status,
+       first_name, last_name, salary,
+       if(d.department_id IS NULL, 'no_data_found', 'ok') AS department_status, department_name
+FROM (VALUES (100), (101), (105)) wanted(id)
+LEFT JOIN employees e ON e.employee_id = id
+LEFT JOIN departments d ON d.department_id = e.department_id
+"""
+
 COMPLETED_DEPARTMENTS = """
 SELECT *, NULL::BIGINT AS created_seq FROM departments
 UNION ALL

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.times import wall_clock
 from changeflow.operators import transactions
+from changeflow.operators.feeds import archive_deleted
+from changeflow.plans.changes import bonuses
 from changeflow.sources.output import Output
 from changeflow.sources.scratch import materialize
 from changeflow.sources.tables import scan_table
@@ -42,6 +44,31 @@ def transaction_replay_job(
     return output.read("employees")
 
 
+def transaction_audit_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Audit the committed changes of the log, with the values that each of them replaced.
+
+    Publishes `audit` (the result), the `bonuses` of the inserts and the `deleted_employees`. Work
+    that was rolled back leaves no trace in them.
+    """
+    staff = _staff(spark, input_dir)
+    changes = transactions.resolve_changes(_log(spark, input_dir), ["actor", "op", *staff.columns])
+    feed = materialize(transactions.committed_feed(staff, materialize(changes), KEY))
+    values = [
+        F.col(f"{side}_row")[field].alias(f"{side}_{label}")
+        for side in ("old", "new")
+        for label, field in (("name", "emp_name"), ("salary", "salary"))
+    ]
+    key, operation = F.coalesce("old_id", "new_id").alias(KEY), F.col("op").alias("operation")
+    output = Output(spark, output_dir).publish(
+        audit=feed.select("seq", "commit_seq", key, "actor", "ts", operation, *values),
+        bonuses=bonuses(feed),
+        deleted_employees=archive_deleted(feed, KEY, ["emp_name", "salary"]),
+    )
+    return output.read("audit")
+
+
 def resolve_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Label every logged change as committed, rolled back, undone by a savepoint or still open."""
     changes = transactions.resolve_changes(_log(spark, input_dir))

@@ -46,6 +46,24 @@ def _table_after(writes: str) -> str:
 
 COMMITTED_TABLE = _table_after(_WRITES)
 
+COMMITTED_AUDIT = f"""
+WITH versions AS (
+    SELECT *, CASE WHEN op IS DISTINCT FROM 'Delete'
+                   THEN struct_pack(emp_name, salary) END AS stored
+    FROM (SELECT employee_id AS emp_id, first_name AS emp_name, salary FROM employees
+          UNION ALL BY NAME FROM {_WRITES})
+), steps AS (
+    SELECT *, lag(stored) OVER (PARTITION BY emp_id ORDER BY commit_seq NULLS FIRST, seq) AS prior
+    FROM versions
+)
+SELECT seq, commit_seq, emp_id, actor, ts,
+       CASE WHEN stored IS NULL THEN 'Delete' WHEN prior IS NULL THEN 'Insert'
+            ELSE 'Update' END AS operation,
+       prior.emp_name AS old_name, prior.salary AS old_salary,
+       stored.emp_name AS new_name, stored.salary AS new_salary
+FROM steps WHERE seq IS NOT NULL AND coalesce(stored, prior) IS NOT NULL
+"""
+
 TABLE_AT_PAST_MOMENT = f"""
 SELECT emp_id, emp_name, salary
 FROM ({_table_after(f"(FROM {_WRITES} WHERE ended_at < TIMESTAMP '2025-03-22')")})

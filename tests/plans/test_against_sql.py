@@ -55,6 +55,8 @@ EXPECTED = {
     staff.insert_missing_departments: staff_sql.COMPLETED_DEPARTMENTS,
     staff.update_where: staff_sql.DEPARTMENT_UPDATE,
     staff.delete_where: staff_sql.EMPLOYEES_WITHIN_CAP,
+    staff.enforce_stored_width: staff_sql.WIDTH_VERDICTS,
+    staff.employee_by_id: staff_sql.CHOSEN_EMPLOYEES,
     staff.join_departments: staff_sql.EMPLOYEES_WITH_DEPARTMENTS,
     staff.lookup_exact: staff_sql.LAST_NAME_LOOKUPS,
     staff.lookup_function: staff_sql.EMPLOYEE_LOOKUPS,
@@ -92,6 +94,7 @@ EXPECTED = {
     books.text_search_many: books_sql.FIRST_BOOKS_PER_COURSE,
     transactions.transaction_replay_job: transactions_sql.COMMITTED_TABLE,
     transactions.resolve_transactions: transactions_sql.CHANGE_STATUSES,
+    transactions.transaction_audit_job: transactions_sql.COMMITTED_AUDIT,
     transactions.transaction_summary: transactions_sql.TRANSACTION_SUMMARY,
     transactions.snapshot_as_of: transactions_sql.TABLE_AT_PAST_MOMENT,
     transactions.lost_updates: transactions_sql.LOST_UPDATES,
