@@ -1,21 +1,27 @@
 """Turning texts into token ids with a `tokenizers` file."""
 
+import re
 import struct
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
+
+from changeflow.llm.arrays import text_slices
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 1_300_000
+MAX_CACHED_WORDS = 2_000_000
 
 _MAX_CACHED_WORD_BYTES = 64
-_CLOSING_MARKS = b".,:;!?#$%&*"
-# Text on which tokenizers that mind case, white space or attached marks give themselves away.
-_PROBE = "It's  the THE The end.\n\n\tNo, no!! 12 3 Émile: a;b? x# x$ x% x& x* "
+# A word of Latin-1 letters, which Unicode normalisation leaves alone, and the marks that close it.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?#$%&*]*)")
+# Text on which tokenizers that mind case, accents, white space or marks give themselves away.
+_PROBE = "It's  the THE The end.\n\n\tNo, no!! 12 3 Émile: größer a;b? x# x$ x% x& x* "
 
 
 def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[Column], Column]:
@@ -24,7 +30,7 @@ def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable
     The file is read where the application runs and reaches the executors as a broadcast.
     """
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
-    end = struct.pack("<I", end_id)
+    end = _packed([end_id])
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -32,20 +38,21 @@ def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = text_encoder(Tokenizer.from_str(state["definition"]))
-        encoder = state["encoder"]
         for texts in batches:
-            ids = [encoder(text.as_py()) + end for text in texts.cast(pa.large_binary())]
-            yield pa.array(ids, pa.binary())
+            slices = text_slices([pa.record_batch({"text": texts})])
+            ids = [state["encoder"](part["text"]) for part in slices]
+            yield pc.binary_join_element_wise(pa.concat_arrays(ids), end, b"")
 
     return encode
 
 
-def text_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """Encodes UTF-8 text: word by word where that gives the same ids, which is much faster."""
+def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """Encodes texts: word by word where that gives the same ids, which is much faster."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cache, probe = _WordCache(tokenizer), _PROBE.encode()
-    return cache.by_words if cache.by_words(probe) == cache.at_once(probe) else cache.at_once
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    cache, probes = _WordCache(tokenizer), pa.array([_PROBE, *added])
+    return cache.by_words if cache.by_words(probes) == cache.whole(probes) else cache.whole
 
 
 class _WordCache(dict):
@@ -53,23 +60,44 @@ class _WordCache(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        # How the model spells each letter, so that plain words can skip the slow steps before it.
+        split = (tokenizer.pre_tokenizer or WhitespaceSplit()).pre_tokenize_str
+        self._spelling = ["".join(part for part, _ in split(chr(code))) for code in range(256)]
 
-    def at_once(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._encode(_decode(text)) for text in _as_bytes(texts)], pa.binary())
 
-    def by_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def by_words(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        codes = words.flatten().dictionary_encode()
+        ids = pa.array(list(map(self.__getitem__, _as_bytes(codes.dictionary))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(codes.indices)), b"")
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_CLOSING_MARKS)
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        text = _decode(word)
+        if not (plain := _PLAIN_WORD.fullmatch(text)):
+            ids = self._encode(text)
+        elif (stem := plain[1].lower()) != text:
+            ids = self[stem.encode()] + self[plain[2].encode()]
         else:
-            ids = self.at_once(word)
+            tokens = self._model.tokenize(text.translate(self._spelling))
+            ids = _packed([token.id for token in tokens])
         if len(self) < MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_WORD_BYTES:
             self[word] = ids
         return ids
+
+    def _encode(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _as_bytes(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _decode(text: bytes) -> str:
+    return text.decode("utf-8", "replace")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
