@@ -5,9 +5,6 @@ most `m` of them, it must hold one of any `m + 1`. So only a window's `m + 1` ra
 joined with the corpus. Each match fixes where the window would lie, and that place is verified.
 """
 
-from functools import reduce
-from operator import add, and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,9 +64,13 @@ def find_windows(
 
     start, length = F.col("position") - F.col("offset"), F.size("window")
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
-    overlap = _overlap(start - F.col("context_start"), window_words, shingle_words)
-    found = candidates.where(fits & (overlap >= F.col("needed"))).select(
-        "doc_key", start.alias("start"), length.alias("length"), "item_ids"
+    # The generator keeps the verification out of the join, whose loop runs once per corpus word.
+    passage = F.slice("context", start - F.col("context_start") + 1, length)
+    found = (
+        candidates.where(fits)
+        .withColumn("passage", F.explode(F.array(passage)))
+        .where(_overlap(shingle_words) >= F.col("needed"))
+        .select("doc_key", start.alias("start"), length.alias("length"), "item_ids")
     )
     return found if containment == 1 else found.distinct()
 
@@ -134,14 +135,10 @@ def _prefixes(windows: DataFrame, probes: DataFrame, shingle_words: int) -> Data
     )
 
 
-def _overlap(start: Column, window_words: int, shingle_words: int) -> Column:
-    """How many shingles of `window` the `context` holds from `start` on, compared by words."""
-    agrees = [
-        (F.size("window") <= at) | F.get("window", at).eqNullSafe(F.get("context", start + at))
-        for at in range(window_words)
-    ]
-    held = (
-        reduce(and_, agrees[offset : offset + shingle_words], F.col("shingles") > offset)
-        for offset in range(max(window_words - shingle_words + 1, 1))
-    )
-    return reduce(add, (is_held.cast("int") for is_held in held))
+def _overlap(shingle_words: int) -> Column:
+    """How many shingles of `window` the `passage` holds at their offsets, compared by words."""
+
+    def is_held(first: Column) -> Column:
+        return F.slice("window", first, shingle_words) == F.slice("passage", first, shingle_words)
+
+    return F.size(F.filter(F.sequence(F.lit(1), "shingles"), is_held))
