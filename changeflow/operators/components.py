@@ -1,5 +1,6 @@
 """Connected components of a graph with whole-number nodes."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,32 +8,40 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.joins import attach
 from changeflow.operators.kernels import contract_edges
-from changeflow.sources.scratch import materialize
+from changeflow.sources.scratch import ScratchTable, materialize
+
+# Well below what the kernel contracts at once, so a graph of one share is finished in one pass.
+EDGES_PER_SHARE = 500_000
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Map each `node` that is linked to another to a `component`, which is one of its members.
 
-    In each pass, every task shrinks its share of the edges to one root per connected piece. Roots
-    that have a node in common form the next, smaller graph. Edges are shared out by range, as
+    In each pass, every task shrinks a bounded share of the edges to one root per connected piece.
+    Roots that have a node in common form the next, smaller graph. Edges are shared out by range, as
     neighbouring ids tend to be linked, and roots are chosen at random, which shrinks even a long
     path by a constant factor per pass. No task needs to hold a whole component.
     """
-    parents_by_pass = []
-    graph = _simple_graph(edges, one_end, other_end)
-    while not graph.isEmpty():
-        contract = partial(contract_edges, seed=len(parents_by_pass))
-        shares = graph.repartitionByRange("low", "high")
-        roots = materialize(shares.mapInArrow(contract, "node bigint, root bigint"))
-        parents = roots.groupBy("node").agg(F.min("root").alias("component"))
-        parents_by_pass.append(parents)
-        graph = _simple_graph(attach(roots, parents, ["node"]), "root", "component")
-
-    components = parents_by_pass.pop() if parents_by_pass else graph.toDF("node", "component")
-    for parents in reversed(parents_by_pass):
-        merged = attach(parents, components.toDF("component", "outer"), ["component"])
-        components = merged.select("node", F.coalesce("outer", "component").alias("component"))
-    return components
+    spark, parents_by_pass = edges.sparkSession, []
+    with ScratchTable(spark) as latest_graph, ScratchTable(spark) as all_roots:
+        graph = latest_graph.replace(_simple_graph(edges, one_end, other_end))
+        while (shares := math.ceil(graph.count() / EDGES_PER_SHARE)) > 1:
+            shared_out = graph.repartitionByRange(shares, "low", "high")
+            roots = all_roots.append(_contract(shared_out, seed=len(parents_by_pass)))
+            parents = roots.groupBy("node").agg(F.min("root").alias("component"))
+            parents_by_pass.append(parents)
+            linked_roots = attach(roots, parents, ["node"])
+            graph = latest_graph.replace(_simple_graph(linked_roots, "root", "component"))
+
+        components = _contract(graph.coalesce(1), seed=0).toDF("node", "component")
+        for parents in reversed(parents_by_pass):
+            merged = attach(parents, components.toDF("component", "outer"), ["component"])
+            components = merged.select("node", F.coalesce("outer", "component").alias("component"))
+        return materialize(components)
+
+
+def _contract(graph: DataFrame, seed: int) -> DataFrame:
+    return graph.mapInArrow(partial(contract_edges, seed=seed), "node bigint, root bigint")
 
 
 def _simple_graph(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -41,4 +50,4 @@ def _simple_graph(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     pairs = edges.where(ends[0] != ends[1]).select(
         F.least(*ends).alias("low"), F.greatest(*ends).alias("high")
     )
-    return materialize(pairs.distinct())
+    return pairs.distinct()

@@ -23,9 +23,9 @@ def test_long_and_merging_chains_reach_their_ends(table):
     assert_rows(follow_chains(links, sums=["steps"], finals=["end"]), expected)
 
 
-def test_components_of_a_scrambled_path_a_star_and_odd_edges(table, configure):
-    # Keeps the edges spread over all tasks to the last pass, as on a large graph.
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize("share", [40, 1_000])
+def test_components_of_a_scrambled_path_a_star_and_odd_edges(table, monkeypatch, share):
+    monkeypatch.setattr("changeflow.operators.components.EDGES_PER_SHARE", share)
     path = random.Random(2).sample(range(-500, 500), 400)
     edges = list(zip(path, path[1:])) + [(1_000, leaf) for leaf in range(1_001, 1_300)]
     edges += [(-(2**63), 2**63 - 1), (2**63 - 1, -(2**63)), (7_000, 7_000), (7_001, None)]
