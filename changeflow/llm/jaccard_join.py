@@ -95,7 +95,7 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = sets.select("node", F.explode("prefix").alias("key"))
     heads = postings.groupBy("key").agg(F.min("node").alias("head"))
     components = connected_components(attach(postings, heads, ["key"]), "node", "head")
-    components = store(components.withColumnRenamed("component", "neighbourhood"))
+    components = components.withColumnRenamed("component", "neighbourhood")
     members = sets.select("node", "size", "shared", "commonness").join(components, "node")
     summaries = members.groupBy("neighbourhood").agg(
         _parts_needed().alias("parts"),
@@ -119,7 +119,7 @@ def _within_parts(members: DataFrame) -> DataFrame:
 def _classes_across_parts(members: DataFrame, join_tiles: JoinTiles) -> DataFrame:
     """Join within parts first. After that only the strays, outside the hub's class, need more."""
     links = store(join_tiles(_within_parts(members)))
-    so_far = store(connected_components(links, "node", "label"))
+    so_far = connected_components(links, "node", "label")
     members = members.join(so_far.toDF("node", "label"), "node", "left")
     members = attach(members, so_far.toDF("hub", "hub_label"), ["hub"])
     members = members.withColumn("label", F.coalesce("label", "node"))
