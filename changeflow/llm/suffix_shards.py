@@ -17,6 +17,9 @@ HOT_LIST = -1
 
 _BYTES_PER_STEP = 1 << 16
 _LAST_ID = 2**63 - 1
+# Once the unique anchors are out, this many bits per bucket keep nearly all others apart. Anchors
+# that collide are merely sorted together.
+_SHORT_ANCHOR_BITS = 21
 
 # A place names a text by its bucket, id and checksum, and a byte in it.
 _PLACE = [("home", "<i4"), ("document", "<i8"), ("variant", "<u4"), ("start", "<u4")]
@@ -71,6 +74,7 @@ class Shards:
         counts = stretches["count"][order].astype(np.int64)
         opens = arrays.opens_run(stretches["anchor"][order])
         totals = arrays.over_runs(np.add, counts, opens)
+        stretches["anchor"] = arrays.mix(stretches["anchor"]) % (self.buckets << _SHORT_ANCHOR_BITS)
         repeated = stretches.take(np.sort(order[(counts == 0) | (totals > 1)]))
         hot = stretches.take(order[opens & (totals >= self.hot_count)])
         return pa.concat_tables(
@@ -80,6 +84,8 @@ class Shards:
     def cut_segments(self, texts: pa.Table, parcels: pa.Table, hot: np.ndarray) -> pa.Table:
         """Send the bytes of stretches to their shards. A hot anchor's windows go one by one."""
         stretches = unpack(parcels, _COUNTED)
+        # In this order the padding of short segments lies together and takes no room in a parcel.
+        stretches = stretches.take(np.argsort(stretches["windows"], kind="stable"))
         data, offsets = arrays.text_bytes(texts["text"].combine_chunks())
         fields = {name: stretches[name] for name, _ in _STRETCH}
         segments = make_records(self.segment, len(stretches), **fields)
