@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,12 +14,14 @@ from changeflow.sources.scratch import set_local_default
 
 PREVIEW_ROWS = 20
 
+Plans = Mapping[str, Callable[..., DataFrame]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(plans: Plans | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with its docstring as help."""
     parser = argparse.ArgumentParser(prog="changeflow", description="Run a job or query on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, plan in all_plans().items():
+    for name, plan in (plans or all_plans()).items():
         description = inspect.getdoc(plan)
         command = commands.add_parser(
             name,
@@ -53,9 +55,9 @@ def _add_plan_options(command: argparse.ArgumentParser, plan: Callable[..., Data
             )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, plans: Plans | None = None) -> None:
     """Run one job, and publish or preview its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(plans).parse_args(argv))
     plan, input_dir, output_dir = (options.pop(name) for name in ("plan", "input", "output"))
     spark = build_session(options.pop("master"))
     set_local_default(tempfile.gettempdir())

@@ -1,7 +1,8 @@
 """Finding the jobs and queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,11 +21,11 @@ from changeflow.plans import (
 MODULES = [changes, operations, staff, salaries, school, books, transactions, transfers, streams]
 
 
-def all_plans() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the plan modules that takes a session and an input folder."""
+def all_plans(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules that takes a session and an input folder."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
