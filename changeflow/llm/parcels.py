@@ -1,42 +1,67 @@
 """Shuffling very many small records as few, compressed rows.
 
 A Spark row for every shingle or fingerprint would be several times the size of the corpus. Tasks
-therefore send one parcel of fixed-width records to each bucket, and Spark groups the parcels.
+therefore send parcels of fixed-width records to numbered buckets, and Spark groups the parcels.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import mix, opens_run
 
 PARCELS = "bucket int, records binary"
 TEXT_BYTES_PER_BUCKET = 8 << 20
+MAX_FANOUT = 512
 _ROW_BYTES = 64
 
 
-def bucket_count(documents: DataFrame) -> int:
-    """So many buckets that each has the same, bounded share of the corpus at any size."""
-    size = documents.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(size / TEXT_BYTES_PER_BUCKET))
+@dataclass(frozen=True)
+class Exchange:
+    """Carries records between a number of buckets.
 
+    With millions of buckets, a sender would have only a record or two for each. So it addresses at
+    most `MAX_FANOUT` ranges of buckets, and a bucket within each range sorts the records further.
+    Parcels then stay large, and groups small, at any corpus size.
+    """
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Spread integer keys evenly over the buckets."""
-    return (mix(keys) % np.uint64(buckets)).astype(np.int32)
+    buckets: int
 
+    @classmethod
+    def sized_for(cls, documents: DataFrame) -> "Exchange":
+        """So many buckets that each has the same, bounded share of the texts."""
+        size = documents.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        return cls(max(cores, math.ceil(size / TEXT_BYTES_PER_BUCKET)))
 
-def make_records(dtype: np.dtype, rows: int, /, **fields: np.ndarray | int) -> np.ndarray:
-    """Records with the given fields; the others are zero."""
-    records = np.zeros(rows, dtype)
-    for name, values in fields.items():
-        records[name] = values
-    return records
+    def home_of(self, *columns: str) -> Column:
+        """Spread rows evenly over the buckets."""
+        return F.pmod(F.xxhash64(*columns), F.lit(self.buckets)).cast("int")
+
+    def bucket_of(self, keys: np.ndarray) -> np.ndarray:
+        """Spread integer keys evenly over the buckets."""
+        return (mix(keys) % np.uint64(self.buckets)).astype(np.int32)
+
+    def send(self, records: np.ndarray, buckets: np.ndarray, sender: pa.Scalar) -> pa.Table:
+        """Inside a task: the parcels that start records on their way from the bucket `sender`."""
+        return _forward(records, buckets, sender.as_py(), self._spans()[0])
+
+    def deliver(self, parcels: DataFrame, dtype: np.dtype) -> GroupedData:
+        """The parcels that were sent, grouped by the buckets that their records are meant for."""
+        for span in self._spans()[1:]:
+            parcels = _relay(parcels, dtype, span)
+        return parcels.groupBy("bucket")
+
+    def _spans(self) -> list[int]:
+        """The width of the range of buckets that a record has reached after each hop."""
+        hops = max(math.ceil(math.log(self.buckets, MAX_FANOUT)), 1)
+        fanout = math.ceil(self.buckets ** (1 / hops))
+        return [fanout**left for left in reversed(range(hops))]
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
@@ -58,3 +83,32 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
         planes = np.frombuffer(decompress(payload), np.uint8).reshape(dtype.itemsize, -1)
         rows += planes.T.tobytes()
     return np.frombuffer(rows, dtype)
+
+
+def make_records(dtype: np.dtype, rows: int, /, **fields: np.ndarray | int) -> np.ndarray:
+    """Records with the given fields; the others are zero."""
+    records = np.zeros(rows, dtype)
+    for name, values in fields.items():
+        records[name] = values
+    return records
+
+
+def _addressed(dtype: np.dtype) -> np.dtype:
+    return np.dtype([("bucket", "<i4"), ("record", dtype)])
+
+
+def _forward(records: np.ndarray, buckets: np.ndarray, sender: int, span: int) -> pa.Table:
+    if span == 1:
+        return pack(records, buckets)
+    dtype = _addressed(records.dtype)
+    addressed = make_records(dtype, len(records), bucket=buckets, record=records)
+    return pack(addressed, buckets // span * span + sender % span)
+
+
+def _relay(parcels: DataFrame, dtype: np.dtype, span: int) -> DataFrame:
+    def sort_further(group: pa.Table) -> pa.Table:
+        addressed = unpack(group, _addressed(dtype))
+        sender = group["bucket"][0].as_py()
+        return _forward(addressed["record"].copy(), addressed["bucket"], sender, span)
+
+    return parcels.groupBy("bucket").applyInArrow(sort_further, PARCELS)

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from changeflow.llm import arrays
 from changeflow.llm.expressions import document_key, whole_text
-from changeflow.llm.parcels import PARCELS, bucket_count, make_records, pack, unpack
+from changeflow.llm.parcels import PARCELS, Exchange, make_records, unpack
 
 # A bucket has this many bits of key for its million or so shingles.
 _KEY_BITS = 28
 _TALLY = np.dtype([("key", "<u8"), ("home", "<i4"), ("documents", "<u4")])
-_SETS = """
-    doc_key struct<doc_id bigint, text_hash bigint not null>, size bigint, digest binary,
-    shared array<bigint>, prefix array<bigint>, commonness bigint
+_DOC_KEY = "struct<doc_id bigint, text_hash bigint not null>"
+_SETS = f"""
+    doc_key {_DOC_KEY}, size bigint, digest binary, shared array<bigint>, prefix array<bigint>,
+    commonness bigint
 """
 
 
@@ -34,44 +35,44 @@ def shingle_sets(documents: DataFrame, words: int, threshold: Fraction) -> DataF
     - `commonness`, the number of documents that hold its rarest shingle.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    shingler = _Shingler(words, threshold, bucket_count(texts))
-    home = F.pmod(F.xxhash64("doc_key"), F.lit(shingler.buckets)).cast("int")
-    key = document_key().cast("struct<doc_id bigint, text_hash bigint not null>")
-    homes = texts.select(key.alias("doc_key"), "text").withColumn("home", home).groupBy("home")
+    exchange = Exchange.sized_for(texts)
+    shingler = _Shingler(words, threshold, exchange)
+    keyed = texts.select(document_key().cast(_DOC_KEY).alias("doc_key"), "text")
+    homes = keyed.withColumn("home", exchange.home_of("doc_key")).groupBy("home")
     tallies = homes.applyInArrow(lambda rows: shingler.tally(rows), PARCELS)
-    totals = tallies.groupBy("bucket").applyInArrow(_shared_totals, PARCELS)
-    return homes.cogroup(totals.groupBy("bucket")).applyInArrow(
+    by_shingle = exchange.deliver(tallies, _TALLY)
+    totals = by_shingle.applyInArrow(lambda parcels: shingler.shared_totals(parcels), PARCELS)
+    return homes.cogroup(exchange.deliver(totals, _TALLY)).applyInArrow(
         lambda rows, parcels: shingler.reduce_sets(rows, parcels), _SETS
     )
 
 
-def _shared_totals(parcels: pa.Table) -> pa.Table:
-    """Tell each sender the corpus counts of those of its shingles that are not unique."""
-    tallies = unpack(parcels, _TALLY)
-    order = np.argsort(tallies["key"], kind="stable")
-    counts, totals = tallies["documents"][order].astype(np.int64), np.empty(len(order), np.int64)
-    totals[order] = arrays.over_runs(np.add, counts, arrays.opens_run(tallies["key"][order]))
-    tallies["documents"] = np.minimum(totals, 2**32 - 1)
-    shared = tallies.compress(totals > 1)
-    return pack(shared, shared["home"])
-
-
 @dataclass(frozen=True)
 class _Shingler:
-    """The steps that run on one bucket of documents."""
+    """The steps that run inside tasks, in the order in which they are applied."""
 
     words: int
     threshold: Fraction
-    buckets: int
+    exchange: Exchange
 
     def tally(self, texts: pa.Table) -> pa.Table:
         """Send the number of documents here that hold each shingle to the shingle's bucket."""
         slices = arrays.text_slices(texts.to_batches())
         keys = np.concatenate([self._keys(self._sets(batch["text"])[0]) for batch in slices])
         keys, counts = np.unique(keys, return_counts=True)
-        home = texts["home"][0].as_py()
-        tallies = make_records(_TALLY, len(keys), key=keys, home=home, documents=counts)
-        return pack(tallies, (keys >> np.uint64(_KEY_BITS)).astype(np.int32))
+        home = texts["home"][0]
+        tallies = make_records(_TALLY, len(keys), key=keys, home=home.as_py(), documents=counts)
+        return self.exchange.send(tallies, (keys >> np.uint64(_KEY_BITS)).astype(np.int32), home)
+
+    def shared_totals(self, parcels: pa.Table) -> pa.Table:
+        """Tell each sender the corpus counts of those of its shingles that are not unique."""
+        tallies = unpack(parcels, _TALLY)
+        order = np.argsort(tallies["key"], kind="stable")
+        counts = tallies["documents"][order].astype(np.int64)
+        totals = arrays.over_runs(np.add, counts, arrays.opens_run(tallies["key"][order]))
+        tallies["documents"][order] = np.minimum(totals, 2**32 - 1)
+        shared = tallies.compress(tallies["documents"] > 1)
+        return self.exchange.send(shared, shared["home"], parcels["bucket"][0])
 
     def reduce_sets(self, texts: pa.Table, parcels: pa.Table) -> pa.Table:
         """The result rows of these documents, given the corpus counts of their shingles."""
@@ -125,4 +126,4 @@ class _Shingler:
 
     def _keys(self, shingles: np.ndarray) -> np.ndarray:
         """Short keys to count by. A collision only makes a shingle look commoner than it is."""
-        return shingles // np.uint64(2**64 // (self.buckets << _KEY_BITS) + 1)
+        return shingles // np.uint64(2**64 // (self.exchange.buckets << _KEY_BITS) + 1)

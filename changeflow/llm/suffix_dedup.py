@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.expressions import whole_text
-from changeflow.llm.parcels import PARCELS, bucket_count
-from changeflow.llm.suffix_shards import CUT_TEXTS, HOT_LIST, Shards, hot_anchors, remove_spans
+from changeflow.llm.parcels import PARCELS, Exchange
+from changeflow.llm.suffix_shards import (
+    COUNTED,
+    CUT_TEXTS,
+    HOT_LIST,
+    SPAN,
+    Shards,
+    hot_anchors,
+    remove_spans,
+)
 from changeflow.llm.tables import store
 
 # An anchor is hot from this count on, or from eight times the number of buckets if that is more.
@@ -33,24 +41,24 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
     if not 16 <= min_bytes <= 10_000:
         raise ValueError("min_bytes must lie between 16 and 10,000.")
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    buckets = bucket_count(texts)
-    shards = Shards(min_bytes, buckets, hot_count=max(MIN_HOT_COUNT, 8 * buckets))
-    home = F.pmod(F.xxhash64("doc_id", "variant"), F.lit(buckets)).cast("int")
-    texts = texts.withColumn("variant", F.crc32("text")).withColumn("home", home)
+    exchange = Exchange.sized_for(texts)
+    shards = Shards(min_bytes, exchange, hot_count=max(MIN_HOT_COUNT, 8 * exchange.buckets))
+    texts = texts.withColumn("variant", F.crc32("text"))
+    texts = texts.withColumn("home", exchange.home_of("doc_id", "variant"))
 
     # The order makes a retried task send exactly the parcels that it sent before.
     anchored = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(shards.anchor, PARCELS)
-    repeated = store(
-        anchored.groupBy("bucket").applyInArrow(lambda rows: shards.keep_repeated(rows), PARCELS)
-    )
+    by_anchor = exchange.deliver(anchored, COUNTED)
+    repeated = store(by_anchor.applyInArrow(lambda group: shards.keep_repeated(group), PARCELS))
     is_hot_list = F.col("bucket") == HOT_LIST
     hot = hot_anchors(repeated.where(is_hot_list).toArrow())
 
     homes = texts.groupBy("home")
-    segments = homes.cogroup(repeated.where(~is_hot_list).groupBy("bucket")).applyInArrow(
+    segments = homes.cogroup(exchange.deliver(repeated.where(~is_hot_list), COUNTED)).applyInArrow(
         lambda rows, parcels: shards.cut_segments(rows, parcels, hot), PARCELS
     )
-    spans = segments.groupBy("bucket").applyInArrow(lambda rows: shards.find_spans(rows), PARCELS)
-    cut = homes.cogroup(spans.groupBy("bucket")).applyInArrow(remove_spans, CUT_TEXTS)
+    by_shard = exchange.deliver(segments, shards.segment)
+    spans = by_shard.applyInArrow(lambda group: shards.find_spans(group), PARCELS)
+    cut = homes.cogroup(exchange.deliver(spans, SPAN)).applyInArrow(remove_spans, CUT_TEXTS)
     removed = F.arrays_zip("starts", "ends").cast("array<struct<start bigint, end bigint>>")
     return cut.select("doc_id", "n_bytes", removed.alias("removed"), "kept")

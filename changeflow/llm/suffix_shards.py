@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from changeflow.llm import arrays
 from changeflow.llm.difference_cover import suffix_array
-from changeflow.llm.parcels import bucket_of, make_records, pack, unpack
+from changeflow.llm.parcels import Exchange, make_records, pack, unpack
 
 CUT_TEXTS = "doc_id bigint, n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary"
 HOT_LIST = -1
 
 _BYTES_PER_STEP = 1 << 16
+_SEGMENTS_PER_SPLIT = 1 << 14
 _LAST_ID = 2**63 - 1
 # Once the unique anchors are out, this many bits per bucket keep nearly all others apart. Anchors
 # that collide are merely sorted together.
@@ -24,8 +25,8 @@ _SHORT_ANCHOR_BITS = 21
 # A place names a text by its bucket, id and checksum, and a byte in it.
 _PLACE = [("home", "<i4"), ("document", "<i8"), ("variant", "<u4"), ("start", "<u4")]
 _STRETCH = [*_PLACE, ("windows", "<u2"), ("anchor", "<u8")]
-_COUNTED = np.dtype([*_STRETCH, ("count", "<u4")])
-_SPAN = np.dtype([*_PLACE, ("size", "<u4")])
+COUNTED = np.dtype([*_STRETCH, ("count", "<u4")])
+SPAN = np.dtype([*_PLACE, ("size", "<u4")])
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Shards:
     """The steps from texts to the spans that they lose, in the order in which they are applied."""
 
     window: int
-    buckets: int
+    exchange: Exchange
     hot_count: int
 
     @property
@@ -63,27 +64,27 @@ class Shards:
             order = np.argsort(stretches["anchor"])
             starts = np.flatnonzero(arrays.opens_run(stretches["anchor"][order]))
             stretches["count"][order[starts]] = np.diff(starts, append=len(order))
-            by_anchor = bucket_of(stretches["anchor"], self.buckets)
+            by_anchor = self.exchange.bucket_of(stretches["anchor"])
             buckets = np.where(stretches["count"] > 0, by_anchor, stretches["home"])
-            yield from pack(stretches, buckets).to_batches()
+            yield from self.exchange.send(stretches, buckets, batch["home"][0]).to_batches()
 
     def keep_repeated(self, parcels: pa.Table) -> pa.Table:
         """Send stretches whose anchor is not unique back to their texts; list the hot anchors."""
-        stretches = unpack(parcels, _COUNTED)
+        stretches = unpack(parcels, COUNTED)
         order = np.argsort(stretches["anchor"])
         counts = stretches["count"][order].astype(np.int64)
         opens = arrays.opens_run(stretches["anchor"][order])
         totals = arrays.over_runs(np.add, counts, opens)
-        stretches["anchor"] = arrays.mix(stretches["anchor"]) % (self.buckets << _SHORT_ANCHOR_BITS)
+        short_anchors = self.exchange.buckets << _SHORT_ANCHOR_BITS
+        stretches["anchor"] = arrays.mix(stretches["anchor"]) % short_anchors
         repeated = stretches.take(np.sort(order[(counts == 0) | (totals > 1)]))
         hot = stretches.take(order[opens & (totals >= self.hot_count)])
-        return pa.concat_tables(
-            [pack(repeated, repeated["home"]), pack(hot, np.full(len(hot), HOT_LIST))]
-        )
+        returned = self.exchange.send(repeated, repeated["home"], parcels["bucket"][0])
+        return pa.concat_tables([returned, pack(hot, np.full(len(hot), HOT_LIST))])
 
     def cut_segments(self, texts: pa.Table, parcels: pa.Table, hot: np.ndarray) -> pa.Table:
         """Send the bytes of stretches to their shards. A hot anchor's windows go one by one."""
-        stretches = unpack(parcels, _COUNTED)
+        stretches = unpack(parcels, COUNTED)
         # In this order the padding of short segments lies together and takes no room in a parcel.
         stretches = stretches.take(np.argsort(stretches["windows"], kind="stable"))
         data, offsets = arrays.text_bytes(texts["text"].combine_chunks())
@@ -93,8 +94,11 @@ class Shards:
         self._mark_copies(segments)
 
         is_hot = np.isin(segments["anchor"], hot) & ~segments["is_copy"]
-        parts = segments.compress(~is_hot), self._single_windows(segments.compress(is_hot))
-        return pa.concat_tables(pack(part, self._shard_of(part)) for part in parts)
+        crowded = np.array_split(segments.compress(is_hot), 1 + is_hot.sum() // _SEGMENTS_PER_SPLIT)
+        parts = chain([segments.compress(~is_hot)], map(self._single_windows, crowded))
+        return pa.concat_tables(
+            self.exchange.send(part, self._shard_of(part), texts["home"][0]) for part in parts
+        )
 
     def find_spans(self, parcels: pa.Table) -> pa.Table:
         """Send the span that each segment of a shard loses back to its text."""
@@ -111,8 +115,8 @@ class Shards:
         loses = last >= 0
         fields = {name: segments[name][loses] for name, _ in _PLACE}
         fields["start"] = fields["start"] + first[loses]
-        spans = make_records(_SPAN, loses.sum(), size=(last - first)[loses] + self.window, **fields)
-        return pack(spans, spans["home"])
+        spans = make_records(SPAN, loses.sum(), size=(last - first)[loses] + self.window, **fields)
+        return self.exchange.send(spans, spans["home"], parcels["bucket"][0])
 
     def _stretches(self, batch: pa.RecordBatch) -> np.ndarray:
         data, offsets = arrays.text_bytes(batch["text"])
@@ -133,7 +137,7 @@ class Shards:
         fits = starts < window_ends[rows]
         starts, rows = starts[fits], rows[fits]
         return make_records(
-            _COUNTED,
+            COUNTED,
             len(starts),
             home=batch["home"].to_numpy()[rows],
             document=_document_order(batch)[rows],
@@ -194,7 +198,7 @@ class Shards:
         return singles
 
     def _shard_of(self, segments: np.ndarray) -> np.ndarray:
-        by_anchor = bucket_of(segments["anchor"], self.buckets)
+        by_anchor = self.exchange.bucket_of(segments["anchor"])
         return np.where(segments["is_copy"], segments["home"], by_anchor)
 
     def _contested(self, segments: np.ndarray) -> Iterator[np.ndarray]:
@@ -227,12 +231,12 @@ class Shards:
 
 def hot_anchors(hot_list: pa.Table) -> np.ndarray:
     """The anchors in the parcels of the `HOT_LIST` bucket."""
-    return unpack(hot_list, _COUNTED)["anchor"]
+    return unpack(hot_list, COUNTED)["anchor"]
 
 
 def remove_spans(texts: pa.Table, parcels: pa.Table) -> pa.Table:
     """Merge each text's spans and cut them out."""
-    spans = unpack(parcels, _SPAN)
+    spans = unpack(parcels, SPAN)
     data, offsets = arrays.text_bytes(texts["text"].combine_chunks())
     rows = _rows_of(texts, spans)
     starts = offsets[rows] + spans["start"]

@@ -29,8 +29,10 @@ def test_the_tree_finds_exactly_the_points_whose_bound_suffices():
         assert len(found) < 100
 
 
-@pytest.mark.parametrize(("words", "threshold"), [(4, "0.85"), (1, "0.5")])
-def test_copies_chains_and_odd_rows(documents, words, threshold):
+@pytest.mark.parametrize(("words", "threshold", "fanout"), [(4, "0.85", 512), (1, "0.5", 2)])
+def test_copies_chains_and_odd_rows(documents, monkeypatch, words, threshold, fanout):
+    monkeypatch.setattr("changeflow.llm.parcels.MAX_FANOUT", fanout)
+    monkeypatch.setattr("changeflow.llm.parcels.TEXT_BYTES_PER_BUCKET", 50_000)
     chance = random.Random(1)
     originals = [prose(chance, chance.randint(10, 150)) for _ in range(25)]
     copies = [edited(chance, text, edits) for text in originals for edits in (0, 1, 2, 3)]

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from changeflow.llm import suffix_dedup
 from changeflow.llm.difference_cover import suffix_array
+from changeflow.llm.parcels import Exchange
 from changeflow.llm.suffix_dedup import remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import edited, odd_texts, prose
@@ -27,8 +28,10 @@ def test_symbols_too_large_to_pack_by_three_are_sorted():
     assert suffix_array(symbols * 10**8).tolist() == suffix_array(symbols).tolist()
 
 
-@pytest.mark.parametrize("min_bytes", [17, 50])
-def test_copies_near_copies_and_odd_rows(documents, min_bytes):
+@pytest.mark.parametrize(("min_bytes", "fanout"), [(17, 512), (50, 512), (50, 2)])
+def test_copies_near_copies_and_odd_rows(documents, monkeypatch, min_bytes, fanout):
+    monkeypatch.setattr("changeflow.llm.parcels.MAX_FANOUT", fanout)
+    monkeypatch.setattr("changeflow.llm.parcels.TEXT_BYTES_PER_BUCKET", 50_000)
     chance = random.Random(1)
     originals = [prose(chance, chance.randint(5, 200)) for _ in range(20)]
     copies = [edited(chance, text, edits) for text in originals for edits in (0, 1, 4)]
@@ -56,7 +59,7 @@ def test_a_passage_in_every_document_is_spread_over_the_shards(documents, monkey
         return hot_lists[-1]
 
     monkeypatch.setattr(suffix_dedup, "MIN_HOT_COUNT", 1)
-    monkeypatch.setattr(suffix_dedup, "bucket_count", lambda _: 8)
+    monkeypatch.setattr(Exchange, "sized_for", lambda _: Exchange(8))
     monkeypatch.setattr(suffix_dedup, "hot_anchors", record)
     chance = random.Random(3)
     line = prose(chance, 7)
