@@ -14,6 +14,7 @@ from changeflow.llm.jaccard_join import similarity_classes
 from changeflow.llm.pii import find_personal_data, redact
 from changeflow.llm.queries import MIN_QUALITY, pack_for_training, quality_score
 from changeflow.llm.tables import broadcast_if_small, read_table, store, unused_name
+from changeflow.sources.scratch import ScratchTable, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,8 +25,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each class of copies and near copies."""
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    classes = similarity_classes(docs, shingle_words=5, threshold=0.8)
-    firsts = store(classes.where("is_first").select(F.col("doc_key").alias(key)))
+    kept = ScratchTable(spark)
+    with scratch_scope(spark):
+        classes = similarity_classes(docs, shingle_words=5, threshold=0.8)
+        firsts = kept.append(classes.where("is_first").select(F.col("doc_key").alias(key)))
     # Rows that agree in id and text share their key, and only one of them may stay.
     others = F.struct(*docs.drop("text").columns).cast("string")
     numbered = docs.withColumn(key, document_key()).withColumn(
@@ -72,7 +75,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, latest = read_table(spark, sf_dir, "documents"), ScratchTable(spark)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = latest.replace(stage(spark, docs, sf_dir))
     return docs
