@@ -60,10 +60,9 @@ class Shards:
         Further stretches of the anchor are known to repeat. They pass through any bucket.
         """
         for batch in arrays.text_slices(batches):
-            stretches = self._stretches(batch)
-            order = np.argsort(stretches["anchor"])
-            starts = np.flatnonzero(arrays.opens_run(stretches["anchor"][order]))
-            stretches["count"][order[starts]] = np.diff(starts, append=len(order))
+            data, offsets = arrays.text_bytes(batch["text"])
+            stretches, starts = self._stretches(batch, data, offsets)
+            self._count_anchors(stretches, data, starts)
             by_anchor = self.exchange.bucket_of(stretches["anchor"])
             buckets = np.where(stretches["count"] > 0, by_anchor, stretches["home"])
             yield from self.exchange.send(stretches, buckets, batch["home"][0]).to_batches()
@@ -103,23 +102,26 @@ class Shards:
     def find_spans(self, parcels: pa.Table) -> pa.Table:
         """Send the span that each segment of a shard loses back to its text."""
         segments = unpack(parcels, self.segment)
-        self._mark_copies(segments)
+        leaders = self._mark_copies(segments)
         first = np.where(segments["is_copy"], 0, self.max_windows)
         last = np.where(segments["is_copy"], segments["windows"].astype(np.int64) - 1, -1)
-        for rows in self._contested(segments):
+        for rows in self._contested(segments, leaders):
             segment, window = self._repeated_windows(segments.take(rows))
             np.minimum.at(first, rows[segment], window)
             np.maximum.at(last, rows[segment], window)
 
         # All windows of a segment overlap, so those that repeat form a single span.
+        first, last = first[leaders], last[leaders]
         loses = last >= 0
         fields = {name: segments[name][loses] for name, _ in _PLACE}
         fields["start"] = fields["start"] + first[loses]
         spans = make_records(SPAN, loses.sum(), size=(last - first)[loses] + self.window, **fields)
         return self.exchange.send(spans, spans["home"], parcels["bucket"][0])
 
-    def _stretches(self, batch: pa.RecordBatch) -> np.ndarray:
-        data, offsets = arrays.text_bytes(batch["text"])
+    def _stretches(
+        self, batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches of the batch's texts, and where they start in `data`."""
         anchors = np.zeros(len(data) + 1, np.uint64)
         for start in range(0, len(data) - self.window + 1, _BYTES_PER_STEP):
             least = self._least_hashes(data[start : start + _BYTES_PER_STEP + self.window - 1])
@@ -136,7 +138,7 @@ class Shards:
         rows = np.searchsorted(offsets, starts, "right") - 1
         fits = starts < window_ends[rows]
         starts, rows = starts[fits], rows[fits]
-        return make_records(
+        stretches = make_records(
             COUNTED,
             len(starts),
             home=batch["home"].to_numpy()[rows],
@@ -146,6 +148,17 @@ class Shards:
             windows=windows[fits],
             anchor=anchors[starts],
         )
+        return stretches, starts
+
+    def _count_anchors(self, stretches: np.ndarray, data: np.ndarray, starts: np.ndarray) -> None:
+        """Count an anchor that repeats by its different stretches, as only those cost sorting."""
+        order = np.argsort(stretches["anchor"])
+        opens = arrays.opens_run(stretches["anchor"][order])
+        repeats = ~(opens & np.roll(opens, -1))
+        rows, groups = order[repeats], (np.cumsum(opens) - 1)[repeats]
+        contents = arrays.hash_spans(data, starts[rows], self._sizes(stretches)[rows].astype(int))
+        kinds = np.bincount(groups[np.unique(contents, return_index=True)[1]], None, opens.sum())
+        stretches["count"][order[opens]] = 1 + kinds
 
     def _least_hashes(self, data: np.ndarray) -> np.ndarray:
         """The anchor of every window in `data`."""
@@ -175,16 +188,23 @@ class Shards:
             digests = arrays.mix(digests) + words[:, 0]
         return digests
 
-    def _mark_copies(self, segments: np.ndarray) -> None:
-        """Leave the sorting of identical segments to the earliest document that has one."""
+    def _mark_copies(self, segments: np.ndarray) -> np.ndarray:
+        """Leave the sorting of identical segments to one row of the earliest document with them.
+
+        Returns for each row the one whose outcome it shares: itself, unless it is such a twin.
+        """
         rows = np.flatnonzero(~segments["is_copy"])
         rows = rows[np.argsort(self._digests(segments)[rows])]
         content, documents = segments["bytes"][rows], segments["document"][rows]
         opens = arrays.opens_run(segments["windows"][rows])
         opens[1:] |= (content[1:] != content[:-1]).any(axis=1)
-        copies = rows[documents > arrays.over_runs(np.minimum, documents, opens)]
+        is_copy = documents > arrays.over_runs(np.minimum, documents, opens)
+        copies, originals, leaders = rows[is_copy], rows[~is_copy], np.arange(len(segments))
+        is_first_twin = arrays.opens_run(np.cumsum(opens)[~is_copy])
+        leaders[originals] = arrays.over_runs(np.minimum, originals, is_first_twin)
         segments["is_copy"][copies] = True
         segments["bytes"][copies] = segments["anchor"][copies] = 0
+        return leaders
 
     def _single_windows(self, segments: np.ndarray) -> np.ndarray:
         """One segment for each window, anchored by its whole content."""
@@ -201,9 +221,9 @@ class Shards:
         by_anchor = self.exchange.bucket_of(segments["anchor"])
         return np.where(segments["is_copy"], segments["home"], by_anchor)
 
-    def _contested(self, segments: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows that share their anchor, in cache-sized portions of whole anchors."""
-        rows = np.flatnonzero(~segments["is_copy"])
+    def _contested(self, segments: np.ndarray, leaders: np.ndarray) -> Iterator[np.ndarray]:
+        """The different rows that share their anchor, in cache-sized portions of whole anchors."""
+        rows = np.flatnonzero(~segments["is_copy"] & (leaders == np.arange(len(leaders))))
         rows = rows[np.argsort(segments["anchor"][rows])]
         _, counts = np.unique(segments["anchor"][rows], return_counts=True)
         rows, counts = rows[np.repeat(counts > 1, counts)], counts[counts > 1]

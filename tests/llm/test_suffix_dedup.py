@@ -68,6 +68,11 @@ def test_a_passage_in_every_document_is_spread_over_the_shards(documents, monkey
     assert len(hot_lists[0])
 
 
+def test_a_long_run_of_one_byte_is_sorted_as_a_few_segments(documents):
+    cut = remove_repeats(documents([(1, "b" + "a" * 51), (2, "a" * 5_000_000 + "b")]))
+    assert_rows(cut, [(1, 52, [], b"b" + b"a" * 51), (2, 5_000_001, [(0, 5_000_000)], b"b")])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_text(documents, rows):
     assert_rows(remove_repeats(documents(rows)), brute_force.without_repeats(rows, 50))
