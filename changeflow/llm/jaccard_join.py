@@ -100,7 +100,7 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     summaries = members.groupBy("neighbourhood").agg(
         _parts_needed().alias("parts"),
         F.min("size").alias("min_size"),
-        F.max(F.struct("commonness", "node"))["node"].alias("hub"),
+        F.max(F.struct(F.size("shared") / F.col("size"), "commonness", "node"))["node"].alias("hub"),
     )
     best_overlap = F.size("shared").cast("bigint")
     can_link = reaches(best_overlap, F.col("size") + F.col("min_size"), threshold)
