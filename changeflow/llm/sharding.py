@@ -37,10 +37,10 @@ def assign_shards(
     """
     if min(shards, virtual_nodes) < 1 or shards * virtual_nodes > MAX_RING_NODES or slack < 0:
         raise ValueError(f"The ring needs 1 to {MAX_RING_NODES} nodes, and a slack of 0 or more.")
-    spark, payload = rows.sparkSession, rows.drop("shard", "slot", "hops").columns
+    spark = rows.sparkSession
     keys = rows.select(
         F.xxhash64(key).alias("point"),
-        F.struct(*payload).alias("row"),
+        F.struct("*").dropFields("shard", "slot", "hops").alias("row"),
         F.monotonically_increasing_id().alias("serial"),
     )
     owner, replica = F.floor(F.col("id") / virtual_nodes), F.col("id") % virtual_nodes
