@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         classes = similarity_classes(docs, shingle_words=5, threshold=0.8)
         firsts = kept.append(classes.where("is_first").select(F.col("doc_key").alias(key)))
     # Rows that agree in id and text share their key, and only one of them may stay.
-    others = F.struct(*docs.drop("text").columns).cast("string")
+    others = F.struct(*(f"`{name}`" for name in docs.drop("text").columns)).cast("string")
     numbered = docs.withColumn(key, document_key()).withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(others))
     )
