@@ -65,24 +65,33 @@ class Exchange:
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
-    """One parcel for each bucket. Bytes are stored plane by plane, which compresses best."""
+    """One parcel for each bucket.
+
+    Numbers compress best byte plane by byte plane, and text as it reads. A record may have one
+    array of text bytes, as its last field.
+    """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets, rows = buckets[order], records.view(np.uint8).reshape(-1, records.itemsize)
-    starts = np.flatnonzero(opens_run(buckets))
+    starts, planes = np.flatnonzero(opens_run(buckets)), _number_bytes(records.dtype)
     compress = zstandard.ZstdCompressor(level=1).compress
-    payloads = [compress(rows.take(part, 0).T.tobytes()) for part in np.split(order, starts)[1:]]
+    parts = (rows.take(part, 0) for part in np.split(order, starts)[1:])
+    payloads = [compress(p[:, :planes].T.tobytes() + p[:, planes:].tobytes()) for p in parts]
     columns = [pa.array(buckets[starts], pa.int32()), pa.array(payloads, pa.binary())]
     return pa.table(columns, ["bucket", "records"])
 
 
 def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     """All records of the parcels, in no particular order."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    rows = bytearray()
+    decompress, planes = zstandard.ZstdDecompressor().decompress, _number_bytes(dtype)
+    rows = [np.zeros((0, dtype.itemsize), np.uint8)]
     for payload in parcels["records"].to_pylist():
-        planes = np.frombuffer(decompress(payload), np.uint8).reshape(dtype.itemsize, -1)
-        rows += planes.T.tobytes()
-    return np.frombuffer(rows, dtype)
+        data = np.frombuffer(decompress(payload), np.uint8)
+        count = len(data) // dtype.itemsize
+        part = np.empty((count, dtype.itemsize), np.uint8)
+        part[:, :planes] = data[: planes * count].reshape(planes, count).T
+        part[:, planes:] = data[planes * count :].reshape(count, -1)
+        rows.append(part)
+    return np.concatenate(rows).ravel().view(dtype)
 
 
 def make_records(dtype: np.dtype, rows: int, /, **fields: np.ndarray | int) -> np.ndarray:
@@ -93,6 +102,12 @@ def make_records(dtype: np.dtype, rows: int, /, **fields: np.ndarray | int) -> n
     return records
 
 
+def _number_bytes(dtype: np.dtype) -> int:
+    if dtype.names:
+        return sum(_number_bytes(dtype[name]) for name in dtype.names)
+    return 0 if dtype.shape else dtype.itemsize
+
+
 def _addressed(dtype: np.dtype) -> np.dtype:
     return np.dtype([("bucket", "<i4"), ("record", dtype)])
 
