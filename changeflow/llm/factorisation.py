@@ -7,7 +7,7 @@ import numpy as np
 from changeflow.llm import arrays
 
 _BATCH_ROWS = 64
-_LEARNING_RATE = 0.05
+_LEARNING_RATE = 0.1
 _PENALTY = 1e-3
 
 

@@ -23,7 +23,7 @@ METADATA_BUCKETS = 1 << 10
 # Kinds of character whose shares are features. All other ASCII characters are one more kind, and
 # bytes beyond ASCII count as lower-case letters.
 _CHARACTER_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\r\n", ".,;:'\"", "!?")
-_STATISTICS = len(_CHARACTER_KINDS) + 9
+_STATISTICS = len(_CHARACTER_KINDS) + 10
 _FEATURES = _STATISTICS + METADATA_BUCKETS + WORD_BUCKETS
 
 
@@ -112,7 +112,7 @@ def _features(batch: pa.RecordBatch) -> SparseRows:
     shares = counts / lengths[owners]
 
     tags = batch["tags"].flatten().to_numpy().reshape(size, -1)
-    statistics = _statistics(batch["text"], lengths, owners, shares)
+    statistics = _statistics(batch["text"], words, lengths, owners, shares)
     fixed = _STATISTICS + tags.shape[1]
     sizes = fixed + np.bincount(owners, minlength=size)
     is_word = arrays.ranges(0, sizes) >= fixed
@@ -124,16 +124,22 @@ def _features(batch: pa.RecordBatch) -> SparseRows:
 
 
 def _statistics(
-    texts: pa.Array, words: np.ndarray, owners: np.ndarray, shares: np.ndarray
+    texts: pa.Array, hashes: np.ndarray, words: np.ndarray, owners: np.ndarray, shares: np.ndarray
 ) -> np.ndarray:
-    """Measures of structure, all of the order of 1. `shares` are those of each owner's words."""
+    """Measures of structure, all of the order of 1.
+
+    Text `i` has the next `words[i]` of `hashes`. `shares` are those of each owner's distinct words.
+    """
     size = len(texts)
     data, offsets = arrays.text_bytes(texts)
     lengths = np.diff(offsets)
     histograms = np.array([np.bincount(x, minlength=256) for x in np.split(data, offsets[1:-1])])
     line_hashes, lines = arrays.hash_fields(data, offsets, data == ord("\n"))
     by_text = np.split(line_hashes, np.cumsum(lines)[:-1])
-    distinct_lines = np.array([len(set(hashes.tolist())) for hashes in by_text])
+    distinct_lines = np.array([len(set(own.tolist())) for own in by_text])
+    text_of_word = np.repeat(np.arange(size), words)
+    is_echo = ~(arrays.opens_run(hashes) | arrays.opens_run(text_of_word))
+    echoes = np.bincount(text_of_word[is_echo], minlength=size)
     measures = {
         "constant": np.ones(size),
         "characters": 2 * np.sqrt(histograms @ _kind_of_byte() / np.maximum(lengths, 1)[:, None]),
@@ -143,6 +149,7 @@ def _statistics(
         "line length": np.log1p(words / np.maximum(lines, 1)) / 4,
         "distinct words": np.bincount(owners, minlength=size) / np.maximum(words, 1),
         "word concentration": 2 * np.sqrt(np.bincount(owners, shares**2, size)),
+        "echoed words": 4 * echoes / np.maximum(words, 1),
         "repeated lines": 2 * (lines - distinct_lines) / np.maximum(lines, 1),
     }
     return np.column_stack(list(measures.values()))

@@ -16,6 +16,7 @@ SPAM = ["offer", "cheap", "winner", "click"]
 SPOILERS = [
     lambda text: text.replace(" ", " | "),
     lambda text: text.upper().replace(" ", "!! "),
+    lambda text: " ".join(f"{word} {word}" for word in text.split()),
     lambda text: "\n".join([text[:60]] * 12),
     lambda text: " ".join(word if n % 3 else SPAM[n % 4] for n, word in enumerate(text.split())),
 ]
