@@ -56,8 +56,9 @@ def book_catalog_job(
         books, modified = _reclassify_and_withdraw(books)
         release.replace("books", books)
         release.replace("modified", modified)
+        release.replace("text_index", _text_index(books))
         release.replace("genres", genre_counts(spark, input_dir))
-        _write_index(release, release.read("books"))
+        release.replace("text_index_source", file_stamp(release.read("books")))
     return release.read("books")
 
 
@@ -138,10 +139,13 @@ def regex_filters(spark: SparkSession, input_dir: str) -> DataFrame:
     return documents.run_filters(_books(spark, input_dir).select("_id", "title", "author"), filters)
 
 
+def _text_index(books: DataFrame) -> DataFrame:
+    return search.cluster_by_term(search.build_text_index(books, INDEXED_FIELDS))
+
+
 def _write_index(release: Release, books: DataFrame) -> None:
     """Write the index of stored books, and in `text_index_source` the stamp of their files."""
-    postings = search.build_text_index(books, INDEXED_FIELDS)
-    release.replace("text_index", search.cluster_by_term(postings))
+    release.replace("text_index", _text_index(books))
     release.replace("text_index_source", file_stamp(books))
 
 
