@@ -2,8 +2,8 @@
 
 Equal sets are collapsed, and the rest fall into neighbourhoods that no link can leave: sets that
 are connected through rare shingles. A task joins a neighbourhood with a count-vector R-tree. One
-that is too large for a task is joined in parts, and then between the parts where that can still
-change a class.
+that is too large for a task is joined in parts. Its sets then meet again by their rare shingles,
+wherever that can still change a class.
 """
 
 from collections.abc import Callable
@@ -24,6 +24,8 @@ from changeflow.operators.joins import attach
 # A part holds about this many shingles, with each set counting for some more than it has.
 PART_WEIGHT = 1_000_000
 _SET_WEIGHT = 250
+# Strays that fill more parts than this are dealt into cells, this many for each part.
+_FEW_PARTS = 8
 
 JoinTiles = Callable[[DataFrame], DataFrame]
 
@@ -82,17 +84,17 @@ def _classes_of_sets(sets: DataFrame, threshold: Fraction, groups: int) -> DataF
             lambda tile: _join_tile(tile, threshold, groups), "node bigint, label bigint"
         )
 
-    members = store(_neighbourhoods(sets, threshold))
+    postings = sets.select("node", F.explode("prefix").alias("key"))
+    members = store(_neighbourhoods(sets, postings, threshold))
     whole, split = members.where(F.col("parts") == 1), members.where(F.col("parts") > 1)
     classes = join_tiles(_within_parts(whole))
     if not split.isEmpty():
-        classes = classes.unionByName(_classes_across_parts(split, join_tiles))
+        classes = classes.unionByName(_classes_across_parts(split, postings, join_tiles))
     return store(classes)
 
 
-def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _neighbourhoods(sets: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that may have a link, with their `neighbourhood`, its `hub` and its `parts`."""
-    postings = sets.select("node", F.explode("prefix").alias("key"))
     heads = postings.groupBy("key").agg(F.min("node").alias("head"))
     components = connected_components(attach(postings, heads, ["key"]), "node", "head")
     components = components.withColumnRenamed("component", "neighbourhood")
@@ -116,36 +118,66 @@ def _within_parts(members: DataFrame) -> DataFrame:
     )
 
 
-def _classes_across_parts(members: DataFrame, join_tiles: JoinTiles) -> DataFrame:
+def _classes_across_parts(
+    members: DataFrame, postings: DataFrame, join_tiles: JoinTiles
+) -> DataFrame:
     """Join within parts first. After that only the strays, outside the hub's class, need more."""
     links = store(join_tiles(_within_parts(members)))
-    so_far = connected_components(links, "node", "label")
-    members = members.join(so_far.toDF("node", "label"), "node", "left")
-    members = attach(members, so_far.toDF("hub", "hub_label"), ["hub"])
-    members = members.withColumn("label", F.coalesce("label", "node"))
-    is_stray = F.col("label") != F.coalesce("hub_label", "hub")
+    so_far = connected_components(links, "node", "label").toDF("node", "label")
+    labelled = members.select("neighbourhood", "hub", "node", "size").join(so_far, "node", "left")
+    labelled = store(
+        attach(labelled, so_far.toDF("hub", "hub_label"), ["hub"])
+        .withColumn("label", F.coalesce("label", "node"))
+        .withColumn("is_stray", F.col("label") != F.coalesce("hub_label", "hub"))
+    )
+    if labelled.where("is_stray").isEmpty():
+        return so_far
+    tiles = _between_parts(store(_cells(labelled, postings)))
+    links = links.unionByName(join_tiles(tiles.join(members.select("node", "shared"), "node")))
+    return connected_components(links, "node", "label").toDF("node", "label")
+
+
+def _cells(labelled: DataFrame, postings: DataFrame) -> DataFrame:
+    """Overlapping, smaller neighbourhoods in which every stray meets all sets it may link with.
+
+    A prefix shingle takes all its holders to the cell of the first stray among them, and one that
+    no stray holds takes nobody. So a wide, thinly connected neighbourhood costs a few copies of
+    each set, however many parts it fills.
+    """
+    parts = _parts_needed()
+    cells = F.when(parts > _FEW_PARTS, parts * _FEW_PARTS).otherwise(1).alias("cells")
+    counts = labelled.where("is_stray").groupBy("neighbourhood").agg(cells)
+    held = postings.join(labelled, "node")
+    firsts = held.where("is_stray").groupBy("neighbourhood", "key").agg(F.min("node").alias("node"))
+    cell = F.xxhash64("neighbourhood", _part_among("cells"))
+    cell_of_key = attach(firsts, counts, ["neighbourhood"]).select("key", cell.alias("cell"))
+    return (
+        attach(held, cell_of_key, ["key"], "inner")
+        .select(F.col("cell").alias("neighbourhood"), "node", "label", "size", "is_stray")
+        .distinct()
+    )
+
+
+def _between_parts(members: DataFrame) -> DataFrame:
+    """Parts of strays come first. Each meets itself and every later part, and does the probing."""
+    is_stray = F.col("is_stray")
     counts = members.groupBy("neighbourhood").agg(
         _parts_needed(is_stray).alias("stray_parts"), _parts_needed(~is_stray).alias("core_parts")
     )
-
-    # Parts of strays come first. Each meets itself and every later part, and does the probing.
     core_part = F.col("stray_parts") + _part_among("core_parts")
-    placed = attach(members, counts.where(F.col("stray_parts") > 0), ["neighbourhood"], "inner")
-    placed = placed.withColumns(
+    placed = attach(members, counts, ["neighbourhood"]).withColumns(
         {
             "own": F.when(is_stray, _part_among("stray_parts")).otherwise(core_part),
             "partners": F.col("stray_parts") + F.when(is_stray, F.col("core_parts")).otherwise(0),
         }
     )
-    tiles = placed.withColumn("partner", F.explode(_from_zero_to("partners"))).withColumns(
+    return placed.withColumn("partner", F.explode(_from_zero_to("partners"))).withColumns(
         {
             "part": F.least("own", "partner"),
             "other_part": F.greatest("own", "partner"),
             "is_probe": F.col("own") <= F.col("partner"),
         }
     )
-    links = links.unionByName(join_tiles(tiles))
-    return connected_components(links, "node", "label").toDF("node", "label")
 
 
 def _parts_needed(among: Column | None = None) -> Column:

@@ -71,6 +71,24 @@ def test_a_neighbourhood_joined_in_parts_loses_no_link(documents, monkeypatch):
     assert_rows(similarity_classes(documents(rows), 1, 0.8).select(*COLUMNS), expected)
 
 
+def test_a_wide_and_thin_neighbourhood_costs_a_few_copies_of_each_set(documents, monkeypatch):
+    copies, between_parts = [], jaccard_join._between_parts
+
+    def count_copies(members):
+        tiles = between_parts(members)
+        copies.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "PART_WEIGHT", 5_000)
+    monkeypatch.setattr(jaccard_join, "_between_parts", count_copies)
+    # Each text shares half its words with the next: too few for a link, but one neighbourhood.
+    texts = [" ".join(f"w{5 * n + step}" for step in range(10)) for n in range(800)]
+    rows = list(enumerate(texts + [f"{text} extra{n}" for n, text in enumerate(texts[::4])]))
+    expected = brute_force.similarity_classes(rows, 1, "0.5")
+    assert_rows(similarity_classes(documents(rows), 1, 0.5).select(*COLUMNS), expected)
+    assert len(texts) < copies[0] < 4 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(documents, rows):
     expected = [(doc_id, 0, doc_id) for doc_id, _ in rows]
