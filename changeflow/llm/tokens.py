@@ -15,11 +15,13 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 from changeflow.llm.arrays import text_slices
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 2_000_000
+# A worker's cache takes about 150 bytes for each word.
+MAX_CACHED_WORDS = 1_000_000
 
 _MAX_CACHED_WORD_BYTES = 64
-# A word of Latin-1 letters, which Unicode normalisation leaves alone, and the marks that close it.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?#$%&*]*)")
+# A plain word has Latin-1 letters, which Unicode normalisation leaves alone, and closing marks.
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+_MARKS = ".,:;!?#$%&*"
 # Text on which tokenizers that mind case, accents, white space or marks give themselves away.
 _PROBE = "It's  the THE The end.\n\n\tNo, no!! 12 3 Émile: größer a;b? x# x$ x% x& x* "
 
@@ -38,10 +40,8 @@ def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = text_encoder(Tokenizer.from_str(state["definition"]))
-        for texts in batches:
-            slices = text_slices([pa.record_batch({"text": texts})])
-            ids = [state["encoder"](part["text"]) for part in slices]
-            yield pc.binary_join_element_wise(pa.concat_arrays(ids), end, b"")
+        for part in text_slices(pa.record_batch({"text": texts}) for texts in batches):
+            yield pc.binary_join_element_wise(state["encoder"](part["text"]), end, b"")
 
     return encode
 
@@ -71,15 +71,19 @@ class _WordCache(dict):
     def by_words(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
         codes = words.flatten().dictionary_encode()
-        ids = pa.array(list(map(self.__getitem__, _as_bytes(codes.dictionary))), pa.binary())
+        stems, marks = map(self._look_up, _stems_and_marks(codes.dictionary))
+        ids = pc.binary_join_element_wise(stems, marks, b"")
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(codes.indices)), b"")
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        codes = words.dictionary_encode()
+        ids = pa.array(list(map(self.__getitem__, _as_bytes(codes.dictionary))), pa.binary())
+        return ids.take(codes.indices)
+
     def __missing__(self, word: bytes) -> bytes:
         text = _decode(word)
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
+        if text.strip(_LETTERS) or not text:
             ids = self._encode(text)
-        elif (stem := plain[1].lower()) != text:
-            ids = self[stem.encode()] + self[plain[2].encode()]
         else:
             tokens = self._model.tokenize(text.translate(self._spelling))
             ids = _packed([token.id for token in tokens])
@@ -91,6 +95,14 @@ class _WordCache(dict):
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Plain words as their letters in lower case and their marks. Other words stay whole."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    plain = pc.if_else(is_plain, words, "")
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS)), words)
+    return stems, pc.utf8_ltrim(plain, _LETTERS)
+
+
 def _as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 

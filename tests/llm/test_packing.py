@@ -20,7 +20,7 @@ END = 2
 FRAGMENTS = [
     *("the", "THE", "J", "It", "'s", "'LL", "'", ".", "!!", ",", "$%", " ", "\n", "\x0b", "\x1c"),
     *(" ", "́", "̌", "̸", "=", "İ", "ΑΣ", "ß", "日", "😀", "42", "\0"),
-    *("<|endoftext|>", "<|ENDOFTEXT|>"),
+    *("É", "Þ", "ÿ", "×", "µ", "<|endoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 
@@ -47,6 +47,13 @@ def test_the_word_cache_never_changes_the_ids(tokenizer_dir, name):
     check()
 
 
+def test_a_full_word_cache_gives_the_same_ids(tokenizer_file, monkeypatch):
+    monkeypatch.setattr("changeflow.llm.tokens.MAX_CACHED_WORDS", 50)
+    tokenizer, text = Tokenizer.from_file(tokenizer_file), prose(random.Random(4), 500)
+    ids = ids_of(text_encoder(tokenizer)(pa.array([text]))[0].as_py())
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_give_back_every_document_and_fill_the_sequences(documents, tokenizer_file):
     chance, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file)
     rows = [*((n, prose(chance, chance.randint(1, 300))) for n in range(60)), *odd_texts()]
