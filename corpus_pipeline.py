@@ -2,7 +2,7 @@
 
 A stage takes a session, the documents that its predecessor kept and the input folder. All but the
 last return the columns that they were given, whatever those are called. Null texts count as
-empty, null ids are allowed, and an empty table stays empty.
+empty, long ones are read whole, any other column may be null, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,12 +18,18 @@ from changeflow.sources.scratch import ScratchTable, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, fitted on `labels`, rejects."""
+    """Drop the documents that the classifier, fitted on `labels`, rejects.
+
+    Equal texts share one verdict. If no document has a label, all stay.
+    """
     return docs.where(quality_score(docs, read_table(spark, sf_dir, "labels")) >= MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each class of copies and near copies."""
+    """Keep one row, with the least id, of each class of copies and near copies.
+
+    A repeated row stays once, and a null id loses to any other. Texts without words all stay.
+    """
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     kept = ScratchTable(spark)
     with scratch_scope(spark):
@@ -38,7 +44,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a `benchmark` item."""
+    """Drop the documents that share ten consecutive words with a `benchmark` item.
+
+    A shorter item must occur as a whole. Rows that share an id are judged by their own texts.
+    """
     key = unused_name(docs, "key")
     found = find_windows(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
     leaks = store(found.select(F.col("doc_key").alias(key)).distinct())
@@ -46,7 +55,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `[EMAIL]`, and correct `n_chars` where it changes."""
+    """Replace personal data by marks such as `[EMAIL]`, and correct `n_chars` where it changes.
+
+    Every row stays, repeated ones too, and a null text remains null.
+    """
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     found = find_personal_data(docs).spans.where(F.size("spans") > 0)
     found = store(found.select("doc_key", "spans").distinct().toDF(key, spans))
@@ -60,7 +72,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed. An empty text gives just the closing id, and a null source is one queue.
+    """
     return pack_for_training(docs)
 
 
