@@ -2,26 +2,24 @@
 
 Keys and the shards' virtual nodes lie on one ring. A key goes to the next node clockwise, and on
 to further nodes while their shards are full. Spark sorts the ring; all keys between two nodes
-then take the same way, so the overflow is planned on one count per node. Rows are touched by
-built-in Spark functions only.
+then take the same way, so the overflow moves whole stretches of the ring and never single rows.
+Every step is written in built-in Spark functions.
 """
 
 import math
-from collections import deque
-from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.tables import literal_table, store
+from changeflow.llm.tables import store
+from changeflow.operators.joins import stack
 from changeflow.operators.ordering import number_rows
+from changeflow.sources.scratch import ScratchTable
 
-# Bounds what is collected and broadcast: one row per virtual node, and a few per shard.
+# Bounds the tables that are broadcast or ordered as a whole: a few rows per virtual node.
 MAX_RING_NODES = 1 << 19
 
-_ALLOTMENTS = "first bigint, last bigint, shard int, first_slot bigint, hops int"
-
 
 def assign_shards(
     rows: DataFrame, key: str, shards: int, virtual_nodes: int = 256, slack: float = 0.0
@@ -35,60 +33,114 @@ def assign_shards(
     overflow like all others. Existing columns named like the new ones are replaced, and an empty
     table gives an empty result. All columns are shuffled, so pass only those that are needed.
     """
-    if min(shards, virtual_nodes) < 1 or shards * virtual_nodes > MAX_RING_NODES or slack < 0:
+    node_count = shards * virtual_nodes
+    if min(shards, virtual_nodes) < 1 or node_count > MAX_RING_NODES or slack < 0:
         raise ValueError(f"The ring needs 1 to {MAX_RING_NODES} nodes, and a slack of 0 or more.")
-    spark = rows.sparkSession
+    ring = _ring(rows, key, shards, virtual_nodes)
+    places, is_node = ring.count(), F.col("owner").isNotNull()
+    nodes = store(
+        ring.where(is_node)
+        .select("place", F.col("owner").cast("int").alias("shard"))
+        .withColumn("node", F.row_number().over(Window.orderBy("place")) - 1)
+        .withColumn("capacity", _capacity(places - node_count, shards, slack))
+    )
+    stretches = _settle(_arcs(nodes, node_count, places), nodes, node_count)
+
+    # Cells about as long as an arc turn the lookup by range into an equality join.
+    width, place = math.ceil(places / node_count), F.col("place")
+    first, last = F.col("first"), F.col("first") + F.col("size") - 1
+    cells = F.explode(F.sequence(F.floor(first / width), F.floor(last / width)))
+    return (
+        ring.where(~is_node)
+        .withColumn("cell", F.floor(place / width))
+        .join(F.broadcast(stretches.withColumn("cell", cells)), "cell")
+        .where(place.between(first, last))
+        .withColumn("slot", F.col("first_slot") + place - first)
+        .select("row.*", "shard", "slot", "hops")
+    )
+
+
+def _ring(rows: DataFrame, key: str, shards: int, virtual_nodes: int) -> DataFrame:
+    """Every `row`, and the `owner` of every virtual node, with its clockwise `place` from 1."""
     keys = rows.select(
         F.xxhash64(key).alias("point"),
         F.struct("*").dropFields("shard", "slot", "hops").alias("row"),
         F.monotonically_increasing_id().alias("serial"),
     )
     owner, replica = F.floor(F.col("id") / virtual_nodes), F.col("id") % virtual_nodes
-    nodes = spark.range(shards * virtual_nodes).select(
+    nodes = rows.sparkSession.range(shards * virtual_nodes).select(
         F.xxhash64(owner, replica).alias("point"), owner.alias("owner")
     )
-    ring = store(keys.unionByName(nodes, allowMissingColumns=True))
+    ring = store(stack([keys, nodes]))
     ring = ring.withColumn("content", F.xxhash64(F.col("row").cast("string")))
-    ring = number_rows(ring, ["point", "content", "serial", "owner"], "place")
+    return number_rows(ring, ["point", "content", "serial", "owner"], "place")
 
-    is_node = F.col("owner").isNotNull()
-    node_places = sorted(ring.where(is_node).select("place", "owner").collect())
-    places = ring.count()
-    capacities = _capacities(places - len(node_places), shards, slack)
-    allotments = literal_table(spark, _ALLOTMENTS, _allot(node_places, places, capacities))
 
-    # Cells about as long as an arc turn the lookup by range into an equality join.
-    width, place = math.ceil(places / len(node_places)), F.col("place")
-    cells = F.sequence(F.floor(F.col("first") / width), F.floor(F.col("last") / width))
-    by_cell = F.broadcast(allotments.withColumn("cell", F.explode(cells)))
-    return (
-        ring.where(~is_node)
-        .join(by_cell, F.floor(place / width) == F.col("cell"))
-        .where(place.between(F.col("first"), F.col("last")))
-        .withColumn("slot", F.col("first_slot") + place - F.col("first"))
-        .select("row.*", "shard", "slot", "hops")
-    )
+def _capacity(rows: int, shards: int, slack: float) -> Column:
+    """How many rows a `shard` may hold."""
+    if slack:
+        return F.lit(math.ceil((1 + Fraction(str(slack))) * rows / shards))
+    return rows // shards + (F.col("shard") < rows % shards).cast("bigint")
 
 
-def _capacities(rows: int, shards: int, slack: float) -> list[int]:
-    if slack:
-        return [math.ceil((1 + Fraction(str(slack))) * rows / shards)] * shards
-    return [rows // shards + (shard < rows % shards) for shard in range(shards)]
-
-
-def _allot(
-    nodes: Sequence[tuple[int, int]], places: int, capacities: Sequence[int]
-) -> Iterator[tuple[int, int, int, int, int]]:
-    """Share out the places between the `(place, owner)` nodes. Shorter ways are served first."""
-    borders = [0, *(place for place, _ in nodes), places + 1]
-    waiting = deque((arc, borders[arc] + 1, 0) for arc in range(len(nodes) + 1))
-    loads = [0] * len(capacities)
-    while waiting:
-        arc, first, hops = waiting.popleft()
-        _, shard = nodes[(arc + hops) % len(nodes)]
-        end = min(borders[arc + 1], first + capacities[shard] - loads[shard])
-        if end > first:
-            yield first, end - 1, shard, loads[shard], hops
-            loads[shard] += end - first
-        if end < borders[arc + 1]:
-            waiting.append((arc, end, hops + 1))
+def _arcs(nodes: DataFrame, node_count: int, places: int) -> DataFrame:
+    """The `first` place and the `size` of the stretch of keys that lies before each `node`.
+
+    The keys after the last node lie before the first one's place on the second lap.
+    """
+    wraps = F.lit(node_count).alias("node"), F.lit(places + 1).alias("place")
+    borders = nodes.select("node", "place").union(nodes.where(F.col("node") == 0).select(*wraps))
+    first = F.lag("place", default=0).over(Window.orderBy("node")) + 1
+    arcs = borders.select("node", first.alias("first"), (F.col("place") - first).alias("size"))
+    return arcs.where(F.col("size") > 0)
+
+
+def _settle(arcs: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:
+    """Cut the arcs into stretches that each have a `shard`, their `first_slot` there and `hops`.
+
+    A pass that leaves keys waiting has filled a shard, so there are at most as many passes as
+    shards. Hashed keys fill about half of the open shards in each.
+    """
+    table, is_waiting = ScratchTable(arcs.sparkSession), F.col("shard").isNull()
+    stretches = arcs.withColumn("shard", F.lit(None).cast("int"))
+    while True:
+        settled, waiting = stretches.where(~is_waiting), stretches.where(is_waiting)
+        admitted = _admit(_at_next_node(waiting, _with_room(nodes, settled), node_count))
+        stretches = table.replace(stack([settled, admitted]))
+        if stretches.where(is_waiting).isEmpty():
+            return stretches
+
+
+def _with_room(nodes: DataFrame, settled: DataFrame) -> DataFrame:
+    """The nodes whose shards are not full, with their `load`."""
+    loads = settled.groupBy("shard").agg(F.sum("size").alias("load"))
+    loaded = nodes.join(F.broadcast(loads), "shard", "left").fillna({"load": 0})
+    return loaded.where(F.col("load") < F.col("capacity"))
+
+
+def _at_next_node(waiting: DataFrame, open_nodes: DataFrame, node_count: int) -> DataFrame:
+    """Each waiting stretch with its `stop`, the next open node clockwise within two laps."""
+    laps = F.explode(F.array("node", F.col("node") + node_count))
+    stop = F.struct("node", "shard", "load", "capacity").alias("stop")
+    stops = open_nodes.withColumn("node", laps).select("node", stop)
+    nearest = F.min("stop").over(Window.orderBy(F.desc("node")))
+    return stack([waiting, stops]).withColumn("stop", nearest).where(F.col("first").isNotNull())
+
+
+def _admit(arrived: DataFrame) -> DataFrame:
+    """Fill each shard, shorter ways first. What does not fit stays a stretch without a shard."""
+    size, hops = F.col("size"), F.col("stop.node") - F.col("node")
+    queue = Window.partitionBy("stop.shard").orderBy(hops, "first")
+    room = F.greatest(F.col("stop.capacity") - F.col("first_slot"), F.lit(0))
+    taken = F.least(size, room)
+    fitting = F.struct("first", taken.alias("size"), "stop.shard")
+    overflow = F.struct(
+        (F.col("first") + taken).alias("first"),
+        (size - taken).alias("size"),
+        F.lit(None).cast("int").alias("shard"),
+    )
+    return (
+        arrived.withColumn("first_slot", F.col("stop.load") + F.sum(size).over(queue) - size)
+        .select("node", "first_slot", hops.alias("hops"), F.inline(F.array(fitting, overflow)))
+        .where(size > 0)
+    )
