@@ -3,7 +3,8 @@
 Emails, IP addresses, card and phone numbers are the seeds. The words beside them make patterns,
 such as "customer number _". A pattern is trusted when most of its occurrences in the whole corpus
 stand beside known instances. Trusted patterns discover identifiers of unknown formats, which in
-turn vouch for further patterns.
+turn vouch for further patterns. An everyday token that strays beside a trusted pattern is told
+from an identifier by the many other contexts that it has.
 """
 
 from dataclasses import dataclass
@@ -44,13 +45,20 @@ class PersonalData:
 
 
 def find_personal_data(
-    documents: DataFrame, min_confidence: float = 0.6, min_support: int = 3, iterations: int = 4
+    documents: DataFrame,
+    min_confidence: float = 0.6,
+    min_support: int = 3,
+    iterations: int = 4,
+    min_trusted_share: float = 0.02,
 ) -> PersonalData:
     """Find the seeds in all documents, and every mention of the identifiers that they lead to.
 
-    A pattern needs `min_support` distinct known instances and `min_confidence`. `iterations` limits
-    how far trust spreads from the seeds. A null text is empty. Repeated rows and null ids are
-    treated like any others. Other columns are ignored, and an empty table gives empty results.
+    A pattern needs `min_support` distinct known instances and `min_confidence`. A new identifier
+    needs `min_trusted_share` of its distinct contexts to be trusted patterns, so copies of a text
+    weigh once. `iterations` limits how far trust spreads from the seeds.
+
+    A null text is empty. Repeated rows and null ids are treated like any others. Other columns are
+    ignored, and an empty table gives empty results.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
@@ -66,7 +74,8 @@ def find_personal_data(
         patterns = store(_trusted_patterns(edges, known, min_confidence, min_support))
         if patterns.isEmpty():
             break
-        previous, known = known, store(_believed_instances(edges, patterns, seeds))
+        believed = _believed_instances(edges, patterns, seeds, min_trusted_share)
+        previous, known = known, store(believed)
         if known.count() == previous.count():
             break
 
@@ -124,7 +133,10 @@ def _without_value(mention: Column) -> Column:
 
 
 def _pattern_graph(mentions: DataFrame, documents: DataFrame, min_support: int) -> DataFrame:
-    """How often each pattern stands beside each `instance` (`count`), and at all (`total`)."""
+    """How often each pattern stands beside each `instance` (`count`), and at all (`total`).
+
+    `contexts` is the number of distinct patterns beside the instance, promising or not.
+    """
     edges = store(
         mentions.select("instance", F.inline("contexts"))
         .groupBy("side", F.lower("phrase").alias("phrase"), "instance")
@@ -140,7 +152,8 @@ def _pattern_graph(mentions: DataFrame, documents: DataFrame, min_support: int)
     totals = promising.join(counts.groupBy("key").count(), "key", "left").select(
         *_PATTERN, F.greatest("count", "filled").alias("total")
     )
-    return attach(edges, totals, _PATTERN, "inner")
+    contexts = edges.groupBy("instance").agg(F.count("*").alias("contexts"))
+    return attach(attach(edges, totals, _PATTERN, "inner"), contexts, ["instance"], "inner")
 
 
 def _phrase_keys(documents: DataFrame) -> DataFrame:
@@ -168,8 +181,16 @@ def _trusted_patterns(
     )
 
 
-def _believed_instances(edges: DataFrame, patterns: DataFrame, seeds: DataFrame) -> DataFrame:
+def _believed_instances(
+    edges: DataFrame, patterns: DataFrame, seeds: DataFrame, min_trusted_share: float
+) -> DataFrame:
     """An instance is personal data unless all its trusted patterns err. Seeds are certain."""
     belief = F.round(1 - F.product(1 - F.col("confidence")), 9).alias("belief")
-    found = attach(edges, patterns, _PATTERN, "inner").groupBy("instance").agg(belief)
+    found = (
+        attach(edges, patterns, _PATTERN, "inner")
+        .groupBy("instance")
+        .agg(belief, (F.count("*") / F.max("contexts")).alias("trusted_share"))
+        .where(F.col("trusted_share") >= min_trusted_share)
+        .drop("trusted_share")
+    )
     return found.unionByName(seeds).groupBy("instance").agg(F.max("belief").alias("belief"))

@@ -20,6 +20,15 @@ FRAGMENTS = [
 ]
 
 
+def identifiers(found, rows):
+    return sorted(
+        rows[row.doc_id][1][span.start : span.end]
+        for row in found.spans.collect()
+        for span in row.spans
+        if span.kind == "identifier"
+    )
+
+
 @settings(database=None, deadline=None, max_examples=2_000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
 def test_seeds_equal_the_plain_patterns(text):
@@ -55,17 +64,26 @@ def test_trust_spreads_from_seeds_to_unseen_identifiers_but_not_to_ordinary_numb
     ]
     rows = [(n, f"first{'x' * n} {phrase} last{'x' * n}") for n, phrase in enumerate(phrases)]
     found = find_personal_data(documents(rows))
-    discovered = [
-        rows[row.doc_id][1][span.start : span.end]
-        for row in found.spans.collect()
-        for span in row.spans
-        if span.kind == "identifier"
-    ]
-    assert sorted(discovered) == sorted([f"fox_{n}9" for n in range(8)] * 2 + ["owl-77x"] * 2)
+    assert identifiers(found, rows) == sorted([f"fox_{n}9" for n in range(8)] * 2 + ["owl-77x"] * 2)
     trusted = {pattern.phrase for pattern in found.patterns.collect()}
     assert trusted == {"login:", "customer login:", "handle", "chat handle"}
 
 
+@pytest.mark.parametrize(("options", "everyday"), [({}, 0), ({"min_trusted_share": 0}, 101)])
+def test_an_everyday_token_beside_a_trusted_pattern_is_no_identifier(documents, options, everyday):
+    chance = random.Random(2)
+    phrases = [
+        *(f"customer login: user{n}@example.org" for n in range(20)),
+        "customer login: owl-77x",
+        "customer login: utf-8",
+        *["utf-8"] * 100,
+    ]
+    texts = [f"{prose(chance, 3)} {phrase} {prose(chance, 3)}" for phrase in phrases]
+    rows = list(enumerate([*texts, *["many greetings to owl-77x from here"] * 100]))
+    found = find_personal_data(documents(rows), **options)
+    assert identifiers(found, rows) == ["owl-77x"] * 101 + ["utf-8"] * everyday
+
+
 def test_redaction_merges_overlaps_and_keeps_all_other_text(table):
     rows = [
         ("😀 0123456789 z", [("ip", 8, 12), ("email", 2, 6), ("card", 3, 7)], "😀 [EMAIL]5[IP] z"),
