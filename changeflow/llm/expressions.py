@@ -1,5 +1,6 @@
 """Column expressions that several corpus operators share."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -19,3 +20,8 @@ def whole_text() -> Column:
 def document_key() -> Column:
     """Identifies a document in joins, even where ids are null or shared by different texts."""
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` and its lambdas use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
