@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.alignment import align_tokens, score_links
 from changeflow.llm.decontamination import measure_contamination
 from changeflow.llm.expressions import whole_text
 from changeflow.llm.jaccard_join import similarity_classes
@@ -15,6 +16,7 @@ from changeflow.llm.licenses import scan_licenses
 from changeflow.llm.mentions import SEED_KINDS
 from changeflow.llm.neighbours import nearest_neighbours
 from changeflow.llm.packing import pack_documents
+from changeflow.llm.periodic_runs import collapse_runs
 from changeflow.llm.pii import find_personal_data
 from changeflow.llm.quality import fit_quality_model
 from changeflow.llm.sharding import assign_shards
@@ -23,6 +25,7 @@ from changeflow.llm.tables import read_table
 from changeflow.llm.url_filter import ALLOW, BLOCK, SPAM_PATTERNS, judge_urls, rule_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 SEQUENCE_LENGTH = 4096
 SHARDS = 24
@@ -145,6 +148,45 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
+def token_alignment(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their links are.
+
+    The tokenizers are read from the folder `$TOKENIZER_DIR`.
+    """
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZER_FILES)
+    aligned = align_tokens(read_table(spark, input_dir, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return scored.select("doc_id", *counts, "groups_sha256")
+
+
+def summarize_runs(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one that repeats most often, and two digests.
+
+    Ties go to the earliest run, then to the shortest period.
+    """
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        stays = best["length"] * run["period"] >= run["length"] * best["period"]
+        return F.when(stays, best).otherwise(run)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = collapse_runs(documents, min_words=24, min_repeats=3)
+    return found.withColumn("best", F.aggregate("runs", F.get("runs", 0), more_repeated)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def quality_score(documents: DataFrame, labels: DataFrame) -> Column:
     """A score that depends on the text alone, learnt from the labels that are not held out.
 

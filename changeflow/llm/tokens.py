@@ -1,7 +1,6 @@
 """Turning texts into token ids with a `tokenizers` file."""
 
 import re
-import struct
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from changeflow.llm.arrays import text_slices
+from changeflow.llm.arrays import packed_ids, text_slices
 
 ID_BYTES = 4
 # A worker's cache takes about 150 bytes for each word.
@@ -32,7 +31,7 @@ def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable
     The file is read where the application runs and reaches the executors as a broadcast.
     """
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
-    end = _packed([end_id])
+    end = packed_ids([end_id])
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,13 +85,13 @@ class _WordCache(dict):
             ids = self._encode(text)
         else:
             tokens = self._model.tokenize(text.translate(self._spelling))
-            ids = _packed([token.id for token in tokens])
+            ids = packed_ids([token.id for token in tokens])
         if len(self) < MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 
     def _encode(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -109,7 +108,3 @@ def _as_bytes(texts: pa.Array) -> list[bytes]:
 
 def _decode(text: bytes) -> str:
     return text.decode("utf-8", "replace")
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)

@@ -2,11 +2,14 @@
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import accumulate, combinations
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+
 Texts = list[tuple[int | None, str | None]]
 
 
@@ -100,3 +103,32 @@ def seed_spans(text: str | None) -> list[tuple[str, int, int]]:
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
+
+
+def periodic_runs(text: str | None, min_words: int = 24, min_repeats: int = 3) -> tuple[list, str]:
+    """The runs as start, period and length, and the collapsed text."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    numbers = {word: n for n, word in enumerate(words)}
+    codes, runs = np.array([numbers[word] for word in words]), {}
+    for period in range(1, len(words) // min_repeats + 1):
+        least = max(min_words, min_repeats * period) - period
+        matches = (codes[:-period] == codes[period:]).tobytes()
+        for match in re.finditer(b"\1+", matches) if matches.count(1) >= least else ():
+            if len(match[0]) >= least:
+                runs.setdefault((match.start(), len(match[0]) + period), period)
+    runs = sorted((start, period, length) for (start, length), period in runs.items())
+    dropped = {n for start, period, length in runs for n in range(start + period, start + length)}
+    return runs, " ".join(word for n, word in enumerate(words) if n not in dropped)
+
+
+def token_links(a: list[tuple[int, bytes]], b: list[tuple[int, bytes]]) -> tuple[str, list]:
+    """The groups as text and the id pair of every link, from each side's ids and bytes."""
+    owners = [[n for n, (_, data) in enumerate(side) for _ in data] for side in (a, b)]
+    links = [(a[one][0], b[other][0]) for one, other in set(zip(*owners))]
+    ends = [list(accumulate(len(data) for _, data in side)) for side in (a, b)]
+    cuts = sorted(set(ends[0]) & set(ends[1]))
+    groups = [([], []) for _ in cuts]
+    for number, side in enumerate((a, b)):
+        for (token, _), end in zip(side, ends[number]):
+            groups[bisect_left(cuts, end)][number].append(str(token))
+    return ";".join("|".join(map(",".join, group)) for group in groups), links

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.llm.corpora import DOCUMENTS, document_rows, with_clashes
+from tests.llm.plain_alignment import PlainAligner
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,11 @@ def tokenizer_dir():
     return Path(os.environ["TOKENIZER_DIR"])
 
 
+@pytest.fixture(scope="session")
+def plain_aligner(tokenizer_dir):
+    return PlainAligner(tokenizer_dir)
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request, monkeypatch, configure):
     """Runs a test a second time with every table too large to broadcast."""

@@ -104,6 +104,12 @@ def test_near_duplicate_classes(spark, folder, texts):
     assert_rows(queries.near_duplicate_classes(spark, folder), expected)
 
 
+def test_token_alignment(spark, folder, texts, plain_aligner):
+    scored = plain_aligner.score(texts)
+    expected = [(*numbers, best, total, sha256(groups)) for *numbers, groups, best, total in scored]
+    assert_rows(queries.token_alignment(spark, folder), expected)
+
+
 def test_recall_of_the_embedding_search(spark):
     folder = sample_folder("sf0.1")
     table = pq.read_table(folder / "embeddings.parquet")
