@@ -18,6 +18,17 @@ _ACCEPTED_KINDS = {
     "boolean": ["BOOLEAN"],
 }
 _NULL_KIND = "VOID"
+_JSON_TYPES = {
+    _NULL_KIND: "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "integer",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+}
+
+# Spark's parser refuses values that are nested deeper.
+MAX_DEPTH = 1_000
 
 
 def parse_strict(text: Column) -> Column:
@@ -43,19 +54,47 @@ def member(value: Column, name: str) -> Column:
     return F.try_variant_get(value, f'$["{name}"]', "variant")
 
 
+def members(value: Column) -> Column:
+    """An object as a map from names to values; null for any other value."""
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
+def elements(value: Column) -> Column:
+    """A list as an array of values; null for any other value."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
+def json_type(value: Column) -> Column:
+    """The value's type in words. An `integer` has 64 bits and no fraction or exponent."""
+    words = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    containers = F.when(is_object(value), "object").when(elements(value).isNotNull(), "array")
+    return containers.otherwise(words[_kind(value)])
+
+
+def unknown_members(value: Column, schema: StructType) -> Column:
+    """An object without what `schema` declares, at any depth; null if nothing else is in it."""
+    unknown = F.map_filter(members(value), lambda name, _: ~name.isin(schema.names))
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            inner = unknown_members(member(value, field.name), field.dataType)
+            unknown = F.map_concat(unknown, F.create_map(F.lit(field.name), inner))
+    unknown = F.map_filter(unknown, lambda _, inner: inner.isNotNull())
+    return F.when(F.size(unknown) > 0, F.to_variant_object(unknown))
+
+
 def fits(value: Column, data_type: DataType) -> Column:
     """Whether the value has the type throughout. Nulls, absent and unknown members all pass."""
     is_null = value.isNull() | F.is_variant_null(value)
     if isinstance(data_type, StructType):
-        members = all_of(*(fits(member(value, field.name), field.dataType) for field in data_type))
-        return F.when(is_object(value), members).otherwise(is_null)
+        fitting = (fits(member(value, field.name), field.dataType) for field in data_type)
+        return F.when(is_object(value), all_of(*fitting)).otherwise(is_null)
     if isinstance(data_type, ArrayType):
-        elements = F.try_variant_get(value, "$", "array<variant>")
-        return F.coalesce(
-            F.forall(elements, lambda item: fits(item, data_type.elementType)), is_null
-        )
-    kind = F.coalesce(F.substring_index(F.schema_of_variant(value), "(", 1), F.lit(_NULL_KIND))
-    return kind.isin(_NULL_KIND, *_ACCEPTED_KINDS[data_type.simpleString()])
+        all_fit = F.forall(elements(value), lambda item: fits(item, data_type.elementType))
+        return F.coalesce(all_fit, is_null)
+    if kinds := _ACCEPTED_KINDS.get(data_type.simpleString()):
+        return F.coalesce(_kind(value), F.lit(_NULL_KIND)).isin(_NULL_KIND, *kinds)
+    # JSON has no dates or the like, so any value that Spark can read as one will do.
+    return is_null | convert(value, data_type).isNotNull()
 
 
 def convert(value: Column, data_type: DataType) -> Column:
@@ -66,3 +105,7 @@ def convert(value: Column, data_type: DataType) -> Column:
 def extract(value: Column, data_type: DataType) -> Column:
     """The value as a column of the type, or null if it has another type."""
     return F.when(fits(value, data_type), convert(value, data_type))
+
+
+def _kind(value: Column) -> Column:
+    return F.substring_index(F.schema_of_variant(value), "(", 1)

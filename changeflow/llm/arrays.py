@@ -1,6 +1,5 @@
 """NumPy building blocks for working on a whole batch of texts inside a task."""
 
-import struct
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -114,8 +113,3 @@ def list_values(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of `list_array`."""
     sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
     return pc.list_flatten(lists).to_numpy(), sizes
-
-
-def packed_ids(ids: list[int]) -> bytes:
-    """Token ids as little-endian 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)

@@ -105,8 +105,11 @@ def check_changes(feed: DataFrame, violation: Violation, scope: Scope = "stateme
 def guard_changes(
     feed: DataFrame, violation: Violation, scope: Scope = "statement"
 ) -> tuple[DataFrame, DataFrame]:
-    """Check a feed once and split it into the accepted and the rejected changes; both are feeds."""
-    checked, is_rejected = materialize(check_changes(feed, violation, scope)), present("error_code")
+    """Split a feed into the accepted and the rejected changes; both are feeds.
+
+    Only the ids of the refused statements are stored, so each reader scans just what it needs.
+    """
+    checked, is_rejected = check_changes(feed, violation, scope), present("error_code")
     return checked.where(~is_rejected).select(*feed.columns), checked.where(is_rejected)
 
 

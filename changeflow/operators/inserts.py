@@ -90,14 +90,16 @@ def was_inserted() -> Column:
 def insert_missing_parents(parents: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """Add a parent for every key that only the requests know, from its first request.
 
-    `created_seq` is that request's `seq`, and null on the stored parents.
+    `created_seq` is that request's `seq`, and null on the stored parents. Columns that the
+    requests lack stay null.
     """
     parents = parents.drop("created_seq")
+    offered = [name for name in parents.columns if name in requests.columns]
     first_mentions = (
         requests.where(present(key))
         .groupBy(key)
         .agg(
-            F.min_by(F.struct(*parents.columns), "seq").alias("row"),
+            F.min_by(F.struct(*offered), "seq").alias("row"),
             F.min("seq").alias("created_seq"),
         )
     )

@@ -38,6 +38,37 @@ def key_lineage(snapshot: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     )
 
 
+def key_changes(feed: DataFrame) -> DataFrame:
+    """The changes that bring a row to a key or take it away: `seq`, `old_id` and `new_id`."""
+    return feed.where(~F.col("old_id").eqNullSafe(F.col("new_id")))["seq", "old_id", "new_id"]
+
+
+def carry_values(values: DataFrame, feed: DataFrame, key: str) -> DataFrame:
+    """Move rows that a feed knows nothing of to the keys at which it leaves their owners.
+
+    A row follows any chain of renumberings. It ends when it is deleted or another one is stored
+    over it, so a reused key inherits nothing. Changes that keep their key play no part.
+    """
+    old_id, new_id = F.col("old_id"), F.col("new_id")
+    events = key_changes(feed).withColumn(key, F.explode(F.array_compact(F.array(old_id, new_id))))
+    arrival = F.when((F.col(key) == new_id) & old_id.isNotNull(), F.col("seq"))
+    # Wrapped in a struct so that an event that is no arrival still hides those before it.
+    placed = Timeline.of(events, [key], ["seq"]).look_back(
+        previous=nearest(F.struct(arrival.alias("arrival")))
+    )
+    moves = placed.rows().where((F.col(key) == old_id) & new_id.isNotNull())
+    links = moves.select(
+        F.col("seq").alias("node"),
+        F.col("previous.arrival").alias("next_node"),
+        F.when(F.isnull("previous"), old_id).alias("origin"),
+    )
+    last_events = materialize(events.groupBy(key).agg(F.max_by(arrival, "seq").alias("node")))
+    journeys = last_events.join(follow_chains(links, [], ["origin"]), "node")
+    moved = values.join(journeys["origin", key].toDF(key, "_destination"), key)
+    moved = moved.withColumn(key, F.col("_destination")).drop("_destination")
+    return values.join(last_events, key, "left_anti").unionByName(moved)
+
+
 def sync_by_value(snapshot: DataFrame, feed: DataFrame, field: str) -> DataFrame:
     """Apply a feed to a keyless copy of one field, matching on the field's value.
 

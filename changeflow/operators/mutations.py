@@ -20,13 +20,14 @@ from changeflow.operators.ordering import Order
 def update_where(df: DataFrame, where: Column, assignments: Mapping[str, Any]) -> DataFrame:
     """Assign columns or plain values to paths, in the rows that meet the condition.
 
-    The condition and all values see the row as it was. A value takes the type of its field.
+    The condition and all values see the row as it was. A field keeps its type and width.
     Missing fields and parents are created; a new field is null in the other rows.
     """
     values = {path: F.lit(value) for path, value in assignments.items()}
     current = {name: F.col(name) for name in df.columns}
     updated = _updated_fields(current, df.schema, values, where)
-    return df.select(*(column.alias(name) for name, column in updated.items()))
+    declared = {field.name: field.metadata for field in df.schema}
+    return df.select(*(c.alias(name, metadata=declared.get(name)) for name, c in updated.items()))
 
 
 def _updated_fields(

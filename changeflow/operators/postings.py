@@ -76,8 +76,8 @@ def post_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
 
 def closing_accounts(posted: DataFrame) -> DataFrame:
     """The next accounts snapshot, from the result of `post_transfers`."""
-    balance = F.col("closing_balance").cast(MONEY).alias("balance")
-    return posted.select("acc_id", "ledger_id", balance)
+    closed = posted.withColumn("balance", F.col("closing_balance").cast(MONEY))
+    return closed.drop("sent", "received", "debits", "credits", "closing_balance")
 
 
 def statement_lines(verdicts: DataFrame) -> DataFrame:

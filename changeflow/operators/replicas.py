@@ -9,13 +9,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.functions.predicates import holds
+from changeflow.operators.digests import differing_parts
 from changeflow.operators.feeds import DELETE, INSERT, UPDATE
 from changeflow.operators.joins import stack
+from changeflow.operators.lineage import carry_values
 from changeflow.operators.ordering import number_rows
 from changeflow.operators.timeline import Timeline, nearest, total
-from changeflow.sources.scratch import materialize
+from changeflow.sources.schemas import merge_schemas
 
 
 def capture_changes(
@@ -24,13 +27,15 @@ def capture_changes(
     """The net changes between two snapshots as a feed, made by `actor` at the time `ts`.
 
     Changes are numbered from `first_seq` in the order of their keys, and each is its own statement.
+    A column that only one snapshot has reads null in the other.
     """
+    schema = merge_schemas(before.schema, after.schema)
+    before, after = differing_parts(before.to(schema), after.to(schema), key)
     image = F.struct(*_fields(before, key))
     old = before.select(F.col(key).alias("old_id"), image.alias("old_row"))
     new = after.select(F.col(key).alias("new_id"), image.alias("new_row"))
     pairs = old.join(new, F.col("old_id") == F.col("new_id"), "full")
-    # Stored first, or the sampling for the numbering would compare the snapshots a second time.
-    changes = materialize(pairs.where(~F.col("old_row").eqNullSafe(F.col("new_row"))))
+    changes = pairs.where(~F.col("old_row").eqNullSafe(F.col("new_row")))
     seq = F.col("position") + (first_seq - 1)
     op = F.when(F.isnull("old_id"), INSERT).when(F.isnull("new_id"), DELETE).otherwise(UPDATE)
     details = {"seq": seq, "stmt_id": seq, "ts": ts, "actor": actor, "op": op}
@@ -42,8 +47,18 @@ def sync_replica(replica: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     """Apply a feed in `seq` order. `last_seq` tells which change last stored each row.
 
     Only a key's last action counts, so late and repeated changes are harmless.
+    Columns that the feed's images lack keep their values, which follow their rows to new keys.
     """
-    return apply_actions(replica, key_actions(feed, key, _fields(replica, key)), key)
+    fed = _fed_fields(replica, feed)
+    synced = apply_actions(replica.select(key, *fed), key_actions(feed, key, fed), key)
+    if len(fed) < len(_fields(replica, key)):
+        synced = synced.join(carry_values(replica.drop(*fed), feed, key), key, "left")
+    return synced.select(*replica.columns, "last_seq")
+
+
+def image_fields(feed: DataFrame) -> StructType:
+    """The fields that a feed knows of."""
+    return feed.schema["new_row"].dataType
 
 
 def key_actions(feed: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
@@ -102,7 +117,8 @@ def find_drift(replica: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     row differs from the old image) and `duplicate_key` (another row has the new key).
     """
     at_old_key = holds(F.col(key) == F.col("old_id"))
-    fields = _fields(replica, key)
+    fields = _fed_fields(replica, feed)
+    replica = replica.select(key, *fields)
     expected = F.when(at_old_key, _image("old_row", fields))
     actions = key_actions(feed, key, fields).select(
         key, "seq", "old_id", "new_id", "row", expected.alias("expected")
@@ -135,6 +151,10 @@ def _fields(snapshot: DataFrame, key: str) -> list[str]:
     return [name for name in snapshot.columns if name != key]
 
 
+def _fed_fields(snapshot: DataFrame, feed: DataFrame) -> list[str]:
+    return [name for name in snapshot.columns if name in image_fields(feed).names]
+
+
 def _image(column: str, fields: Sequence[str]) -> Column:
     """The fields of an image. A null image counts as one whose fields are all null."""
     return F.struct(*(F.col(column)[name].alias(name) for name in fields))

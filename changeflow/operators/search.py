@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.terms import terms
 from changeflow.operators.joins import attach
+from changeflow.sources.layouts import KeySet
 
 
 def build_text_index(documents: DataFrame, fields: Sequence[str], key: str = "_id") -> DataFrame:
@@ -31,15 +32,14 @@ def build_text_index(documents: DataFrame, fields: Sequence[str], key: str = "_i
     )
 
 
-def cluster_by_term(index: DataFrame, key: str = "_id") -> DataFrame:
-    """Lay postings out by term, so that a search skips the files and row groups of other terms."""
-    return index.repartitionByRange("term", key).sortWithinPartitions("term", key)
+def find_hits(index: DataFrame, text: str, key: str = "_id") -> KeySet:
+    """The keys of the documents that match `text`, from their stored postings."""
+    return KeySet.of(index.where(F.col("term").isin(_search_terms(index, text))), key)
 
 
 def search_index(documents: DataFrame, index: DataFrame, text: str, key: str = "_id") -> DataFrame:
-    """The documents that match `text`, found through their stored postings."""
-    hits = index.where(F.col("term").isin(_search_terms(index, text)))
-    return documents.join(hits, key, "left_semi")
+    """The documents that match `text`. Their keys are pushed into the scan of `documents`."""
+    return find_hits(index, text, key).select(documents)
 
 
 def search_scan(documents: DataFrame, fields: Sequence[str], text: str) -> DataFrame:

@@ -25,16 +25,18 @@ def session_events(log: DataFrame) -> DataFrame:
 
 
 def pair_events(events: DataFrame) -> DataFrame:
-    """Add to each logon its `logoff_time` and `duration_minutes`, both null while it is open.
+    """Add to each logon its `logoff_time`, `logoff_seq` and `duration_minutes`; null while open.
 
-    Sessions closed together share one duration, counted from the latest of their logons.
+    Sessions closed together share one duration, counted from the latest of their logons. Each
+    logoff tells whether it `closes` any.
     """
     is_logon, ts = F.col("is_logon"), F.col("ts")
     paired = (
         Timeline.of(events, ["actor"], ["ts", "seq"])
-        .look_back(last_logon=nearest(F.when(is_logon, ts)))
+        .look_back(last_logon=nearest(F.when(is_logon, ts)), was_online=nearest(is_logon))
         .look_ahead(
             next_logoff=nearest(F.when(~is_logon, ts)),
+            next_logoff_seq=nearest(F.when(~is_logon, F.col("seq"))),
             timed_from=nearest(F.when(~is_logon, F.col("last_logon"))),
         )
         .rows()
@@ -44,10 +46,12 @@ def pair_events(events: DataFrame) -> DataFrame:
         *events.columns,
         logoff_time.alias("logoff_time"),
         minutes_between(F.col("timed_from"), logoff_time).alias("duration_minutes"),
+        F.when(is_logon, F.col("next_logoff_seq")).alias("logoff_seq"),
+        holds(~is_logon & F.col("was_online")).alias("closes"),
     )
 
 
-def as_sessions(paired: DataFrame) -> DataFrame:
+def as_sessions(paired: DataFrame, *details: str) -> DataFrame:
     """The logons among paired events, as rows of a session table."""
     return paired.where("is_logon").select(
         "seq",
@@ -55,6 +59,7 @@ def as_sessions(paired: DataFrame) -> DataFrame:
         F.col("ts").alias("logon_time"),
         "logoff_time",
         "duration_minutes",
+        *details,
     )
 
 

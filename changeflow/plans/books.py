@@ -9,7 +9,7 @@ from changeflow.operators import documents, mutations, ordering, search
 from changeflow.operators.classifier import TextClassifier
 from changeflow.operators.joins import stack
 from changeflow.sources.output import Output, Release
-from changeflow.sources.tables import file_stamp, scan_table
+from changeflow.sources.tables import published_stamp, publisher, scan_table, table_stamp
 
 INDEXED_FIELDS = ["title", "author"]
 HELD_OUT_EVERY = 5
@@ -54,11 +54,11 @@ def book_catalog_job(
             books, equals("title", BACKDATED_TITLE), {"publication_year": -5}
         )
         books, modified = _reclassify_and_withdraw(books)
-        release.replace("books", books)
+        release.replace("books", books, by_key="_id")
         release.replace("modified", modified)
-        release.replace("text_index", _text_index(books))
+        _write_postings(release, books)
+        release.set_source("text_index", published_stamp(release.tables["books"]))
         release.replace("genres", genre_counts(spark, input_dir))
-        release.replace("text_index_source", file_stamp(release.read("books")))
     return release.read("books")
 
 
@@ -139,29 +139,45 @@ def regex_filters(spark: SparkSession, input_dir: str) -> DataFrame:
     return documents.run_filters(_books(spark, input_dir).select("_id", "title", "author"), filters)
 
 
-def _text_index(books: DataFrame) -> DataFrame:
-    return search.cluster_by_term(search.build_text_index(books, INDEXED_FIELDS))
+def _write_postings(release: Release, books: DataFrame) -> None:
+    release.replace("text_index", search.build_text_index(books, INDEXED_FIELDS), by_key="term")
 
 
-def _write_index(release: Release, books: DataFrame) -> None:
-    """Write the index of stored books, and in `text_index_source` the stamp of their files."""
-    release.replace("text_index", _text_index(books))
-    release.replace("text_index_source", file_stamp(books))
+def _is_laid_out_by_id(spark: SparkSession, input_dir: str) -> bool:
+    earlier = publisher(spark, input_dir, "books")
+    return earlier is not None and earlier.tables["books"].key == "_id"
 
 
-def _has_index_of(books: DataFrame, output: Output) -> bool:
-    if "text_index_source" not in output:
+def _publish_index(output: Output, input_dir: str) -> None:
+    """A catalog that cannot be read by id gets a copy that can, `indexed_books`."""
+    books = _books(output.spark, input_dir).select("_id", *INDEXED_FIELDS)
+    with output.release() as release:
+        _write_postings(release, books)
+        if not _is_laid_out_by_id(output.spark, input_dir):
+            release.replace("indexed_books", books, by_key="_id")
+        release.set_source("text_index", table_stamp(output.spark, input_dir, "books"))
+
+
+def _has_index(output: Output, input_dir: str) -> bool:
+    if "text_index" not in output:
         return False
-    return output.read("text_index_source").first() == file_stamp(books).first()
+    return output.tables["text_index"].source == table_stamp(output.spark, input_dir, "books")
+
+
+def _search_index(output: Output, input_dir: str, text: str) -> DataFrame:
+    hits = search.find_hits(output.read("text_index"), text)
+    if _is_laid_out_by_id(output.spark, input_dir):
+        return scan_table(output.spark, input_dir, "books", hits).select("_id", *INDEXED_FIELDS)
+    return output.read("indexed_books", hits)
 
 
 def build_text_index(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the `text_index` over titles and authors, for `text_search` to read."""
-    with Output(spark, output_dir).release() as release:
-        _write_index(release, _books(spark, input_dir))
-    return release.read("text_index")
+    output = Output(spark, output_dir)
+    _publish_index(output, input_dir)
+    return output.read("text_index")
 
 
 def text_search(
@@ -169,28 +185,26 @@ def text_search(
 ) -> DataFrame:
     """Find the books whose title or author holds any word of `text` as a whole word.
 
-    Uses the index published in `index_dir`, if one is given, and scans the catalog otherwise. An
-    index that was built from other files than the catalog's present ones is refused.
+    With the index published in `index_dir`, only the pages that hold hits are read; without one,
+    the catalog is scanned. An index of other files than the catalog's present ones is refused.
     """
-    books = _books(spark, input_dir).select("_id", *INDEXED_FIELDS)
     if index_dir is None:
+        books = _books(spark, input_dir).select("_id", *INDEXED_FIELDS)
         return search.search_scan(books, INDEXED_FIELDS, text)
     output = Output(spark, index_dir)
-    if not _has_index_of(books, output):
+    if not _has_index(output, input_dir):
         raise ValueError(f"{index_dir} has no index of this catalog. Run build_text_index again.")
-    return search.search_index(books, output.read("text_index"), text)
+    return _search_index(output, input_dir, text)
 
 
 def index_and_search(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, text: str = "Road"
 ) -> DataFrame:
     """Search through the `text_index` in the output, building it if it is missing or outdated."""
-    books = _books(spark, input_dir).select("_id", *INDEXED_FIELDS)
     output = Output(spark, output_dir)
-    if not _has_index_of(books, output):
-        with output.release() as release:
-            _write_index(release, books)
-    return search.search_index(books, output.read("text_index"), text)
+    if not _has_index(output, input_dir):
+        _publish_index(output, input_dir)
+    return _search_index(output, input_dir, text)
 
 
 def text_search_many(spark: SparkSession, input_dir: str, *, hits: int = 5) -> DataFrame:

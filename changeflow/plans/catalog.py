@@ -7,7 +7,9 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from changeflow.plans import (
+    archive,
     books,
+    captures,
     changes,
     operations,
     salaries,
@@ -18,11 +20,14 @@ from changeflow.plans import (
     transfers,
 )
 
-MODULES = [changes, operations, staff, salaries, school, books, transactions, transfers, streams]
+MODULES = [
+    *(changes, captures, operations, archive, staff, salaries),
+    *(school, books, transactions, transfers, streams),
+]
 
 
 def all_plans(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the modules that takes a session and an input folder."""
+    """Every public function of the modules from a session and an input folder to a table."""
     return {
         name: function
         for module in modules
@@ -31,4 +36,5 @@ def all_plans(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[...
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
     }

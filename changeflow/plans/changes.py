@@ -1,6 +1,6 @@
 """Jobs on the change feed of the employees table: auditing, guarding and replicating it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -12,7 +12,9 @@ from changeflow.operators.documents import group_count
 from changeflow.operators.joins import stack
 from changeflow.operators.logs import once
 from changeflow.plans import policy
+from changeflow.plans.archive import write_audits
 from changeflow.sources.output import Output
+from changeflow.sources.schemas import as_remarks, widen
 from changeflow.sources.tables import scan_table
 
 KEY = "employee_id"
@@ -36,6 +38,16 @@ def deleted_employees(feed: DataFrame) -> DataFrame:
     return feeds.archive_deleted(feed, KEY, ["first_name", "last_name", "salary", "job_id"])
 
 
+# How each audit table follows from the feed, row by row, and the column that dates its rows.
+AUDIT_TABLES = {"audit": name_audit, "bonuses": bonuses, "deleted_employees": deleted_employees}
+AUDIT_TIMES = {"audit": "entry_date", "bonuses": "bonus_date", "deleted_employees": "deleted_on"}
+
+
+def next_backup(employees: DataFrame, feed: DataFrame) -> DataFrame:
+    """The employees with all changes applied."""
+    return replicas.sync_replica(employees, feed, KEY).drop("last_seq")
+
+
 def verdicts(checked: DataFrame) -> DataFrame:
     """For accepted and rejected changes together: whether each `offends` and is `rejected`."""
     offends, rejected = holds(F.col("offends")), F.isnotnull("error_code")
@@ -47,26 +59,28 @@ def _feed(spark: SparkSession, input_dir: str) -> DataFrame:
     return scan_table(spark, input_dir, "employee_changes")
 
 
-def _snapshot_and_feed(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    return scan_table(spark, input_dir, "employees"), _feed(spark, input_dir)
+def snapshot_and_feed(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The employees, with any column that only the feed knows yet, and their feed."""
+    feed = _feed(spark, input_dir)
+    return widen(scan_table(spark, input_dir, "employees"), replicas.image_fields(feed)), feed
 
 
 def table_audit_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, by_date: bool = False
 ) -> DataFrame:
     """Audit every change to the employees table and bring its backup up to date.
 
     Publishes `audit` (who changed which name when, with a message; the result), `backup` (the
-    table with all changes applied) and `statement_totals` (rows affected per statement).
+    table with all changes applied) and `statement_totals` (rows affected per statement). With
+    `by_date`, the audit is laid out by its `audit_date`.
     """
-    employees, feed = _snapshot_and_feed(spark, input_dir)
+    employees, feed = snapshot_and_feed(spark, input_dir)
     audit = name_audit(feed).withColumn("entry_text", audit_text(F.col("entry_date")))
-    output = Output(spark, output_dir).publish(
-        audit=feeds.describe_changes(audit),
-        backup=replicas.sync_replica(employees, feed, KEY).drop("last_seq"),
-        statement_totals=feeds.statement_row_counts(feed),
-    )
-    return output.read("audit")
+    with Output(spark, output_dir).release() as release:
+        write_audits(release, AUDIT_TIMES if by_date else {}, audit=feeds.describe_changes(audit))
+        release.replace("backup", next_backup(employees, feed))
+        release.replace("statement_totals", feeds.statement_row_counts(feed))
+    return release.read("audit")
 
 
 def employee_change_job(
@@ -77,10 +91,10 @@ def employee_change_job(
     Publishes the next `employees` (the result, with the `last_seq` that stored each row), the
     `bonuses` of accepted inserts, the `deleted_employees` and the `quarantine`.
     """
-    employees, feed = _snapshot_and_feed(spark, input_dir)
+    employees, feed = snapshot_and_feed(spark, input_dir)
     accepted, rejected = feeds.guard_changes(feed, policy.salary_over_cap())
     output = Output(spark, output_dir).publish(
-        employees=replicas.sync_replica(employees, accepted, KEY),
+        employees=as_remarks(replicas.sync_replica(employees, accepted, KEY), "last_seq"),
         bonuses=bonuses(accepted),
         deleted_employees=deleted_employees(accepted),
         quarantine=once(rejected),
@@ -88,85 +102,18 @@ def employee_change_job(
     return output.read("employees")
 
 
-def captured_feed(
-    before: DataFrame,
-    after: DataFrame,
-    user: str | None = None,
-    time: str | None = None,
-    first_seq: int = 1,
-) -> DataFrame:
-    """The feed between two employees snapshots, by default as made by the current user just now."""
-    actor = F.current_user() if user is None else F.lit(user)
-    ts = F.localtimestamp() if time is None else wall_clock(time)
-    return replicas.capture_changes(before, after, KEY, actor, ts, first_seq)
-
-
-def publish_captured_changes(feed: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Publish a captured feed as `employee_changes`, which any job on that table can read.
-
-    Returns a digest of it: the key, the operation, and name, salary and department on each side.
-    """
-    output = Output(feed.sparkSession, output_dir).publish(employee_changes=feed)
-    values = _both_sides("last_name", "salary", "department_id")
-    return output.read("employee_changes").select(_changed_key(), "op", *values)
-
-
-def audit_captured_changes(
-    before: DataFrame, feed: DataFrame, output_dir: str | None = None
-) -> DataFrame:
-    """Take a captured feed through the salary cap, the audit and the backup.
-
-    Publishes the feed as `employee_changes`, its refused changes as `quarantine`, and from the
-    others `audit` and `backup`. Returns each change with its verdict and the salary in the backup.
-    """
-    with Output(feed.sparkSession, output_dir).release() as release:
-        release.replace("employee_changes", feed)
-        feed = release.read("employee_changes")
-        checked = feeds.check_changes(feed, policy.salary_over_cap(), scope="row")
-        accepted = checked.where(F.isnull("error_code"))
-        release.replace("quarantine", checked.where(F.isnotnull("error_code")))
-        release.replace("audit", name_audit(accepted))
-        release.replace("backup", replicas.sync_replica(before, accepted, KEY).drop("last_seq"))
-    backup = release.read("backup").select(KEY, F.col("salary").alias("backup_salary"))
-    details = "seq", "stmt_id", "ts", "actor", "op", *_both_sides("salary"), "error_code"
-    return checked.select(_changed_key(), *details).join(backup, KEY, "left")
-
-
-def _changed_key() -> Column:
-    return F.coalesce("old_id", "new_id").alias(KEY)
-
-
-def _both_sides(*fields: str) -> list[Column]:
-    sides = "old", "new"
-    return [F.col(f"{side}_row")[name].alias(f"{side}_{name}") for name in fields for side in sides]
-
-
-def compare_snapshots(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    later_dir: str,
-    user: str | None = None,
-    time: str | None = None,
-    first_seq: int = 1,
-    audit: bool = False,
-) -> DataFrame:
-    """Derive a change feed by comparing the employees table with a later copy in `later_dir`.
+def apply_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the next `employees` with the whole feed applied, and no rule checked.
 
-    Publishes it as `employee_changes`, numbered from `first_seq` and made by `user` at `time`. With
-    `audit`, it also goes through the salary cap into `quarantine`, `audit` and `backup`.
+    Columns that the feed does not know keep their values, also where a row is renumbered.
     """
-    before, after = (scan_table(spark, folder, "employees") for folder in (input_dir, later_dir))
-    feed = captured_feed(before, after, user, time, first_seq)
-    if audit:
-        return audit_captured_changes(before, feed, output_dir)
-    return publish_captured_changes(feed, output_dir)
+    employees = next_backup(*snapshot_and_feed(spark, input_dir))
+    return Output(spark, output_dir).publish(employees=employees).read("employees")
 
 
 def sync_replica(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the whole feed into a keyed `backup`, including updates that change the key."""
-    backup = replicas.sync_replica(*_snapshot_and_feed(spark, input_dir), KEY).drop("last_seq")
+    backup = next_backup(*snapshot_and_feed(spark, input_dir))
     return Output(spark, output_dir).publish(backup=backup).read("backup")
 
 
@@ -177,7 +124,7 @@ def sync_backup_by_name(
 
     Returns each name in the backup with its number of `copies`.
     """
-    backup = lineage.sync_by_value(*_snapshot_and_feed(spark, input_dir), "email")
+    backup = lineage.sync_by_value(*snapshot_and_feed(spark, input_dir), "email")
     output = Output(spark, output_dir).publish(backup=backup)
     return group_count(output.read("backup"), "email", "copies")
 
@@ -217,7 +164,7 @@ def employee_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the `history` of each employee's job, salary and department, version by version."""
-    employees, feed = _snapshot_and_feed(spark, input_dir)
+    employees, feed = snapshot_and_feed(spark, input_dir)
     history = replicas.row_history(
         employees.select(KEY, "job_id", "salary", "department_id"), feed, KEY
     )
@@ -228,7 +175,7 @@ def employees_as_of(
     spark: SparkSession, input_dir: str, *, moment: str = "2025-03-22"
 ) -> DataFrame:
     """Restore the employees table as it stood at `moment` (ISO 8601), to recover from a mistake."""
-    employees, feed = _snapshot_and_feed(spark, input_dir)
+    employees, feed = snapshot_and_feed(spark, input_dir)
     return replicas.sync_replica(employees, feed.where(F.col("ts") < wall_clock(moment)), KEY)
 
 
@@ -239,17 +186,17 @@ def column_change_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def replica_drift_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the changes that do not fit the backup they meet, a sign that the feed lost rows."""
-    return replicas.find_drift(*_snapshot_and_feed(spark, input_dir), KEY)
+    return replicas.find_drift(*snapshot_and_feed(spark, input_dir), KEY)
 
 
 def employee_id_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow each employee through any number of renumberings to the final id or to deletion."""
-    return lineage.key_lineage(*_snapshot_and_feed(spark, input_dir), KEY)
+    return lineage.key_lineage(*snapshot_and_feed(spark, input_dir), KEY)
 
 
 def daily_payroll_by_department(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each department's headcount and payroll at the end of every day that changed it."""
     totals = feeds.daily_group_totals(
-        *_snapshot_and_feed(spark, input_dir), "department_id", "salary"
+        *snapshot_and_feed(spark, input_dir), "department_id", "salary"
     )
     return totals.withColumnsRenamed({"row_count": "headcount", "total": "payroll"})

@@ -36,6 +36,11 @@ def _final_rows(feed: str) -> str:
     """
 
 
+def employees_before(moment: str) -> str:
+    """The employees, with `last_seq`, after the changes dated before that moment."""
+    return _final_rows(f"(FROM {_FEED} WHERE ts < TIMESTAMP '{moment}')")
+
+
 NAME_AUDIT = f"""
 SELECT seq, new_row.last_name AS new_name, old_row.last_name AS old_name, actor AS user_name,
        ts AS entry_date, op AS operation
@@ -52,7 +57,7 @@ FROM ({NAME_AUDIT})
 
 EMPLOYEES_AFTER_ALL_CHANGES = f"SELECT * EXCLUDE (last_seq) FROM ({_final_rows(_FEED)})"
 
-EMPLOYEES_AT_PAST_MOMENT = _final_rows(f"(FROM {_FEED} WHERE ts < TIMESTAMP '2025-03-22')")
+EMPLOYEES_AT_PAST_MOMENT = employees_before("2025-03-22")
 
 EMPLOYEES_AFTER_ACCEPTED_CHANGES = f"""
 WITH accepted AS (

@@ -1,6 +1,7 @@
 """Jobs on the operations log: schema governance, access auditing and user activity."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from changeflow.operators.refusals import any_violation, first_violation
 from changeflow.operators.rules import first_case
 from changeflow.operators.transactions import is_kind
 from changeflow.plans import policy
+from changeflow.plans.archive import write_audits
 from changeflow.sources.output import Output
-from changeflow.sources.scratch import materialize
 from changeflow.sources.tables import scan_table
 
 # A burst is this many failed logins, each at most this long after the one before.
@@ -55,15 +56,30 @@ GOVERNANCE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "refused": _refused,
 }
 
+# The column that dates the rows of each audit table.
+GOVERNANCE_TIMES = {
+    "schema_audit": "ddl_date",
+    "audit_log": "creation_time",
+    "drop_log": "dropped_on",
+    "refused": "ts",
+}
+ACCESS_TIMES = {
+    "startup_audit": "event_date",
+    "logon_audit": "event_date",
+    "failed_logins": "attempt_time",
+    "user_activity_log": "logon_time",
+}
+
 
 def ddl_governance_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, by_date: bool = False
 ) -> DataFrame:
     """Screen every schema request against business hours and drop protection, and log the rest.
 
     Publishes `requests` (every verdict, and which logs hold the request; the result), `refused`,
     `schema_audit` (the audited user's requests), `audit_log` (table creations), `drop_log` and
-    `quarantine` (drops whose names are too long for the drop log).
+    `quarantine` (drops whose names are too long for the drop log). With `by_date`, the logs and
+    `refused` are laid out by their `audit_date`.
     """
     screened = once(oplog.screen_requests(_log(spark, input_dir), policy.schema_violations()))
     checked = check_rows(screened.withColumns(oplog.drop_log_columns()), policy.DROP_LOG_COLUMNS)
@@ -78,34 +94,32 @@ def ddl_governance_job(
         release.replace("requests", checked.select(*screened.columns, *flags))
         requests = release.read("requests")
         for name, derive in GOVERNANCE_TABLES.items():
-            release.replace(name, derive(requests))
+            write_audits(release, GOVERNANCE_TIMES if by_date else {}, **{name: derive(requests)})
     return requests.drop("obj_owner", "message")
 
 
 def access_audit_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, by_date: bool = False
 ) -> DataFrame:
     """Turn server events into the four access tables.
 
     Publishes `startup_audit`, `logon_audit` (the audited user's logons), `failed_logins`,
     `user_activity_log` (timed sessions) and `quarantine` (records of the last two whose user name
-    is too long). Returns all these records as one table, with the `log_name` of each.
+    is too long). Returns all these records as one table, with the `log_name` of each. With
+    `by_date`, the four tables are laid out by their `audit_date`.
     """
-    is_failure = policy.failed_login().condition
-    is_relevant = oplog.is_event("STARTUP", "LOGON", "LOGOFF") | is_failure
-    relevant = _log(spark, input_dir).where(is_relevant)
-    events = materialize(once(relevant, "ts", "actor", "event", "error_code"))
-    timed = sessions.session_durations(events)
-    failures = oplog.failed_logins(events, policy.WRONG_PASSWORD)
-    attempts = events.where(oplog.is_event("LOGON") | is_failure)
+    log, width = _log(spark, input_dir), policy.USERNAME_COLUMN
+    attempts = log.where(oplog.is_event("LOGON") | policy.failed_login().condition)
     attempts = attempts.select("seq", F.col("actor").alias("username"), "event", "ts")
-    output = Output(spark, output_dir).publish(
-        startup_audit=oplog.startup_audit(events),
-        logon_audit=oplog.logon_audit(events, policy.AUDITED_USER),
-        failed_logins=conform_rows(failures, policy.USERNAME_COLUMN).fitting,
-        user_activity_log=conform_rows(timed, policy.USERNAME_COLUMN).fitting,
-        quarantine=conform_rows(attempts, policy.USERNAME_COLUMN).unfit,
-    )
+    failures = oplog.failed_logins(log, policy.WRONG_PASSWORD)
+    output = Output(spark, output_dir)
+    with output.release() as release:
+        write = partial(write_audits, release, ACCESS_TIMES if by_date else {})
+        write(user_activity_log=conform_rows(sessions.session_durations(log), width).fitting)
+        write(startup_audit=once(oplog.startup_audit(log)))
+        write(logon_audit=once(oplog.logon_audit(log, policy.AUDITED_USER)))
+        write(failed_logins=once(conform_rows(failures, width).fitting))
+        write(quarantine=once(conform_rows(attempts, width).unfit))
 
     def records(name: str, time: str, *details: str) -> DataFrame:
         identity = F.lit(name).alias("log_name"), "seq", "username"

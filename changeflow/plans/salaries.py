@@ -95,6 +95,14 @@ def threshold_raise(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def raise_from_threshold(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the next `employees` after the raise for salaries that reach the threshold."""
+    raised = SALARIES.apply(scan_table(spark, input_dir, "employees"), policy.RAISE_FROM_THRESHOLD)
+    return Output(spark, output_dir).publish(employees=raised).read("employees")
+
+
 def tiered_raise(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare every salary under the three-tier and the four-tier scale."""
     return _employees(spark, input_dir).select(
@@ -150,4 +158,5 @@ def raise_cost_by_department(spark: SparkSession, input_dir: str) -> DataFrame:
             F.count_if(new_salary > policy.SALARY_CAP).alias("over_cap"),
         )
     )
-    return scan_table(spark, input_dir, "departments").join(costs, "department_id", "right")
+    departments = scan_table(spark, input_dir, "departments")["department_id", "department_name"]
+    return departments.join(costs, "department_id", "right")

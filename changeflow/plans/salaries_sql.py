@@ -102,3 +102,8 @@ SELECT department_id, department_name, headcount, coalesce(before, 0)::DECIMAL(2
        over_cap
 FROM costs LEFT JOIN departments USING (department_id)
 """
+
+EMPLOYEES_AFTER_THRESHOLD_RAISE = """
+SELECT * REPLACE (if(salary >= 5000, salary + 1000, salary)::DECIMAL(18, 2) AS salary)
+FROM employees
+"""

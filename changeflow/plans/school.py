@@ -22,15 +22,20 @@ from changeflow.operators.inserts import was_inserted
 from changeflow.operators.joins import stack
 from changeflow.operators.logs import once
 from changeflow.operators.ordered_inserts import screen_ordered_inserts
+from changeflow.operators.shapes import discover_fields
 from changeflow.sources.documents import (
+    FURTHER_FIELDS,
     OK,
     document_id,
     fitting_fields,
     parse_documents,
+    read_json_lines,
+    read_lines,
     to_json_lines,
     with_parsed,
 )
 from changeflow.sources.output import Output
+from changeflow.sources.schemas import as_remarks, widen
 from changeflow.sources.scratch import materialize
 from changeflow.sources.tables import SCHEMAS, scan_table
 
@@ -44,21 +49,21 @@ def _sent(spark: SparkSession, input_dir: str) -> DataFrame:
     return scan_table(spark, input_dir, "doc_inserts")
 
 
-def _parse_sent(sent: DataFrame, collection: str) -> DataFrame:
-    """The bodies sent to a collection, parsed against its schema."""
-    own = sent.where(equals("collection_name", collection))
-    return parse_documents(once(own, "body"), StructType.fromDDL(SCHEMAS[collection]))
+def _bodies(sent: DataFrame, collection: str) -> DataFrame:
+    return once(sent.where(equals("collection_name", collection)), "body")
 
 
-def _screen_sent(
-    stored: DataFrame, sent: DataFrame, collection: str
-) -> tuple[DataFrame, DataFrame]:
-    """The valid new documents with their `seq`, and the other bodies with their status."""
-    parsed = materialize(_parse_sent(sent, collection))
+def _screen(stored: DataFrame, bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid new bodies as `seq` and `document`, and the others with their status.
+
+    Bodies are held to the columns that the stored collection has, added ones included.
+    """
+    parsed = materialize(parse_documents(bodies, stored.schema))
     valid, new = equals("status", OK), was_inserted()
-    screened = inserts.screen_inserts(stored, parsed.where(valid), ["_id"])
+    offered = parsed.where(valid).withColumn("_id", F.col("document._id"))
+    screened = inserts.screen_inserts(stored, offered, ["_id"])
     refused = stack([parsed.where(~valid), screened.where(~new)])
-    return screened.where(new).drop("status", "body"), refused.select("seq", "status", "body")
+    return screened.where(new).select("seq", "document"), refused.select("seq", "status", "body")
 
 
 def edit_students(students: DataFrame, updated_name: str, deleted_name: str) -> DataFrame:
@@ -90,10 +95,10 @@ def student_records_job(
     collection with its scores flattened.
     """
     stored = scan_table(spark, input_dir, "students")
-    new, refused = _screen_sent(stored, _sent(spark, input_dir), "students")
+    new, refused = _screen(stored, _bodies(_sent(spark, input_dir), "students"))
     with Output(spark, output_dir).release() as release:
         release.replace("quarantine", refused)
-        students = stack([stored, materialize(new.drop("seq"))])
+        students = stack([stored, materialize(new.select("document.*"))])
         release.replace("students", edit_students(students, updated_name, deleted_name))
     return release.read("students").select(*_FLAT_STUDENT, "status")
 
@@ -111,9 +116,10 @@ def course_records_job(
     Publishes `courses`, and in `quarantine` the invalid and duplicate bodies. Returns each course
     with the length of its enrolment list and whether it is new.
     """
-    stored = scan_table(spark, input_dir, "courses").withColumn("inserted", F.lit(False))
-    new, refused = _screen_sent(stored, _sent(spark, input_dir), "courses")
-    courses = stack([stored, new.drop("seq").withColumn("inserted", F.lit(True))])
+    stored = scan_table(spark, input_dir, "courses")
+    new, refused = _screen(stored, _bodies(_sent(spark, input_dir), "courses"))
+    stored = as_remarks(stored.withColumn("inserted", F.lit(False)), "inserted")
+    courses = stack([stored, new.select("document.*", F.lit(True).alias("inserted"))])
     cancelled = any_of(has_element("students_enrolled", student), equals("instructor", instructor))
     remaining = mutations.delete_where(courses, cancelled)
     output = Output(spark, output_dir).publish(courses=remaining, quarantine=refused)
@@ -126,17 +132,56 @@ def course_records_job(
     )
 
 
-def load_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the student bodies into typed `documents`, and `quarantine` those that do not fit.
+def load_documents(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, path: str | None = None
+) -> DataFrame:
+    """Parse student bodies into typed `documents`, and `quarantine` those that do not fit.
 
-    Returns the `status` of every body, with the flattened fields of the valid ones.
+    The bodies are those of the log, or the lines of the JSON files in `path`. Returns the `status`
+    of every body, with the flattened fields of the valid ones.
     """
-    parsed = materialize(_parse_sent(_sent(spark, input_dir), "students"))
+    schema = StructType.fromDDL(SCHEMAS["students"])
+    if path is None:
+        parsed = materialize(parse_documents(_bodies(_sent(spark, input_dir), "students"), schema))
+    else:
+        parsed = materialize(read_json_lines(spark, path, schema))
+    source = parsed.drop("body", "status", "document").columns
     Output(spark, output_dir).publish(
-        documents=parsed.where(equals("status", OK)).drop("status", "body"),
-        quarantine=parsed.where(not_equal("status", OK)).select("seq", "status", "body"),
+        documents=parsed.where(equals("status", OK)).select(*source, "document.*"),
+        quarantine=parsed.where(not_equal("status", OK)).select(*source, "status", "body"),
     )
-    return parsed.select("seq", "status", *_FLAT_STUDENT)
+    return parsed.select(*source, "status", *(f"document.{field}" for field in _FLAT_STUDENT))
+
+
+def import_documents(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    path: str,
+    collection: str = "students",
+) -> DataFrame:
+    """Import the JSON-lines files in `path`, by file name and line, into a stored collection.
+
+    Publishes the next collection, which keeps whatever else its documents bring in the column
+    `further_fields`, the ids that were `added`, and the invalid and duplicate lines in
+    `quarantine`. Returns the collection, with the `file_name` and `line_no` of the new documents.
+    """
+    further = StructType().add(FURTHER_FIELDS, "string")
+    stored = widen(scan_table(spark, input_dir, collection), further)
+    lines = read_lines(spark, path).select(F.struct("file_name", "line_no").alias("seq"), "body")
+    new, refused = _screen(stored, lines)
+    output = Output(spark, output_dir).publish(
+        **{collection: stack([stored, new.select("document.*")])},
+        added=new.select("document._id", "seq.*"),
+        quarantine=refused.select("seq.*", "status", "body"),
+    )
+    return output.read("added").join(output.read(collection), "_id", "right")
+
+
+def discover_document_fields(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every field that the sent documents hold, at any depth, by collection and type."""
+    return discover_fields(_sent(spark, input_dir).dropDuplicates(["seq"]), ["collection_name"])
 
 
 def load_collections(
@@ -156,9 +201,9 @@ def load_collections(
     with Output(spark, output_dir).release() as release:
         for name in COLLECTIONS:
             stored, collection = scan_table(spark, input_dir, name), F.lit(name)
-            new, refused = _screen_sent(stored, sent, name)
-            release.replace(name, stack([stored, new.drop("seq")]))
-            added.append(new.select(collection.alias("collection_name"), "_id", "seq"))
+            new, refused = _screen(stored, _bodies(sent, name))
+            release.replace(name, stack([stored, new.select("document.*")]))
+            added.append(new.select(collection.alias("collection_name"), "document._id", "seq"))
             quarantine.append(refused.withColumn("collection_name", collection))
         release.replace("added", stack(added))
         release.replace("quarantine", stack(quarantine))
@@ -181,8 +226,10 @@ def collection_load_job(
     ]
     added = stack(load.withColumn("load_no", F.lit(n)) for n, load in enumerate(loads, 1))
     output = Output(spark, second)
+    declared = {name: StructType.fromDDL(SCHEMAS[name]).names for name in COLLECTIONS}
     documents = stack(
-        output.read(name).withColumn("collection_name", F.lit(name)) for name in COLLECTIONS
+        output.read(name).select(*columns, F.lit(name).alias("collection_name"))
+        for name, columns in declared.items()
     )
     return documents.join(added, ["collection_name", "_id"], "left").select(
         "collection_name",
@@ -193,7 +240,7 @@ def collection_load_job(
         "course_name",
         "instructor",
         F.array_size("students_enrolled").cast("bigint").alias("enrolled"),
-        *output.read("books").columns[1:],
+        *declared["books"][1:],
     )
 
 
@@ -206,11 +253,10 @@ def export_courses(spark: SparkSession, input_dir: str, output_dir: str | None =
     with Output(spark, output_dir).release() as release:
         release.replace("courses_json", to_json_lines(courses), file_format="text")
     loaded = parse_documents(release.read("courses_json"), courses.schema, body="value")
-    document = F.struct(*courses.columns)
     return (
-        courses.select("_id", document.alias("stored"))
-        .join(loaded.select("_id", "status", document.alias("loaded")), "_id", "full")
-        .select("_id", "status", F.col("stored").eqNullSafe(F.col("loaded")).alias("identical"))
+        courses.select("_id", F.struct(*loaded.select("document.*").columns).alias("stored"))
+        .join(loaded.select("document._id", "status", "document"), "_id", "full")
+        .select("_id", "status", F.col("stored").eqNullSafe(F.col("document")).alias("identical"))
     )
 
 

@@ -13,7 +13,11 @@ from changeflow.operators.conformance import check_rows
 from changeflow.operators.logs import once
 from changeflow.operators.transactions import is_kind
 from changeflow.plans import policy
+from changeflow.plans.changes import apply_changes
+from changeflow.plans.salaries import raise_from_threshold
+from changeflow.sources.layouts import KeySet
 from changeflow.sources.output import Output
+from changeflow.sources.schemas import as_remarks, declare, widen, widths
 from changeflow.sources.scratch import materialize
 from changeflow.sources.tables import scan_table
 
@@ -53,10 +57,12 @@ def hire_intake_job(
         employees, departments, requests.where(hired), "department_id", derived
     )
     output = Output(spark, output_dir).publish(
-        employees=employees, departments=departments, quarantine=requests.where(~hired)
+        employees=employees,
+        departments=as_remarks(departments, "created_seq"),
+        quarantine=requests.where(~hired),
     )
 
-    departments = output.read("departments")
+    departments = output.read("departments")["department_id", "department_name", "created_seq"]
     placed = requests.drop("department_name").join(departments, "department_id", "left")
     effects = {**derived, "department_name": F.col("department_name")}
     return placed.select(
@@ -96,7 +102,7 @@ def append_rows(spark: SparkSession, input_dir: str, output_dir: str | None = No
     stored = _employees(spark, input_dir).withColumn("source_seq", F.lit(None).cast("bigint"))
     defaults = {**_hire_defaults(), "source_seq": F.col("seq")}
     with Output(spark, output_dir).release() as release:
-        release.replace("employees", stored)
+        release.replace("employees", as_remarks(stored, "source_seq"))
         release.append(
             "employees", inserts.shape_rows(_hires(spark, input_dir), stored.schema, defaults)
         )
@@ -106,8 +112,9 @@ def append_rows(spark: SparkSession, input_dir: str, output_dir: str | None = No
 def load_employees(rows: DataFrame, table_dir: str) -> DataFrame:
     """Append rows to the `employees` published in `table_dir`, within the widths stored there.
 
-    Rows that are too long go to `quarantine` unchanged, with the offending columns in `too_long`.
-    Returns all rows with that column and whether they were `accepted`.
+    Rows that are too long go to `quarantine` unchanged, with the offending columns in `too_long`,
+    unless an earlier load left them there. Returns all rows with that column and whether they were
+    `accepted`.
     """
     output = Output(rows.sparkSession, table_dir)
     schema, widths = output.read("employees").schema, output.tables["employees"].widths
@@ -115,8 +122,11 @@ def load_employees(rows: DataFrame, table_dir: str) -> DataFrame:
     checked = materialize(check_rows(rows, f"struct<{', '.join(declared)}>"))
     with output.release() as release:
         release.append("employees", inserts.shape_rows(checked.where("accepted"), schema))
-        refused = checked.where(~F.col("accepted"))
-        release.replace("quarantine", refused.select(*rows.columns, "too_long"))
+        refused = checked.where(~F.col("accepted")).select(*rows.columns, "too_long")
+        if "quarantine" in output:
+            earlier = widen(output.read("quarantine"), refused.schema)
+            refused = refused.to(earlier.schema).exceptAll(earlier)
+        release.append("quarantine", refused, widen=True)
     return checked
 
 
@@ -159,6 +169,46 @@ def enforce_stored_width(
     )
 
 
+def add_hire_day(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, width: int = 10
+) -> DataFrame:
+    """Publish `employees` with the text column `test_col`, of a declared width: the day of hire."""
+    declared = declare("test_col", VarcharType(width))
+    day = F.to_date("hire_date").cast("string").alias(declared.name, metadata=declared.metadata)
+    employees = _employees(spark, input_dir).withColumn(declared.name, day)
+    return Output(spark, output_dir).publish(employees=employees).read("employees")
+
+
+def added_column_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add a column, then apply the change feed and a raise, neither of which knows of it.
+
+    The runs publish to `run_1`, `run_2` and `run_3` in the output, each from the one before.
+    Returns the last table, and the `declared_width` that it still has for the column.
+    """
+    folder, source = Output(spark, output_dir).path, input_dir
+    for number, run in enumerate([add_hire_day, apply_changes, raise_from_threshold], start=1):
+        employees = run(spark, source, f"{folder}/run_{number}")
+        source = f"{folder}/run_{number},{input_dir}"
+    return employees.withColumn("declared_width", F.lit(widths(employees.schema)["test_col"]))
+
+
+def cluster_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str = "employees",
+    key: str | None = None,
+) -> DataFrame:
+    """Publish a table laid out by a column, by default its first, to speed up lookups by that."""
+    rows, output = scan_table(spark, input_dir, table), Output(spark, output_dir)
+    with output.release() as release:
+        release.replace(table, rows, by_key=key or rows.columns[0])
+    return output.read(table)
+
+
 def insert_missing_departments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -168,7 +218,8 @@ def insert_missing_departments(
         scan_table(spark, input_dir, "new_hires"),
         "department_id",
     )
-    return Output(spark, output_dir).publish(departments=departments).read("departments")
+    output = Output(spark, output_dir).publish(departments=as_remarks(departments, "created_seq"))
+    return output.read("departments")
 
 
 def update_where(
@@ -233,8 +284,8 @@ def employee_by_id(
 def lookup_exact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Look up the hires' last names among the employees, reporting missing and ambiguous ones."""
     names = scan_table(spark, input_dir, "new_hires")
-    columns = [KEY, "first_name", "salary"]
-    return joins.lookup_exact(_employees(spark, input_dir), names, "last_name", columns)
+    namesakes = scan_table(spark, input_dir, "employees", KeySet.of(names, "last_name"))
+    return joins.lookup_exact(namesakes, names, "last_name", [KEY, "first_name", "salary"])
 
 
 def lookup_function(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the staff jobs return, stated in DuckDB SQL. The tests compare the jobs with it."""
 
+from changeflow.plans.changes_sql import EMPLOYEES_AFTER_ALL_CHANGES
+
 _HIRES = "(SELECT DISTINCT * FROM new_hires)"
 
 # DuckDB maps case one letter at a time, so the sharp s is spelled out first.
@@ -107,3 +109,27 @@ LEFT JOIN (
     FROM employees
 ) USING (emp_id)
 """
+
+ALL_EMPLOYEES = "FROM employees"
+
+EMPLOYEES_WITH_HIRE_DAY = "SELECT *, hire_date::DATE::VARCHAR AS test_col FROM employees"
+
+# Each final row is traced back through the changes that brought it to its id, to where it began.
+EDITED_EMPLOYEES_WITH_HIRE_DAY = f"""
+WITH RECURSIVE final AS ({EMPLOYEES_AFTER_ALL_CHANGES}),
+events AS (
+    SELECT DISTINCT id, seq, CASE id WHEN new_id THEN old_id END AS came_from
+    FROM employee_changes, unnest([old_id, new_id]) AS ids(id) WHERE old_id IS DISTINCT FROM new_id
+),
+trail AS (
+    SELECT employee_id, employee_id AS id, 9223372036854775807 AS seq FROM final
+    UNION ALL
+    SELECT t.employee_id, e.came_from, e.seq
+    FROM trail t ASOF JOIN events e ON e.id = t.id AND t.seq > e.seq
+),
+origins AS (FROM trail QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY seq) = 1)
+SELECT f.* REPLACE (if(f.salary >= 5000, f.salary + 1000, f.salary)::DECIMAL(18, 2) AS salary),
+       h.test_col, 10 AS declared_width
+FROM final f JOIN origins o ON o.employee_id = f.employee_id
+LEFT JOIN ({EMPLOYEES_WITH_HIRE_DAY}) h ON h.employee_id = o.id
+"""

@@ -2,10 +2,12 @@
 
 Each works off whatever its log holds and returns the resulting table. Run again on the same
 output, it resumes and reads only the files added since. With `every`, such as "1 minute", it keeps
-watching the log's folder until it is stopped. Arrival order, batch sizes and restarts never
-change a result.
+watching the log until it is stopped. The log may be one that an earlier job publishes. Arrival
+order, batch sizes and restarts never change a result. With `by_date`, audit tables are laid out
+by their `audit_date`.
 """
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,30 +19,67 @@ from changeflow.functions.strict_json import extract, member
 from changeflow.functions.times import seconds_between
 from changeflow.operators.oplog import is_schema_request
 from changeflow.operators.refusals import any_violation, first_violation
+from changeflow.operators.replicas import image_fields
 from changeflow.plans import changes, policy
+from changeflow.plans.archive import DAY, dated
 from changeflow.plans.books import INDEXED_FIELDS
-from changeflow.plans.operations import GOVERNANCE_TABLES
+from changeflow.plans.operations import GOVERNANCE_TABLES, GOVERNANCE_TIMES
 from changeflow.sources.documents import document_id, with_parsed
-from changeflow.sources.output import Output
+from changeflow.sources.output import Output, Release
 from changeflow.sources.tables import scan_table
-from changeflow.streaming import appends, guard, reordering, replica, settlement, text_index
+from changeflow.streaming import (
+    appends,
+    guard,
+    reordering,
+    replica,
+    sessions,
+    settlement,
+    text_index,
+)
 from changeflow.streaming.changelog import current
-from changeflow.streaming.runner import follow_log
+from changeflow.streaming.runner import BatchStep, follow_log
 
 SESSION_LATENESS_SECONDS = 3_600
 
 
+def _audit_step(
+    tables: Mapping[str, Callable[[DataFrame], DataFrame]], times: Mapping[str, str], by_date: bool
+) -> BatchStep:
+    def with_day(name: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda log: dated(tables[name](log), times[name])
+
+    laid_out = {name: with_day(name) for name in tables if by_date and name in times}
+    return partial(appends.append_new_rows, tables={**tables, **laid_out}, day=DAY)
+
+
+def _seed_backup(output: Output, input_dir: str) -> None:
+    employees, feed = changes.snapshot_and_feed(output.spark, input_dir)
+    replica.seed_replica(output, employees, changes.KEY, image_fields(feed).names)
+
+
 def stream_audit(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    every: str | None = None,
+    by_date: bool = False,
+    backup: bool = False,
 ) -> DataFrame:
-    """Audit the change feed continuously into `audit`, `bonuses` and `deleted_employees`."""
+    """Audit the change feed continuously into `audit`, `bonuses` and `deleted_employees`.
+
+    With `backup`, each batch is also merged into the table of `stream_replica`, in one release.
+    """
     output = Output(spark, output_dir)
-    tables = {
-        "audit": changes.name_audit,
-        "bonuses": changes.bonuses,
-        "deleted_employees": changes.deleted_employees,
-    }
-    step = partial(appends.append_new_rows, tables=tables)
+    audit = _audit_step(changes.AUDIT_TABLES, changes.AUDIT_TIMES, by_date)
+    if backup:
+        _seed_backup(output, input_dir)
+
+    def step(batch: DataFrame, release: Release) -> None:
+        audit(batch, release)
+        if "backup" in output:
+            replica.merge_changes(batch, release, changes.KEY)
+
     follow_log(input_dir, "employee_changes", step, output, every)
     return output.read("audit")
 
@@ -50,10 +89,10 @@ def stream_replica(
 ) -> DataFrame:
     """Keep a `backup` of the employees in step with their feed, despite late and repeated rows."""
     output = Output(spark, output_dir)
-    replica.seed_replica(output, scan_table(spark, input_dir, "employees"), changes.KEY)
+    _seed_backup(output, input_dir)
     step = partial(replica.merge_changes, key=changes.KEY)
     follow_log(input_dir, "employee_changes", step, output, every)
-    return output.read("backup")
+    return replica.read_replica(output, changes.KEY)
 
 
 def stream_guarded_changes(
@@ -88,11 +127,16 @@ def _schema_requests(log: DataFrame) -> DataFrame:
 
 
 def stream_schema_audit(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    every: str | None = None,
+    by_date: bool = False,
 ) -> DataFrame:
     """Keep the logs of `ddl_governance_job` up to date continuously, and return `schema_audit`."""
     output = Output(spark, output_dir)
-    step = partial(appends.append_new_rows, tables=GOVERNANCE_TABLES)
+    step = _audit_step(GOVERNANCE_TABLES, GOVERNANCE_TIMES, by_date)
     follow_log(input_dir, "ops_log", step, output, every, prepare=_schema_requests)
     return output.read("schema_audit")
 
@@ -107,7 +151,7 @@ def stream_failed_login_counts(
     """Keep `hourly_counts` of failed logins per user. Late rows count in their own hour."""
     output = Output(spark, output_dir)
     follow_log(input_dir, "ops_log", appends.count_by_hour, output, every, prepare=_failed_logins)
-    return output.read("hourly_counts")
+    return output.read("hourly_counts").drop("slot")
 
 
 def stream_sessions(
@@ -116,9 +160,9 @@ def stream_sessions(
     """Emit `sessions` as they close. Events received over an hour late go to `late_events`."""
     output = Output(spark, output_dir)
     is_late = seconds_between(F.col("ts"), F.col("received_at")) > SESSION_LATENESS_SECONDS
-    step = partial(reordering.close_sessions, is_late=is_late)
-    follow_log(input_dir, "ops_log", step, output, every, prepare=reordering.logons_and_logoffs)
-    return current(output.read("sessions"))
+    step = partial(sessions.close_sessions, is_late=is_late)
+    follow_log(input_dir, "ops_log", step, output, every, prepare=sessions.logons_and_logoffs)
+    return sessions.read_sessions(output)
 
 
 def stream_committed_changes(

@@ -1,16 +1,31 @@
 """Loading JSON documents into typed, nested rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from functools import reduce
 
-from changeflow.functions.strict_json import convert, extract, fits, is_object, member, parse_strict
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StructType
+
+from changeflow.functions.strict_json import (
+    convert,
+    extract,
+    fits,
+    is_object,
+    member,
+    members,
+    parse_strict,
+    unknown_members,
+)
+from changeflow.sources.scratch import materialize
 
 OK = "ok"
 MALFORMED = "malformed"
 BAD_ID = "bad_id"
 BAD_TYPE = "bad_type"
 
+# A collection with this column keeps there, as one JSON object, what its other columns leave over.
+FURTHER_FIELDS = "further_fields"
+
 
 def document_id(document: Column) -> Column:
     """A parsed document's `_id`, if that is a 64-bit integer."""
@@ -19,26 +34,37 @@ def document_id(document: Column) -> Column:
 
 def fitting_fields(document: Column, schema: StructType) -> list[Column]:
     """The schema's columns from a parsed document, each null where it has another type."""
-    return [extract(member(document, f.name), f.dataType).alias(f.name) for f in schema]
+    typed = _typed(schema)
+    columns = {f.name: extract(member(document, f.name), f.dataType) for f in typed}
+    columns[FURTHER_FIELDS] = F.to_json(unknown_members(document, typed))
+    return [columns[name].alias(name) for name in schema.names]
 
 
 def parse_documents(rows: DataFrame, schema: StructType, body: str = "body") -> DataFrame:
-    """Add a `status` and the schema's fields to rows that hold one JSON text each.
+    """Add a `status`, and a `document` of the schema, to rows that hold one JSON text each.
 
     The status is the first that applies of `malformed` (not a strict JSON object), `bad_id` (no
-    integer `_id`), `bad_type` (a known field of another type) and `ok`. The fields are filled on
-    `ok` rows only. No row is dropped.
+    integer `_id`), `bad_type` (a known field of another type) and `ok`. Only `ok` rows have a
+    document. No row is dropped.
     """
-    parsed = F.col("_parsed")
+    parsed, typed = F.col("_parsed"), _typed(schema)
     status = (
         F.when(~is_object(parsed), MALFORMED)
         .when(document_id(parsed).isNull(), BAD_ID)
-        .when(~fits(parsed, schema), BAD_TYPE)
+        .when(~fits(parsed, typed), BAD_TYPE)
         .otherwise(OK)
     )
+    document = convert(parsed, typed)
+    if FURTHER_FIELDS in schema.names:
+        document = document.withField(FURTHER_FIELDS, F.to_json(unknown_members(parsed, typed)))
     checked = with_parsed(rows, body).withColumn("status", status)
-    document = F.when(F.col("status") == OK, convert(parsed, schema))
-    return checked.select(*rows.columns, "status", F.inline(F.array(document)))
+    document = F.when(F.col("status") == OK, document).alias("document")
+    return checked.select(*rows.columns, "status", document)
+
+
+def further_field(path: str, data_type: DataType) -> Column:
+    """One of a stored document's further fields, by its dotted path; null if of another type."""
+    return extract(reduce(member, path.split("."), F.try_parse_json(FURTHER_FIELDS)), data_type)
 
 
 def with_parsed(rows: DataFrame, body: str = "body", name: str = "_parsed") -> DataFrame:
@@ -51,10 +77,56 @@ def with_parsed(rows: DataFrame, body: str = "body", name: str = "_parsed") -> D
 
 
 def to_json_lines(documents: DataFrame) -> DataFrame:
-    """Each document as one line of JSON in the column `value`. Null fields are left out."""
-    return documents.select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("value"))
+    """Each document as one line of JSON in the column `value`. Null columns are left out."""
+    typed = _typed(documents.schema)
+    line = F.to_json(F.struct(*typed.names), {"ignoreNullFields": "true"})
+    if FURTHER_FIELDS in documents.columns:
+        whole = _joined(F.parse_json(line), F.try_parse_json(FURTHER_FIELDS), typed)
+        line = F.when(F.isnull(FURTHER_FIELDS), line).otherwise(F.to_json(whole))
+    return documents.select(line.alias("value"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of a folder's text files as `body`, with its `file_name` and `line_no` from 1.
+
+    A large file is read in blocks, side by side. Lines are counted within their block, and shifted
+    by the sizes of the blocks before it.
+    """
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        name.alias("file_name"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("body"),
+    )
+    lines = materialize(lines)
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = materialize(blocks.select("block", (last_line_no - F.col("last")).alias("shift")))
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, "block").select("file_name", line_no, "body")
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parse files with one document per line, as `parse_documents` does."""
-    return parse_documents(spark.read.text(path).withColumnRenamed("value", "body"), schema)
+    """`parse_documents` on the result of `read_lines`, for files with one document per line."""
+    return parse_documents(read_lines(spark, path), schema)
+
+
+def _typed(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name != FURTHER_FIELDS])
+
+
+def _joined(typed: Column, further: Column, schema: StructType) -> Column:
+    """The inverse of `unknown_members`: one object from the declared part and the rest."""
+
+    def both(name: Column, own: Column, other: Column) -> Column:
+        nested = (
+            F.when(name == field.name, _joined(own, other, field.dataType))
+            for field in schema
+            if isinstance(field.dataType, StructType)
+        )
+        return F.coalesce(*nested, own, other)
+
+    return F.to_variant_object(F.map_zip_with(members(typed), members(further), both))

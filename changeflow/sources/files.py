@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 def _resolve(spark: SparkSession, path: str) -> tuple:
     """Hadoop's objects for a path and for its file system. PySpark has no file API of its own."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved, resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system = resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system.makeQualified(resolved), file_system
 
 
 class Location:

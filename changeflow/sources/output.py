@@ -19,33 +19,50 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, VarcharType
+from pyspark.sql.types import DataType, StructType
 
+from changeflow.sources import layouts, schemas
 from changeflow.sources.files import Location
+from changeflow.sources.layouts import KeySet
 from changeflow.sources.scratch import scratch_path
-from changeflow.sources.versions import DELETED, VERSION, live_rows, newest_versions
+from changeflow.sources.versions import DELETED, VERSION, live_rows, newest_versions, overlay
 
 CONCURRENT_WRITES = 8
 FOLDERS_PER_MERGE = 16
 
-_WIDTH = "width"
+Merge = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest's entry for one table. Only those that `Release.upsert` keeps have a `key`."""
+    """A manifest's entry for one table.
+
+    Its folders are laid out by the column `day`, or its first one in `buckets` by the column `key`
+    (see `layouts`). `source` identifies what the table was derived from, where a job says so.
+    """
 
     schema: dict
     file_format: str
     folders: list[str]
     additions: int = 0
-    key: list[str] | None = None
+    day: str | None = None
+    key: str | None = None
+    buckets: int = 0
+    source: str | None = None
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
     @property
     def widths(self) -> dict[str, int]:
-        """The text columns that were declared with a width, in code points."""
-        fields = StructType.fromJson(self.schema)
-        return {field.name: field.metadata[_WIDTH] for field in fields if _WIDTH in field.metadata}
+        return schemas.widths(self.columns)
+
+    def written_by(self, versions: Sequence[int]) -> "StoredTable":
+        """The part of the table that these releases added."""
+        marks = tuple(f"{version:010d}-" for version in versions)
+        folders = [f for f in self.folders if f.rpartition("/")[2].startswith(marks)]
+        return replace(self, folders=folders)
 
 
 class Output:
@@ -54,7 +71,8 @@ class Output:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path or scratch_path(spark))
-        self._manifests = Location(spark, f"{self.path}/_published")
+        self.folder = Location(spark, self.path)
+        self.manifests = self.folder / "_published"
         self.version = self._latest_version()
         entries = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self.tables = {name: StoredTable(**entry) for name, entry in entries.items()}
@@ -62,20 +80,40 @@ class Output:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """A table as last published. Later releases do not change the returned DataFrame."""
+    def read(self, name: str, wanted: KeySet | None = None) -> DataFrame:
+        """A table as last published, or its rows with the `wanted` keys.
+
+        Later releases do not change the returned DataFrame.
+        """
         if name not in self.tables:
             raise KeyError(f"{self.path} has no table {name!r}, only {sorted(self.tables)}")
-        table = self.tables[name]
-        rows = self.scan(table)
+        rows = self.assemble(self.tables[name], wanted)
+        return live_rows(rows) if VERSION in rows.columns else rows
+
+    def assemble(self, table: StoredTable, wanted: KeySet | None = None) -> DataFrame:
+        """The rows of a manifest entry. Of several versions, only the newest counts."""
         if table.key is None:
-            return rows
-        return live_rows(newest_versions(rows, table.key) if table.folders[1:] else rows)
+            return wanted.select(self.scan(table)) if wanted else self.scan(table)
+        path = str(self.folder / table.folders[0])
+        rows = layouts.read_by_key(self.spark, path, table.columns, table.key, table.buckets)
+        buckets = table.buckets if wanted and wanted.key == table.key else 0
+        rows = (wanted.own_buckets(rows, buckets) if buckets else rows).to(table.columns)
+        if table.folders[1:]:
+            later = self.scan(replace(table, folders=table.folders[1:]))
+            if VERSION in rows.columns:
+                rows = overlay(rows, later, table.key, table.buckets)
+            else:
+                rows = rows.unionByName(later)
+        return wanted.select(rows, buckets) if wanted else rows
 
     def scan(self, table: StoredTable) -> DataFrame:
-        """The rows in the folders of a manifest entry."""
-        reader = self.spark.read.format(table.file_format).schema(StructType.fromJson(table.schema))
-        return reader.load([f"{self.path}/{folder}" for folder in table.folders])
+        """All rows in the folders of a manifest entry."""
+        reader = self.spark.read.format(table.file_format).schema(table.columns)
+        paths = [f"{self.path}/{folder}" for folder in table.folders]
+        if table.day is None:
+            return reader.load(paths)
+        # The option lets the days lie under several folders.
+        return reader.load(paths, ignoreInvalidPartitionPaths=True).select(*table.columns.names)
 
     @contextmanager
     def release(self) -> Iterator["Release"]:
@@ -84,9 +122,10 @@ class Output:
             release = Release(self, pool)
             yield release
             tables = release.finish()
-        manifest = json.dumps({name: asdict(table) for name, table in tables.items()}, indent=1)
-        self._manifest(self.version + 1).create_text(manifest)
-        self.version, self.tables = self.version + 1, tables
+        if tables != self.tables:
+            entries = {name: asdict(table) for name, table in tables.items()}
+            self._manifest(self.version + 1).create_text(json.dumps(entries, indent=1))
+            self.version, self.tables = self.version + 1, tables
 
     def publish(self, **tables: DataFrame) -> "Output":
         """Replace the given tables in one release."""
@@ -96,7 +135,7 @@ class Output:
         return self
 
     def _manifest(self, version: int) -> Location:
-        return self._manifests / f"{version:010d}.json"
+        return self.manifests / f"{version:010d}.json"
 
     def _latest_version(self) -> int:
         """Versions count up from 1, so a search finds the last without listing a long history."""
@@ -110,111 +149,145 @@ class Output:
 
 
 class Release:
-    """The next version of an output. Its tables are written side by side, as separate jobs."""
+    """The next version of an output. Its tables are written side by side, as separate jobs.
+
+    Text that is too long for its column's declared width fails the release.
+    """
 
     def __init__(self, output: Output, pool: Executor):
         self.previous = output
+        self.version = output.version + 1
+        self.tables = dict(output.tables)
         self._pool = pool
-        self._tables = dict(output.tables)
         self._writes: list[tuple[str, Future]] = []
 
-    def replace(self, name: str, df: DataFrame, file_format: str = "parquet") -> None:
-        """Make `df` the whole content of a table."""
-        folder = self._start_write(name, df, file_format)
-        self._tables[name] = StoredTable(df.schema.toNullable().jsonValue(), file_format, [folder])
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        file_format: str = "parquet",
+        by_day: str | None = None,
+        by_key: str | None = None,
+    ) -> None:
+        """Make `df` the whole content of a table, laid out by a date column or a key if given."""
+        schema, buckets = df.schema.toNullable(), layouts.bucket_count(df) if by_key else 0
+        table = StoredTable(schema.jsonValue(), file_format, [], 0, by_day, by_key, buckets)
+        self._start_write(name, table, df)
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(
+        self, name: str, df: DataFrame, by_day: str | None = None, widen: bool = False
+    ) -> None:
         """Add rows to a table, creating it if need be. Stored files stay as they are.
 
-        Text that is too long for a column's declared width fails the release.
+        With `widen`, the table gains the columns and fields that only `df` has, and those that a
+        row lacks read null. A type never changes.
         """
-        table = self._tables.get(name)
-        if table is None:
-            self.replace(name, df)
+        if name not in self.tables:
+            self.replace(name, df, by_day=by_day)
             return
-        columns = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
-        if dict(df.dtypes) != columns:
-            raise ValueError(f"{name} holds {columns}, not {dict(df.dtypes)}")
-        for column, width in table.widths.items():
-            refusal = F.raise_error(f"{name}.{column} holds at most {width} characters.")
-            checked = F.when(F.length(column) > width, refusal).otherwise(F.col(column))
-            df = df.withColumn(column, checked)
-        folder = self._start_write(name, df, table.file_format)
-        self._tables[name] = replace(table, folders=[*table.folders, folder])
+        table = self.tables[name]
+        stored, given = (dict(schemas.field_types(s)) for s in (table.columns, df.schema))
+        if stored | given != given | stored or (stored != given and not widen):
+            raise ValueError(f"{name} holds {stored}, not {given}")
+        schema = schemas.merge_schemas(table.columns, df.schema)
+        self._start_write(name, replace(table, schema=schema.jsonValue()), df.to(schema))
 
     def accumulate(
-        self, name: str, df: DataFrame, merge: Callable[[DataFrame], DataFrame] = lambda df: df
+        self, name: str, df: DataFrame, merge: Merge = lambda df: df, by_day: str | None = None
     ) -> None:
         """Append to a table that grows with every batch, keeping the number of its folders small.
 
         Every 16 additions are rewritten as one, every 16 of those as one again, and so on. `merge`
         may condense the rows on the way; readers must then apply it too.
         """
-        table = self._tables.get(name)
+        table = self.tables.get(name)
         if table is not None:
             additions = carry = table.additions + 1
             kept = len(table.folders)
             while carry % FOLDERS_PER_MERGE == 0:
                 carry, kept = carry // FOLDERS_PER_MERGE, kept - (FOLDERS_PER_MERGE - 1)
             if recent := table.folders[kept:]:
-                df = self._written(name, replace(table, folders=recent)).unionByName(df)
-            self._tables[name] = replace(table, folders=table.folders[:kept], additions=additions)
-        self.append(name, merge(df))
+                earlier = self.previous.scan(replace(self._written(name), folders=recent))
+                df = earlier.unionByName(df, allowMissingColumns=True)
+            self.tables[name] = replace(table, folders=table.folders[:kept], additions=additions)
+        self.append(name, merge(df), by_day, widen=True)
 
-    def upsert(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
-        """Store rows under their key, at a cost that follows their number and not the table's size.
+    def accumulate_by_key(self, name: str, df: DataFrame, key: str, merge: Merge) -> None:
+        """Like `accumulate`, for a table that is read by a non-null `key`.
+
+        The first rows are bucketed as the base. Later ones are merged into it once they take as
+        much room as it does, so the cost follows their number and not the table's size.
+        """
+        table = self.tables.get(name)
+        if table and self._size(table.folders[1:]) < self._size(table.folders[:1]):
+            self.accumulate(name, df, merge)
+            return
+        if table:
+            stored = self.previous.scan(self._written(name))
+            df = merge(stored.unionByName(df, allowMissingColumns=True))
+        self.replace(name, df, by_key=key)
+
+    def upsert(self, name: str, df: DataFrame, key: str) -> None:
+        """Store rows under their non-null key. The first call must give each key once.
 
         Rows may have a `_version`, by default this release's, and a flag `_deleted`. `Output.read`
-        shows each key's newest version. The first call gives the base, with one row per key. Later
-        versions are folded into it once they take as much room as it does.
+        shows each key's newest version.
         """
-        defaults = {VERSION: F.lit(self.previous.version + 1).cast("bigint"), DELETED: F.lit(False)}
+        defaults = {VERSION: F.lit(self.version).cast("bigint"), DELETED: F.lit(False)}
         df = df.withColumns({c: value for c, value in defaults.items() if c not in df.columns})
-        table, merge = self._tables.get(name), partial(newest_versions, key=key)
-        if table is None:
-            self.replace(name, df.sortWithinPartitions(*key))
-        elif self._size(table.folders[1:]) >= self._size(table.folders[:1]):
-            self.replace(name, merge(self._written(name, table).unionByName(df)))
-        else:
-            self.accumulate(name, df, merge)
-        self._tables[name] = replace(self._tables[name], key=list(key))
+        self.accumulate_by_key(name, df, key, partial(newest_versions, key=key))
 
     def add_column(self, name: str, column: str, data_type: DataType) -> None:
         """Widen a table without touching its files. Rows stored so far read null.
 
-        The width of a `VarcharType` stays with the table and binds every later append.
+        The width of a `VarcharType` stays with the table and binds every later write.
         """
-        schema = StructType.fromJson(self._tables[name].schema)
+        schema = self.tables[name].columns
         if column in schema.names:
             raise ValueError(f"{name} already has a column {column!r}")
-        if isinstance(data_type, VarcharType):
-            schema.add(column, StringType(), metadata={_WIDTH: data_type.length})
-        else:
-            schema.add(column, data_type)
-        self._tables[name] = replace(self._tables[name], schema=schema.jsonValue())
+        schema.add(schemas.declare(column, data_type))
+        self.tables[name] = replace(self.tables[name], schema=schema.jsonValue())
+
+    def set_source(self, name: str, source: str) -> None:
+        """Record what a table was derived from, so that readers can tell when it is outdated."""
+        self.tables[name] = replace(self.tables[name], source=source)
 
     def read(self, name: str) -> DataFrame:
-        """A table as this release will publish it, so that other tables can be derived from it."""
-        return self._written(name, self._tables[name])
+        """A table's rows as this release stores them, so that other tables can build on them."""
+        return self.previous.scan(self._written(name))
+
+    def added(self, name: str) -> DataFrame:
+        """The rows that this release stores in a table."""
+        return self.previous.scan(self._written(name).written_by([self.version]))
+
+    def cancel(self) -> None:
+        """Publish nothing of what was written so far."""
+        self.tables = dict(self.previous.tables)
 
     def finish(self) -> dict[str, StoredTable]:
         """Wait for all writes and return the next manifest's entries."""
         for _, write in self._writes:
             write.result()
-        return self._tables
+        return self.tables
 
-    def _written(self, name: str, table: StoredTable) -> DataFrame:
+    def _written(self, name: str) -> StoredTable:
         for target, write in self._writes:
             if target == name:
                 write.result()
-        return self.previous.scan(table)
+        return self.tables[name]
 
     def _size(self, folders: Sequence[str]) -> int:
-        output = Location(self.previous.spark, self.previous.path)
-        return sum((output / folder).size() for folder in folders)
-
-    def _start_write(self, name: str, df: DataFrame, file_format: str) -> str:
-        folder = f"{name}/{self.previous.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        save = inheritable_thread_target(df.sparkSession)(df.write.format(file_format).save)
-        self._writes.append((name, self._pool.submit(save, f"{self.previous.path}/{folder}")))
-        return folder
+        return sum((self.previous.folder / folder).size() for folder in folders)
+
+    def _start_write(self, name: str, table: StoredTable, df: DataFrame) -> None:
+        folder = f"{name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
+        df = schemas.within_widths(df, table.columns)
+        if table.day:
+            save = partial(layouts.write_by_day, df, day=table.day)
+        elif table.key and not table.folders:
+            save = partial(layouts.write_by_key, df, key=table.key, buckets=table.buckets)
+        else:
+            save = df.write.format(table.file_format).save
+        save = inheritable_thread_target(df.sparkSession)(save)
+        self._writes.append((name, self._pool.submit(save, str(self.previous.folder / folder))))
+        self.tables[name] = replace(table, folders=[*table.folders, folder])

@@ -4,13 +4,13 @@ Snapshots have a unique, non-null first column. Logs start with `seq`, which giv
 order; rows may arrive late or more than once, and rows with equal `seq` are copies.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.sources.output import Output
+from changeflow.sources.layouts import KeySet
+from changeflow.sources.output import Output, StoredTable
+from changeflow.sources.schemas import field_types, merge_schemas, without_remarks
 
 _EMPLOYEE_FIELDS = """
     first_name string, last_name string, email string, hire_date timestamp_ntz, job_id string,
@@ -64,35 +64,49 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{str(input_dir).rpartition(',')[2]}/{name}.parquet"
 
 
-def scan_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, which spares Spark a pass over the files.
-
-    To build on earlier jobs, list their outputs before the input folder, separated by commas. The
-    table is taken from the first of them that has published one of this name, and must have all
-    declared columns.
-    """
+def publisher(spark: SparkSession, input_dir: str, name: str) -> Output | None:
+    """The first of the outputs before the input folder that has published a table, if any."""
     for folder in str(input_dir).split(",")[:-1]:
         earlier = Output(spark, folder)
         if not earlier.version:
             raise FileNotFoundError(f"Nothing has been published in {folder}.")
         if name in earlier:
-            table, declared = earlier.read(name), StructType.fromDDL(SCHEMAS[name])
-            if missing := sorted(set(_paths(declared)) - set(_paths(table.schema))):
-                raise ValueError(f"The table {name} in {folder} lacks {', '.join(missing)}.")
-            return table.to(declared)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
-
-
-def file_stamp(table: DataFrame) -> DataFrame:
-    """One row that changes whenever a file of a scanned table is added, removed or rewritten."""
-    facts = "file_name", "file_size", "file_modification_time"
-    files = table.select(*(f"_metadata.{fact}" for fact in facts))
-    return files.distinct().agg(F.bit_xor(F.xxhash64(*files.columns)).alias("stamp"))
-
-
-def _paths(schema: StructType) -> Iterator[str]:
-    """The names of all columns and nested fields."""
-    for field in schema:
-        yield field.name
-        if isinstance(field.dataType, StructType):
-            yield from (f"{field.name}.{path}" for path in _paths(field.dataType))
+            return earlier
+    return None
+
+
+def scan_table(
+    spark: SparkSession, input_dir: str, name: str, wanted: KeySet | None = None
+) -> DataFrame:
+    """Read an input table, or its rows with the `wanted` keys.
+
+    The input folder is read with the declared schemas, which spares Spark a pass over the files. To
+    build on earlier jobs, list their outputs before it, separated by commas. A table from one of
+    those also has the columns and fields that it has gained.
+    """
+    if earlier := publisher(spark, input_dir, name):
+        return as_declared(earlier.read(name, wanted), name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
+    return wanted.select(table) if wanted else table
+
+
+def as_declared(table: DataFrame, name: str) -> DataFrame:
+    """A published table with its declared columns in their types, and its added ones after them."""
+    table, declared = without_remarks(table), StructType.fromDDL(SCHEMAS[name])
+    if missing := dict(field_types(declared)).keys() - dict(field_types(table.schema)):
+        raise ValueError(f"The published table {name} lacks {', '.join(sorted(missing))}.")
+    return table.to(merge_schemas(declared, table.schema))
+
+
+def published_stamp(table: StoredTable) -> str:
+    """Every write to a published table ends its list of folders with a name never used before."""
+    return table.folders[-1]
+
+
+def table_stamp(spark: SparkSession, input_dir: str, name: str) -> str:
+    """A text that changes whenever a table's files do. They are listed, but none is opened."""
+    if earlier := publisher(spark, input_dir, name):
+        return published_stamp(earlier.tables[name])
+    files = spark.read.format("binaryFile").load(table_path(input_dir, name))
+    facts = F.substring_index("path", "/", -1), "length", "modificationTime"
+    return str(files.agg(F.bit_xor(F.xxhash64(*facts))).first()[0])

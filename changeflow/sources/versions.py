@@ -1,6 +1,4 @@
-"""Keyed tables that are stored as a base and later versions of some of its rows."""
-
-from collections.abc import Sequence
+"""Keyed tables that are stored as a bucketed base and later versions of some of its rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +6,25 @@ from pyspark.sql import functions as F
 VERSION, DELETED = "_version", "_deleted"
 
 
-def newest_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest version, deletions included, clustered by key."""
-    others = [name for name in versions.columns if name not in key]
-    newest = versions.groupBy(*key).agg(F.max_by(F.struct(*others), VERSION).alias("_row"))
-    return newest.select(*key, "_row.*").select(*versions.columns).sortWithinPartitions(*key)
+def newest_versions(versions: DataFrame, key: str) -> DataFrame:
+    """Each key's row with the greatest version, deletions included, sorted by key."""
+    others = [name for name in versions.columns if name != key]
+    newest = versions.groupBy(key).agg(F.max_by(F.struct(*others), VERSION).alias("_row"))
+    return newest.select(key, "_row.*").to(versions.schema.toNullable()).sortWithinPartitions(key)
+
+
+def overlay(base: DataFrame, later: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Each key's newest row. The later versions move to the base's buckets; the base stays put."""
+
+    def unless_outdated(rows: DataFrame, rivals: DataFrame, wins_ties: bool) -> DataFrame:
+        own, rival = F.col(VERSION), F.col("_rival")
+        is_outdated = (F.col(key) == F.col("_key")) & (own < rival if wins_ties else own <= rival)
+        return rows.join(rivals[key, VERSION].toDF("_key", "_rival"), is_outdated, "left_anti")
+
+    later = newest_versions(later.repartition(buckets, key), key)
+    return unless_outdated(base, later, wins_ties=True).unionByName(
+        unless_outdated(later, base, wins_ties=False)
+    )
 
 
 def live_rows(newest: DataFrame) -> DataFrame:

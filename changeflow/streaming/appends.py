@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.times import hour_start
-from changeflow.operators.joins import attach
 from changeflow.operators.logs import once
+from changeflow.sources.layouts import KeySet
 from changeflow.sources.output import Output, Release
 from changeflow.sources.scratch import materialize
 
 
 def append_new_rows(
-    batch: DataFrame, release: Release, tables: Mapping[str, Callable[[DataFrame], DataFrame]]
+    batch: DataFrame,
+    release: Release,
+    tables: Mapping[str, Callable[[DataFrame], DataFrame]],
+    day: str | None = None,
 ) -> None:
-    """Derive rows for each table, one per `seq` at most, and append those it does not have."""
+    """Derive rows for each table, one per `seq` at most, and append those it does not have.
+
+    Tables whose rows have the date column `day` are laid out by it.
+    """
     for name, derive in tables.items():
-        release.accumulate(name, unseen(once(derive(batch)), release.previous, name))
+        rows = unseen(once(derive(batch)), release.previous, name)
+        release.accumulate(name, rows, by_day=day if day in rows.columns else None)
 
 
 def unseen(rows: DataFrame, output: Output, name: str) -> DataFrame:
@@ -34,23 +41,20 @@ def unseen(rows: DataFrame, output: Output, name: str) -> DataFrame:
 
 def count_by_hour(batch: DataFrame, release: Release) -> None:
     """Add the batch's new `(seq, ts, actor)` events to the `hourly_counts` per hour and user."""
-    output, key = release.previous, ["hour_start", "username"]
+    output, hour, actor = release.previous, hour_start(F.col("ts")), F.col("actor")
     events = materialize(unseen(once(batch), output, "counted_events"))
+    # The key starts with the hour, so that the recent counts lie together in their buckets.
     counts = events.select(
-        hour_start(F.col("ts")).alias("hour_start"),
-        F.col("actor").alias("username"),
+        F.concat_ws(" ", hour.cast("string"), actor).alias("slot"),
+        hour.alias("hour_start"),
+        actor.alias("username"),
         F.lit(1).alias("attempts"),
         F.col("ts").alias("last_attempt"),
     )
     if "hourly_counts" in output:
-        earliest = counts.agg(F.min("hour_start")).scalar()
-        recent = output.read("hourly_counts").where(F.col("hour_start") >= earliest)
-        counts = counts.unionByName(attach(recent, counts.select(*key), key, "left_semi"))
-    release.accumulate("counted_events", events)
-    release.upsert("hourly_counts", _merge_counts(counts), key)
-
-
-def _merge_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("hour_start", "username").agg(
+        counts = counts.unionByName(output.read("hourly_counts", KeySet.of(counts, "slot")))
+    totals = counts.groupBy("slot", "hour_start", "username").agg(
         F.sum("attempts").alias("attempts"), F.max("last_attempt").alias("last_attempt")
     )
+    release.accumulate("counted_events", events)
+    release.upsert("hourly_counts", totals, "slot")

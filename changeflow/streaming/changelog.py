@@ -10,13 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.joins import attach
+from changeflow.operators.joins import attach, stack
 from changeflow.sources.output import Output
 from changeflow.sources.scratch import materialize
 
 WEIGHT = "weight"
-# Up to this many keys are pushed into a scan one by one; more are pushed as their range.
-MAX_LISTED_KEYS = 200
 
 
 def added(rows: DataFrame) -> DataFrame:
@@ -35,7 +33,7 @@ def net(changelog: DataFrame) -> DataFrame:
 
 def revisions(before: DataFrame | None, after: DataFrame) -> DataFrame:
     """The entries that turn the rows `before`, if there were any, into the rows `after`."""
-    return added(after) if before is None else net(added(after).unionByName(withdrawn(before)))
+    return added(after) if before is None else net(stack([added(after), withdrawn(before)]))
 
 
 def current(changelog: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -43,36 +41,31 @@ def current(changelog: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return net(changelog.select(*columns, WEIGHT) if columns else changelog).drop(WEIGHT)
 
 
-def touched(state: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a stored table with a key of the batch. Keys are not null.
-
-    If the table is sorted by that key, the pages of other keys are skipped by their statistics.
-    """
-    keys = batch.select(key).distinct()
-    listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
-    if len(listed) <= MAX_LISTED_KEYS:
-        return state.where(F.col(key).isin(listed))
-    in_range = F.col(key).between(*(batch.agg(end(key)).scalar() for end in (F.min, F.max)))
-    return attach(state.where(in_range), keys, [key], "left_semi")
-
-
 def netted_by(key: str) -> Callable[[DataFrame], DataFrame]:
-    """How to merge a changelog that serves as state, so that `touched` can skip most of it."""
+    """How to merge a changelog that serves as state, so that a read by key can skip most of it."""
     return lambda changelog: net(changelog).sortWithinPartitions(key)
 
 
 def reopen(
-    output: Output, name: str, batch: DataFrame, key: str, position: str, horizon: str | None = None
+    output: Output,
+    name: str,
+    batch: DataFrame,
+    key: str,
+    position: str,
+    horizon: str | None = None,
+    day: str | None = None,
 ) -> DataFrame | None:
     """The standing rows of a changelog that a batch may affect; None before the first batch.
 
     Those are the rows of the batch's keys whose `horizon`, by default their own position, is not
-    before the key's earliest `position` in the batch. Older files are skipped by their statistics.
+    before the key's earliest `position` in the batch. Older pages are skipped by the statistics of
+    the horizon or, if given, of its date `day`.
     """
     if name not in output:
         return None
     reach = F.col(horizon or position)
-    tail = output.read(name).where(reach >= batch.agg(F.min(position)).scalar())
+    start = batch.agg(F.min(day or position)).scalar()
+    tail = output.read(name).where((F.col(day) if day else reach) >= start)
     earliest = batch.groupBy(key).agg(F.min(position).alias("_earliest"))
     reached = attach(tail, earliest, [key], "inner").where(reach >= F.col("_earliest"))
     return materialize(current(reached.drop("_earliest")))

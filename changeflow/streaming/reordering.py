@@ -1,96 +1,42 @@
-"""Steps for results that depend on the order of each key's events.
+"""Resolving a transaction log whose rows arrive out of order.
 
-Every stored event has a *horizon*: the last position in its key's order at which a newly arrived
-event could still change it or need it. A logon's horizon, for example, is its logoff. Events that
-have no horizon yet are *pending*. A batch reopens the stored events whose horizon it reaches back
-to, resolves them again with its own and its keys' pending ones, and publishes the difference.
+Every stored row has a *horizon*: the last `seq` at which a newly arrived row of its session could
+still change it or need it. A change's horizon, for example, is the end of its transaction. Rows
+that have no horizon yet are *pending*. A batch reopens the stored rows whose horizon it reaches
+back to, resolves them again with its own and its sessions' pending ones, and publishes the
+difference.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.predicates import present
 from changeflow.operators.joins import stack
-from changeflow.operators.logs import once
-from changeflow.operators.oplog import is_event
-from changeflow.operators.sessions import as_sessions, pair_events, session_events
 from changeflow.operators.timeline import nearest
 from changeflow.operators.transactions import is_mode_switch, outcome_columns, session_timeline
-from changeflow.sources.output import Output, Release
+from changeflow.sources.layouts import KeySet
+from changeflow.sources.output import Release
 from changeflow.sources.scratch import materialize
-from changeflow.streaming.appends import unseen
-from changeflow.streaming.changelog import current, netted_by, reopen, revisions, touched
+from changeflow.streaming.changelog import current, netted_by, reopen, revisions
 
 HORIZON = "horizon"
 
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def _resolve_in_order(
-    batch: DataFrame,
-    release: Release,
-    key: str,
-    position: str,
-    resolve: Transform,
-    **results: Transform,
-) -> None:
-    """Keep the changelogs `settled_events`, `pending_events` and one per result up to date.
 
-    `resolve` merges copies and adds each event's outcome and horizon. Each of `results` derives
-    its rows from settled events.
-    """
+def commit_changes(batch: DataFrame, release: Release) -> None:
+    """Keep the changelogs `committed_changes`, `settled_events` and `pending_events` up to date."""
+    output, key = release.previous, "session_id"
     events = batch = materialize(batch)
-    reopened = reopen(release.previous, "settled_events", batch, key, position, HORIZON)
-    pending = None
+    reopened = reopen(output, "settled_events", batch, key, "seq", HORIZON)
+    pending = committed = None
     if reopened is not None:
-        pending = materialize(current(touched(release.previous.read("pending_events"), batch, key)))
-        events = stack([batch, reopened, pending])
-    resolved = materialize(resolve(events.select(*batch.columns)))
+        pending = materialize(current(output.read("pending_events", KeySet.of(batch, key))))
+        events, committed = stack([batch, reopened, pending]), _committed(reopened)
+    resolved = materialize(_resolve_with_horizon(events.select(*batch.columns)))
 
-    settled, still_pending = resolved.where(present(HORIZON)), resolved.where(F.isnull(HORIZON))
+    settled, waiting = resolved.where(present(HORIZON)), resolved.where(F.isnull(HORIZON))
     release.accumulate("settled_events", revisions(reopened, settled))
-    release.accumulate("pending_events", revisions(pending, still_pending), netted_by(key))
-    for name, derive in results.items():
-        before = None if reopened is None else derive(reopened)
-        release.accumulate(name, revisions(before, derive(settled)))
-
-
-def logons_and_logoffs(log: DataFrame) -> DataFrame:
-    """What `close_sessions` needs of an operations log."""
-    events = log.where(is_event("LOGON", "LOGOFF"))
-    return events.select("seq", "ts", "actor", "event", "received_at")
-
-
-def close_sessions(batch: DataFrame, release: Release, is_late: Column) -> None:
-    """Keep the changelog `sessions`. Late logons and logoffs are set aside and counted."""
-    late = unseen(once(batch.where(is_late)), release.previous, "late_events")
-    release.accumulate("late_events", late)
-    release.accumulate("late_counts", late.select("event", F.lit(1).alias("events")), _merge_counts)
-    events = session_events(batch.where(~is_late).where(present("actor")))
-    _resolve_in_order(events, release, "actor", "ts", _pair_with_horizon, sessions=as_sessions)
-
-
-def read_late_counts(output: Output) -> DataFrame:
-    """How many logons and how many logoffs were set aside."""
-    return _merge_counts(output.read("late_counts"))
-
-
-def _merge_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("event").agg(F.sum("events").alias("events"))
-
-
-def _pair_with_horizon(events: DataFrame) -> DataFrame:
-    horizon = F.when(F.col("is_logon"), F.col("logoff_time")).otherwise(F.col("ts"))
-    return pair_events(events).withColumn(HORIZON, horizon)
-
-
-def commit_changes(batch: DataFrame, release: Release) -> None:
-    """Keep the changelog `committed_changes` of a transaction log."""
-    _resolve_in_order(
-        batch, release, "session_id", "seq", _resolve_with_horizon, committed_changes=_committed
-    )
+    release.accumulate_by_key("pending_events", revisions(pending, waiting), key, netted_by(key))
+    release.accumulate("committed_changes", revisions(committed, _committed(settled)))
 
 
 def _resolve_with_horizon(log: DataFrame) -> DataFrame:

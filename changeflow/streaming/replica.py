@@ -1,28 +1,55 @@
 """Keeping a keyed backup in step with a change stream.
 
 Each row of the backup carries the `seq` that stored it as its version. Removals are versions too,
-so a late change can neither overwrite a newer one nor revive a deleted key.
+so a late change can neither overwrite a newer one nor revive a deleted key. A batch therefore only
+adds versions, and reads nothing of the backup.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.replicas import key_actions
+from changeflow.operators.lineage import carry_values, key_changes
+from changeflow.operators.replicas import image_fields, key_actions
 from changeflow.sources.output import Output, Release
 from changeflow.sources.versions import DELETED, VERSION
 
 _BEFORE_ANY_SEQ = -(2**63)
 
 
-def seed_replica(output: Output, snapshot: DataFrame, key: str) -> None:
-    """Start the table `backup` from a snapshot, unless an earlier run already did."""
-    if "backup" not in output:
-        with output.release() as release:
-            release.upsert("backup", snapshot.withColumn(VERSION, F.lit(_BEFORE_ANY_SEQ)), [key])
+def seed_replica(output: Output, snapshot: DataFrame, key: str, fed: Sequence[str]) -> None:
+    """Start the table `backup` from a snapshot, unless an earlier run already did.
+
+    Columns that are not among the fields `fed` by the stream are kept apart, as `added_columns`.
+    """
+    if "backup" in output:
+        return
+    if output.version:
+        raise ValueError(f"{output.path} is in use. A backup must start before the first batch.")
+    added = [name for name in snapshot.columns if name not in (key, *fed)]
+    with output.release() as release:
+        first_versions = snapshot.drop(*added).withColumn(VERSION, F.lit(_BEFORE_ANY_SEQ))
+        release.upsert("backup", first_versions, key)
+        if added:
+            release.replace("added_columns", snapshot.select(key, *added))
 
 
 def merge_changes(batch: DataFrame, release: Release, key: str) -> None:
     """Merge the batch's latest action on each key into `backup`."""
-    actions = key_actions(batch, key, batch.schema["new_row"].dataType.names)
+    actions = key_actions(batch, key, image_fields(batch).names)
     version, deleted = F.col("seq").alias(VERSION), F.isnull("row").alias(DELETED)
-    release.upsert("backup", actions.select(key, "row.*", version, deleted), [key])
+    release.upsert("backup", actions.select(key, "row.*", version, deleted), key)
+    if "added_columns" in release.previous:
+        release.accumulate("key_changes", key_changes(batch))
+
+
+def read_replica(output: Output, key: str) -> DataFrame:
+    """The backup, with the values of its added columns at the keys that their rows have now."""
+    backup = output.read("backup")
+    if "added_columns" not in output:
+        return backup
+    added = output.read("added_columns").drop(*(name for name in backup.columns if name != key))
+    if "key_changes" in output:
+        added = carry_values(added, output.read("key_changes"), key)
+    return backup.join(added, key, "left")

@@ -1,4 +1,9 @@
-"""Reading a log as a stream and publishing one release per micro-batch."""
+"""Reading a log as a stream and publishing one release per micro-batch.
+
+A log is either a folder of Parquet files or a table that another job keeps publishing. For the
+latter, Spark streams that job's manifests, and each batch reads the folders that they added. What
+a stopped run left behind, or a later one replaced, is therefore never read.
+"""
 
 import math
 import time
@@ -6,12 +11,13 @@ from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.sources.files import Location
 from changeflow.sources.output import Output, Release
 from changeflow.sources.scratch import scratch_scope
-from changeflow.sources.tables import SCHEMAS, table_path
+from changeflow.sources.tables import SCHEMAS, as_declared, publisher, table_path
 
 BatchStep = Callable[[DataFrame, Release], None]
 
@@ -28,12 +34,46 @@ def follow_log(
     every: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda log: log,
 ) -> None:
-    """Stream a log's files, oldest first, through `start_stream`, and wait until that ends.
+    """Stream a log, oldest part first, through `start_stream`, and wait until that ends.
 
-    Row-by-row work belongs in `prepare`: its filters and columns reach the file scan, while those
-    of `step` cannot.
+    The log is the one that `scan_table` would read. Row-by-row work belongs in `prepare`: its
+    filters and columns reach the file scan, while those of `step` cannot.
     """
-    spark, folder = output.spark, table_path(input_dir, name)
+    source = publisher(output.spark, input_dir, name)
+    _keep_to_one_log(output, source.tables[name].folders[0] if source else name)
+    if source:
+        query = _follow_releases(
+            source, name, lambda rows, release: step(prepare(rows), release), output, every
+        )
+    else:
+        query = _follow_files(table_path(input_dir, name), name, step, output, every, prepare)
+    try:
+        # Waiting here instead of inside the JVM lets an interrupt stop the query cleanly.
+        while every and query.isActive:
+            time.sleep(1)
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def _keep_to_one_log(output: Output, log: str) -> None:
+    """Refuse to resume on another log, whose rows would pass for redeliveries of the first's."""
+    marker = output.folder / "_following"
+    if not marker.exists():
+        marker.create_text(log)
+    elif marker.read_text() != log:
+        raise ValueError(f"{output.path} follows another log. Stream this one to a new output.")
+
+
+def _follow_files(
+    folder: str,
+    name: str,
+    step: BatchStep,
+    output: Output,
+    every: str | None,
+    prepare: Callable[[DataFrame], DataFrame],
+) -> StreamingQuery:
+    spark = output.spark
     if not Location(spark, folder).is_folder():
         folder = _land(folder, SCHEMAS[name], output)
     backlog = spark.read.schema(SCHEMAS[name]).parquet(folder)
@@ -42,18 +82,30 @@ def follow_log(
         # No file means no batch, but readers should still find the tables.
         with output.release() as release:
             step(prepare(backlog), release)
+    reader = spark.readStream.option("maxFilesPerTrigger", _files_per_batch(files, every))
+    return start_stream(prepare(reader.schema(SCHEMAS[name]).parquet(folder)), step, output, every)
 
-    share = MAX_FILES_PER_BATCH if every else max(files // BACKLOG_BATCHES, 1)
-    reader = spark.readStream.option("maxFilesPerTrigger", min(share, MAX_FILES_PER_BATCH))
-    stream = reader.schema(SCHEMAS[name]).parquet(folder)
-    query = start_stream(prepare(stream), step, output, every)
-    try:
-        # Waiting here instead of inside the JVM lets an interrupt stop the query cleanly.
-        while every and query.isActive:
-            time.sleep(1)
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+def _follow_releases(
+    source: Output, name: str, step: BatchStep, output: Output, every: str | None
+) -> StreamingQuery:
+    def read_added(manifests: DataFrame, release: Release) -> None:
+        versions = [version for (version,) in manifests.take(MAX_FILES_PER_BATCH)]
+        added = Output(source.spark, source.path).tables[name].written_by(versions)
+        if added.folders:
+            step(as_declared(source.scan(added), name), release)
+
+    reader = source.spark.readStream.options(
+        maxFilesPerTrigger=_files_per_batch(source.version, every), pathGlobFilter="*.json"
+    )
+    version = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+    manifests = reader.text(str(source.manifests), wholetext=True).select(version)
+    return start_stream(manifests, read_added, output, every)
+
+
+def _files_per_batch(backlog: int, every: str | None) -> int:
+    share = MAX_FILES_PER_BATCH if every else max(backlog // BACKLOG_BATCHES, 1)
+    return min(share, MAX_FILES_PER_BATCH)
 
 
 def _land(file: str, schema: str, output: Output) -> str:

@@ -12,44 +12,36 @@ from changeflow.functions.numbers import MONEY
 from changeflow.operators.joins import stack
 from changeflow.operators.postings import accepted, legs
 from changeflow.operators.settlement import screen_transfers
+from changeflow.sources.layouts import KeySet
 from changeflow.sources.output import Output, Release
 from changeflow.sources.scratch import materialize
-from changeflow.streaming.changelog import WEIGHT, reopen, revisions, touched, withdrawn
-
-ACCOUNT = ["ledger_id", "acc_id"]
+from changeflow.streaming.changelog import WEIGHT, reopen, revisions, withdrawn
 
 
 def open_accounts(output: Output, accounts: DataFrame) -> None:
     """Start the table `balances` from the accounts, unless an earlier run already did."""
     if "balances" not in output:
         with output.release() as release:
-            release.upsert("balances", accounts, ACCOUNT)
+            release.upsert("balances", accounts, "acc_id")
 
 
 def settle_transfers(batch: DataFrame, release: Release) -> None:
-    """Keep the changelog `verdicts`, and store the `balances` that it changes."""
-    accounts = materialize(touched(release.previous.read("balances"), batch, "ledger_id"))
-    rewound, requests = accounts, batch
+    """Keep the changelog `verdicts`. Only the `balances` of the accounts involved are read."""
     reopened = reopen(release.previous, "verdicts", batch, key="ledger_id", position="seq")
-    if reopened is not None:
-        rewound = _moved(accounts, _movements(withdrawn(reopened)))
-        requests = stack([batch, reopened])
+    requests = batch if reopened is None else stack([batch, reopened])
+    accounts = materialize(release.previous.read("balances", KeySet.of(legs(requests), "acc_id")))
+    rewound = accounts if reopened is None else _moved(accounts, withdrawn(reopened))
 
     verdicts = materialize(screen_transfers(rewound, requests).select(*batch.columns, "status"))
     changes = revisions(reopened, verdicts)
-    moved = _moved(accounts, _movements(changes)).where(F.col("movement") != 0)
+    moved = _moved(accounts, changes).where(F.col("_movement") != 0)
     release.accumulate("verdicts", changes)
-    release.upsert("balances", moved.select(*accounts.columns), ACCOUNT)
-
-
-def _movements(changelog: DataFrame) -> DataFrame:
-    movement = F.col("signed_amount") * F.col(WEIGHT).cast("int")
-    return legs(accepted(changelog)).select(*ACCOUNT, movement.alias("movement"))
+    release.upsert("balances", moved.select(*accounts.columns), "acc_id")
 
 
-def _moved(accounts: DataFrame, movements: DataFrame) -> DataFrame:
-    """The accounts with their net `movement` and their balance after it."""
-    movement = F.zeroifnull(F.sum("movement"))
-    return stack([accounts, movements]).groupBy(*ACCOUNT).agg(
-        (F.max("balance") + movement).cast(MONEY).alias("balance"), movement.alias("movement")
-    )
+def _moved(accounts: DataFrame, changelog: DataFrame) -> DataFrame:
+    """The accounts with their net `_movement` by these verdicts, and their balance after it."""
+    amount = F.col("signed_amount") * F.col(WEIGHT).cast("int")
+    movements = legs(accepted(changelog)).groupBy("acc_id").agg(F.sum(amount).alias("_movement"))
+    balance = (F.col("balance") + F.zeroifnull("_movement")).cast(MONEY)
+    return accounts.join(movements, "acc_id", "left").withColumn("balance", balance)

@@ -10,18 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import stack
-from changeflow.operators.search import build_text_index, cluster_by_term
+from changeflow.operators.search import build_text_index
+from changeflow.sources.layouts import KeySet
 from changeflow.sources.output import Output, Release
 from changeflow.sources.scratch import materialize
-from changeflow.streaming.changelog import (
-    WEIGHT,
-    added,
-    current,
-    netted_by,
-    revisions,
-    touched,
-    withdrawn,
-)
+from changeflow.streaming.changelog import WEIGHT, added, current, netted_by, revisions, withdrawn
 
 
 def index_stored(output: Output, documents: DataFrame, fields: Sequence[str]) -> None:
@@ -31,20 +24,19 @@ def index_stored(output: Output, documents: DataFrame, fields: Sequence[str]) ->
     """
     if "postings" not in output:
         indexed = documents.select("_id", F.lit(None).cast("bigint").alias("seq"), *fields)
-        postings = cluster_by_term(added(build_text_index(documents, fields)))
-        output.publish(documents=added(indexed).sortWithinPartitions("_id"), postings=postings)
+        with output.release() as release:
+            _store(release, added(indexed), added(build_text_index(documents, fields)))
 
 
 def index_arrivals(arrivals: DataFrame, release: Release, fields: Sequence[str]) -> None:
     """Update the changelogs `documents` and `postings` from rows of `seq`, `_id` and `fields`."""
     arrivals = materialize(_earliest(arrivals, fields))
-    rivals = current(touched(release.previous.read("documents"), arrivals, "_id"))
+    rivals = current(release.previous.read("documents", KeySet.of(arrivals, "_id")))
     changes = materialize(revisions(rivals, _earliest(stack([arrivals, rivals]), fields)))
 
     new = added(build_text_index(changes.where(F.col(WEIGHT) > 0), fields))
     displaced = withdrawn(build_text_index(changes.where(F.col(WEIGHT) < 0), fields))
-    release.accumulate("documents", changes, netted_by("_id"))
-    release.accumulate("postings", stack([new, displaced]), cluster_by_term)
+    _store(release, changes, stack([new, displaced]))
 
 
 def read_term_counts(output: Output) -> DataFrame:
@@ -55,6 +47,11 @@ def read_term_counts(output: Output) -> DataFrame:
     return counts.where(F.col("documents") > 0)
 
 
+def _store(release: Release, documents: DataFrame, postings: DataFrame) -> None:
+    release.accumulate_by_key("documents", documents, "_id", netted_by("_id"))
+    release.accumulate_by_key("postings", postings, "term", netted_by("term"))
+
+
 def _earliest(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     first = F.min_by(F.struct("seq", *fields), F.struct("seq")).alias("first")
     return documents.groupBy("_id").agg(first).select("_id", "first.*")

@@ -123,6 +123,9 @@ EXPECTED = {
     school.student_records_job: edited_students,
     school.course_records_job: remaining_courses,
     school.collection_load_job: twice_loaded_collections,
+    school.discover_document_fields: lambda data: models.document_fields(
+        fields(data.rows("doc_inserts"), "seq collection_name body")
+    ),
     school.export_courses: lambda data: [(row._id, "ok", True) for row in data.rows("courses")],
     school.insert_documents: lambda data: models.bulk_insert(data, ordered=False),
     school.insert_ordered_batches: lambda data: models.bulk_insert(data, ordered=True),

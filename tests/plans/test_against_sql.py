@@ -3,6 +3,8 @@
 import pytest
 
 from changeflow.plans import (
+    archive,
+    archive_sql,
     books,
     books_sql,
     changes,
@@ -27,6 +29,7 @@ from tests.support.datasets import assert_rows
 EXPECTED = {
     changes.table_audit_job: changes_sql.DESCRIBED_NAME_AUDIT,
     changes.employee_change_job: changes_sql.EMPLOYEES_AFTER_ACCEPTED_CHANGES,
+    changes.apply_changes: changes_sql.EMPLOYEES_AFTER_ALL_CHANGES,
     changes.sync_replica: changes_sql.EMPLOYEES_AFTER_ALL_CHANGES,
     changes.hire_bonuses: changes_sql.HIRE_BONUSES,
     changes.guard_changes: changes_sql.SALARY_CAP_VERDICTS,
@@ -48,10 +51,15 @@ EXPECTED = {
     operations.live_objects: operations_sql.LIVE_OBJECTS,
     operations.daily_user_activity: operations_sql.DAILY_USER_ACTIVITY,
     operations.violations_by_user: operations_sql.VIOLATIONS_BY_USER,
+    archive.archive_logs: archive_sql.FIRST_LOAD,
+    archive.audit_archive_job: archive_sql.ARCHIVED_RECORDS,
     staff.hire_intake_job: staff_sql.HIRE_OUTCOMES,
     staff.numbered_insert_job: staff_sql.ASSIGNED_IDS,
     staff.append_rows: staff_sql.EMPLOYEES_WITH_HIRES,
     staff.add_column: staff_sql.EMPLOYEES_WITH_ADDED_COLUMN,
+    staff.add_hire_day: staff_sql.EMPLOYEES_WITH_HIRE_DAY,
+    staff.added_column_job: staff_sql.EDITED_EMPLOYEES_WITH_HIRE_DAY,
+    staff.cluster_table: staff_sql.ALL_EMPLOYEES,
     staff.insert_missing_departments: staff_sql.COMPLETED_DEPARTMENTS,
     staff.update_where: staff_sql.DEPARTMENT_UPDATE,
     staff.delete_where: staff_sql.EMPLOYEES_WITHIN_CAP,
@@ -64,6 +72,7 @@ EXPECTED = {
     salaries.salary_review_effects: salaries_sql.REVIEW_EFFECTS,
     salaries.report_lines: salaries_sql.REPORT_LINES,
     salaries.threshold_raise: salaries_sql.THRESHOLD_RAISES,
+    salaries.raise_from_threshold: salaries_sql.EMPLOYEES_AFTER_THRESHOLD_RAISE,
     salaries.tiered_raise: salaries_sql.TIERED_RAISES,
     salaries.department_bonus_and_raise: salaries_sql.DEPARTMENT_BONUSES_AND_RAISES,
     salaries.banded_raise: salaries_sql.BANDED_RAISES,

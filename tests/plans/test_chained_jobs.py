@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from changeflow.plans import books, changes, school, staff, transactions, transactions_sql
+from changeflow.plans import books, captures, changes, school, staff, transactions, transactions_sql
 from changeflow.sources.output import Output
 from changeflow.sources.tables import scan_table
 from tests.support.datasets import assert_rows
@@ -39,7 +39,7 @@ def test_a_captured_feed_goes_through_backup_guard_and_audit(spark, messy, tmp_p
     after = changes.sync_replica(spark, messy.path)
     Output(spark, later).publish(employees=after)
     options = {"later_dir": f"{later},{messy.path}", "audit": True}
-    changes.compare_snapshots(spark, messy.path, captured, **options)
+    captures.compare_snapshots(spark, messy.path, captured, **options)
 
     chained, read = f"{captured},{messy.path}", Output(spark, captured).read
     assert_rows(changes.sync_replica(spark, chained), after)
@@ -80,7 +80,9 @@ def test_a_declared_width_binds_every_later_load(spark, table, messy, tmp_path):
     output = Output(spark, tmp_path)
     employees, appended = output.read("employees"), verdicts.where("status = 'appended'").count()
     assert employees.count() == len(messy.rows("employees")) + appended + 2
-    assert_rows(output.read("quarantine"), [(-2, "abc ", "test_col")])
+    earlier = [(*row[:3], "test_col") for row in verdicts.where("status = 'too_long'").collect()]
+    assert earlier
+    assert_rows(output.read("quarantine"), [*earlier, (None, -2, "abc ", "test_col")])
     with pytest.raises(SparkRuntimeException, match="at most 3"), output.release() as release:
         release.append("employees", employees.fillna({"test_col": "four"}))
 

@@ -1,6 +1,7 @@
 """The plans that Spark chooses are the ones that the jobs were designed to get."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
@@ -15,6 +16,7 @@ from changeflow.plans import (
     transactions,
     transfers,
 )
+from changeflow.sources import scratch
 
 
 def physical_plan(df: DataFrame) -> str:
@@ -69,7 +71,8 @@ def test_number_of_shuffles(plans_of, job, shuffles):
         (changes.hire_bonuses, "EqualTo(op,Insert)", "first_name"),
         (operations.approx_daily_users, "EqualTo(event,LOGON)", "obj_name"),
         (school.logical_filters, "GreaterThanOrEqual(scores.math,80)", "name"),
-        (books.index_and_search, "EqualTo(term,road)", "isbn"),
+        (books.index_and_search, "In(_id, ", "isbn"),
+        (operations.access_audit_job, "EqualTo(event,STARTUP)", "obj_name"),
         (salaries.report_lines, "In(department_id, [50,90])", "email"),
     ],
 )
@@ -96,23 +99,25 @@ def test_no_nested_loops_and_no_python(plans_of, job):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InArrow|InPandas", plans_of(job))
 
 
+def test_the_sent_bodies_are_scanned_twice(plans_of):
+    assert plans_of(school.insert_documents).count("/doc_inserts.parquet]") == 2
+
+
 @pytest.mark.parametrize(
-    ("job", "table", "scans"),
-    [
-        (operations.access_audit_job, "ops_log", 1),
-        (changes.employee_change_job, "employee_changes", 2),
-        (school.insert_documents, "doc_inserts", 2),
-    ],
+    ("job", "columns"),
+    [(operations.access_audit_job, []), (changes.employee_change_job, [["stmt_id"]])],
 )
-def test_number_of_scans_of_the_log(plans_of, job, table, scans):
-    assert plans_of(job).count(f"/{table}.parquet]") == scans
+def test_no_copy_of_the_log_is_stored_on_the_way(spark, messy, job, columns):
+    with patch.object(scratch, "_write", wraps=scratch._write) as write:
+        job(spark, messy.path)
+    assert [call.args[0].columns for call in write.call_args_list] == columns
 
 
 def test_no_body_is_a_shuffle_key(plans_of):
     assert not re.search(r"hashpartitioning\([^)]*body", plans_of(school.insert_documents))
 
 
-def test_postings_are_shuffled_once_and_by_range(plans_of):
+def test_postings_are_shuffled_once_and_without_sampling(plans_of):
     assert re.findall(r"Exchange (\w+)\(term", plans_of(books.build_text_index)) == [
-        "rangepartitioning"
+        "hashpartitioning"
     ]

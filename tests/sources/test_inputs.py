@@ -20,15 +20,18 @@ def test_json_lines_are_typed_or_given_a_reason(spark, tmp_path):
     path = tmp_path / "students.jsonl"
     path.write_text("\n".join(lines))
     loaded = read_json_lines(spark, str(path), StructType.fromDDL(SCHEMAS["students"]))
-    refused = [(status, None, None, None, None) for status in ("bad_type", "bad_id", "malformed")]
-    assert_rows(loaded.drop("body"), [("ok", 1, "Aná", None, (85, None)), *refused])
+    refused = [(status, None) for status in ("bad_type", "bad_id", "malformed")]
+    expected = [("ok", (1, "Aná", None, (85, None))), *refused]
+    numbered = [(path.name, line_no, *row) for line_no, row in enumerate(expected, 1)]
+    assert_rows(loaded.drop("body"), numbered)
 
 
 def test_earlier_outputs_take_precedence_over_the_input_folder(spark, table, messy, tmp_path):
-    published = table("department_id bigint, department_name string, note string", [(1, "New", "")])
+    published = table("note string, department_id int, department_name string", [("", 1, "New")])
     Output(spark, tmp_path).publish(departments=published)
     both = f"{tmp_path},{messy.path}"
-    assert_rows(scan_table(spark, both, "departments"), [(1, "New")])
+    expected = table("department_id bigint, department_name string, note string", [(1, "New", "")])
+    assert_rows(scan_table(spark, both, "departments"), expected)
     assert_rows(scan_table(spark, both, "accounts"), messy.arrow("accounts"))
 
 

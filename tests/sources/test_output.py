@@ -61,6 +61,13 @@ def test_rows_of_another_shape_are_not_appended(spark, table, tmp_path):
         release.append("people", table("id string", [("2",)]))
 
 
+def test_a_widening_append_adds_columns_and_nested_fields(spark, table, tmp_path):
+    output = Output(spark, tmp_path).publish(t=table("a int, s struct<x int>", [(1, (2,))]))
+    with output.release() as release:
+        release.append("t", table("s struct<y int>, b int", [((3,), 4), (None, 5)]), widen=True)
+    assert_rows(output.read("t"), [(1, (2, None), None), (None, (None, 3), 4), (None, None, 5)])
+
+
 def test_an_accumulated_table_keeps_few_folders_and_all_its_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("changeflow.sources.output.FOLDERS_PER_MERGE", 2)
     folders = []
@@ -73,14 +80,17 @@ def test_an_accumulated_table_keeps_few_folders_and_all_its_rows(spark, tmp_path
     assert_rows(output.read("numbers"), [(number,) for number in range(10)])
 
 
-def test_a_keyed_table_shows_its_newest_rows_and_folds_them_into_its_base(spark, table, tmp_path):
+def test_a_keyed_table_shows_its_newest_rows_and_folds_them_into_its_base(
+    spark, table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("changeflow.sources.layouts.MIN_BUCKETS", 1)
     expected, folders = {}, []
     for step in range(8):
         rows = [(key, 0, False) for key in range(400)] if step == 0 else [(1, step, False)]
         rows.append((1_000, 0, False) if step == 0 else (step + 1, None, True))
         expected |= {key: value for key, value, _ in rows}
         with Output(spark, tmp_path).release() as release:
-            release.upsert("t", table("id int, n int, _deleted boolean", rows).coalesce(1), ["id"])
+            release.upsert("t", table("id int, n int, _deleted boolean", rows).coalesce(1), "id")
         output = Output(spark, tmp_path)
         assert_rows(output.read("t"), [row for row in expected.items() if row[1] is not None])
         folders.append(len(output.tables["t"].folders))

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from changeflow.plans import changes_sql, operations, streams
 from changeflow.sources.output import Output, Release
 from changeflow.sources.tables import SCHEMAS, SNAPSHOTS
-from changeflow.streaming import reordering
+from changeflow.streaming import reordering, sessions
 from changeflow.streaming.changelog import WEIGHT
 from tests.plans.test_against_models import EXPECTED as MODELS
 from tests.plans.test_against_sql import EXPECTED as SQL
@@ -42,7 +42,7 @@ def check_governance_tables(output, data):
 def check_late_events(output, data):
     counts = f"SELECT event, count(*) AS events FROM ({LATE_EVENTS}) GROUP BY event"
     assert_rows(output.read("late_events"), data.sql(LATE_EVENTS))
-    assert_rows(reordering.read_late_counts(output), data.sql(counts))
+    assert_rows(sessions.read_late_counts(output), data.sql(counts))
 
 
 def check_corrections(output, _data):
@@ -94,7 +94,7 @@ def cut_off(monkeypatch, when):
 @pytest.mark.parametrize("job", STREAMS)
 def test_late_rows_repeats_and_stops_change_nothing(spark, messy, tmp_path, monkeypatch, job):
     monkeypatch.setattr("changeflow.sources.output.FOLDERS_PER_MERGE", 2)
-    monkeypatch.setattr("changeflow.streaming.changelog.MAX_LISTED_KEYS", 2)
+    monkeypatch.setattr("changeflow.sources.layouts.MAX_LISTED_KEYS", 2)
     name, check_other_tables = STREAMS[job]
     inputs, output = tmp_path / "in", str(tmp_path / "out")
     folder = inputs / f"{name}.parquet"

@@ -30,6 +30,16 @@ def id_lineage(data: Dataset) -> list[tuple]:
     return [tuple(person) for person in people]
 
 
+def carried(values: dict, feed: list[SimpleNamespace]) -> dict:
+    """Each surviving key's value in a column that the feed does not know."""
+    values = dict(values)
+    for change in feed:
+        value = values.pop(change.old_id, None)
+        if change.new_id is not None:
+            values[change.new_id] = value
+    return values
+
+
 def backup_by_name(data: Dataset) -> list[tuple]:
     copies = Counter(row.email for row in data.rows("employees"))
     for change in data.rows("employee_changes"):
@@ -122,16 +132,40 @@ def linked_groups(nodes: list[int], edges: list[tuple]) -> list[tuple]:
     return [(node, min(group), len(group)) for node, group in groups.items()]
 
 
-def parse_body(body: str | None, types: dict) -> tuple[str, dict]:
-    """A body's status and, if that is `ok`, its document."""
+def _parse_strictly(body: str | None):
+    """The body's value, or the error if it is not JSON."""
 
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        document = json.loads(body or "", parse_constant=refuse)
-    except ValueError:
-        document = None
+        return json.loads(body or "", parse_constant=refuse)
+    except ValueError as error:
+        return error
+
+
+def document_fields(bodies: list[tuple]) -> list[tuple]:
+    """Per collection, path and type: the values, the bodies with any, and the first such `seq`."""
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    found = defaultdict(list)
+    for seq, collection, body in bodies:
+        waiting = [("$", _parse_strictly(body))]
+        while waiting:
+            path, value = waiting.pop()
+            kind = names.get(type(value), "invalid")
+            if type(value) in (int, float):
+                kind = "integer" if _has_type(value, int) else "number"
+            found[collection, path, kind].append(seq)
+            if kind == "object":
+                waiting += [(f"{path}.{name}", member) for name, member in value.items()]
+            elif kind == "array":
+                waiting += [(f"{path}[]", item) for item in value]
+    return [(*key, len(seqs), len(set(seqs)), min(seqs)) for key, seqs in found.items()]
+
+
+def parse_body(body: str | None, types: dict) -> tuple[str, dict]:
+    """A body's status and, if that is `ok`, its document."""
+    document = _parse_strictly(body)
     if not isinstance(document, dict):
         return "malformed", {}
     if document.get("_id") is None or not _has_type(document["_id"], int):
