@@ -97,6 +97,13 @@ def terminals(successors: np.ndarray) -> np.ndarray:
     return successors
 
 
+def _owners(tokens: Tokens) -> np.ndarray:
+    """For each byte, the number of the token that holds it."""
+    opens = np.zeros(tokens.ends.max(initial=0), np.int32)
+    opens[tokens.ends[:-1]] = 1
+    return opens.cumsum(out=opens)
+
+
 class Aligner:
     """Aligns batches of texts inside a task."""
 
@@ -107,7 +114,7 @@ class Aligner:
 
     def align(self, texts: pa.Array) -> pa.StructArray:
         a, b = self._tokenizers.encode(texts)
-        last_b, last_a = np.searchsorted(b.ends, a.ends), np.searchsorted(a.ends, b.ends)
+        last_b, last_a = _owners(b)[a.ends - 1], _owners(a)[b.ends - 1]
         # A group's two last tokens point at each other; that of A is made the end of all chains.
         is_end = b.ends[last_b] == a.ends
         onward = np.where(is_end, np.arange(len(last_b)), len(last_b) + last_b)

@@ -15,11 +15,14 @@ from changeflow.llm import arrays
 MAX_CACHED_WORDS = 600_000
 
 _MAX_CACHED_WORD_BYTES = 64
+_NOTHING = pa.scalar(b"", pa.large_binary())
 _PIECE_SPACE = "▁"
 # After these characters, a blank may belong to the same token.
-_BLANKS = [*filter(str.isspace, map(chr, range(0x3001))), "᠎", _PIECE_SPACE]
+_BLANKS = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e", _PIECE_SPACE]
+_LETTERS = [*filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)]))]
+_CLOSING_MARKS = b".,:;!?"
 # Text on which tokenizers whose tokens span several words give themselves away.
-_PROBE = "It's  one of the best,\n\n in the  end . . . 1 2 3 of the  "
+_PROBE = "It's  one of the best,\n\n in the\xa0 end.\nMr. X, etc. . . 1 2 3 of the  "
 
 
 class Tokens(NamedTuple):
@@ -31,7 +34,7 @@ class Tokens(NamedTuple):
 
 
 class TokenizerPair:
-    """A byte-level BPE (A), which is given a blank and the text, and a SentencePiece model (B).
+    """A byte-level BPE (A) and a SentencePiece model (B). Both get a blank and then the text.
 
     Texts are encoded word by word where that gives the same ids, which is several times faster.
     """
@@ -58,9 +61,9 @@ class TokenizerPair:
 
     def encode(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
         """The tokens of non-null texts. Empty ones and those that a side alters have none."""
-        texts, nothing = texts.cast(pa.large_binary()), pa.scalar(b"", pa.large_binary())
+        texts = texts.cast(pa.large_binary())
         spaced = pc.binary_replace_slice(texts, 0, 0, " ")
-        spaced = pc.if_else(pc.equal(texts, nothing), nothing, spaced)
+        spaced = pc.if_else(pc.equal(texts, _NOTHING), _NOTHING, spaced)
         data, offsets = arrays.text_bytes(spaced)
         borders = _word_borders(data, offsets) if self._by_words else np.unique(offsets)
         words = _binary_array(data, borders).dictionary_encode()
@@ -76,38 +79,66 @@ class TokenizerPair:
             is_exact = pc.and_(is_exact, pc.equal(joined, spaced))
             sides.append(Tokens(own - first_id, ends[1:], own_offsets))
         if is_exact.false_count:
-            return self.encode(pc.if_else(is_exact, texts, nothing))
+            return self.encode(pc.if_else(is_exact, texts, _NOTHING))
         return tuple(sides)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._cache.get, words))
         missing = [n for n, ids in enumerate(found) if ids is None]
-        texts = [words[n].decode("utf-8", "replace") for n in missing]
-        encodings = self._a.encode_batch_fast(texts, add_special_tokens=False)
-        pieces = self._b.encode([text[1:] for text in texts], num_threads=1) if texts else []
-        first_piece = self.sizes[0]
-        for n, encoding, piece_ids in zip(missing, encodings, pieces):
-            found[n] = arrays.packed_ids(encoding.ids + [first_piece + i for i in piece_ids])
+        for n, ids in zip(missing, self._tokenize([words[n] for n in missing]) if missing else ()):
+            found[n] = ids
             if len(self._cache) < MAX_CACHED_WORDS and len(words[n]) <= _MAX_CACHED_WORD_BYTES:
-                self._cache[words[n]] = found[n]
+                self._cache[words[n]] = ids
         return pa.array(found, pa.large_binary())
 
+    def _tokenize(self, words: list[bytes]) -> np.ndarray:
+        """Each word's ids of both sides, as 32-bit integers."""
+        texts = [word.decode("utf-8", "replace") for word in words]
+        encodings = self._a.encode_batch_fast(texts, add_special_tokens=False)
+        sides = [encoding.ids for encoding in encodings], self._pieces(texts)
+        packed = []
+        for lists, first_id in zip(sides, (0, self.sizes[0])):
+            ids, sizes = arrays.list_values(pa.array(lists, pa.list_(pa.int32())))
+            packed.append(_binary_array(ids + first_id, 4 * arrays.offsets_of(sizes)))
+        return pc.binary_join_element_wise(*packed, _NOTHING).to_numpy(zero_copy_only=False)
+
+    def _pieces(self, texts: list[str]) -> list[list[int]]:
+        """B adds a blank of its own. Where none is wanted, a line feed keeps it off the text."""
+        shielded = [text[1:] if text[0] == " " and text[1:] else f"\n{text}" for text in texts]
+        shield, *encoded = self._b.encode(["\n", *shielded], num_threads=1)
+        return [
+            ids if len(given) < len(text) else ids[len(shield) :]
+            for text, given, ids in zip(texts, shielded, encoded)
+        ]
+
 
 def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The borders of the texts, and the blanks that follow anything else and do not end a text."""
+    """Where no token of either side reaches across, nor depends on what lies beyond.
+
+    That is around texts, before the first of some blanks, between a letter and a closing mark, and
+    between a lone line feed and a letter. Characters are told by their last two bytes.
+    """
     is_border = np.zeros(len(data) + 1, bool)
     is_border[offsets] = True
-    # A table over the two bytes before a blank, which err only towards fewer borders.
-    ends_blank = np.zeros((256, 256), bool)
-    for blank in map(str.encode, _BLANKS):
-        ends_blank[blank[-2] if blank[1:] else slice(None), blank[-1]] = True
-    blanks = np.flatnonzero(data == 0x20)
-    blanks = blanks[~ends_blank[data[blanks - 2], data[blanks - 1]] & ~is_border[blanks + 1]]
-    is_border[blanks] = True
+    places = np.flatnonzero(data[2:-1] <= max(_CLOSING_MARKS)) + 2
+    byte, ending = data[places], (data[places - 2], data[places - 1])
+    follows_text = ~_endings(_BLANKS)[ending]
+    closes_word = np.isin(byte, list(_CLOSING_MARKS)) & _endings(_LETTERS)[ending]
+    is_border[places[closes_word | (follows_text & (byte == ord(" ")))]] = True
+    lines = places[follows_text & (byte == ord("\n"))] + 1
+    is_border[lines[np.isin(data[lines], [letter.encode()[0] for letter in _LETTERS])]] = True
     return np.flatnonzero(is_border)
 
 
+def _endings(characters: list[str]) -> np.ndarray:
+    """For every two bytes, whether one of the characters ends in them."""
+    table = np.zeros((256, 256), bool)
+    for spelled in map(str.encode, characters):
+        table[spelled[-2] if spelled[1:] else slice(None), spelled[-1]] = True
+    return table
+
+
 def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

@@ -15,9 +15,9 @@ from tests.llm.corpora import odd_texts, prose
 from tests.support.datasets import assert_rows
 
 FRAGMENTS = [
-    *("the", "Straße", "'s", "'", ".", "42", "日", "😀", "\0", "ﬁ", "́", "<s>", "<0x41>"),
-    *(" ", " ", "  ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", " ", "　", "᠎"),
-    *("▁", "<|endoftext|>"),
+    *("the", "Straße", "'s", "'", ".", "?", "é", "×", "42", "日", "😀", "\0", "ﬁ", "\u0301"),
+    *(" ", " ", "  ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u180e"),
+    *("▁", "<|endoftext|>", "<s>", "<0x41>"),
 ]
 
 
