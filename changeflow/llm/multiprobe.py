@@ -9,7 +9,8 @@ import numpy as np
 
 from changeflow.llm import arrays
 
-MAX_PROBES = 128
+# Where this many probes per table do not reach the recall, the buckets are made coarser.
+MAX_PROBES = 512
 
 _HASH_COUNTS = range(24, 0, -2)
 _WIDTH_IN_DISTANCES = 3.0
@@ -31,7 +32,8 @@ class HashFamily:
 
     @classmethod
     def draw(cls, tables: int, hashes: int, dimensions: int, width: float) -> "HashFamily":
-        random = np.random.default_rng(0)
+        """Without any hash there is one bucket, which holds everything."""
+        random, tables = np.random.default_rng(0), tables if hashes else 1
         chosen = list(islice(perturbation_sets(hashes), MAX_PROBES))
         perturbations = np.zeros((2 * hashes, len(chosen)), np.uint64)
         for probe, borders in enumerate(chosen):
@@ -43,9 +45,24 @@ class HashFamily:
             perturbations,
         )
 
+    @property
+    def tables(self) -> int:
+        return self.shifts.shape[0]
+
+    @property
+    def hashes(self) -> int:
+        return self.shifts.shape[1]
+
+    def coarser(self) -> "HashFamily":
+        """The family of the first third of each table's hashes, whose buckets merge these."""
+        fewer = HashFamily.draw(self.tables, self.hashes // 3, self.projections.shape[2], 1.0)
+        kept = np.s_[: fewer.tables, : fewer.hashes]
+        probes = fewer.perturbations[:, : 1 + fewer.hashes]
+        return HashFamily(self.projections[kept], self.shifts[kept], fewer.multipliers, probes)
+
     def keys(self, points: np.ndarray) -> np.ndarray:
         """The bucket of each point in each table."""
-        return np.vstack([self._key_of(self._positions(part)) for part in _steps(points)])
+        return self._key_of(self._positions(points))
 
     def probe_keys(self, queries: np.ndarray) -> np.ndarray:
         """For each query and table, the buckets to visit, likeliest first."""
@@ -56,21 +73,6 @@ class HashFamily:
         steps = np.take_along_axis(steps[None], nearest_first, axis=2)
         return self._key_of(positions)[:, :, None] + steps @ self.perturbations
 
-    def candidates(self, points: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """Index the points, and yield for each query those in any bucket that it visits."""
-        keys = self.keys(points).ravel()
-        order = np.argsort(keys)
-        members = order // len(self.shifts)
-        buckets, starts, sizes = np.unique(keys[order], return_index=True, return_counts=True)
-        for part in _steps(queries):
-            for probes in self.probe_keys(part):
-                probes = np.sort(probes, axis=None)
-                at = np.searchsorted(buckets, probes).clip(max=len(buckets) - 1)
-                at = at[buckets[at] == probes]
-                is_found = np.zeros(len(points), bool)
-                is_found[members[arrays.ranges(starts[at], sizes[at])]] = True
-                yield np.flatnonzero(is_found)
-
     def _positions(self, points: np.ndarray) -> np.ndarray:
         return np.tensordot(points, self.projections, (1, 2)) + self.shifts
 
@@ -89,7 +91,7 @@ def perturbation_sets(hashes: int) -> Iterator[tuple[int, ...]]:
     near = ranks * (ranks + 1) / (4 * (hashes + 1) * (hashes + 2))
     costs = np.concatenate([near, (1 - ranks / (hashes + 1) + near)[::-1]]).tolist()
     yield ()
-    heap = [(costs[0], (0,))]
+    heap = [(costs[0], (0,))] if hashes else []
     while heap:
         _, borders = heapq.heappop(heap)
         if not any(2 * hashes - 1 - border in borders for border in borders):
@@ -111,8 +113,4 @@ def fit_family(queries: np.ndarray, targets: np.ndarray, tables: int, recall: fl
         is_enough = np.logical_or.accumulate(hits, axis=1).mean(axis=0) >= recall
         if is_enough.any():
             return replace(family, perturbations=family.perturbations[:, : is_enough.argmax() + 1])
-    return family
-
-
-def _steps(rows: np.ndarray, size: int = 256) -> list[np.ndarray]:
-    return np.split(rows, range(size, len(rows), size))
+    return HashFamily.draw(tables, 0, queries.shape[1], width)

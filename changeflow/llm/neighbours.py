@@ -1,26 +1,33 @@
 """Approximate search for the largest inner products, by multiprobe p-stable hashing.
 
 One extra coordinate puts all vectors on a sphere, where the largest inner product is the least
-distance. Rows are dealt into shards at random, so a crowded bucket spreads over all of them. Each
-shard builds its hash tables, answers blocks of queries, and scores what they find exactly.
+distance. Each row is hashed once and goes to its bucket in every table. A query goes only to the
+occupied buckets among its probes, where their rows are scored exactly, and the best of all its
+buckets are merged. Buckets are dealt into *cells* of a bounded size, a crowded one into several.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.arrays import list_array, list_values
+from changeflow.llm import arrays
 from changeflow.llm.multiprobe import HashFamily, fit_family
-from changeflow.llm.tables import store
+from changeflow.llm.tables import broadcast_if_small, store
+from changeflow.operators.joins import stack
 
-# A shard of rows, and a block of queries, holds about this many components.
-COMPONENTS_PER_SHARD = 1 << 20
+# A cell holds about this many vector components, and takes a bucket up to this share of that.
+COMPONENTS_PER_CELL = 1 << 20
+BUCKET_SHARE = 1 / 4
 _MIN_ROW_COMPONENTS = 64
+_ROWS_PER_STEP = 256
 
 
 def nearest_neighbours(
@@ -28,134 +35,209 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     recall: float = 0.96,
-    tables: int = 32,
+    tables: int = 8,
     tuning_queries: int = 200,
+    scored_pairs: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's `k` best rows found: `query_id`, `rank` from 1, `vec_id` and exact `score`.
 
-    Both tables have `vec_id` and `embedding`. Every row is indexed. Slot width, hashes and probes
-    are tuned to reach `recall` against an exact search for at most `tuning_queries` queries. A
-    query whose buckets hold too few rows of a shard scans that shard.
+    Both tables have `vec_id` and `embedding`. Slot width, hashes and probes are tuned to reach
+    `recall` against an exact search for at most `tuning_queries` queries. Only a query that finds
+    too few rows in all its buckets probes again, with coarser ones. `scored_pairs` counts the inner
+    products computed after the tuning.
 
     A query does not find its own id, and ties go to the smaller id. Rows take no part if their id
     is null, or their vector is null, zero, or has a null or non-finite component. Short vectors are
     padded with zeros, and a repeated id counts once, with its best score. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    search, queries = _Search.over(embeddings, k), store(_usable(queries))
-    sample = store(queries.orderBy(F.xxhash64("vec_id", "embedding")).limit(tuning_queries))
-    pairs = search.run(sample, with_points=True).select("query_point", "point").toArrow()
-    if not len(pairs):
-        return search.run(queries)
-    points = (_matrix(column, search.dimensions + 1) for column in pairs.columns)
-    return search.run(queries, fit_family(*points, tables, recall))
+    index, askers = _Index.over(embeddings, k), _usable(queries)
+    vectors = waiting = _distinct_vectors(askers)
+    sample = store(vectors.orderBy(F.xxhash64("embedding")).limit(tuning_queries))
+    family, answers = index.tune(sample, tables, recall), []
+    while not answers or not waiting.isEmpty():
+        answers.append(store(index.search(waiting, family, scored_pairs)))
+        if not family.hashes:
+            break
+        served = answers[-1].where(F.col("rank") == min(index.wanted, index.size))
+        waiting, family = store(waiting.join(served, "query", "left_anti")), family.coarser()
+    return _for_askers(askers, vectors, stack(answers), k)
 
 
 def exact_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
-    """What `nearest_neighbours` approximates, for measuring its recall."""
-    return _Search.over(embeddings, k).run(store(_usable(queries)))
+    """What `nearest_neighbours` approximates, for measuring its recall on a few queries."""
+    index, askers = _Index.over(embeddings, k), _usable(queries)
+    vectors = _distinct_vectors(askers)
+    return _for_askers(askers, vectors, index.search(vectors, index.one_bucket()), k)
 
 
 def _usable(table: DataFrame) -> DataFrame:
-    """The rows that take part, with their `norm` and a `serial` number to deal them out by."""
+    """The rows that take part, with their `norm`."""
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     rows = table.select(F.col("vec_id").cast("bigint"), "embedding", F.sqrt(squares).alias("norm"))
-    is_usable = F.col("vec_id").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf)
-    return rows.withColumn("serial", F.monotonically_increasing_id()).where(is_usable)
+    return rows.where(F.isnotnull("vec_id") & (F.col("norm") > 0) & (F.col("norm") < math.inf))
+
+
+def _distinct_vectors(askers: DataFrame) -> DataFrame:
+    """Queries with the same vector are answered once, as one `query`."""
+    vectors = askers.drop("vec_id").distinct()
+    return store(vectors.withColumn("query", F.monotonically_increasing_id()))
+
+
+def _for_askers(askers: DataFrame, vectors: DataFrame, answers: DataFrame, k: int) -> DataFrame:
+    owners = askers.join(vectors, "embedding").select(F.col("vec_id").alias("query_id"), "query")
+    others = owners.join(answers, "query").where(F.col("vec_id") != F.col("query_id"))
+    return _best(others, "query_id", k)
+
+
+def _best(found: DataFrame, query: str, count: int) -> DataFrame:
+    once = found.groupBy(query, "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy(query).orderBy(F.desc("score"), "vec_id"))
+    return once.select(query, rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
 @dataclass(frozen=True)
-class _Search:
-    """The searchable rows and their measures."""
+class _Index:
+    """The searchable rows and their measures. A search finds `wanted` rows, its own included."""
 
     rows: DataFrame
     size: int
     dimensions: int
     radius: float
-    k: int
+    wanted: int
 
     @classmethod
-    def over(cls, embeddings: DataFrame, k: int) -> "_Search":
+    def over(cls, embeddings: DataFrame, k: int) -> "_Index":
+        """Copies of a vector tie, so those after its first `k + 1` ids are in no result."""
         if k < 1:
             raise ValueError("k must be at least 1.")
-        rows = store(_usable(embeddings))
+        copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        rows = _usable(embeddings).withColumn("copy", copy).where(F.col("copy") <= k + 1)
+        rows = store(rows.drop("copy").withColumn("serial", F.monotonically_increasing_id()))
         measures = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max("norm"))
         size, dimensions, radius = measures.first()
-        return cls(rows, size, dimensions or 1, radius or 1.0, k)
-
-    def run(
-        self, queries: DataFrame, family: HashFamily | None = None, with_points: bool = False
+        return cls(rows, size, dimensions or 1, radius or 1.0, k + 1)
+
+    def one_bucket(self) -> HashFamily:
+        return HashFamily.draw(tables=1, hashes=0, dimensions=self.dimensions + 1, width=1.0)
+
+    def tune(self, sample: DataFrame, tables: int, recall: float) -> HashFamily:
+        """Fit the hash functions to a bounded sample of queries and their true neighbours."""
+        best = store(self.search(sample, self.one_bucket()))
+        targets = self.rows.select("vec_id", F.col("embedding").alias("target"))
+        pairs = targets.join(F.broadcast(best), "vec_id").dropDuplicates(["query", "vec_id"])
+        pairs = pairs.join(F.broadcast(sample), "query").toArrow()
+        if not len(pairs):
+            return self.one_bucket()
+        queries = _on_sphere(pairs["embedding"], pairs["norm"].to_numpy(), self.dimensions)
+        targets = _on_sphere(pairs["target"], self.radius, self.dimensions)
+        return fit_family(queries, targets, tables, recall)
+
+    def search(
+        self, queries: DataFrame, family: HashFamily, scored_pairs: Accumulator | None = None
     ) -> DataFrame:
-        """Search every shard with every block of queries; without a family, exhaustively."""
-        per_shard = COMPONENTS_PER_SHARD / max(self.dimensions, _MIN_ROW_COMPONENTS)
-        shards, blocks = (math.ceil(max(n, 1) / per_shard) for n in (self.size, queries.count()))
-        rows = self.rows.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-        asked = queries.withColumn("shard", _each_of(shards)).withColumn("block", _one_of(blocks))
-        tile = _Tile(self.dimensions, self.radius, self.k, family, with_points)
-        points = ["query_point", "point"] if with_points else []
-        schema = ["query_id bigint, vec_id bigint, score double"]
-        schema += [f"{name} array<double>" for name in points]
-        found = (
-            rows.groupBy("shard", "block")
-            .cogroup(asked.groupBy("shard", "block"))
-            .applyInArrow(lambda shard, block: tile.search(shard, block), ", ".join(schema))
-        )
-        once = found.groupBy("query_id", "vec_id").agg(
-            F.max("score").alias("score"), *(F.max_by(name, "score").alias(name) for name in points)
+        """The best rows in the buckets that each `query` probes."""
+        cell_rows = COMPONENTS_PER_CELL / max(self.dimensions, _MIN_ROW_COMPONENTS)
+        cells = math.ceil(max(self.size, 1) * family.tables / cell_rows)
+        cell = F.pmod(F.xxhash64("bucket", "part"), F.lit(cells)).alias("cell")
+
+        own_buckets = _buckets(family, self.dimensions, F.lit(self.radius), probing=False)
+        entries = store(self.rows.withColumn("bucket", own_buckets))
+        entries = entries.withColumn("bucket", F.explode("bucket"))
+        parts = F.ceil(F.count("*") / max(cell_rows * BUCKET_SHARE, 1)).alias("parts")
+        occupied = store(entries.groupBy("bucket").agg(parts))
+        members = (
+            entries.join(broadcast_if_small(occupied.where(F.col("parts") > 1)), "bucket", "left")
+            .withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("serial"), "parts")))
+            .select(cell, "bucket", "vec_id", "embedding")
         )
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(best_first).alias("rank")
-        ranked = once.select("query_id", rank, "vec_id", "score", *points)
-        return ranked.where(F.col("rank") <= self.k)
-
-
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("serial"), F.lit(count)).cast("int")
 
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-@dataclass(frozen=True)
-class _Tile:
-    """The search of one shard with one block of queries, inside a task."""
-
-    dimensions: int
-    radius: float
-    k: int
-    family: HashFamily | None
-    with_points: bool
-
-    def search(self, shard: pa.Table, block: pa.Table) -> pa.Table:
-        ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        vectors = _matrix(shard["embedding"], self.dimensions)
-        queries = _matrix(block["embedding"], self.dimensions)
-        points = _on_sphere(vectors / self.radius)
-        query_points = _on_sphere(queries / block["norm"].to_numpy()[:, None])
-
-        everything = np.arange(len(ids))
-        is_indexed = self.family is not None and len(ids) > 0
-        probed = self.family.candidates(points, query_points) if is_indexed else repeat(everything)
-        wanted = self.k + len(ids) - len(np.unique(ids))
-        best, scores = [everything[:0]], [np.zeros(0)]
-        for query_id, query, rows in zip(query_ids, queries, probed):
-            rows = rows if len(rows) > wanted else everything
-            rows = rows[ids[rows] != query_id]
+        probes = _buckets(family, self.dimensions, F.col("norm"), probing=True)
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        visits = (
+            queries.repartition(min(cells, tasks), "query")
+            .select("query", F.explode(probes).alias("bucket"))
+            .join(broadcast_if_small(occupied), "bucket")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .groupBy("query", cell)
+            .agg(F.collect_list("bucket").alias("buckets"))
+            .join(queries.drop("norm"), "query")
+        )
+        in_cells = stack([members, visits]).repartition(min(cells, tasks), "cell")
+        score = partial(_score_cells, self.dimensions, self.wanted, scored_pairs)
+        found = in_cells.sortWithinPartitions("cell", "query").mapInArrow(
+            score, "query bigint, vec_id bigint, score double"
+        )
+        return _best(found, "query", self.wanted)
+
+
+def _buckets(family: HashFamily, dimensions: int, radius: Column, probing: bool) -> Column:
+    """An `embedding`'s bucket in each table, or all the buckets that it probes."""
+
+    @F.arrow_udf("array<bigint>")
+    def keys_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for vectors, radii in batches:
+            for start in range(0, len(vectors), _ROWS_PER_STEP):
+                step = slice(start, start + _ROWS_PER_STEP)
+                points = _on_sphere(vectors[step], radii[step].to_numpy(), dimensions)
+                keys = family.probe_keys(points) if probing else family.keys(points)
+                sizes = np.full(len(keys), keys[0].size)
+                yield arrays.list_array(keys.ravel().view(np.int64), sizes)
+
+    return keys_of("embedding", radius)
+
+
+def _score_cells(
+    dimensions: int, wanted: int, scored: Accumulator | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A cell's rows come first and stay in memory. Its queries stream past them."""
+    held = cell = None
+    for (number, is_visit), runs in groupby(_runs(batches), lambda run: run[0]):
+        parts = (part for _, part in runs)
+        if not is_visit:
+            held, cell = number, _Cell(pa.Table.from_batches(parts), dimensions)
+        elif number == held:
+            yield from (cell.answer(visits, wanted, scored) for visits in parts)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    for batch in batches:
+        cells, is_visit = batch["cell"].to_numpy(), np.asarray(batch["query"].is_valid())
+        starts = np.flatnonzero(arrays.opens_run(cells) | arrays.opens_run(is_visit))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield (cells[start], is_visit[start]), batch[start:end]
+
+
+class _Cell:
+    """The rows of some buckets, inside a task."""
+
+    def __init__(self, members: pa.Table, dimensions: int):
+        members = members.sort_by("bucket")
+        self._buckets, self._ids = members["bucket"].to_numpy(), members["vec_id"].to_numpy()
+        self._vectors = _matrix(members["embedding"], dimensions)
+        self._most_repeats = np.unique(self._ids, return_counts=True)[1].max()
+
+    def answer(
+        self, visits: pa.RecordBatch, wanted: int, scored: Accumulator | None
+    ) -> pa.RecordBatch:
+        """Each visiting query's best rows in its `buckets`."""
+        buckets, counts = arrays.list_values(visits["buckets"])
+        starts = np.searchsorted(self._buckets, buckets)
+        sizes = np.searchsorted(self._buckets, buckets, "right") - starts
+        queries = _matrix(visits["embedding"], self._vectors.shape[1])
+        best, scores = [], []
+        for query, (low, high) in zip(queries, pairwise(arrays.offsets_of(counts))):
+            rows = arrays.ranges(starts[low:high], sizes[low:high])
             # Unlike a matrix product, this rounds equal rows equally wherever they lie.
-            products = np.einsum("ij,j->i", vectors.take(rows, 0), query)
-            top = _top(products, ids[rows], wanted)[: self.k]
-            best.append(rows[top])
+            products = np.einsum("ij,j->i", self._vectors.take(rows, 0), query)
+            top = _top(products, self._ids[rows], wanted * self._most_repeats)[:wanted]
+            best.append(self._ids[rows[top]])
             scores.append(products[top])
-
-        askers = np.repeat(np.arange(len(query_ids)), np.fromiter(map(len, best[1:]), np.int64))
-        best, scores = np.concatenate(best), np.concatenate(scores)
-        found = {"query_id": query_ids[askers], "vec_id": ids[best], "score": scores}
-        if self.with_points:
-            sizes = np.full(len(best), self.dimensions + 1)
-            found["query_point"] = list_array(query_points[askers].ravel(), sizes)
-            found["point"] = list_array(points[best].ravel(), sizes)
-        return pa.table(found)
+        if scored is not None:
+            scored.add(int(sizes.sum()))
+        askers = np.repeat(visits["query"].to_numpy(), list(map(len, best)))
+        found = {"query": askers, "vec_id": np.concatenate(best), "score": np.concatenate(scores)}
+        return pa.record_batch(found)
 
 
 def _top(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
@@ -166,14 +248,15 @@ def _top(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     return top[np.sort(np.unique(ids[top], return_index=True)[1])]
 
 
-def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Vectors as rows of doubles. Components beyond `dimensions` would only meet zeros."""
-    values, sizes = list_values(vectors)
+    values, sizes = arrays.list_values(vectors)
     matrix = np.zeros((len(sizes), sizes.max(initial=dimensions)))
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
     return np.ascontiguousarray(matrix[:, :dimensions])
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Lengthen vectors inside the unit ball to length 1, with one more coordinate."""
-    return np.column_stack([vectors, np.sqrt(np.maximum(1 - (vectors**2).sum(axis=1), 0))])
+def _on_sphere(vectors: pa.Array, radius: np.ndarray | float, dimensions: int) -> np.ndarray:
+    """Scale vectors into the unit ball, and lengthen them to 1 with one more coordinate."""
+    inner = _matrix(vectors, dimensions) / np.reshape(radius, (-1, 1))
+    return np.column_stack([inner, np.sqrt(np.maximum(1 - (inner**2).sum(axis=1), 0))])

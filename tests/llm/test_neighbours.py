@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from changeflow.llm import neighbours
-from changeflow.llm.multiprobe import HashFamily, fit_family, perturbation_sets
+from changeflow.llm.multiprobe import HashFamily, perturbation_sets
 from changeflow.llm.neighbours import exact_neighbours, nearest_neighbours
 from tests.llm.corpora import with_clashes
 from tests.support.datasets import assert_rows
@@ -34,18 +34,36 @@ def test_earlier_probes_succeed_more_often():
     assert rates == sorted(rates, reverse=True) and rates[-1] > 0
 
 
-def test_clustered_points_need_few_candidates():
-    chance = np.random.default_rng(1)
-    points = chance.normal(np.repeat(chance.normal(size=(100, 32)), 20, axis=0), 0.2)
-    family = fit_family(points[::20], points[1::20], tables=8, recall=0.95)
-    found = list(family.candidates(points, points[2::20]))
-    assert np.mean([len(rows) for rows in found]) < 40
-    assert np.mean([20 * cluster + 3 in rows for cluster, rows in enumerate(found)]) >= 0.9
+def test_four_times_the_clusters_cost_about_four_times_the_pairs(spark, embeddings, monkeypatch):
+    monkeypatch.setattr(neighbours, "COMPONENTS_PER_CELL", 64 * 1_000)
+    chance, costs = np.random.default_rng(1), []
+    for clusters in (50, 200):
+        vectors = chance.normal(np.repeat(chance.normal(size=(clusters, 32)), 64, axis=0), 0.15)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        table = embeddings(list(enumerate(vectors.tolist())))
+        pairs = spark.sparkContext.accumulator(0)
+        found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), scored_pairs=pairs)
+        best = np.argsort(-vectors[::20] @ vectors.T)[:, 1:21]
+        hits = [row.vec_id in best[row.query_id // 20] for row in found.collect()]
+        assert len(hits) == best.size and np.mean(hits) >= 0.9
+        costs.append(pairs.value)
+    assert 3 < costs[1] / costs[0] < 5
+    assert costs[1] < 0.03 * len(best) * len(vectors)
+
+
+def test_only_a_query_that_finds_too_little_probes_further(spark, embeddings, monkeypatch):
+    family = HashFamily.draw(tables=2, hashes=2, dimensions=3, width=1e-6)
+    monkeypatch.setattr(neighbours, "fit_family", lambda *_: family)
+    table = embeddings([*((n, [1.0, 0.0]) for n in range(9)), (9, [0.0, 1.0])])
+    pairs = spark.sparkContext.accumulator(0)
+    found = nearest_neighbours(table, table.where("vec_id IN (1, 9)"), k=2, scored_pairs=pairs)
+    assert_rows(found.select("query_id", "vec_id"), [(1, 0), (1, 2), (9, 0), (9, 1)])
+    assert pairs.value == 2 * (3 + 1) + 4
 
 
 @pytest.mark.parametrize("shape", ["uniform", "uneven lengths", "a third are copies"])
 def test_recall_order_and_exact_scores(embeddings, monkeypatch, shape):
-    monkeypatch.setattr(neighbours, "COMPONENTS_PER_SHARD", 64 * 1_500)
+    monkeypatch.setattr(neighbours, "COMPONENTS_PER_CELL", 64 * 4_000)
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(6_000, 32))
     if shape == "uneven lengths":
@@ -71,8 +89,8 @@ def test_recall_order_and_exact_scores(embeddings, monkeypatch, shape):
 
 
 @pytest.mark.parametrize("search", [nearest_neighbours, exact_neighbours])
-def test_odd_rows_in_several_shards_and_blocks(embeddings, monkeypatch, search):
-    monkeypatch.setattr(neighbours, "COMPONENTS_PER_SHARD", 64 * 2)
+def test_odd_rows_in_several_cells(embeddings, monkeypatch, search):
+    monkeypatch.setattr(neighbours, "COMPONENTS_PER_CELL", 64 * 2)
     usable = [(1, [1.0, 0.0]), (2, [2.0]), (3, [2.0, 1.0]), (3, [2.0, 1.0]), (3, [-1.0, 0.0])]
     vectors = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     table = embeddings([*usable, (None, [9.0, 9.0]), *enumerate(vectors, 10)])
