@@ -3,7 +3,8 @@
 This is deficit round-robin (Shreedhar and Varghese, 1996). Every source is a queue of tokens. In
 each cycle it earns its share of a sequence, sends the whole tokens that it has earned and keeps
 the rest as its deficit. What a queue has sent after any number of cycles follows from its share
-alone, so every task knows all deficits without waiting for the partitions before it.
+alone, so every task knows all deficits without waiting for the partitions before it. The first
+deficits are spread evenly between 0 and 1, so that small queues do not all send in one cycle.
 """
 
 from collections.abc import Mapping
@@ -15,7 +16,10 @@ from changeflow.llm.expressions import whole_text
 from changeflow.llm.tables import broadcast_if_small, store
 from changeflow.llm.tokens import ID_BYTES, token_ids
 from changeflow.operators.joins import attach
-from changeflow.operators.ordering import running_totals
+from changeflow.operators.ordering import number_rows, running_totals
+
+# The golden ratio's fraction. Any run of its multiples is spread evenly modulo 1.
+DEFICIT_STEP = (5**0.5 - 1) / 2
 
 
 def pack_documents(
@@ -24,7 +28,6 @@ def pack_documents(
     end_id: int,
     sequence_length: int = 4096,
     weights: Mapping[str | None, float] | None = None,
-    min_turn: int = 16,
 ) -> DataFrame:
     """Cut the documents, each followed by `end_id`, into pieces that fill sequences without gaps.
 
@@ -34,13 +37,17 @@ def pack_documents(
 
     `weights` gives the target proportions and must name every source. When a queue runs dry, the
     others share its room. By default sources weigh as much as their tokens, so all last to the end.
-    A small source saves up its deficit until it can send `min_turn` tokens at once.
-
-    A null text is empty, and a null source is a queue like any other. Rows with repeated or null
-    ids are all packed. Other columns are ignored, and an empty table gives an empty result.
+    Every queue has a turn in every cycle, so each cycle is within one token of every target. A
+    sequence is a cycle, shifted by the net change of all deficits: at most one token per source,
+    and typically a third of the square root of their number.
+
+    Within a queue, documents go by a hash of their id and tokens, and ties by their place in the
+    input. A null text is empty, a very long one spans many sequences, and a null source is a queue
+    like any other. Rows with repeated or null ids are all packed. Other columns are ignored, and an
+    empty table gives an empty result.
     """
-    if min(sequence_length, min_turn) < 1 or any(w <= 0 for w in (weights or {}).values()):
-        raise ValueError("The sequence length, the least turn and all weights must be positive.")
+    if sequence_length < 1 or any(weight <= 0 for weight in (weights or {}).values()):
+        raise ValueError("The sequence length and all weights must be positive.")
     encode = token_ids(documents.sparkSession, tokenizer_file, end_id)
     encoded = documents.select("doc_id", "source", encode(whole_text()).alias("ids"))
     encoded = store(
@@ -55,7 +62,7 @@ def pack_documents(
 
     sizes = encoded.select("source", "draw", "row", "doc_tokens")
     queued = running_totals(sizes, ["source", "draw", "row"], {"queue_end": "doc_tokens"})
-    quanta = broadcast_if_small(_quanta(queued, weights, sequence_length, min_turn))
+    quanta = broadcast_if_small(_quanta(queued, weights, sequence_length))
     turns = _cut_into_turns(attach(queued, quanta, ["source"]))
     stream = running_totals(turns, ["cycle", "source", "queue_end"], {"stream_end": "length"})
     cuts = _cut_into_sequences(stream, sequence_length)
@@ -75,16 +82,17 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _quanta(
-    queued: DataFrame, weights: Mapping[str | None, float] | None, length: int, min_turn: int
+    queued: DataFrame, weights: Mapping[str | None, float] | None, length: int
 ) -> DataFrame:
-    """Each queue's `head` among all queues, its turns' `period` in cycles and their `quantum`."""
+    """Each queue's `head` among all queues, its `quantum` per cycle and its first `deficit`."""
     weight = F.sum("doc_tokens") if weights is None else _given_weight(weights)
     head = F.min(F.col("queue_end") - F.col("doc_tokens"))
-    sources = store(queued.groupBy("source").agg(weight.alias("weight"), head.alias("head")))
+    sources = queued.groupBy("source").agg(weight.alias("weight"), head.alias("head"))
+    sources = number_rows(sources, ["weight", "source"])
     total = sources.agg(F.sum(F.col("weight").cast("decimal(38,18)"))).first()[0] or 1
-    per_cycle = F.col("weight") * float(length) / float(total)
-    period = F.ceil(min_turn / per_cycle)
-    return sources.withColumns({"period": period, "quantum": period * per_cycle})
+    quantum = F.col("weight") * float(length) / float(total)
+    deficit = F.col("position") * DEFICIT_STEP % 1
+    return store(sources.withColumns({"quantum": quantum, "deficit": deficit}))
 
 
 def _given_weight(weights: Mapping[str | None, float]) -> Column:
@@ -97,13 +105,16 @@ def _given_weight(weights: Mapping[str | None, float]) -> Column:
 def _cut_into_turns(queued: DataFrame) -> DataFrame:
     """The part of each document that its queue sends in each `cycle`.
 
-    After `k` turns a queue has sent `floor(k * quantum)` tokens; the fraction is its deficit.
+    After `k` cycles a queue has sent `floor(deficit + k * quantum)` tokens. Where the quantum is
+    less than a token, only the turns that send one are counted.
     """
-    end, quantum, turn = F.col("queue_end") - F.col("head"), F.col("quantum"), F.col("turn")
+    quantum, deficit, turn = F.col("quantum"), F.col("deficit"), F.col("turn")
+    end, step = F.col("queue_end") - F.col("head"), F.greatest(quantum, F.lit(1.0))
     begin = end - F.col("doc_tokens")
-    turns = F.sequence(F.floor(begin / quantum) - 1, F.ceil(end / quantum))
-    low = F.greatest(begin, F.floor(turn * quantum))
-    high = F.least(end, F.floor((turn + 1) * quantum))
+    turns = F.sequence(F.floor(begin / step) - 1, F.ceil(end / step))
+    low = F.greatest(begin, F.floor(turn * step + deficit))
+    high = F.least(end, F.floor((turn + 1) * step + deficit))
+    cycle = F.when(quantum >= 1, turn + 1).otherwise(F.ceil((turn + 1 - deficit) / quantum))
     return (
         queued.withColumn("turn", F.explode(turns))
         .where(high > low)
@@ -111,7 +122,7 @@ def _cut_into_turns(queued: DataFrame) -> DataFrame:
             "row",
             "source",
             "queue_end",
-            ((turn + 1) * F.col("period")).alias("cycle"),
+            cycle.alias("cycle"),
             (low - begin).alias("start"),
             (high - low).alias("length"),
         )

@@ -2,7 +2,7 @@
 
 import random
 import struct
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
-from changeflow.llm.packing import assemble_sequences, pack_documents
+from changeflow.llm.packing import DEFICIT_STEP, assemble_sequences, pack_documents
 from changeflow.llm.tokens import text_encoder
 from tests.llm.corpora import odd_texts, prose
 from tests.support.datasets import assert_rows
@@ -77,17 +77,18 @@ def test_pieces_give_back_every_document_and_fill_the_sequences(documents, token
 
 def test_the_order_equals_a_sequential_deficit_round_robin(table, tokenizer_file, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    chance, weights = random.Random(2), {"a": 5, "b": 2, "c": 1}
+    chance, weights = random.Random(2), {"a": 50, "b": 13, "c": 1}
     rows = [(n, prose(chance, chance.randint(0, 30)), "abc"[n % 3]) for n in range(90)]
     docs = table("doc_id bigint, text string, source string", rows)
-    pieces = pack_documents(docs, tokenizer_file, END, 50, weights, min_turn=1)
+    pieces = pack_documents(docs, tokenizer_file, END, 50, weights)
     in_order = pieces.orderBy("sequence_id", "offset").collect()
     sent = [piece.source for piece in in_order for _ in range(piece.length)]
 
-    left, deficits, expected = Counter(sent), defaultdict(float), []
+    left, expected = Counter(sent), []
+    deficits = {source: n * DEFICIT_STEP % 1 for n, source in enumerate("cba", 1)}
     while left.total():
         for source, weight in weights.items():
-            deficits[source] += 50 * weight / 8
+            deficits[source] += 50 * weight / 64
             tokens = min(int(deficits[source]), left[source])
             deficits[source] -= tokens
             left[source] -= tokens
@@ -111,6 +112,25 @@ def test_every_sequence_mirrors_the_corpus_however_it_is_partitioned(table, toke
     assert all(abs(count - 1_000 * totals[source] / size) <= 3 for _, source, count in counts)
 
 
+@pytest.mark.parametrize(("small_sources", "words", "bound"), [(500, 40, 24), (5_000, 2, 64)])
+def test_many_small_sources_leave_a_large_one_its_share(
+    table, tokenizer_file, small_sources, words, bound
+):
+    chance = random.Random(4)
+    sources = ["large"] * small_sources + [f"small {n}" for n in range(small_sources)]
+    rows = [(n, prose(chance, words), source) for n, source in enumerate(sources)]
+    docs = table("doc_id bigint, text string, source string", rows)
+    totals, mixtures = Counter(), Counter()
+    for piece in pack_documents(docs, tokenizer_file, END).drop("ids").toArrow().to_pylist():
+        totals[piece["source"]] += piece["length"]
+        mixtures[piece["sequence_id"], piece["source"]] += piece["length"]
+
+    size = totals.total()
+    for source, tokens in totals.items():
+        misses = (abs(mixtures[n, source] - 4096 * tokens / size) for n in range(size // 4096))
+        assert max(misses) <= (bound if source == "large" else 7)
+
+
 def test_a_source_without_a_weight_is_an_error(documents, tokenizer_file):
     with pytest.raises(SparkRuntimeException, match="books has no weight"):
         pack_documents(documents([(1, "a"), (2, "b")]), tokenizer_file, END, weights={"web": 1})
