@@ -1,50 +1,50 @@
-"""Spotting personal data of known formats in one text, and strings that might be more of it."""
+"""Spotting personal data of known formats in one text, and placing its words."""
 
 import re
 import string
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 
 SEED_KINDS = ("email", "ip", "card", "phone")
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
-CONTEXT_WORDS = 2
+# Words are numbered from 0 between white space. A single blank does not part groups of digits.
+SEPARATOR = r"[\x20\x09-\x0D](?!(?<=[0-9] )[0-9])[\x20\x09-\x0D]*"
+# The marks around a word that are no part of the value it holds.
+EDGE_MARKS = ".,:;!?()[]{}<>\"'`*/+-«»“”‘’"
 
-_CONTEXT_CHARS = 200
+_CUE = re.compile(r"[0-9@]")
 _MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# A candidate is a run of digit groups, or a token with a digit, underscore or at sign.
-_CUE = re.compile(r"[0-9_@]")
-_CANDIDATE = re.compile(r"(?<![\w@./+-])(?:[0-9]+(?: [0-9]+)+|[\w./+-]*[0-9_@][\w@./+-]*)")
-_MIN_CANDIDATE_CHARS = 5
-
-
-def find_mentions(text: str) -> list[dict]:
-    """The seeds by kind and start, then the candidates that overlap none, whose kind is None."""
-    if not _CUE.search(text):
-        return []
-    spans = list(seed_spans(text))
-    in_seed = bytearray(len(text))
-    for _, start, end in spans:
-        in_seed[start:end] = b"\1" * (end - start)
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.start(), match.start() + len(match[0].rstrip("./+-"))
-        if end - start >= _MIN_CANDIDATE_CHARS and in_seed.find(1, start, end) < 0:
-            spans.append((None, start, end))
+
+def find_seeds(text: str) -> list[dict]:
+    """The seeds by kind and start, with the numbers of the `first` and `last` word they touch."""
+    spans = list(seed_spans(text)) if _CUE.search(text) else []
+    later_words = [gap.end() for gap in re.finditer(SEPARATOR, text)] if spans else []
     return [
         {
             "kind": kind,
             "start": start,
             "end": end,
             "value": text[start:end],
-            "contexts": list(_contexts(text, start, end)),
+            "first": bisect_right(later_words, start),
+            "last": bisect_right(later_words, end - 1),
         }
         for kind, start, end in spans
     ]
 
 
+def value_spans(text: str, word_numbers: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Where the values of these words start and end."""
+    gaps = [(0, 0), *(gap.span() for gap in re.finditer(SEPARATOR, text)), (len(text), len(text))]
+    for number in word_numbers:
+        start, end = gaps[number][1], gaps[number + 1][0]
+        word = text[start:end]
+        yield end - len(word.lstrip(EDGE_MARKS)), start + len(word.rstrip(EDGE_MARKS))
+
+
 def seed_spans(text: str) -> Iterator[tuple[str, int, int]]:
     """The leftmost, non-overlapping matches of each format that pass its check."""
     yield from (("email", *span) for span in _emails(text))
@@ -83,13 +83,3 @@ def _is_card(match: str) -> bool:
 
 def _is_phone(match: str) -> bool:
     return 9 <= sum(map(str.isdigit, match)) <= 15
-
-
-def _contexts(text: str, start: int, end: int) -> Iterator[dict]:
-    """The phrases of whole words just before and just after a span."""
-    before = re.split(WHITE_SPACE, text[max(start - _CONTEXT_CHARS, 0) : start])[:-1]
-    after = re.split(WHITE_SPACE, text[end : end + _CONTEXT_CHARS])[1:]
-    for size in range(1, CONTEXT_WORDS + 1):
-        for side, words in (("before", before[-size:]), ("after", after[:size])):
-            if len(words) == size and all(words):
-                yield {"side": side, "phrase": " ".join(words)}

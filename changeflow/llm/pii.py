@@ -2,11 +2,15 @@
 
 Emails, IP addresses, card and phone numbers are the seeds. The words beside them make patterns,
 such as "customer number _". A pattern is trusted when most of its occurrences in the whole corpus
-stand beside known instances. Trusted patterns discover identifiers of unknown formats, which in
-turn vouch for further patterns. An everyday token that strays beside a trusted pattern is told
-from an identifier by the many other contexts that it has.
+stand beside known instances. It then proposes whatever word stands in its slot, and the instances
+so discovered vouch for further patterns, until none is new. An everyday word that strays into a
+trusted slot is told from an identifier by the many other contexts that it has.
+
+Any word may be an instance, so the graph of patterns and instances is never built whole. Each
+iteration scans the corpus for just the edges that it is about to need.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,19 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from changeflow.llm.expressions import document_key, whole_text
-from changeflow.llm.mentions import CONTEXT_WORDS, WHITE_SPACE, find_mentions
-from changeflow.llm.tables import join_sparse, store
+from changeflow.llm.expressions import document_key, let, whole_text
+from changeflow.llm.mentions import EDGE_MARKS, SEPARATOR, find_seeds, value_spans
+from changeflow.llm.tables import broadcast_if_small, join_sparse, store
 from changeflow.operators.joins import attach
 
 DISCOVERED_KIND = "identifier"
+CONTEXT_WORDS = 2
 
-_MENTIONS = """
-    array<struct<
-        kind string, start int, end int, value string,
-        contexts array<struct<side string, phrase string>>
-    >>
-"""
+_SPANS = "array<struct<kind string, start int, end int>>"
+_SEEDS = "array<struct<kind string, start int, end int, value string, first int, last int>>"
 _PATTERN = ["side", "phrase"]
 
 
@@ -48,51 +49,43 @@ def find_personal_data(
     documents: DataFrame,
     min_confidence: float = 0.6,
     min_support: int = 3,
-    iterations: int = 4,
     min_trusted_share: float = 0.02,
 ) -> PersonalData:
     """Find the seeds in all documents, and every mention of the identifiers that they lead to.
 
     A pattern needs `min_support` distinct known instances and `min_confidence`. A new identifier
     needs `min_trusted_share` of its distinct contexts to be trusted patterns, so copies of a text
-    weigh once. `iterations` limits how far trust spreads from the seeds.
+    weigh once. It keeps the belief with which it was discovered. Words are compared in lower case.
 
-    A null text is empty. Repeated rows and null ids are treated like any others. Other columns are
-    ignored, and an empty table gives empty results.
+    A null text is empty, and very long texts are read whole. Repeated rows and null ids are treated
+    like any others. Other columns are ignored, and an empty table gives empty results.
     """
-    if iterations < 1:
-        raise ValueError("At least one iteration is needed.")
-    scanned = documents.select(document_key().alias("doc_key"), _scan().alias("mentions"))
-    scanned = store(scanned.withColumn("mentions", F.transform("mentions", _without_value)))
-    mentions = scanned.select("doc_key", F.inline("mentions"))
-    is_seed = F.col("kind").isNotNull()
-    seeds = store(mentions.where(is_seed).groupBy("instance").agg(F.lit(1.0).alias("belief")))
-    edges = store(_pattern_graph(mentions, documents, min_support))
-
-    known = seeds
-    for _ in range(iterations):
-        patterns = store(_trusted_patterns(edges, known, min_confidence, min_support))
-        if patterns.isEmpty():
-            break
-        believed = _believed_instances(edges, patterns, seeds, min_trusted_share)
-        previous, known = known, store(believed)
-        if known.count() == previous.count():
+    corpus = _Corpus.of(documents)
+    edges = store(_edges(corpus.seeds.select(F.inline("seeds"))))
+    seeds = known = store(edges.groupBy("instance").agg(F.lit(1.0).alias("belief")))
+    totals = edges.select("phrase", F.col("count").alias("total")).limit(0)
+    patterns = edges.limit(0)
+    while True:
+        supported = store(_supported_patterns(edges, known, min_support))
+        uncounted = store(supported.join(totals, "phrase", "left_anti")[["phrase"]].distinct())
+        if not uncounted.isEmpty():
+            totals = store(totals.unionByName(corpus.count_phrases(uncounted)))
+        earlier, patterns = patterns, store(_trusted(supported, totals, min_confidence))
+        if patterns.count() == earlier.count():
             break
+        fillers = corpus.fillers(store(patterns.join(earlier, _PATTERN, "left_anti")))
+        proposed = store(fillers.join(edges, "instance", "left_anti"))
+        edges = store(edges.unionByName(_edges(corpus.mentions(proposed))))
+        believed = _believed_instances(edges, patterns, min_trusted_share)
+        known = store(known.unionByName(believed.join(known, "instance", "left_anti")))
 
-    span = F.struct(F.lit(DISCOVERED_KIND).alias("kind"), "start", "end")
-    discovered = (
-        mentions.where(~is_seed)
-        .join(known, "instance", "left_semi")
-        .groupBy("doc_key")
-        .agg(F.sort_array(F.collect_set(span)).alias("discovered"))
-    )
-    seed_spans = F.transform(
-        F.filter("mentions", lambda mention: mention["kind"].isNotNull()),
-        lambda mention: mention.dropFields("instance", "contexts"),
-    )
-    both = attach(scanned.select("doc_key", seed_spans.alias("seeds")), discovered, ["doc_key"])
-    spans = F.coalesce(F.concat("seeds", "discovered"), "seeds")
-    return PersonalData(both.select("doc_key.doc_id", "doc_key", spans.alias("spans")), patterns)
+    spans = F.transform("seeds", lambda s: s.dropFields("first", "last", "instance", "contexts"))
+    found = corpus.seeds.select("doc_key.doc_id", "doc_key", spans.alias("spans"))
+    if known is not seeds:
+        discovered = corpus.spans_of(store(known.join(seeds, "instance", "left_anti")))
+        both = F.coalesce(F.concat("spans", "discovered"), "spans")
+        found = attach(found, discovered, ["doc_key"]).withColumn("spans", both).drop("discovered")
+    return PersonalData(found, corpus.spelled_out(patterns))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -117,80 +110,157 @@ def _redacted(text: str, spans: list[dict]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _scan() -> Column:
-    result_type = DataType.fromDDL(_MENTIONS)
+@dataclass(frozen=True)
+class _Corpus:
+    """The `texts` and each one's `seeds`. Phrases and instances are known by their hashes."""
+
+    texts: DataFrame
+    seeds: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> "_Corpus":
+        def described(hashes: Column) -> Column:
+            def describe(seed: Column) -> Column:
+                contexts = _contexts(lambda n: F.get(hashes, n), seed["first"], seed["last"])
+                seed = seed.withField("instance", F.xxhash64(seed["kind"], seed["value"]))
+                return seed.withField("contexts", contexts).dropFields("value")
+
+            return F.transform("seeds", describe)
+
+        text = F.make_valid_utf8(whole_text()).alias("text")
+        texts = documents.select(document_key().alias("doc_key"), text)
+        scanned = texts.withColumn("seeds", _per_row(find_seeds, _SEEDS)("text"))
+        hashes = F.when(F.size("seeds") > 0, F.transform(_words(), _word_hash))
+        return cls(texts, store(scanned.select("doc_key", let(hashes, described).alias("seeds"))))
+
+    def count_phrases(self, phrases: DataFrame) -> DataFrame:
+        """How often each `phrase` occurs, as `total`."""
+        keys = F.array(*(_phrase(_hash_at, F.col("position"), size) for size in _sizes()))
+        everywhere = self._places().select(F.explode(keys).alias("phrase"))
+        found = join_sparse(everywhere, phrases, "phrase")
+        return found.groupBy("phrase").agg(F.count("*").alias("total"))
+
+    def fillers(self, patterns: DataFrame) -> DataFrame:
+        """The distinct instances in the slots of these patterns."""
+        slots = self._slots().select("doc_key", "position", "instance", F.inline("contexts"))
+        wanted = patterns.select("phrase", F.col("side").alias("wanted_side"))
+        found = join_sparse(slots, wanted, "phrase").where(F.col("side") == F.col("wanted_side"))
+        return self._outside_seeds(found).select("instance").distinct()
+
+    def mentions(self, instances: DataFrame) -> DataFrame:
+        """Every word that holds one of these instances, with its `contexts`."""
+        return self._outside_seeds(join_sparse(self._slots(), instances, "instance"))
+
+    def spans_of(self, instances: DataFrame) -> DataFrame:
+        """For each `doc_key` that mentions any of these instances, the `discovered` spans."""
+        places = self.mentions(instances).groupBy("doc_key").agg(F.collect_set("position"))
+        places = broadcast_if_small(store(places.toDF("doc_key", "positions")))
+        spans = _per_row(_discovered_spans, _SPANS)("text", "positions").alias("discovered")
+        return store(self.texts.join(places, "doc_key").select("doc_key", spans).distinct())
+
+    def spelled_out(self, patterns: DataFrame) -> DataFrame:
+        """The patterns with each `phrase` as text. That takes a scan, once the result is read."""
+        position = F.col("position")
+        phrases = (
+            F.struct(
+                _phrase(_hash_at, position, size).alias("phrase"),
+                F.array_join(F.slice("words", position + 1, size), " ").alias("text"),
+            )
+            for size in _sizes()
+        )
+        found = join_sparse(self._places().select(F.inline(F.array(*phrases))), patterns, "phrase")
+        return found.withColumn("phrase", F.col("text")).select(*patterns.columns).distinct()
+
+    def _places(self) -> DataFrame:
+        texts = self.texts.select("doc_key", _words().alias("words"))
+        return texts.select("*", F.posexplode_outer("words").alias("position", "word"))
+
+    def _slots(self) -> DataFrame:
+        position, instance = F.col("position"), _word_hash(F.btrim("word", F.lit(EDGE_MARKS)))
+        contexts = _contexts(_hash_at, position, position).alias("contexts")
+        return self._places().select("doc_key", position, instance.alias("instance"), contexts)
+
+    def _outside_seeds(self, slots: DataFrame) -> DataFrame:
+        seeds = self.seeds.select("doc_key", F.inline("seeds"))
+        taken = seeds.select("doc_key", F.explode(F.sequence("first", "last")).alias("position"))
+        return slots.join(taken, ["doc_key", "position"], "left_anti")
+
+
+def _per_row(function: Callable, ddl: str) -> Callable[..., Column]:
+    result_type = DataType.fromDDL(ddl)
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
-    def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([find_mentions(text.as_py()) for text in texts], arrow_type)
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array([function(*(v.as_py() for v in row)) for row in zip(*columns)], arrow_type)
 
-    return scan(F.make_valid_utf8(whole_text()))
+    return apply
 
 
-def _without_value(mention: Column) -> Column:
-    return mention.withField("instance", F.unhex(F.md5(mention["value"]))).dropFields("value")
+def _discovered_spans(text: str, positions: list[int]) -> list[tuple]:
+    return [(DISCOVERED_KIND, *span) for span in value_spans(text, sorted(positions))]
 
 
-def _pattern_graph(mentions: DataFrame, documents: DataFrame, min_support: int) -> DataFrame:
-    """How often each pattern stands beside each `instance` (`count`), and at all (`total`).
+def _words() -> Column:
+    return F.split(F.lower("text"), SEPARATOR)
 
-    `contexts` is the number of distinct patterns beside the instance, promising or not.
-    """
-    edges = store(
-        mentions.select("instance", F.inline("contexts"))
-        .groupBy("side", F.lower("phrase").alias("phrase"), "instance")
-        .count()
-    )
-    promising = edges.groupBy(*_PATTERN).agg(
-        F.count("*").alias("instances"), F.sum("count").alias("filled")
-    )
-    words = F.split("phrase", " ")
-    key = F.xxhash64(*(F.get(words, step) for step in range(CONTEXT_WORDS)))
-    promising = store(promising.where(F.col("instances") >= min_support).withColumn("key", key))
-    counts = join_sparse(_phrase_keys(documents), store(promising.select("key").distinct()), "key")
-    totals = promising.join(counts.groupBy("key").count(), "key", "left").select(
-        *_PATTERN, F.greatest("count", "filled").alias("total")
-    )
-    contexts = edges.groupBy("instance").agg(F.count("*").alias("contexts"))
-    return attach(attach(edges, totals, _PATTERN, "inner"), contexts, ["instance"], "inner")
 
+def _word_hash(word: Column) -> Column:
+    return F.when(word != "", F.xxhash64(word))
 
-def _phrase_keys(documents: DataFrame) -> DataFrame:
-    """The hash of every phrase of up to `CONTEXT_WORDS` words in the corpus."""
-    texts = documents.select(F.split(F.lower(whole_text()), WHITE_SPACE).alias("words"))
-    positions = texts.select("words", F.posexplode_outer("words").alias("position", "word"))
-    words = [
-        F.coalesce(F.get("words", F.col("position") + step), F.lit(""))
-        for step in range(CONTEXT_WORDS)
-    ]
-    keys = (F.xxhash64(*words[:size]) for size in range(1, CONTEXT_WORDS + 1))
-    return positions.select(F.explode(F.array(*keys)).alias("key"))
 
+def _hash_at(position: Column) -> Column:
+    return _word_hash(F.get("words", position))
 
-def _trusted_patterns(
-    edges: DataFrame, known: DataFrame, min_confidence: float, min_support: int
-) -> DataFrame:
-    """Confidence is the believed share of a pattern's occurrences, counting one more against it."""
-    confidence = F.sum(F.col("count") * F.col("belief")) / (F.max("total") + 1)
-    return (
-        attach(edges, known, ["instance"], "inner")
-        .groupBy(*_PATTERN)
-        .agg(F.count("*").alias("support"), F.round(confidence, 9).alias("confidence"))
-        .where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
+
+def _sizes() -> range:
+    return range(1, CONTEXT_WORDS + 1)
+
+
+def _phrase(hash_at: Callable[[Column], Column], start: Column, size: int) -> Column:
+    """The hash of so many words from `start` on; null where the text has fewer."""
+    words = [hash_at(start + step) for step in range(size)]
+    return F.when(words[0].isNotNull() & words[-1].isNotNull(), F.xxhash64(*words))
+
+
+def _contexts(hash_at: Callable[[Column], Column], first: Column, last: Column) -> Column:
+    """The patterns just before the word `first` and just after the word `last`."""
+    return F.array([
+        F.struct(F.lit(side).alias("side"), _phrase(hash_at, start, size).alias("phrase"))
+        for size in _sizes()
+        for side, start in (("before", first - size), ("after", last + 1))
+    ])
+
+
+def _edges(mentions: DataFrame) -> DataFrame:
+    """How often each pattern stands beside each `instance`, as `count`."""
+    pairs = mentions.select("instance", F.inline("contexts")).where(F.isnotnull("phrase"))
+    return pairs.groupBy(*_PATTERN, "instance").count()
+
+
+def _supported_patterns(edges: DataFrame, known: DataFrame, min_support: int) -> DataFrame:
+    tallies = attach(edges, known, ["instance"], "inner").groupBy(*_PATTERN).agg(
+        F.count("*").alias("support"),
+        F.sum("count").alias("filled"),
+        F.sum(F.col("count") * F.col("belief")).alias("believed"),
     )
+    return tallies.where(F.col("support") >= min_support)
+
+
+def _trusted(supported: DataFrame, totals: DataFrame, min_confidence: float) -> DataFrame:
+    """Confidence is the believed share of a pattern's occurrences, counting one more against it."""
+    confidence = F.round(F.col("believed") / (F.greatest("total", "filled") + 1), 9)
+    scored = supported.join(totals, "phrase").withColumn("confidence", confidence)
+    return scored.where(confidence >= min_confidence).select(*_PATTERN, "support", "confidence")
 
 
-def _believed_instances(
-    edges: DataFrame, patterns: DataFrame, seeds: DataFrame, min_trusted_share: float
-) -> DataFrame:
-    """An instance is personal data unless all its trusted patterns err. Seeds are certain."""
+def _believed_instances(edges: DataFrame, patterns: DataFrame, min_share: float) -> DataFrame:
+    """An instance is personal data unless all its trusted patterns err."""
     belief = F.round(1 - F.product(1 - F.col("confidence")), 9).alias("belief")
-    found = (
-        attach(edges, patterns, _PATTERN, "inner")
+    return (
+        attach(edges, patterns, _PATTERN)
         .groupBy("instance")
-        .agg(belief, (F.count("*") / F.max("contexts")).alias("trusted_share"))
-        .where(F.col("trusted_share") >= min_trusted_share)
+        .agg(belief, (F.count("confidence") / F.count("*")).alias("trusted_share"))
+        .where(F.isnotnull("belief") & (F.col("trusted_share") >= min_share))
         .drop("trusted_share")
     )
-    return found.unionByName(seeds).groupBy("instance").agg(F.max("belief").alias("belief"))

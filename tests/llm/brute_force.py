@@ -3,13 +3,15 @@
 import math
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate, combinations
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 
+from changeflow.llm.mentions import EDGE_MARKS
+
 Texts = list[tuple[int | None, str | None]]
 
 
@@ -105,6 +107,45 @@ def seed_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def personal_data(texts: Texts) -> list[tuple]:
+    """Each row's id and spans, from the whole graph of patterns and words at default settings."""
+    edges, totals, mentions = defaultdict(Counter), Counter(), []
+    for row, (_, text) in enumerate(texts):
+        found = list(re.finditer(r"(?:[^\x20\x09-\x0D]|(?<=[0-9]) (?=[0-9]))+", text))
+        words, spans = [word[0].lower() for word in found], seed_spans(text)
+        totals.update([*zip(words), *zip(words, words[1:])])
+        for word in [w for w in found if all(w.end() <= s or e <= w.start() for _, s, e in spans)]:
+            if value := word[0].strip(EDGE_MARKS):
+                start = text.index(value, word.start())
+                spans.append(("identifier", start, start + len(value)))
+        for kind, start, end in spans:
+            value = text[start:end]
+            instance = kind, value.lower() if kind == "identifier" else value
+            mentions.append((row, instance, (kind, start, end)))
+            before = [w for w, match in zip(words, found) if match.end() <= start]
+            after = [w for w, match in zip(words, found) if match.start() >= end]
+            edges[instance].update(("before", *before[-n:]) for n in (1, 2) if len(before) >= n)
+            edges[instance].update(("after", *after[:n]) for n in (1, 2) if len(after) >= n)
+
+    known, new = {}, {instance: 1.0 for instance in edges if instance[0] != "identifier"}
+    while new:
+        known |= new
+        weights = defaultdict(list)
+        for instance, belief in known.items():
+            for pattern, count in edges[instance].items():
+                weights[pattern].append(count * belief)
+        scores = {p: sum(w) / (totals[p[1:]] + 1) for p, w in weights.items() if len(w) >= 3}
+        new = {}
+        for instance in edges.keys() - known.keys():
+            doubts = [1 - scores[p] for p in edges[instance] if scores.get(p, 0) >= 0.6]
+            if doubts and len(doubts) >= 0.02 * len(edges[instance]):
+                new[instance] = 1 - math.prod(doubts)
+    spans = defaultdict(list)
+    for row, instance, span in mentions:
+        spans[row] += [span] * (instance in known)
+    return [(doc_id, spans[row]) for row, (doc_id, _) in enumerate(texts)]
+
+
 def periodic_runs(text: str | None, min_words: int = 24, min_repeats: int = 3) -> tuple[list, str]:
     """The runs as start, period and length, and the collapsed text."""
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")

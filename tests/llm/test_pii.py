@@ -2,13 +2,14 @@
 
 import random
 import time
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from changeflow.llm.mentions import find_mentions, seed_spans
+from changeflow.llm.mentions import find_seeds, seed_spans
 from changeflow.llm.pii import find_personal_data, redact
 from tests.llm import brute_force
 from tests.llm.corpora import odd_texts, prose
@@ -38,7 +39,7 @@ def test_seeds_equal_the_plain_patterns(text):
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "@a.", "+1(", "a-"])
 def test_long_runs_take_linear_time(unit):
     start = time.process_time()
-    find_mentions(unit * 100_000 + " @")
+    find_seeds(unit * 100_000 + " @")
     assert time.process_time() - start < 5
 
 
@@ -56,6 +57,8 @@ def test_trust_spreads_from_seeds_to_unseen_identifiers_but_not_to_ordinary_numb
         *(f"Customer login: user{n}@example.org" for n in range(20)),
         *(f"customer LOGIN: fox_{n}9" for n in range(8)),
         *(f"chat handle fox_{n}9" for n in range(8)),
+        "customer login: johnsmith",
+        "customer login: (ab12)",
         "chat handle owl-77x.",
         "greetings to owl-77x",
         *(f"in the host{n}@example.org" for n in range(5)),
@@ -64,7 +67,8 @@ def test_trust_spreads_from_seeds_to_unseen_identifiers_but_not_to_ordinary_numb
     ]
     rows = [(n, f"first{'x' * n} {phrase} last{'x' * n}") for n, phrase in enumerate(phrases)]
     found = find_personal_data(documents(rows))
-    assert identifiers(found, rows) == sorted([f"fox_{n}9" for n in range(8)] * 2 + ["owl-77x"] * 2)
+    twice = [*(f"fox_{n}9" for n in range(8)), "owl-77x"]
+    assert identifiers(found, rows) == sorted([*twice, *twice, "johnsmith", "ab12"])
     trusted = {pattern.phrase for pattern in found.patterns.collect()}
     assert trusted == {"login:", "customer login:", "handle", "chat handle"}
 
@@ -84,6 +88,23 @@ def test_an_everyday_token_beside_a_trusted_pattern_is_no_identifier(documents,
     assert identifiers(found, rows) == ["owl-77x"] * 101 + ["utf-8"] * everyday
 
 
+def test_a_long_chain_of_cues_ends_where_a_plain_bootstrap_does(documents):
+    chance = random.Random(3)
+    values = [[f"u{n}@example.org" for n in range(12)]]
+    values += [[f"{name}{'x' * n}" for n in range(4)] for name in ("Ann", "bo", "çy", "di", "ed")]
+    values[-1][0] = "12 345 678"
+    phrases = [
+        f"cue{'s' * step} {value}, end{'s' * step}"
+        for step, (known, new) in enumerate(pairwise(values))
+        for value in known * 8 + new
+    ]
+    rows = list(enumerate(f"{prose(chance, 5)} {phrase}\n{prose(chance, 5)}" for phrase in phrases))
+    expected = brute_force.personal_data(rows)
+    assert_rows(find_personal_data(documents(rows)).spans.select("doc_id", "spans"), expected)
+    spotted = {rows[n][1][start:end] for n, spans in expected for _, start, end in spans}
+    assert spotted == {value for generation in values for value in generation}
+
+
 def test_redaction_merges_overlaps_and_keeps_all_other_text(table):
     rows = [
         ("😀 0123456789 z", [("ip", 8, 12), ("email", 2, 6), ("card", 3, 7)], "😀 [EMAIL]5[IP] z"),
