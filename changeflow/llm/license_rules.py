@@ -1,74 +1,118 @@
 """The sentences of common licence notices, and the sequences of them that make each licence."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 # Terms of use, from the most liberal to the most restrictive.
-TERMS = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
-PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = TERMS
+TERMS = ("public_domain", "permissive", "copyleft", "unknown", "restricted", "proprietary")
+PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, UNKNOWN, RESTRICTED, PROPRIETARY = TERMS
+
+# What a grant gives that names no known licence.
+UNKNOWN_NAME = "grant-Unknown"
 
 
 @dataclass(frozen=True)
 class LicenseRule:
-    """A licence applies where sentences with these identifiers follow one another."""
+    """A licence applies where sentences with these identifiers follow one another.
+
+    Up to `gap` unknown sentences, by default any number, may lie between two of them.
+    """
 
     license: str
     terms: str
     sentences: tuple[str, ...]
+    gap: int | None = None
 
 
 @dataclass(frozen=True)
 class LicenseCatalog:
     """Everything that the scan knows.
 
-    `sentences` maps identifiers to regular expressions over normalised sentences: lower-case ASCII
-    words and numbers between single blanks, with "licence" spelled "license". Every such sentence
-    must contain one of the `cues`. Earlier `rules` use up their sentences before later ones are
-    tried.
+    Wordings are regular expressions over normalised sentences: lower-case ASCII words and numbers
+    between single blanks, with "licence" spelled "license". Only sentences with one of the `cues`
+    are looked at. `sentences` gives the identifiers of wordings that speak for themselves. Those of
+    `names` count only after a `grant` in their sentence, up to any `denial`. Names are found first,
+    in order, and the other wordings see each as `N` and a number. Earlier `rules` use up their
+    sentences before later ones are tried.
     """
 
     cues: tuple[str, ...]
     sentences: dict[str, str]
     rules: tuple[LicenseRule, ...]
+    names: dict[str, str] = field(default_factory=dict)
+    grant: str = "(?!)"
+    denial: str = "(?!)"
 
 
+_WORD = "(?: [a-z0-9]+)"
+_NAME_FOLLOWS = "(?: (?:the|an?|gnu|terms|conditions|and|of|either|both|version|[0-9]+)){0,9} N"
+_VERB = "(?:released|distributed|published|available|provided|offered|shared|used|modify it)"
+_UNDER = f"{_WORD}{{0,6}}? under"
+_DEDICATION = "(?:released|dedicated|placed) (?:into|to|in) the public domain"
+
+# "Under the License" only refers back, and a contributor agreement grants the reader nothing.
 _GRANT = (
-    "(?:(?<!not )(?:licensed|released|distributed|published|available|provided|modify it) under"
-    "|governed by|spdx license identifier|^ license)(?: the terms of)?(?: the| an?)?"
+    f"(?:(?:re|sub)?license[ds]{_UNDER}|spdx license identifier|(?<=^ )license(?={_NAME_FOLLOWS})"
+    f"|(?:{_VERB}{_UNDER}|governed by)(?={_NAME_FOLLOWS}|(?: [^ ]+){{0,8}} licenses? ))"
+    "(?! (?:the|this|that) license | one or more contributor )"
+)
+_DENIAL = (
+    "(?:not|never|no longer|cannot|neither|nor|[a-z]{2,5}n t)"
+    f"(?:(?: (?:be|been|yet|ever|currently|[a-z]{{2,12}}ed(?: or)?)){{0,5}}"
+    f" (?:(?:licensed|{_VERB}){_WORD}{{0,3}}?(?<! except)(?<! but) under|governed by|{_DEDICATION})"
+    f"|(?: under)?(?={_NAME_FOLLOWS}))"
+)
+
+_VERSION = (
+    "(?: license)?(?: as published by the free software foundation)?(?: either| version| v){0,3}"
 )
-_VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either| version| v)*"
 _ATTRIBUTION = "(?:cc by|creative commons attribution)"
 _NC, _ND, _SA = "(?:nc|non ?commercial)", "(?:nd|no ?deriv[a-z]*)", "(?:sa|share ?alike)"
+_APACHE, _MPL, _EPL = "apache(?: software)?", "(?:mozilla public|mpl)", "(?:eclipse public|epl)"
+_LGPL, _AGPL = "(?:(?:lesser|library) general public|lgpl)", "(?:affero general public|agpl)"
+_GPL = "(?:general public|gpl)"
 
-# Licences that one sentence grants by name: SPDX-style identifier, terms, and the name's wordings.
+# Licences that are granted by name: SPDX-style identifier, terms, and the name's wordings.
 _NAMED = (
     ("MIT", PERMISSIVE, "mit"),
     ("ISC", PERMISSIVE, "isc"),
-    ("Apache-2.0", PERMISSIVE, f"apache(?: software)?{_VERSION} ?v?2"),
+    ("Apache-2.0", PERMISSIVE, f"{_APACHE}{_VERSION} ?v?2"),
+    ("Apache", PERMISSIVE, _APACHE),
     ("BSD-2-Clause", PERMISSIVE, "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
     ("BSD-3-Clause", PERMISSIVE, "(?:bsd 3 clause|3 clause bsd|new bsd)"),
+    ("BSD", PERMISSIVE, "bsd"),
     ("BSL-1.0", PERMISSIVE, "(?:boost software license|bsl 1 0)"),
-    ("MPL-2.0", COPYLEFT, f"(?:mozilla public|mpl){_VERSION} ?v?2"),
-    ("EPL-2.0", COPYLEFT, f"(?:eclipse public|epl){_VERSION} ?v?2"),
-    ("GPL-2.0", COPYLEFT, f"(?:gnu )?(?:general public|gpl){_VERSION} ?v?2"),
-    ("GPL-3.0", COPYLEFT, f"(?:gnu )?(?:general public|gpl){_VERSION} ?v?3"),
-    ("LGPL-2.1", COPYLEFT, f"(?:gnu )?(?:lesser general public|lgpl){_VERSION} ?v?2 1"),
-    ("LGPL-3.0", COPYLEFT, f"(?:gnu )?(?:lesser general public|lgpl){_VERSION} ?v?3"),
-    ("AGPL-3.0", COPYLEFT, f"(?:gnu )?(?:affero general public|agpl){_VERSION} ?v?3"),
+    ("MPL-2.0", COPYLEFT, f"{_MPL}{_VERSION} ?v?2"),
+    ("MPL", COPYLEFT, _MPL),
+    ("EPL-2.0", COPYLEFT, f"{_EPL}{_VERSION} ?v?2"),
+    ("EPL", COPYLEFT, _EPL),
+    ("LGPL-2.1", COPYLEFT, f"{_LGPL}{_VERSION} ?v?2 1"),
+    ("LGPL-3.0", COPYLEFT, f"{_LGPL}{_VERSION} ?v?3"),
+    ("LGPL", COPYLEFT, _LGPL),
+    ("AGPL-3.0", COPYLEFT, f"{_AGPL}{_VERSION} ?v?3"),
+    ("AGPL", COPYLEFT, _AGPL),
+    ("GPL-2.0", COPYLEFT, f"{_GPL}{_VERSION} ?v?2"),
+    ("GPL-3.0", COPYLEFT, f"{_GPL}{_VERSION} ?v?3"),
+    ("GPL", COPYLEFT, _GPL),
     ("GFDL", COPYLEFT, "(?:gnu free documentation license|gfdl)"),
     ("CC0-1.0", PUBLIC_DOMAIN, "(?:cc0|creative commons (?:zero|cc0))"),
     ("Unlicense", PUBLIC_DOMAIN, "unlicense"),
     *(
-        (f"CC-BY{suffix}-{version}.0", terms, f"{_ATTRIBUTION}{conditions}{_VERSION} {version} 0")
-        for version in (3, 4)
+        (
+            f"CC-BY{suffix}{version and f'-{version}'}",
+            terms,
+            f"{_ATTRIBUTION}{conditions}{version and f'{_VERSION} {version}'}".replace(".", " "),
+        )
         for suffix, terms, conditions in (
-            ("", PERMISSIVE, ""),
-            ("-SA", COPYLEFT, f" {_SA}"),
-            ("-ND", RESTRICTED, f" {_ND}"),
-            ("-NC", RESTRICTED, f" {_NC}"),
-            ("-NC-SA", RESTRICTED, f" {_NC} {_SA}"),
             ("-NC-ND", RESTRICTED, f" {_NC} {_ND}"),
+            ("-NC-SA", RESTRICTED, f" {_NC} {_SA}"),
+            ("-NC", RESTRICTED, f" {_NC}"),
+            ("-ND", RESTRICTED, f" {_ND}"),
+            ("-SA", COPYLEFT, f" {_SA}"),
+            ("", PERMISSIVE, ""),
         )
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0", "")
     ),
+    ("Unknown", UNKNOWN, f"(?:and|or) (?:the|an?){_WORD}{{1,3}} license"),
 )
 
 # The telling words of the sentences in licences that are quoted in full.
@@ -86,7 +130,7 @@ _CLAUSES = {
     "zlib-permission": "permission is granted to anyone to use this software for any purpose",
     "zlib-origin": "the origin of this software must not be misrepresented",
     "unencumbered": "free and unencumbered software",
-    "dedication": "(?<!not )(?:released|dedicated|placed) (?:into|to|in) the public domain",
+    "dedication": _DEDICATION,
     "as-is": "software is provided(?: by(?: [a-z0-9]+){1,12})? as is",
 }
 
@@ -105,15 +149,15 @@ _GRANTS = (
 )
 
 COMMON_LICENSES = LicenseCatalog(
-    cues=(
-        *("licen", "released", "distribut", "published", "available", "provided", "modify"),
-        *("governed", "right", "permission", "software", "domain"),
-    ),
-    sentences=_CLAUSES | {f"grant-{name}": f"{_GRANT} {words}" for name, _, words in _NAMED},
+    cues=("licen", "under", "governed", "distribut", "right", "permission", "software", "domain"),
+    sentences=_CLAUSES,
+    names={f"grant-{name}": words for name, _, words in _NAMED},
+    grant=_GRANT,
+    denial=_DENIAL,
     rules=(
         # A copyright line that reserves all rights just before a grant is part of that notice.
         *(
-            LicenseRule(rule.license, rule.terms, ("copyright", "rights-reserved", *rule.sentences))
+            replace(rule, sentences=("copyright", "rights-reserved", *rule.sentences), gap=2)
             for rule in _GRANTS
         ),
         *_GRANTS,

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.predicates import any_of
 from changeflow.llm.expressions import whole_text
-from changeflow.llm.license_rules import COMMON_LICENSES, TERMS, LicenseCatalog
-
-# So many unknown sentences, such as the numbers of a list, may lie between two of a rule.
-MAX_GAP = 2
+from changeflow.llm.license_rules import (
+    COMMON_LICENSES,
+    TERMS,
+    UNKNOWN,
+    UNKNOWN_NAME,
+    LicenseCatalog,
+    LicenseRule,
+)
 
 _SENTENCE_END = r"\.(?<!\bv\.)\s|\n\s*\n"
 # Ends every sentence in a sequence, so that rules can count the sentences between two of theirs.
@@ -26,9 +30,10 @@ def scan_licenses(documents: DataFrame, catalog: LicenseCatalog = COMMON_LICENSE
     """For each row: `doc_id`, its sorted `licenses`, their strictest `terms`, and `sentence_ids`.
 
     `sentence_ids` lists the known sentences in the order of the text. Where they complete no rule,
-    the terms are `unknown`, and where there are none, `none`. A null text is empty. Repeated rows
-    and null ids are scanned like any others. Other columns are ignored, and an empty table gives
-    an empty result.
+    or grant a licence of another name, the terms are `unknown`, and where there are none, `none`.
+
+    A null text is empty, and very long texts are read whole. Repeated rows and null ids are scanned
+    like any others. Other columns are ignored, and an empty table gives an empty result.
     """
     sentences = F.split(F.lower(whole_text()), _SENTENCE_END)
     normalised = F.transform(sentences, lambda sentence: _normalise(sentence, catalog))
@@ -43,7 +48,7 @@ def scan_licenses(documents: DataFrame, catalog: LicenseCatalog = COMMON_LICENSE
     levels = {rule.license: TERMS.index(rule.terms) for rule in catalog.rules}
     level_of = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))
     strictest = F.array_max(F.transform("licenses", lambda name: level_of[name]))
-    otherwise = F.when(F.size("sentence_ids") > 0, "unknown").otherwise("none")
+    otherwise = F.when(F.size("sentence_ids") > 0, UNKNOWN).otherwise("none")
     terms = F.coalesce(F.get(F.lit(list(TERMS)), strictest), otherwise)
     return matched.select("doc_id", "licenses", terms.alias("terms"), "sentence_ids")
 
@@ -56,25 +61,45 @@ def _normalise(sentence: Column, catalog: LicenseCatalog) -> Column:
 
 
 def _identify(sentence: Column, catalog: LicenseCatalog) -> Column:
-    """The identifiers of a sentence in order. Lines without a full stop can give it several."""
-    places = (
-        F.struct(
-            F.regexp_instr(sentence, F.lit(f"(?<![a-z0-9]){words} ")).alias("place"),
-            F.lit(identifier).alias("identifier"),
-        )
-        for identifier, words in catalog.sentences.items()
-    )
-    found = F.sort_array(F.filter(F.array(*places), lambda match: match["place"] > 0))
-    closed = F.array_append(found["identifier"], _FULL_STOP)
+    """The identifiers of a sentence, in order.
+
+    Known wordings are replaced by marks: `G` for a grant, `D` for a denial, and `N` or `S` with the
+    identifier's number for a name or a wording that stands alone. A grant or denial then governs
+    the names up to the next one.
+    """
+    identifiers = [*catalog.names, *catalog.sentences, UNKNOWN_NAME]
+    marks = [
+        *((words, f"N{identifiers.index(name)}") for name, words in catalog.names.items()),
+        (catalog.denial, "D"),
+        *((words, f"S{identifiers.index(name)}") for name, words in catalog.sentences.items()),
+        (catalog.grant, "G"),
+        ("G(?![^GDN]*N)", f"G N{len(identifiers) - 1}"),
+    ]
+    marked = sentence
+    for words, mark in marks:
+        marked = F.regexp_replace(marked, f" (?:{words})(?= )", f" {mark}")
+
+    def numbers(scope: Column) -> Column:
+        granted, alone = (F.regexp_extract_all(scope, F.lit(f"[{m}]([0-9]+)")) for m in ("NS", "S"))
+        return F.when(scope.startswith("G"), granted).otherwise(alone)
+
+    found = F.flatten(F.transform(F.split(marked, "(?=[GD])"), numbers))
+    named = F.transform(found, lambda number: F.lit(identifiers)[number.cast("int")])
+    closed = F.array_append(named, _FULL_STOP)
     return F.when(sentence.isNotNull(), closed).otherwise(F.lit([_FULL_STOP]))
 
 
+def _pattern(rule: LicenseRule) -> str:
+    stop = re.escape(_FULL_STOP)
+    gap = f"[ {stop}]* " if rule.gap is None else f"(?: {stop}){{0,{rule.gap + 1}}} "
+    return f" {gap.join(map(re.escape, rule.sentences))}(?= )"
+
+
 def _match_rules(sequence: Column, catalog: LicenseCatalog) -> Column:
     """Rewrite each rule's sentences, rule by rule, to `=` and its licence, and list those."""
-    gap = f"(?: {re.escape(_FULL_STOP)}){{0,{MAX_GAP + 1}}} "
     rewrites = (
         F.struct(
-            F.lit(f" {gap.join(map(re.escape, rule.sentences))}(?= )").alias("pattern"),
+            F.lit(_pattern(rule)).alias("pattern"),
             F.lit(f" ={rule.license}").alias("replacement"),
         )
         for rule in catalog.rules

@@ -1,8 +1,10 @@
 """Licence notices in several wordings. The copyright holders are made up."""
 
+import random
+
 from changeflow.llm.license_rules import RESTRICTED, LicenseCatalog, LicenseRule
 from changeflow.llm.licenses import scan_licenses
-from tests.llm.corpora import odd_texts
+from tests.llm.corpora import odd_texts, prose
 from tests.support.datasets import assert_rows
 
 HOLDER = "Copyright (c) 2020 Example Ltd.\nAll rights reserved.\n\n"
@@ -16,6 +18,10 @@ MIT_NOTICE = "The above copyright notice and this permission notice shall be inc
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GPL = """This program is free software; you can redistribute it and/or modify it under the terms of
 the GNU General Public License as published by the Free Software Foundation; either version 2."""
+NON_COMMERCIAL = "licensed under a Creative Commons Attribution-NonCommercial License"
+FOUNDATION = """Licensed to the Foundation under one or more contributor license agreements. The ASF
+licenses this file to you under the Apache License, Version 2.0 (the "License"). Software
+distributed under the License is distributed on an "AS IS" BASIS."""
 
 CASES = [
     ("Some text.\nReleased under the MIT License.\nMore text", ["MIT"], "permissive"),
@@ -35,7 +41,20 @@ CASES = [
     (BSD_PERMISSION + BSD_BINARY + BSD_SOURCE, [], "unknown"),
     (MIT_PERMISSION + MIT_NOTICE + AS_IS, ["MIT"], "permissive"),
     (MIT_PERMISSION + AS_IS, ["MIT-0"], "permissive"),
-    (MIT_PERMISSION + "One. Two. Three. " + MIT_NOTICE, [], "unknown"),
+    (MIT_PERMISSION + "One. Two. Three. " + MIT_NOTICE, ["MIT"], "permissive"),
+    (HOLDER + "A. B. C. Licensed under MIT.", ["All-Rights-Reserved", "MIT"], "proprietary"),
+    ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["GPL-3.0", "MIT"], "copyleft"),
+    ("Dual licensed under the MIT and GPL version 2 licenses", ["GPL-2.0", "MIT"], "copyleft"),
+    ("Licensed under CC BY-NC-SA 2.0", ["CC-BY-NC-SA-2.0"], "restricted"),
+    (NON_COMMERCIAL, ["CC-BY-NC"], "restricted"),
+    ("licensed under the GNU General Public License", ["GPL"], "copyleft"),
+    (FOUNDATION, ["Apache-2.0"], "permissive"),
+    ("It may not be distributed under the MIT License", [], "none"),
+    ("It was never released into the public domain", [], "none"),
+    ("Licensed under the GPL, not the MIT License.", ["GPL"], "copyleft"),
+    ("Released under the Example Community License.", ["Unknown"], "unknown"),
+    ("Licensed under MIT and the Example License.", ["MIT", "Unknown"], "unknown"),
+    ("They were released under pressure from MIT.", [], "none"),
     ("It is not licensed under the MIT License.", [], "none"),
     ("She studied at MIT and has a driving licence.", [], "none"),
 ]
@@ -49,6 +68,32 @@ def test_notices_are_recognised_by_their_sentences_in_order(documents):
     assert_rows(scanned.drop("sentence_ids"), [(doc_id, *case[1:]) for doc_id, case in cases])
 
 
+def test_generated_notices_give_what_they_were_made_from(documents):
+    chance, rows, expected = random.Random(1), [], []
+    names = {
+        "MIT": "the MIT License",
+        "Apache-2.0": "Apache-2.0",
+        "GPL-3.0": "the GNU GPL v3",
+        "LGPL": "the GNU Lesser General Public Licence",
+        "CC-BY-ND-2.5": "CC BY-ND 2.5",
+        "CC-BY": "a Creative Commons Attribution license",
+    }
+    grants = ["is licensed under", "is made available to all under the terms of", "is governed by"]
+    others = ["isn't licensed under", "may not be copied or distributed under", "is a talk about"]
+    for doc_id in range(300):
+        parts, granted = [], set()
+        for _ in range(chance.randint(1, 3)):
+            verb = chance.choice(grants + others)
+            chosen = chance.sample(sorted(names), chance.randint(1, 3))
+            listed = chance.choice([" and ", ", or ", " / "]).join(map(names.get, chosen))
+            parts += [f"This work {verb} {listed}", prose(chance, 8)]
+            granted |= set(chosen if verb in grants else ())
+        text = ". ".join(parts).replace(" ", chance.choice([" ", "  ", "\n * "]))
+        rows.append((doc_id, chance.choice([text, text.upper()])))
+        expected.append((doc_id, sorted(granted)))
+    assert_rows(scan_licenses(documents(rows)).select("doc_id", "licenses"), expected)
+
+
 def test_a_catalog_of_one_s_own(documents):
     catalog = LicenseCatalog(
         cues=("staff", "share"),
