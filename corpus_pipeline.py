@@ -31,16 +31,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A repeated row stays once, and a null id loses to any other. Texts without words all stay.
     """
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    kept = ScratchTable(spark)
+    verdicts = ScratchTable(spark)
     with scratch_scope(spark):
         classes = similarity_classes(docs, shingle_words=5, threshold=0.8)
-        firsts = kept.append(classes.where("is_first").select(F.col("doc_key").alias(key)))
+        keys = classes.groupBy(F.col("doc_key").alias(key)).agg(
+            F.bool_or("is_first").alias("stays"), F.count("*").alias("rows")
+        )
+        contested = verdicts.append(keys.where(~F.col("stays") | (F.col("rows") > 1)))
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(keys.select(key)), document_key() == F.col(key), how)
+
+    unique, winners = joined(contested, "left_anti"), contested.where("stays")
+    if winners.isEmpty():
+        return unique
     # Rows that agree in id and text share their key, and only one of them may stay.
-    others = F.struct(*(f"`{name}`" for name in docs.drop("text").columns)).cast("string")
-    numbered = docs.withColumn(key, document_key()).withColumn(
-        copy, F.row_number().over(Window.partitionBy(key).orderBy(others))
-    )
-    return numbered.where(F.col(copy) == 1).join(firsts, key, "left_semi").drop(key, copy)
+    repeated = joined(winners, "left_semi").withColumn(copy, F.struct("*").cast("string"))
+    number = F.row_number().over(Window.partitionBy(document_key()).orderBy(copy))
+    return unique.union(repeated.withColumn(copy, number).where(F.col(copy) == 1).drop(copy))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
