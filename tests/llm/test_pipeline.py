@@ -5,6 +5,7 @@ import struct
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -50,7 +51,7 @@ def test_only_clean_and_redacted_text_is_packed(spark, corpus, tokenizer_dir):
 
 def test_odd_rows_and_extra_columns_pass_through_the_stages(spark, corpus, documents):
     rows = [*odd_texts(), (None, "Write to ann@example.org today")]
-    docs = before = documents(rows)
+    docs = before = documents(rows).withColumn("odd `name`.", F.lit(1))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs, corpus.folder))
         assert docs.dtypes == before.dtypes
