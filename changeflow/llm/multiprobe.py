@@ -53,6 +53,10 @@ class HashFamily:
     def hashes(self) -> int:
         return self.shifts.shape[1]
 
+    @property
+    def probes(self) -> int:
+        return self.perturbations.shape[1]
+
     def coarser(self) -> "HashFamily":
         """The family of the first third of each table's hashes, whose buckets merge these."""
         fewer = HashFamily.draw(self.tables, self.hashes // 3, self.projections.shape[2], 1.0)

@@ -28,6 +28,7 @@ COMPONENTS_PER_CELL = 1 << 20
 BUCKET_SHARE = 1 / 4
 _MIN_ROW_COMPONENTS = 64
 _ROWS_PER_STEP = 256
+_FOUND = "query bigint, vec_id bigint, score double"
 
 
 def nearest_neighbours(
@@ -56,7 +57,7 @@ def nearest_neighbours(
     sample = store(vectors.orderBy(F.xxhash64("embedding")).limit(tuning_queries))
     family, answers = index.tune(sample, tables, recall), []
     while not answers or not waiting.isEmpty():
-        answers.append(store(index.search(waiting, family, scored_pairs)))
+        answers.append(index.search(waiting, family, scored_pairs))
         if not family.hashes:
             break
         served = answers[-1].where(F.col("rank") == min(index.wanted, index.size))
@@ -123,7 +124,7 @@ class _Index:
 
     def tune(self, sample: DataFrame, tables: int, recall: float) -> HashFamily:
         """Fit the hash functions to a bounded sample of queries and their true neighbours."""
-        best = store(self.search(sample, self.one_bucket()))
+        best = self.search(sample, self.one_bucket())
         targets = self.rows.select("vec_id", F.col("embedding").alias("target"))
         pairs = targets.join(F.broadcast(best), "vec_id").dropDuplicates(["query", "vec_id"])
         pairs = pairs.join(F.broadcast(sample), "query").toArrow()
@@ -136,7 +137,29 @@ class _Index:
     def search(
         self, queries: DataFrame, family: HashFamily, scored_pairs: Accumulator | None = None
     ) -> DataFrame:
-        """The best rows in the buckets that each `query` probes."""
+        """The best rows in the buckets that each `query` probes.
+
+        A query first visits the cells of its likeliest buckets. Its last place there is a floor for
+        the other visits, so the rows to merge do not grow with their number.
+        """
+        members, visits, tasks = self._route(queries, family)
+        score = partial(_score_cells, self.dimensions, self.wanted, scored_pairs)
+
+        def found(chosen: Column, askers: DataFrame) -> DataFrame:
+            asked = visits.where(chosen).join(askers, "query").drop("norm", "is_likeliest")
+            in_cells = stack([members, asked]).repartition(tasks, "cell")
+            return in_cells.sortWithinPartitions("cell", "query").mapInArrow(score, _FOUND)
+
+        first = found(F.col("is_likeliest"), queries.withColumn("floor", F.lit(-math.inf)))
+        first = store(_best(first, "query", self.wanted))
+        if visits.where(~F.col("is_likeliest")).isEmpty():
+            return first
+        floors = first.where(F.col("rank") == self.wanted).selectExpr("query", "score AS floor")
+        others = found(~F.col("is_likeliest"), queries.join(floors, "query", "left"))
+        return store(_best(stack([first, others]), "query", self.wanted))
+
+    def _route(self, queries: DataFrame, family: HashFamily) -> tuple[DataFrame, DataFrame, int]:
+        """The rows of each cell, the queries' visits to cells, and how many tasks to use."""
         cell_rows = COMPONENTS_PER_CELL / max(self.dimensions, _MIN_ROW_COMPONENTS)
         cells = math.ceil(max(self.size, 1) * family.tables / cell_rows)
         cell = F.pmod(F.xxhash64("bucket", "part"), F.lit(cells)).alias("cell")
@@ -153,22 +176,19 @@ class _Index:
         )
 
         probes = _buckets(family, self.dimensions, F.col("norm"), probing=True)
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(cells, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         visits = (
-            queries.repartition(min(cells, tasks), "query")
-            .select("query", F.explode(probes).alias("bucket"))
+            queries.repartition(tasks, "query")
+            .select("query", F.posexplode(probes).alias("probe", "bucket"))
             .join(broadcast_if_small(occupied), "bucket")
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .groupBy("query", cell)
-            .agg(F.collect_list("bucket").alias("buckets"))
-            .join(queries.drop("norm"), "query")
-        )
-        in_cells = stack([members, visits]).repartition(min(cells, tasks), "cell")
-        score = partial(_score_cells, self.dimensions, self.wanted, scored_pairs)
-        found = in_cells.sortWithinPartitions("cell", "query").mapInArrow(
-            score, "query bigint, vec_id bigint, score double"
+            .agg(
+                F.collect_list("bucket").alias("buckets"),
+                F.bool_or(F.col("probe") % family.probes == 0).alias("is_likeliest"),
+            )
         )
-        return _best(found, "query", self.wanted)
+        return members, store(visits), tasks
 
 
 def _buckets(family: HashFamily, dimensions: int, radius: Column, probing: bool) -> Column:
@@ -220,16 +240,17 @@ class _Cell:
     def answer(
         self, visits: pa.RecordBatch, wanted: int, scored: Accumulator | None
     ) -> pa.RecordBatch:
-        """Each visiting query's best rows in its `buckets`."""
+        """Each visiting query's best rows in its `buckets`, unless they are below its `floor`."""
         buckets, counts = arrays.list_values(visits["buckets"])
         starts = np.searchsorted(self._buckets, buckets)
         sizes = np.searchsorted(self._buckets, buckets, "right") - starts
         queries = _matrix(visits["embedding"], self._vectors.shape[1])
-        best, scores = [], []
-        for query, (low, high) in zip(queries, pairwise(arrays.offsets_of(counts))):
+        floors, best, scores = visits["floor"].fill_null(-math.inf).to_numpy(), [], []
+        for query, floor, (low, high) in zip(queries, floors, pairwise(arrays.offsets_of(counts))):
             rows = arrays.ranges(starts[low:high], sizes[low:high])
             # Unlike a matrix product, this rounds equal rows equally wherever they lie.
             products = np.einsum("ij,j->i", self._vectors.take(rows, 0), query)
+            rows, products = rows[products >= floor], products[products >= floor]
             top = _top(products, self._ids[rows], wanted * self._most_repeats)[:wanted]
             best.append(self._ids[rows[top]])
             scores.append(products[top])
