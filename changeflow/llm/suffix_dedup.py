@@ -34,9 +34,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
     Returns for each row `doc_id`, `n_bytes`, `removed` (the maximal spans, as byte offsets `start`
     and exclusive `end`) and `kept` (the other UTF-8 bytes; a cut may divide a character).
 
-    Strings are judged on the input and never cross documents. A null text is empty. Rows with equal
-    ids take nothing from one another, and a null id comes after all others. Other columns are
-    ignored, and an empty table gives an empty result.
+    Strings are judged on the input and never cross documents. A null text is empty, and very long
+    texts are read whole. Rows with equal ids take nothing from one another, and a null id comes
+    after all others. Other columns are ignored, and an empty table gives an empty result.
     """
     if not 16 <= min_bytes <= 10_000:
         raise ValueError("min_bytes must lie between 16 and 10,000.")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,11 @@ HOT_LIST = -1
 
 _BYTES_PER_STEP = 1 << 16
 _SEGMENTS_PER_SPLIT = 1 << 14
+# A hot anchor's segments are sorted in chunks, each together with the anchor's earliest ones.
+_SEGMENTS_PER_CHUNK = 1 << 10
+_LEADING_SEGMENTS = 1 << 5
+# Marks the anchor of a single window, which is a hash of all its bytes.
+_WHOLE_WINDOW = np.uint64(1 << 63)
 _LAST_ID = 2**63 - 1
 # Once the unique anchors are out, this many bits per bucket keep nearly all others apart. Anchors
 # that collide are merely sorted together.
@@ -51,8 +56,8 @@ class Shards:
 
     @property
     def segment(self) -> np.dtype:
-        """A stretch with its bytes. Those of a known copy are left out."""
-        return np.dtype([*_STRETCH, ("is_copy", "?"), ("bytes", "u1", self.width)])
+        """A stretch with its bytes. They are left out once it is known that it `is_lost`."""
+        return np.dtype([*_STRETCH, ("is_lost", "?"), ("bytes", "u1", self.width)])
 
     def anchor(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each anchor's count to its bucket, with the first stretch that has it.
@@ -82,7 +87,11 @@ class Shards:
         return pa.concat_tables([returned, pack(hot, np.full(len(hot), HOT_LIST))])
 
     def cut_segments(self, texts: pa.Table, parcels: pa.Table, hot: np.ndarray) -> pa.Table:
-        """Send the bytes of stretches to their shards. A hot anchor's windows go one by one."""
+        """Send the bytes of stretches to their shards.
+
+        The suffixes of hot anchors are sorted here first, which settles the windows that an earlier
+        text of this bucket holds. Their other windows go on one by one.
+        """
         stretches = unpack(parcels, COUNTED)
         # In this order the padding of short segments lies together and takes no room in a parcel.
         stretches = stretches.take(np.argsort(stretches["windows"], kind="stable"))
@@ -90,32 +99,25 @@ class Shards:
         fields = {name: stretches[name] for name, _ in _STRETCH}
         segments = make_records(self.segment, len(stretches), **fields)
         self._fill(segments, data, offsets[_rows_of(texts, stretches)] + stretches["start"])
-        self._mark_copies(segments)
 
-        is_hot = np.isin(segments["anchor"], hot) & ~segments["is_copy"]
-        crowded = np.array_split(segments.compress(is_hot), 1 + is_hot.sum() // _SEGMENTS_PER_SPLIT)
-        parts = chain([segments.compress(~is_hot)], map(self._single_windows, crowded))
-        return pa.concat_tables(
-            self.exchange.send(part, self._shard_of(part), texts["home"][0]) for part in parts
-        )
+        is_hot = np.isin(segments["anchor"], hot)
+        crowded, sender = segments.compress(is_hot), texts["home"][0]
+        repeats = self._repeats(crowded, np.ones(len(crowded), bool))
+        lost = self._lost_parts(crowded, repeats)
+        sent = [self._send(part, sender) for part in (segments.compress(~is_hot), lost)]
+        for start in range(0, len(crowded), _SEGMENTS_PER_SPLIT):
+            split = slice(start, start + _SEGMENTS_PER_SPLIT)
+            sent.append(self._send(self._single_windows(crowded[split], ~repeats[split]), sender))
+        return pa.concat_tables(sent)
 
     def find_spans(self, parcels: pa.Table) -> pa.Table:
         """Send the span that each segment of a shard loses back to its text."""
         segments = unpack(parcels, self.segment)
-        leaders = self._mark_copies(segments)
-        first = np.where(segments["is_copy"], 0, self.max_windows)
-        last = np.where(segments["is_copy"], segments["windows"].astype(np.int64) - 1, -1)
-        for rows in self._contested(segments, leaders):
-            segment, window = self._repeated_windows(segments.take(rows))
-            np.minimum.at(first, rows[segment], window)
-            np.maximum.at(last, rows[segment], window)
-
-        # All windows of a segment overlap, so those that repeat form a single span.
-        first, last = first[leaders], last[leaders]
-        loses = last >= 0
-        fields = {name: segments[name][loses] for name, _ in _PLACE}
-        fields["start"] = fields["start"] + first[loses]
-        spans = make_records(SPAN, loses.sum(), size=(last - first)[loses] + self.window, **fields)
+        contested = segments.compress(~segments["is_lost"])
+        repeats = self._repeats(contested, contested["anchor"] >= _WHOLE_WINDOW)
+        lost = np.concatenate([segments[segments["is_lost"]], self._lost_parts(contested, repeats)])
+        fields = {name: lost[name] for name, _ in _PLACE}
+        spans = make_records(SPAN, len(lost), size=self._sizes(lost), **fields)
         return self.exchange.send(spans, spans["home"], parcels["bucket"][0])
 
     def _stretches(
@@ -151,12 +153,13 @@ class Shards:
         return stretches, starts
 
     def _count_anchors(self, stretches: np.ndarray, data: np.ndarray, starts: np.ndarray) -> None:
-        """Count an anchor that repeats by its different stretches, as only those cost sorting."""
+        """Count an anchor that repeats by each text's different stretches, which cost sorting."""
         order = np.argsort(stretches["anchor"])
         opens = arrays.opens_run(stretches["anchor"][order])
         repeats = ~(opens & np.roll(opens, -1))
         rows, groups = order[repeats], (np.cumsum(opens) - 1)[repeats]
         contents = arrays.hash_spans(data, starts[rows], self._sizes(stretches)[rows].astype(int))
+        contents += arrays.mix(stretches["document"][rows])
         kinds = np.bincount(groups[np.unique(contents, return_index=True)[1]], None, opens.sum())
         stretches["count"][order[opens]] = 1 + kinds
 
@@ -186,47 +189,72 @@ class Shards:
         for shift in _word_shifts(self.width):
             words = segments["bytes"][:, shift : shift + 8].view("<u8")
             digests = arrays.mix(digests) + words[:, 0]
-        return digests
-
-    def _mark_copies(self, segments: np.ndarray) -> np.ndarray:
-        """Leave the sorting of identical segments to one row of the earliest document with them.
-
-        Returns for each row the one whose outcome it shares: itself, unless it is such a twin.
-        """
-        rows = np.flatnonzero(~segments["is_copy"])
-        rows = rows[np.argsort(self._digests(segments)[rows])]
-        content, documents = segments["bytes"][rows], segments["document"][rows]
-        opens = arrays.opens_run(segments["windows"][rows])
-        opens[1:] |= (content[1:] != content[:-1]).any(axis=1)
-        is_copy = documents > arrays.over_runs(np.minimum, documents, opens)
-        copies, originals, leaders = rows[is_copy], rows[~is_copy], np.arange(len(segments))
-        is_first_twin = arrays.opens_run(np.cumsum(opens)[~is_copy])
-        leaders[originals] = arrays.over_runs(np.minimum, originals, is_first_twin)
-        segments["is_copy"][copies] = True
-        segments["bytes"][copies] = segments["anchor"][copies] = 0
-        return leaders
-
-    def _single_windows(self, segments: np.ndarray) -> np.ndarray:
-        """One segment for each window, anchored by its whole content."""
-        counts = segments["windows"].astype(np.int64)
-        singles = np.repeat(segments, counts)
-        singles["start"], singles["windows"] = arrays.ranges(segments["start"], counts), 1
-        starts = arrays.ranges(self.width * np.arange(len(segments)), counts)
-        self._fill(singles, segments["bytes"].ravel(), starts)
-        singles["anchor"] = self._digests(singles)
-        self._mark_copies(singles)
+        return arrays.mix(digests)
+
+    def _lost_parts(self, segments: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        """All windows of a segment overlap, so those that repeat form a single span."""
+        loses = repeats.any(axis=1)
+        lost, first = segments.compress(loses), repeats[loses].argmax(axis=1)
+        lost["start"] = lost["start"] + first
+        lost["windows"] = self.max_windows - repeats[loses, ::-1].argmax(axis=1) - first
+        lost["is_lost"], lost["bytes"], lost["anchor"] = True, 0, 0
+        return lost
+
+    def _single_windows(self, segments: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+        """One segment for each wanted window, anchored by its whole content."""
+        is_window = np.arange(self.max_windows) < segments["windows"][:, None]
+        rows, windows = np.nonzero(is_wanted & is_window)
+        singles = segments.take(rows)
+        singles["start"], singles["windows"] = singles["start"] + windows, 1
+        self._fill(singles, segments["bytes"].ravel(), self.width * rows + windows)
+        singles["anchor"] = self._digests(singles) | _WHOLE_WINDOW
         return singles
 
-    def _shard_of(self, segments: np.ndarray) -> np.ndarray:
+    def _send(self, segments: np.ndarray, sender: pa.Scalar) -> pa.Table:
         by_anchor = self.exchange.bucket_of(segments["anchor"])
-        return np.where(segments["is_copy"], segments["home"], by_anchor)
-
-    def _contested(self, segments: np.ndarray, leaders: np.ndarray) -> Iterator[np.ndarray]:
-        """The different rows that share their anchor, in cache-sized portions of whole anchors."""
-        rows = np.flatnonzero(~segments["is_copy"] & (leaders == np.arange(len(leaders))))
-        rows = rows[np.argsort(segments["anchor"][rows])]
-        _, counts = np.unique(segments["anchor"][rows], return_counts=True)
-        rows, counts = rows[np.repeat(counts > 1, counts)], counts[counts > 1]
+        shards = np.where(segments["is_lost"], segments["home"], by_anchor)
+        return self.exchange.send(segments, shards, sender)
+
+    def _repeats(self, segments: np.ndarray, may_split: np.ndarray) -> np.ndarray:
+        """For each segment and window, whether the suffix order shows it in an earlier document."""
+        different, twin_of = self._twins(segments)
+        segments = segments.take(different)
+        repeats = np.zeros((len(segments), self.max_windows), bool)
+        for rows in self._portions(segments, may_split[different]):
+            segment, window = self._repeated_windows(segments.take(rows))
+            repeats[rows[segment], window] = True
+        return repeats[twin_of]
+
+    def _twins(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Equal segments of one document fare alike. Gives one of each, and which each row is."""
+        rows = np.argsort(self._digests(segments) + arrays.mix(segments["document"]))
+        opens = arrays.opens_run(segments["document"][rows])
+        opens |= arrays.opens_run(segments["windows"][rows])
+        alike = np.flatnonzero(~opens)
+        opens[alike] = (segments["bytes"][rows[alike]] != segments["bytes"][rows[alike - 1]]).any(1)
+        twin_of = np.empty(len(rows), np.int64)
+        twin_of[rows] = np.cumsum(opens) - 1
+        return rows[opens], twin_of
+
+    def _portions(self, segments: np.ndarray, may_split: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows that share their anchor, in cache-sized portions of whole anchors.
+
+        An anchor `may_split` where that loses nothing: if its windows are all equal, or if those
+        that stay unmatched will be sorted again.
+        """
+        rows = np.argsort(segments["anchor"])
+        starts = np.flatnonzero(arrays.opens_run(segments["anchor"][rows]))
+        counts = np.diff(starts, append=len(rows))
+        is_split = may_split[rows[starts]] & (counts > _SEGMENTS_PER_CHUNK)
+        for start, count in zip(starts[is_split], counts[is_split]):
+            own = rows[start : start + count]
+            own = own[np.argsort(segments["document"][own])]
+            leading, rest = np.split(own, [_LEADING_SEGMENTS])
+            for chunk in np.array_split(rest, count // _SEGMENTS_PER_CHUNK):
+                yield np.concatenate([leading, chunk])
+
+        is_whole = ~is_split & (counts > 1)
+        rows, counts = rows[np.repeat(is_whole, counts)], counts[is_whole]
         offsets = arrays.offsets_of(counts)
         for start, end in arrays.portions(counts * self.width, _BYTES_PER_STEP):
             yield rows[offsets[start] : offsets[end]]

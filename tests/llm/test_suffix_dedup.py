@@ -59,6 +59,8 @@ def test_a_passage_in_every_document_is_spread_over_the_shards(documents, monkey
         return hot_lists[-1]
 
     monkeypatch.setattr(suffix_dedup, "MIN_HOT_COUNT", 1)
+    monkeypatch.setattr("changeflow.llm.suffix_shards._SEGMENTS_PER_CHUNK", 3)
+    monkeypatch.setattr("changeflow.llm.suffix_shards._LEADING_SEGMENTS", 1)
     monkeypatch.setattr(Exchange, "sized_for", lambda _: Exchange(8))
     monkeypatch.setattr(suffix_dedup, "hot_anchors", record)
     chance = random.Random(3)
@@ -68,6 +70,13 @@ def test_a_passage_in_every_document_is_spread_over_the_shards(documents, monkey
     assert len(hot_lists[0])
 
 
+def test_without_the_suffix_order_not_even_copies_are_found(documents, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MIN_HOT_COUNT", 1)
+    monkeypatch.setattr("changeflow.llm.suffix_shards.suffix_array", lambda _: np.zeros(0, int))
+    texts = [prose(random.Random(n // 198), 30) for n in range(200)]
+    assert remove_repeats(documents(list(enumerate(texts)))).where("size(removed) > 0").isEmpty()
+
+
 def test_a_long_run_of_one_byte_is_sorted_as_a_few_segments(documents):
     cut = remove_repeats(documents([(1, "b" + "a" * 51), (2, "a" * 5_000_000 + "b")]))
     assert_rows(cut, [(1, 52, [], b"b" + b"a" * 51), (2, 5_000_001, [(0, 5_000_000)], b"b")])
