@@ -24,6 +24,7 @@ def measure_contamination(
     See `find_windows` for what counts as an occurrence. A null text has no words. Repeated rows
     and null ids are measured like any others. Other columns are ignored; without documents the
     result is empty, and without items nothing is hit.
+    Very long texts are read whole.
     """
     found = find_windows(documents, benchmark, window_words, containment)
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)

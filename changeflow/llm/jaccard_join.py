@@ -42,6 +42,7 @@ def similarity_classes(
     Words lie between ASCII white space, with A-Z in lower case. A text of too few words is one
     shingle, and a null or blank text links with nothing. Repeated rows link like any copies, and a
     null id comes after all others. Other columns are ignored; an empty table gives an empty result.
+    Very long texts are read whole.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1].")

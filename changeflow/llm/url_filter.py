@@ -54,8 +54,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     wins, then the longest pattern, then blocking. Rules without pattern or verdict are ignored, and
     a null priority is the lowest. Where no rule fits, the verdict is `default`.
 
-    A URL that is null or lacks `://` has an empty host and path. Repeated rows and null ids are
-    judged like any others. Other columns are ignored, and an empty table gives an empty result.
+    A URL that is null or lacks `://` has an empty host and path. A very long one is matched whole.
+    Repeated rows and null ids are judged like any others. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     url = F.coalesce("url", F.lit(""))
     host, path, query = (
