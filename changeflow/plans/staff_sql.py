@@ -114,6 +114,8 @@ ALL_EMPLOYEES = "FROM employees"
 
 EMPLOYEES_WITH_HIRE_DAY = "SELECT *, hire_date::DATE::VARCHAR AS test_col FROM employees"
 
+_END_OF_FEED = 2**63 - 1
+
 # Each final row is traced back through the changes that brought it to its id, to where it began.
 EDITED_EMPLOYEES_WITH_HIRE_DAY = f"""
 WITH RECURSIVE final AS ({EMPLOYEES_AFTER_ALL_CHANGES}),
@@ -121,11 +123,15 @@ events AS (
     SELECT DISTINCT id, seq, CASE id WHEN new_id THEN old_id END AS came_from
     FROM employee_changes, unnest([old_id, new_id]) AS ids(id) WHERE old_id IS DISTINCT FROM new_id
 ),
+stays AS (
+    SELECT *, lead(seq, 1, {_END_OF_FEED}) OVER (PARTITION BY id ORDER BY seq) AS next_seq
+    FROM events
+),
 trail AS (
-    SELECT employee_id, employee_id AS id, 9223372036854775807 AS seq FROM final
+    SELECT employee_id, employee_id AS id, {_END_OF_FEED} AS seq FROM final
     UNION ALL
-    SELECT t.employee_id, e.came_from, e.seq
-    FROM trail t ASOF JOIN events e ON e.id = t.id AND t.seq > e.seq
+    SELECT t.employee_id, s.came_from, s.seq
+    FROM trail t JOIN stays s ON s.id = t.id AND t.seq > s.seq AND t.seq <= s.next_seq
 ),
 origins AS (FROM trail QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY seq) = 1)
 SELECT f.* REPLACE (if(f.salary >= 5000, f.salary + 1000, f.salary)::DECIMAL(18, 2) AS salary),

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.times import wall_clock
 from changeflow.operators import transactions
-from changeflow.operators.feeds import archive_deleted
+from changeflow.operators.feeds import DELETE, archive_deleted
 from changeflow.plans.changes import bonuses
 from changeflow.sources.output import Output
 from changeflow.sources.scratch import materialize
-from changeflow.sources.tables import scan_table
+from changeflow.sources.tables import added_columns, scan_table
 
 KEY = "emp_id"
 
@@ -30,14 +30,21 @@ def transaction_replay_job(
     """Rebuild the table from its snapshot and the log, keeping only what was committed.
 
     Publishes `employees` (the result, with the `commit_seq` that last stored each row), the
-    `discarded` changes, which were rolled back or undone, and those still `pending`.
+    `discarded` changes, which were rolled back or undone, and those still `pending`. An added
+    column keeps its value until the row is deleted.
     """
     staff, status = _staff(spark, input_dir), F.col("status")
     changes = materialize(
         transactions.resolve_changes(_log(spark, input_dir), ["op", *staff.columns])
     )
+    replayed = transactions.apply_committed(staff, changes, KEY)
+    employees = scan_table(spark, input_dir, "employees")
+    if added := added_columns(employees, "employees"):
+        deleted = changes.where(F.isnotnull("commit_seq") & (F.col("op") == DELETE))
+        values = employees.select(F.col("employee_id").alias(KEY), *added)
+        replayed = replayed.join(values.join(deleted[[KEY]].distinct(), KEY, "anti"), KEY, "left")
     output = Output(spark, output_dir).publish(
-        employees=transactions.apply_committed(staff, changes, KEY),
+        employees=replayed,
         discarded=changes.where(status.isin(transactions.ROLLED_BACK, transactions.UNDONE)),
         pending=changes.where(status == transactions.OPEN),
     )

@@ -98,6 +98,12 @@ def as_declared(table: DataFrame, name: str) -> DataFrame:
     return table.to(merge_schemas(declared, table.schema))
 
 
+def added_columns(table: DataFrame, name: str) -> list[str]:
+    """The columns that a table has beyond its declared ones."""
+    declared = StructType.fromDDL(SCHEMAS[name]).names
+    return [column for column in table.columns if column not in declared]
+
+
 def published_stamp(table: StoredTable) -> str:
     """Every write to a published table ends its list of folders with a name never used before."""
     return table.folders[-1]

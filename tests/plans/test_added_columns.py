@@ -7,7 +7,16 @@ from pyspark.sql.types import VarcharType
 
 from changeflow.operators.lineage import carry_values
 from changeflow.operators.mutations import update_where
-from changeflow.plans import books, changes, salaries, school, staff, streams, transfers
+from changeflow.plans import (
+    books,
+    changes,
+    salaries,
+    school,
+    staff,
+    streams,
+    transactions,
+    transfers,
+)
 from changeflow.sources.output import Output
 from changeflow.sources.schemas import declare, widths
 from changeflow.sources.tables import SNAPSHOTS, scan_table
@@ -77,6 +86,16 @@ def test_values_follow_their_rows_through_a_feed_that_lacks_them(spark, messy, b
     assert widths(result.schema) == {"badge": 5}
 
 
+def test_a_replay_keeps_values_until_a_delete_is_committed(spark, messy, badged):
+    log = models.replay_transactions(messy).changes
+    deleted = {row.emp_id for row in log if row.status == "committed" and row.op == "Delete"}
+    kept = {row.employee_id for row in messy.rows("employees")} - deleted
+    result = transactions.transaction_replay_job(spark, badged)
+    assert_rows(result["emp_id", "badge"].dropna(), [(key, f"#{key}") for key in kept])
+    assert_rows(result.drop("badge"), messy.sql(SQL[transactions.transaction_replay_job]))
+    assert widths(result.schema) == {"badge": 5}
+
+
 @pytest.mark.usefixtures("tiny_slices")
 def test_values_take_turns_at_one_hot_key(table):
     swaps = [(1, 0), (2, 1), (3, 2), (0, 3)] * 7
