@@ -3,6 +3,9 @@
 A window of an item is the set of its shingles, each with its offset. If a document may lack at
 most `m` of them, it must hold one of any `m + 1`. So only a window's `m + 1` rarest shingles are
 joined with the corpus. Each match fixes where the window would lie, and that place is verified.
+
+A match carries only a digest of its window's items. The lists themselves are looked up at the end,
+so a header that thousands of items share costs no more per match than any other window.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +18,8 @@ from changeflow.operators.joins import attach
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
 _WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 
+SHINGLE_WORDS = 3
+
 
 def measure_contamination(
     documents: DataFrame, benchmark: DataFrame, window_words: int = 10, containment: float = 1.0
@@ -26,15 +31,19 @@ def measure_contamination(
     result is empty, and without items nothing is hit.
     Very long texts are read whole.
     """
-    found = find_windows(documents, benchmark, window_words, containment)
+    found, item_lists = _match(documents, benchmark, window_words, containment, SHINGLE_WORDS)
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     hits = found.groupBy("doc_key").agg(
         F.size(_union_of(covered)).alias("n_hit"),
-        F.sort_array(_union_of(F.col("item_ids"))).alias("item_ids"),
+        F.sort_array(F.collect_set("item_list")).alias("item_lists"),
     )
+    hits = store(hits.withColumn("combination", _digest("item_lists")))
     n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint")
     sizes = documents.select("doc_id", document_key().alias("doc_key"), n_words.alias("n_words"))
-    return attach(sizes, hits, ["doc_key"]).select(
+    # A clean document gets a key of its own, which matches nothing and spreads the join evenly.
+    combination = F.coalesce("combination", F.col("doc_key").cast("string").cast("binary"))
+    measured = attach(sizes, hits, ["doc_key"]).withColumn("combination", combination)
+    return measured.join(_merged_items(hits, item_lists), "combination", "left").select(
         "doc_id",
         "n_words",
         F.zeroifnull("n_hit").cast("bigint").alias("n_hit"),
@@ -47,7 +56,7 @@ def find_windows(
     benchmark: DataFrame,
     window_words: int = 10,
     containment: float = 1.0,
-    shingle_words: int = 3,
+    shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
     """Every occurrence of a benchmark window: `doc_key`, `start`, `length` (in words), `item_ids`.
 
@@ -56,6 +65,18 @@ def find_windows(
     offsets; at 1, where the words are the same. A-Z count as lower case. Items without words have
     no window, and a null `item_id` is not listed.
     """
+    found, item_lists = _match(documents, benchmark, window_words, containment, shingle_words)
+    return found.join(item_lists, "item_list", "left").drop("item_list")
+
+
+def _match(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window_words: int,
+    containment: float,
+    shingle_words: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The occurrences, each with the digest `item_list`, and the `item_ids` of every digest."""
     if min(window_words, shingle_words) < 1 or not 0 < containment <= 1:
         raise ValueError("Windows and shingles need words, and containment must lie in (0, 1].")
     windows = store(_windows(benchmark, window_words, shingle_words, containment))
@@ -71,9 +92,26 @@ def find_windows(
         candidates.where(fits)
         .withColumn("passage", F.explode(F.array(passage)))
         .where(_overlap(shingle_words) >= F.col("needed"))
-        .select("doc_key", start.alias("start"), length.alias("length"), "item_ids")
+        .select("doc_key", start.alias("start"), length.alias("length"), "item_list")
     )
-    return found if containment == 1 else found.distinct()
+    item_lists = windows.select("item_list", "item_ids").dropDuplicates(["item_list"])
+    return found if containment == 1 else found.distinct(), item_lists
+
+
+def _merged_items(hits: DataFrame, item_lists: DataFrame) -> DataFrame:
+    """The sorted `item_ids` of each distinct `combination` of lists that some document has."""
+    return (
+        hits.select("combination", "item_lists")
+        .distinct()
+        .select("combination", F.explode("item_lists").alias("item_list"))
+        .join(item_lists, "item_list")
+        .groupBy("combination")
+        .agg(F.sort_array(_union_of(F.col("item_ids"))).alias("item_ids"))
+    )
+
+
+def _digest(array: str) -> Column:
+    return F.unhex(F.sha2(F.to_json(array), 256))
 
 
 def _words() -> Column:
@@ -97,6 +135,7 @@ def _windows(benchmark: DataFrame, length: int, shingle_words: int, share: float
         items.withColumn("start", F.explode(starts))
         .groupBy(F.slice("words", F.col("start"), length).alias("window"))
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("item_list", _digest("item_ids"))
         .withColumn("width", F.least(F.size("window"), F.lit(shingle_words)))
         .withColumn("shingles", F.size("window") - F.col("width") + 1)
         .withColumn("needed", F.ceil(F.col("shingles") * F.lit(share).cast("decimal(10,9)")))
@@ -132,7 +171,7 @@ def _prefixes(windows: DataFrame, probes: DataFrame, shingle_words: int) -> Data
         attach(members, counts, ["shingle"])
         .withColumn("in_prefix", rarity <= F.col("shingles") - F.col("needed") + 1)
         .where(F.col("in_prefix") & F.col("count").isNotNull())
-        .select("shingle", "offset", "window", "shingles", F.col("needed").cast("int"), "item_ids")
+        .select("shingle", "offset", "window", "shingles", F.col("needed").cast("int"), "item_list")
     )
 
 

@@ -43,6 +43,15 @@ def test_a_lower_containment_tolerates_an_exchanged_word(documents, benchmark_of
     assert_rows(found.select("doc_key.doc_id", "start", "item_ids"), [(0, 0, [7]), (2, 1, [7])])
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_header_that_many_items_and_documents_share(documents, benchmark_of):
+    header = "answer the following question with a single word and give no reasons"
+    items = [(n, f"{header} case {n}") for n in range(300)]
+    rows = [(n, f"page {n} {header} case {n % 7}" if n % 3 else f"page {n}") for n in range(300)]
+    measured = measure_contamination(documents(rows), benchmark_of(items))
+    assert_rows(measured, brute_force.contamination(rows, items, 10))
+
+
 def test_empty_tables(documents, benchmark_of):
     assert_rows(measure_contamination(documents([]), benchmark_of([(1, "a b")])), [])
     assert_rows(measure_contamination(documents([(1, "a b")]), benchmark_of([])), [(1, 2, 0, [])])
