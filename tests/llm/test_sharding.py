@@ -32,6 +32,31 @@ def test_a_key_passes_only_full_shards_on_its_way_clockwise(spark, slack, capaci
         assert own == row.shard and all(loads[shard] == capacity for shard in passed)
 
 
+def walk_ring(keys, nodes, capacities):
+    """One key at a time tries its next node. All keys make one hop before any makes a second."""
+    points, owners = zip(*sorted(nodes))
+    waiting, loads, hops = sorted(keys), Counter(), 0
+    while waiting:
+        turned_away = []
+        for point, key in waiting:
+            shard = owners[(bisect(points, point) + hops) % len(points)]
+            if loads[shard] < capacities[shard]:
+                yield key, shard, loads[shard], hops
+                loads[shard] += 1
+            else:
+                turned_away.append((point, key))
+        waiting, hops = turned_away, hops + 1
+
+
+@pytest.mark.parametrize(("slack", "capacities"), [(0.0, [167] * 4 + [166] * 2), (0.2, [200] * 6)])
+def test_the_placement_equals_a_walk_of_single_keys(table, spark, slack, capacities):
+    keys = table("id bigint", [*((n,) for n in range(660)), *[(7,)] * 330, *[(None,)] * 10])
+    points = map(tuple, keys.select(F.xxhash64("id"), "id").collect())
+    nodes = spark.range(24).selectExpr("xxhash64(id div 4, id % 4)", "id div 4").collect()
+    placed = assign_shards(keys, "id", shards=6, virtual_nodes=4, slack=slack)
+    assert_rows(placed, list(walk_ring(points, nodes, capacities)))
+
+
 def test_few_keys_move_when_a_shard_or_rows_are_added(spark):
     def shard_of(rows, shards):
         return dict(assign_shards(spark.range(rows), "id", shards).select("id", "shard").collect())
