@@ -1,10 +1,11 @@
-"""The three steps that run as Python inside tasks, on streams of Arrow batches.
+"""The four steps that run as Python inside tasks, on streams of Arrow batches.
 
 Each is sequential by nature, and Spark hands it bounded, already partitioned work. The module
 imports nothing else from the package and travels with the task, so executors need no copy of it.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -71,6 +72,25 @@ def _transfer(
     return ACCEPTED
 
 
+def fold_shortfalls(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Pay each request whose source has gained its `shortfall` from the earlier ones of its cell.
+
+    Appends `moves`. An entry without a source hands on what its payee gained in earlier slices.
+    """
+    current_cell, gains = None, defaultdict(int)
+    for batch in batches:
+        outcomes = []
+        for cell, src, dst, cents, shortfall in _entries(batch, "src", "dst", "cents", "shortfall"):
+            if cell != current_cell:
+                current_cell, gains = cell, defaultdict(int)
+            moves = src is None or gains[src] >= shortfall
+            if moves:
+                gains[src] -= cents
+                gains[dst] += cents
+            outcomes.append((moves,))
+        yield _append(batch, outcomes, moves="bool")
+
+
 def fold_ordered_inserts(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Let each attempt take its key unless the key is taken or its batch has stopped.
 

@@ -2,8 +2,9 @@
 
 A transfer is accepted only if its source covers it at that moment, so every verdict rests on the
 earlier ones. Ledgers are folded side by side (see `folding`). One that is too large for a task is
-split into groups of accounts between which no money can move, and such a group, if need be, into
-slices that hand on their balances.
+split into groups of accounts between which no money can move. A group that is still too large is
+folded in slices that hand on their balances, if these are few. Otherwise bounds on the balances
+decide what they can in parallel (see `balance_bounds`), and only the requests in doubt are folded.
 
 `accounts` has `acc_id`, `ledger_id` and `balance`. `transfers` is a log with `seq`, `ts`,
 `ledger_id`, `src_acc`, `dst_acc` and `amount`. The verdicts repeat each request once and add:
@@ -19,6 +20,13 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.numbers import from_cents, to_cents
 from changeflow.functions.predicates import present
+from changeflow.operators.balance_bounds import (
+    MOVES,
+    decide_by_bounds,
+    in_doubt,
+    shortfalls,
+    with_exact_balances,
+)
 from changeflow.operators.components import connected_components
 from changeflow.operators.folding import BOOK, CELL, fold_cells, fold_slices
 from changeflow.operators.joins import attach, stack
@@ -31,10 +39,20 @@ from changeflow.operators.kernels import (
     OUTGOING_TRANSFER,
     TRANSFER,
     fold_balances,
+    fold_shortfalls,
 )
-from changeflow.operators.slicing import COARSE, SLICE, find_slicing
+from changeflow.operators.slicing import COARSE, SLICE, find_slicing, min_slice_rows
 from changeflow.sources.scratch import materialize
 
+# Bounds take many times the work of a fold, but spread it over all tasks. They pay off only where
+# a long chain of slices would keep a cluster waiting.
+MAX_SERIAL_SLICES_SETTING = "spark.changeflow.maxSerialSlices"
+DEFAULT_MAX_SERIAL_SLICES = 64
+
+# With a larger share of the requests in doubt, folding all of them costs less than folding these
+# and then summing up the balances.
+MAX_DOUBTFUL_SHARE = 0.8
+
 
 def screen_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Decide each transfer within its ledger; accounts of other ledgers count as unknown.
@@ -102,13 +120,63 @@ def _fold_groups(entries: DataFrame) -> DataFrame:
     if slicing is None:
         return _fold(entries)
     whole, sliced = slicing.split(entries)
+    limit = entries.sparkSession.conf.get(MAX_SERIAL_SLICES_SETTING, str(DEFAULT_MAX_SERIAL_SLICES))
+    settle = _fold_all_slices if slicing.most_cuts < int(limit) else _settle_by_bounds
+    return stack([_fold(whole), settle(sliced)])
+
+
+def _settle_by_bounds(sliced: DataFrame) -> DataFrame:
+    bounded = decide_by_bounds(sliced.drop(SLICE), 2 * min_slice_rows(sliced.sparkSession, COARSE))
+    if in_doubt(bounded).count() > MAX_DOUBTFUL_SHARE * bounded.where(present("seq")).count():
+        return _fold_all_slices(sliced)
+    return with_exact_balances(bounded, _replay_doubtful(materialize(shortfalls(bounded))))
+
+
+def _replay_doubtful(requests: DataFrame) -> DataFrame:
+    """Add `MOVES`. Only doubts link accounts now, so a hub that is surely covered links none."""
+    if find_slicing(requests, [BOOK], ["seq"], COARSE) is None:
+        return _fold_doubtful(requests)
+    payers = requests.groupBy(F.col("src").alias("dst")).agg(F.max("seq").alias("last_doubt"))
+    needy_payee = F.when(F.col("seq") < F.col("last_doubt"), F.col("dst"))
+    requests = materialize(attach(requests, payers, ["dst"]).withColumn("dst", needy_payee))
+    groups = connected_components(requests.where(present("dst")), "src", "dst").toDF("src", "group")
+    grouped = attach(requests, groups, ["src"]).withColumn(BOOK, F.coalesce("group", "src"))
+    grouped = materialize(grouped.drop("last_doubt", "group"))
+
+    slicing = find_slicing(grouped, [BOOK], ["seq"], COARSE)
+    if slicing is None:
+        return _fold_doubtful(grouped)
+    whole, sliced = slicing.split(grouped)
+    mentions = _mentions(sliced).where(present("dst"))
+    return stack([_fold_doubtful(whole), fold_slices(sliced, mentions, _fold_doubtful, _gains)])
+
+
+def _fold_doubtful(requests: DataFrame) -> DataFrame:
+    return fold_cells(requests, fold_shortfalls, f"{MOVES} boolean")
+
+
+def _gains(folded: DataFrame) -> DataFrame:
+    """What each account has gained from doubtful requests so far, as an entry of a later slice."""
+    paid, cents = folded.where(MOVES), F.col("cents").cast("decimal(20,0)")
+    movements = stack([
+        paid.select(BOOK, F.col("src").alias("dst"), (-cents).alias("cents")),
+        paid.select(BOOK, "dst", cents.alias("cents")),
+    ])
+    accounts = movements.where(present("dst")).groupBy(BOOK, "dst")
+    return accounts.agg(F.sum("cents").cast("bigint").alias("cents"))
+
+
+def _mentions(requests: DataFrame) -> DataFrame:
+    return requests.select(*CELL, F.explode(F.array("src", "dst")).alias("dst"))
+
+
+def _fold_all_slices(sliced: DataFrame) -> DataFrame:
     is_opening = F.col("kind") == OPENING_BALANCE
     requests = sliced.where(~is_opening)
-    mentions = requests.select(*CELL, F.explode(F.array("src", "dst")).alias("dst"))
+    mentions = _mentions(requests)
     first_mentions = mentions.groupBy(BOOK, "dst").agg(F.min(SLICE).alias(SLICE))
     openings = sliced.where(is_opening).drop(SLICE).join(first_mentions, [BOOK, "dst"])
-    in_slices = fold_slices(stack([requests, openings]), mentions, _fold, _closing_balances)
-    return stack([_fold(whole), in_slices])
+    return fold_slices(stack([requests, openings]), mentions, _fold, _closing_balances)
 
 
 def _fold(entries: DataFrame) -> DataFrame:

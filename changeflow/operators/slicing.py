@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import attach
@@ -81,13 +81,17 @@ class Slicing:
         return rows.withColumn(SLICE, F.col(SLICE) - F.size("_cuts") + LAST_SLICE).drop("_cuts")
 
 
+def min_slice_rows(spark: SparkSession, grain: Grain) -> int:
+    """The least size of a slice. Up to twice as many rows are never cut."""
+    setting = spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))
+    return int(setting) * grain.min_rows_factor
+
+
 def find_slicing(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], grain: Grain = FINE
 ) -> Slicing | None:
     """Choose cut points for the keys of `rows` that overload a task; None if there are none."""
-    conf = rows.sparkSession.conf
-    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    min_rows *= grain.min_rows_factor
+    min_rows = min_slice_rows(rows.sparkSession, grain)
     row_count = rows.count()
     if row_count <= 2 * min_rows:
         return None
