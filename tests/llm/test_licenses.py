@@ -2,9 +2,10 @@
 
 import random
 
-from changeflow.llm.license_rules import RESTRICTED, LicenseCatalog, LicenseRule
+from changeflow.llm.license_rules import COMMON_LICENSES, RESTRICTED, LicenseCatalog, LicenseRule
 from changeflow.llm.licenses import scan_licenses
 from tests.llm.corpora import odd_texts, prose
+from tests.llm.plain_licenses import recognise
 from tests.support.datasets import assert_rows
 
 HOLDER = "Copyright (c) 2020 Example Ltd.\nAll rights reserved.\n\n"
@@ -94,6 +95,21 @@ def test_generated_notices_give_what_they_were_made_from(documents):
     assert_rows(scan_licenses(documents(rows)).select("doc_id", "licenses"), expected)
 
 
+def test_mixed_and_damaged_notices_equal_a_plain_recogniser(documents):
+    chance, texts = random.Random(2), []
+    for _ in range(600):
+        words = []
+        for notice, *_ in chance.choices(CASES, k=chance.randint(1, 4)):
+            words += [*notice.split(" "), chance.choice(["", ".", "\n\n", "and", ". A. B."])]
+        for _ in range(chance.randint(0, 3)):
+            words[chance.randrange(len(words))] = chance.choice(["", "not", ".", prose(chance, 2)])
+        texts.append(" ".join(words))
+    rows = [*enumerate(texts), *odd_texts()]
+    expected = [(doc_id, *recognise(text, COMMON_LICENSES)) for doc_id, text in rows]
+    assert len({terms for _, _, terms, _ in expected}) == 7
+    assert_rows(scan_licenses(documents(rows)), expected)
+
+
 def test_a_catalog_of_one_s_own(documents):
     catalog = LicenseCatalog(
         cues=("staff", "share"),
