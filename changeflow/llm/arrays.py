@@ -53,13 +53,22 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*cuts.tolist(), len(sizes)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their `text`, which keeps the working arrays small."""
     for batch in batches:
-        for start, end in portions(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+        for start, end in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, end - start)
 
 
+def release_freed_memory() -> None:
+    """Return what earlier tasks of a reused worker have freed, but its allocators still hold."""
+    pa.default_memory_pool().release_unused()
+    # This trims the C heap, from which NumPy allocates.
+    pa.system_memory_pool().release_unused()
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of non-null texts in one array, and the offsets of the texts in it."""
     texts = texts.cast(pa.large_binary())

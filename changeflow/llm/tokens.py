@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from changeflow.llm.arrays import text_slices
+from changeflow.llm.arrays import release_freed_memory, text_slices
 
 ID_BYTES = 4
-# A worker's cache takes about 150 bytes for each word.
-MAX_CACHED_WORDS = 1_000_000
+# A worker's cache takes about 150 bytes for each word. Further words are encoded when they occur.
+MAX_CACHED_WORDS = 250_000
 
+# Encoding a slice takes some twenty times its size.
+_SLICE_BYTES = 1 << 20
 _MAX_CACHED_WORD_BYTES = 64
 # A plain word has Latin-1 letters, which Unicode normalisation leaves alone, and closing marks.
 _LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
@@ -36,11 +38,13 @@ def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_freed_memory()
         # A worker keeps a broadcast's value between tasks, and with it the words it has seen.
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = text_encoder(Tokenizer.from_str(state["definition"]))
-        for part in text_slices(pa.record_batch({"text": texts}) for texts in batches):
+        rows = (pa.record_batch({"text": texts}) for texts in batches)
+        for part in text_slices(rows, _SLICE_BYTES):
             yield pc.binary_join_element_wise(state["encoder"](part["text"]), end, b"")
 
     return encode

@@ -2,7 +2,10 @@
 
 import random
 import struct
+import sys
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -47,6 +50,13 @@ def test_the_word_cache_never_changes_the_ids(tokenizer_dir, name):
     check()
 
 
+def test_the_word_cache_stays_small_however_many_words_there_are(tokenizer_file):
+    encode = text_encoder(Tokenizer.from_file(tokenizer_file))
+    encode(pa.array(map("".join, product(ascii_lowercase, repeat=4))))
+    cache = encode.__self__
+    assert sum(map(sys.getsizeof, [cache, *cache, *cache.values()])) < 40 << 20
+
+
 def test_a_full_word_cache_gives_the_same_ids(tokenizer_file, monkeypatch):
     monkeypatch.setattr("changeflow.llm.tokens.MAX_CACHED_WORDS", 50)
     tokenizer, text = Tokenizer.from_file(tokenizer_file), prose(random.Random(4), 500)
