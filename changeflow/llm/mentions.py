@@ -36,6 +36,11 @@ def find_seeds(text: str) -> list[dict]:
     ]
 
 
+def seed_words(text: str) -> list[int]:
+    """The numbers of the words that a seed touches."""
+    return [n for seed in find_seeds(text) for n in range(seed["first"], seed["last"] + 1)]
+
+
 def value_spans(text: str, word_numbers: Iterable[int]) -> Iterator[tuple[int, int]]:
     """Where the values of these words start and end."""
     gaps = [(0, 0), *(gap.span() for gap in re.finditer(SEPARATOR, text)), (len(text), len(text))]

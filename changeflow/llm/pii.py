@@ -7,7 +7,8 @@ so discovered vouch for further patterns, until none is new. An everyday word th
 trusted slot is told from an identifier by the many other contexts that it has.
 
 Any word may be an instance, so the graph of patterns and instances is never built whole. Each
-iteration scans the corpus for just the edges that it is about to need.
+iteration scans the corpus for just the edges that it is about to need, and counts them before
+they are shuffled.
 """
 
 from collections.abc import Callable
@@ -20,8 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from changeflow.llm.expressions import document_key, let, whole_text
-from changeflow.llm.mentions import EDGE_MARKS, SEPARATOR, find_seeds, value_spans
-from changeflow.llm.tables import broadcast_if_small, join_sparse, store
+from changeflow.llm.mentions import EDGE_MARKS, SEPARATOR, find_seeds, seed_words, value_spans
+from changeflow.llm.tables import broadcast_if_small, join_sparse, sift, store
 from changeflow.operators.joins import attach
 
 DISCOVERED_KIND = "identifier"
@@ -30,6 +31,8 @@ CONTEXT_WORDS = 2
 _SPANS = "array<struct<kind string, start int, end int>>"
 _SEEDS = "array<struct<kind string, start int, end int, value string, first int, last int>>"
 _PATTERN = ["side", "phrase"]
+# Contexts are counted in one of so many texts, and then in more, before they are in all.
+_STRIDES = (256, 16)
 
 
 @dataclass(frozen=True)
@@ -73,15 +76,16 @@ def find_personal_data(
         earlier, patterns = patterns, store(_trusted(supported, totals, min_confidence))
         if patterns.count() == earlier.count():
             break
-        fillers = corpus.fillers(store(patterns.join(earlier, _PATTERN, "left_anti")))
-        proposed = store(fillers.join(edges, "instance", "left_anti"))
-        edges = store(edges.unionByName(_edges(corpus.mentions(proposed))))
+        proposed = store(corpus.fillers(patterns).join(edges, "instance", "left_anti"))
+        proposed = _without_everyday_words(proposed, corpus, min_trusted_share)
+        if not proposed.isEmpty():
+            edges = store(edges.unionByName(corpus.edges_of(proposed)))
         believed = _believed_instances(edges, patterns, min_trusted_share)
         known = store(known.unionByName(believed.join(known, "instance", "left_anti")))
 
     spans = F.transform("seeds", lambda s: s.dropFields("first", "last", "instance", "contexts"))
     found = corpus.seeds.select("doc_key.doc_id", "doc_key", spans.alias("spans"))
-    if known is not seeds:
+    if known is not seeds and known.count() > seeds.count():
         discovered = corpus.spans_of(store(known.join(seeds, "instance", "left_anti")))
         both = F.coalesce(F.concat("spans", "discovered"), "spans")
         found = attach(found, discovered, ["doc_key"]).withColumn("spans", both).drop("discovered")
@@ -137,26 +141,30 @@ class _Corpus:
         """How often each `phrase` occurs, as `total`."""
         keys = F.array(*(_phrase(_hash_at, F.col("position"), size) for size in _sizes()))
         everywhere = self._places().select(F.explode(keys).alias("phrase"))
-        found = join_sparse(everywhere, phrases, "phrase")
-        return found.groupBy("phrase").agg(F.count("*").alias("total"))
+        found = sift(everywhere, F.col("phrase"), phrases)
+        return found.groupBy("phrase").agg(F.count("*").alias("total")).join(phrases, "phrase")
 
     def fillers(self, patterns: DataFrame) -> DataFrame:
-        """The distinct instances in the slots of these patterns."""
-        slots = self._slots().select("doc_key", "position", "instance", F.inline("contexts"))
-        wanted = patterns.select("phrase", F.col("side").alias("wanted_side"))
-        found = join_sparse(slots, wanted, "phrase").where(F.col("side") == F.col("wanted_side"))
-        return self._outside_seeds(found).select("instance").distinct()
-
-    def mentions(self, instances: DataFrame) -> DataFrame:
-        """Every word that holds one of these instances, with its `contexts`."""
-        return self._outside_seeds(join_sparse(self._slots(), instances, "instance"))
+        """Each `instance` in the slots of these patterns, and how many it fills, as `trusted`."""
+        slots = self._slots().select("instance", F.inline("contexts"))
+        found = sift(slots, F.col("phrase"), patterns.select("phrase")).distinct()
+        filled = attach(found, patterns, _PATTERN, "inner")
+        return filled.groupBy("instance").agg(F.count("*").alias("trusted")).dropna()
+
+    def edges_of(self, instances: DataFrame, stride: int = 1) -> DataFrame:
+        """The edges of these instances, within one of every `stride` texts."""
+        wanted = instances.select("instance")
+        found = _edges(sift(self._slots(stride), F.col("instance"), wanted))
+        return attach(found, wanted, ["instance"], "inner")
 
     def spans_of(self, instances: DataFrame) -> DataFrame:
         """For each `doc_key` that mentions any of these instances, the `discovered` spans."""
-        places = self.mentions(instances).groupBy("doc_key").agg(F.collect_set("position"))
-        places = broadcast_if_small(store(places.toDF("doc_key", "positions")))
-        spans = _per_row(_discovered_spans, _SPANS)("text", "positions").alias("discovered")
-        return store(self.texts.join(places, "doc_key").select("doc_key", spans).distinct())
+        mentions = join_sparse(self._slots(), instances, "instance")
+        places = store(mentions.groupBy("doc_key").agg(F.collect_set("position").alias("numbers")))
+        texts = sift(self.texts, F.col("doc_key.text_hash"), places.select("doc_key.text_hash"))
+        texts = texts.join(broadcast_if_small(places), "doc_key")
+        spans = _per_row(_discovered_spans, _SPANS)("text", "numbers").alias("discovered")
+        return store(texts.select("doc_key", spans).distinct())
 
     def spelled_out(self, patterns: DataFrame) -> DataFrame:
         """The patterns with each `phrase` as text. That takes a scan, once the result is read."""
@@ -175,15 +183,22 @@ class _Corpus:
         texts = self.texts.select("doc_key", _words().alias("words"))
         return texts.select("*", F.posexplode_outer("words").alias("position", "word"))
 
-    def _slots(self) -> DataFrame:
-        position, instance = F.col("position"), _word_hash(F.btrim("word", F.lit(EDGE_MARKS)))
+    def _slots(self, stride: int = 1) -> DataFrame:
+        """Every word outside the seeds, as an `instance` with its `contexts`.
+
+        The seeds are spotted again in place. A join with the stored ones would shuffle all words.
+        """
+        texts = self.texts
+        if stride > 1:
+            texts = texts.where(F.col("doc_key.text_hash") % stride == 0)
+        taken = _per_row(seed_words, "array<int>")("text").alias("taken")
+        free = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), "taken")
+        places = texts.select("doc_key", _words().alias("words"), taken)
+        places = places.select("doc_key", "words", F.explode_outer(free).alias("position"))
+        position = F.col("position")
+        instance = _word_hash(F.btrim(F.get("words", position), F.lit(EDGE_MARKS)))
         contexts = _contexts(_hash_at, position, position).alias("contexts")
-        return self._places().select("doc_key", position, instance.alias("instance"), contexts)
-
-    def _outside_seeds(self, slots: DataFrame) -> DataFrame:
-        seeds = self.seeds.select("doc_key", F.inline("seeds"))
-        taken = seeds.select("doc_key", F.explode(F.sequence("first", "last")).alias("position"))
-        return slots.join(taken, ["doc_key", "position"], "left_anti")
+        return places.select("doc_key", position, instance.alias("instance"), contexts)
 
 
 def _per_row(function: Callable, ddl: str) -> Callable[..., Column]:
@@ -254,6 +269,21 @@ def _trusted(supported: DataFrame, totals: DataFrame, min_confidence: float) ->
     return scored.where(confidence >= min_confidence).select(*_PATTERN, "support", "confidence")
 
 
+def _without_everyday_words(proposed: DataFrame, corpus: _Corpus, min_share: float) -> DataFrame:
+    """Drop the fillers that cannot reach `min_share`, before their many edges are gathered.
+
+    A word has at least as many contexts in the corpus as in a part of it, so nothing is dropped
+    that all its edges would let pass. It is judged anew whenever more patterns are trusted.
+    """
+    for stride in _STRIDES:
+        if proposed.isEmpty():
+            break
+        seen = corpus.edges_of(proposed, stride).groupBy("instance").count()
+        may_pass = F.isnull("count") | (F.col("trusted") / F.col("count") >= min_share)
+        proposed = store(attach(proposed, seen, ["instance"]).where(may_pass).drop("count"))
+    return proposed
+
+
 def _believed_instances(edges: DataFrame, patterns: DataFrame, min_share: float) -> DataFrame:
     """An instance is personal data unless all its trusted patterns err."""
     belief = F.round(1 - F.product(1 - F.col("confidence")), 9).alias("belief")

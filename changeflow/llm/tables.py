@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -61,15 +61,33 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else df
 
 
+def sift(rows: DataFrame, key: Column, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose 64-bit hash `key` may be in the one column of `wanted`, without a shuffle.
+
+    A bit set, at most 2**21 words long, passes every row that has a partner and a few others.
+    With `how="left_anti"`, returns the rest instead.
+    """
+
+    def word(hashes: Column) -> Column:
+        return F.shiftrightunsigned(hashes, 43)
+
+    def bit(hashes: Column) -> Column:
+        place = hashes.bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    member, number, bits = F.col("member"), unused_name(rows, "_word"), unused_name(rows, "_bits")
+    words = wanted.toDF("member").groupBy(word(member).alias(number))
+    bit_set = words.agg(F.bit_or(bit(member)).alias(bits))
+    is_set = (word(key) == F.col(number)) & (bit(key).bitwiseAND(F.col(bits)) != 0)
+    return rows.join(F.broadcast(bit_set), is_set, how)
+
+
 def join_sparse(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Inner join on a 64-bit hash, for very many `rows` of which few are in the stored `wanted`.
 
-    If `wanted` is too large to broadcast, a bit set of its keys, at most 2**21 words long, turns
-    away most rows without a partner before the shuffle.
+    If `wanted` is too large to broadcast, most rows without a partner are sifted out before the
+    shuffle.
     """
     if is_small(wanted):
         return rows.join(F.broadcast(wanted), key)
-    word, bit = F.shiftrightunsigned(key, 43), F.expr(f"shiftleft(1L, int({key} & 63))")
-    bit_set = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bit_set), is_set, "left_semi").join(wanted, key)
+    return sift(rows, F.col(key), wanted.select(key)).join(wanted, key)

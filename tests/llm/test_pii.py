@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.mentions import find_seeds, seed_spans
 from changeflow.llm.pii import find_personal_data, redact
+from changeflow.llm.tables import store
 from tests.llm import brute_force
 from tests.llm.corpora import odd_texts, prose
 from tests.support.datasets import assert_rows
+from tests.support.metrics import Run
 
 FRAGMENTS = [
     *("a", "é", "😀", "@", ".", "-", "_", "+", " ", "(", ")", "0", "7", "٣", "255", "256", "0001"),
@@ -105,6 +107,39 @@ def test_a_long_chain_of_cues_ends_where_a_plain_bootstrap_does(documents):
     assert spotted == {value for generation in values for value in generation}
 
 
+def test_an_everyday_word_in_a_trusted_slot_does_not_shuffle_the_corpus(
+    documents, configure, monkeypatch
+):
+    chance, shuffled = random.Random(4), []
+
+    def measured_store(df):
+        shuffled.append(Run(df).shuffled_rows)
+        return store(df)
+
+    values = [*(f"user{n}@example.org" for n in range(20)), "the", "owl-77x"]
+    texts = [prose(chance, 30).replace(" ", " the ") for _ in range(1_000)]
+    rows = list(enumerate([*texts, *(f"customer login: {value}" for value in values)]))
+    corpus = store(documents(rows))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("changeflow.llm.tables.MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr("changeflow.llm.pii.store", measured_store)
+    assert identifiers(find_personal_data(corpus), rows) == ["owl-77x"]
+    assert sum(shuffled) < sum(len(text.split()) for text in texts) / 10
+
+
+def test_a_word_with_many_contexts_is_found_once_enough_of_them_are_trusted(documents, monkeypatch):
+    monkeypatch.setattr("changeflow.llm.pii._STRIDES", (1,))
+    phrases = [
+        *(f"login: user{n}@example.org" for n in range(20)),
+        *(f"{cue} fox_{n}" for cue in ("login:", "handle", "handle", "handle") for n in range(4)),
+        *(f"{cue} owl" for cue in ("login:", "handle", *(f"word{n}" for n in range(98)))),
+    ]
+    rows = list(enumerate(phrases))
+    found = find_personal_data(documents(rows))
+    assert_rows(found.spans.select("doc_id", "spans"), brute_force.personal_data(rows))
+    assert identifiers(found, rows).count("owl") == 100
+
+
 def test_redaction_merges_overlaps_and_keeps_all_other_text(table):
     rows = [
         ("😀 0123456789 z", [("ip", 8, 12), ("email", 2, 6), ("card", 3, 7)], "😀 [EMAIL]5[IP] z"),
