@@ -1,26 +1,40 @@
 """A naive Bayes classifier for short texts, for any number of terms and labels.
 
-The model is a table with a row for each term and label that were seen together. Its weights are
-whole numbers: their sums are the same in any order, and equal texts always get equal predictions.
+The model has a weight for each term and label that were seen together. Its weights are whole
+numbers: their sums are the same in any order, and equal texts always get equal predictions.
+
+A frequent term speaks for nearly every label, so joining its weights to the texts would multiply
+the texts by the labels. Those weights go to every task instead, and only rare terms are joined.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.joins import attach
+from changeflow.operators.joins import attach, stack
 from changeflow.sources.scratch import materialize
 
 # Every term also counts as seen in this many examples with the overall mix of labels.
 PRIOR_EXAMPLES = 8
 # Taken off every count, since a term and a label that met only once mostly met by chance.
 DISCOUNT = 0.9
+# So many weights at most go to every task. Predictions are the same for any number.
+MAX_BROADCAST_WEIGHTS = 500_000
+# A task adds up about so many weights at a time.
+WEIGHTS_PER_STEP = 250_000
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Rows of `term`, `label`, `weight` and the label's `size`, and the commonest label."""
+    """Rows of `term`, its `frequency` and its `votes`, and the commonest label.
+
+    A vote holds a `label`, that label's `prior` and the term's `weight` for it.
+    """
 
     weights: DataFrame
     commonest: str | None
@@ -37,8 +51,12 @@ class TextClassifier:
         expected = PRIOR_EXAMPLES * F.col("size") / F.lit(total or 1)
         weight = _log(1 + (F.col("count") - DISCOUNT) / expected).alias("weight")
         weights = attach(counts.where(F.isnotnull("term")), sizes, ["label"])
+        vote = F.struct("label", _log(F.col("size")).alias("prior"), weight)
+        weights = weights.groupBy("term").agg(
+            F.sum("count").alias("frequency"), F.collect_list(vote).alias("votes")
+        )
         size, commonest = largest or (1, None)
-        return cls(materialize(weights.select("term", "label", weight, "size")), commonest, size)
+        return cls(materialize(weights), commonest, size)
 
     def predict(self, documents: DataFrame, name: str) -> DataFrame:
         """Replace the list of `terms` in otherwise distinct rows with the likeliest label.
@@ -47,20 +65,79 @@ class TextClassifier:
         Ties go to the label that sorts last.
         """
         kept = [column for column in documents.columns if column != "terms"]
-        score = _log(F.col("size")) + F.sum("weight")
+        is_rare = F.col("frequency") <= self._highest_rare_frequency()
+        frequent, rare = self.weights.where(~is_rare), self.weights.where(is_rare)
+        context = documents.sparkSession.sparkContext
+        shared = context.broadcast(frequent.select("term", "votes").toArrow().combine_chunks())
+
+        @F.arrow_udf("struct<score bigint, label string>")
+        def best(terms: pa.Array, rare_votes: pa.Array) -> pa.Array:
+            return _best_labels(terms, rare_votes, shared.value)
+
+        rows = documents.select(F.struct(*kept).alias("row"), "terms")
+        asked = rows.select("row", _each_term())
+        asked = asked.join(F.broadcast(frequent.select("term")), "term", "left_anti")
+        answered = asked.join(rare.hint("merge"), "term").select("row", "votes")
+        evidence = stack([rows.withColumn("terms", F.array_distinct("terms")), answered])
+        lists = (F.flatten(F.collect_list(column)).alias(column) for column in ("terms", "votes"))
         by_default = F.struct(
             _log(F.lit(self.commonest_size)).alias("score"),
             F.lit(self.commonest).cast("string").alias("label"),
         )
-        return (
-            documents.select(F.struct(*kept).alias("row"), _each_term())
-            .join(self.weights, "term", "left")
-            .groupBy("row", "label", "size")
-            .agg(score.alias("score"))
-            .groupBy("row")
-            .agg(F.greatest(F.max(F.struct("score", "label")), by_default)["label"].alias(name))
-            .select("row.*", name)
-        )
+        likeliest = F.greatest(best("terms", "votes"), by_default)["label"]
+        return evidence.groupBy("row").agg(*lists).select("row.*", likeliest.alias(name))
+
+    def _highest_rare_frequency(self) -> int:
+        """The terms more frequent than this have at most `MAX_BROADCAST_WEIGHTS` weights."""
+        sizes = self.weights.groupBy("frequency").agg(F.sum(F.size("votes")))
+        room = MAX_BROADCAST_WEIGHTS
+        for frequency, weights in sizes.orderBy(F.desc("frequency")).take(room + 1):
+            room -= weights
+            if room < 0:
+                return frequency
+        return 0
+
+
+def _best_labels(terms: pa.ListArray, rare_votes: pa.ListArray, frequent: pa.Table) -> pa.Array:
+    """Each text's highest `score` and its `label`; null if none of its terms has a vote."""
+    places = pc.index_in(terms.flatten(), frequent["term"])
+    owners = _owners(terms)[places.is_valid().to_numpy(zero_copy_only=False)]
+    places = places.drop_null().to_numpy()
+    widths = pc.list_value_length(frequent["votes"]).to_numpy()[places]
+    steps = np.bincount(owners, widths, len(terms)).cumsum() // WEIGHTS_PER_STEP
+    winners = []
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(steps)) + 1), len(terms)]):
+        part = slice(*np.searchsorted(owners, [start, end]))
+        looked_up = _listed(frequent["votes"].take(places[part]).combine_chunks(), owners[part])
+        joined = _listed(rare_votes[start:end], np.arange(start, end))
+        winners.append(_winners(pa.concat_tables([looked_up, joined]), len(terms)))
+    best = pa.concat_tables(winners)
+    order = pc.index_in(np.arange(len(terms)), best["text"])
+    fields = [best[name].take(order).combine_chunks() for name in ("score_max", "label_max")]
+    return pa.StructArray.from_arrays(fields, ["score", "label"], mask=order.is_null())
+
+
+def _owners(lists: pa.ListArray) -> np.ndarray:
+    """For each element, the number of the list that holds it."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def _listed(votes: pa.ListArray, texts: np.ndarray) -> pa.Table:
+    """One row per vote, with the number of the `text` that its list belongs to."""
+    label, prior, weight = votes.flatten().flatten()
+    columns = [texts[_owners(votes)], label.cast(pa.string()), prior, weight]
+    return pa.table(columns, ["text", "label", "prior", "weight"])
+
+
+def _winners(votes: pa.Table, text_count: int) -> pa.Table:
+    """For each `text`, its highest score and the last of the labels that reach it."""
+    groups = votes.group_by(["text", "label", "prior"], use_threads=False)
+    sums = groups.aggregate([("weight", "sum")])
+    texts, scores = sums["text"].to_numpy(), pc.add(sums["prior"], sums["weight_sum"]).to_numpy()
+    highest = np.zeros(text_count, np.int64)
+    np.maximum.at(highest, texts, scores)
+    tied = sums.append_column("score", pa.array(scores)).filter(pa.array(scores == highest[texts]))
+    return tied.group_by("text", use_threads=False).aggregate([("score", "max"), ("label", "max")])
 
 
 def _each_term() -> Column:
