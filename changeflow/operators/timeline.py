@@ -113,7 +113,7 @@ class Timeline:
         }
         # Without `by` there is one row per slice, and the number of slices is capped.
         far = self._beyond_each_slice(columns, [*self.keys, *by], ahead)
-        far = far if by else F.broadcast(far)
+        far = far.hint("shuffle_hash") if by else F.broadcast(far)
         return attach(rows.withColumns(near), far, cell).withColumns(merged).drop("_far")
 
     def _beyond_each_slice(

@@ -108,9 +108,14 @@ class KeySet:
         return scan.where(f"{number} IN ({', '.join(map(str, numbers))})")
 
     def select(self, table: DataFrame, buckets: int = 0) -> DataFrame:
-        """The rows with these keys. The keys move to a table that has `buckets` by this key."""
+        """The rows with these keys.
+
+        If the table has `buckets` by this key, the keys move straight there, not via the driver.
+        """
         rows = table.where(self.condition)
         if self.is_listed:
             return rows
-        keys = self.keys.repartition(buckets, self.key) if buckets else self.keys
+        keys = self.keys
+        if buckets:
+            keys = keys.repartition(buckets, self.key).hint("shuffle_hash")
         return rows.join(keys, self.key, "left_semi").select(*table.columns)

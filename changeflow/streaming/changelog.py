@@ -59,13 +59,14 @@ def reopen(
 
     Those are the rows of the batch's keys whose `horizon`, by default their own position, is not
     before the key's earliest `position` in the batch. Older pages are skipped by the statistics of
-    the horizon or, if given, of its date `day`.
+    the horizon or, if given, of its date `day`. Both the keys and the rows grow with the batch, so
+    they meet in a shuffle and neither is broadcast through the driver.
     """
     if name not in output:
         return None
     reach = F.col(horizon or position)
     start = batch.agg(F.min(day or position)).scalar()
     tail = output.read(name).where((F.col(day) if day else reach) >= start)
-    earliest = batch.groupBy(key).agg(F.min(position).alias("_earliest"))
+    earliest = batch.groupBy(key).agg(F.min(position).alias("_earliest")).hint("shuffle_hash")
     reached = attach(tail, earliest, [key], "inner").where(reach >= F.col("_earliest"))
     return materialize(current(reached.drop("_earliest")))

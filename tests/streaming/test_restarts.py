@@ -13,13 +13,15 @@ from pyspark.errors import StreamingQueryException
 
 from changeflow.plans import changes_sql, operations, streams
 from changeflow.sources.output import Output, Release
+from changeflow.sources.scratch import materialize
 from changeflow.sources.tables import SCHEMAS, SNAPSHOTS
-from changeflow.streaming import reordering, sessions
+from changeflow.streaming import changelog, reordering, sessions
 from changeflow.streaming.changelog import WEIGHT
 from tests.plans.test_against_models import EXPECTED as MODELS
 from tests.plans.test_against_sql import EXPECTED as SQL
 from tests.support import models
 from tests.support.datasets import assert_rows
+from tests.support.metrics import Run
 
 LATE_EVENTS = """
 SELECT DISTINCT seq, ts, actor, event, received_at FROM ops_log
@@ -143,6 +145,24 @@ def test_a_batch_neither_resolves_nor_rewrites_other_keys(spark, table, tmp_path
     assert_rows(output.read("committed_changes").select("seq", "commit_seq"), [(7, 100)])
 
 
+def test_the_sessions_of_a_batch_are_not_broadcast(spark, table, tmp_path, monkeypatch):
+    output, broadcast, ids = Output(spark, tmp_path), [], range(1_000)
+
+    def measured(df):
+        broadcast.append(Run(df).broadcast_rows)
+        return materialize(df)
+
+    for module in (changelog, reordering):
+        monkeypatch.setattr(module, "materialize", measured)
+    for first, kind, step in ((0, "DML", 1), (4_000, "COMMIT", 1), (2_000, "ROLLBACK", 2)):
+        rows = [(first + n, n, datetime(2025, 3, 3), "ANA", kind, *[None] * 5) for n in ids[::step]]
+        with output.release() as release:
+            reordering.commit_changes(table(SCHEMAS["txn_log"], rows), release)
+    assert sum(broadcast) == 0
+    committed = changelog.current(output.read("committed_changes"), ["seq", "commit_seq"])
+    assert_rows(committed, [(n, 4_000 + n) for n in ids[1::2]])
+
+
 def test_a_one_file_log_takes_several_batches_and_is_read_again_only_if_changed(
     spark, messy, tmp_path
 ):

@@ -18,7 +18,7 @@ class Run:
 
     def __init__(self, df: DataFrame):
         self.rows = df.collect()
-        self.scans, self.shuffled_rows = [], 0
+        self.scans, self.shuffled_rows, self.broadcast_rows = [], 0, 0
         for node, is_moved in _nodes(df._jdf.queryExecution().executedPlan(), False):
             if node.nodeName().startswith("Scan parquet"):
                 counts = _metric(node, "numFiles"), _metric(node, "numOutputRows")
@@ -26,6 +26,8 @@ class Run:
                 self.scans.append(Scan(f"{paths} {node.metadata().toString()}", *counts, is_moved))
             elif node.nodeName() == "Exchange":
                 self.shuffled_rows += _metric(node, "shuffleRecordsWritten")
+            elif node.nodeName() == "BroadcastExchange":
+                self.broadcast_rows += _metric(node, "numOutputRows")
 
     def scans_of(self, folder: str) -> list[Scan]:
         return [scan for scan in self.scans if folder in scan.description]
