@@ -13,7 +13,7 @@ from changeflow.llm.expressions import document_key
 from changeflow.llm.jaccard_join import similarity_classes
 from changeflow.llm.pii import find_personal_data, redact
 from changeflow.llm.queries import MIN_QUALITY, pack_for_training, quality_score
-from changeflow.llm.tables import broadcast_if_small, read_table, store, unused_name
+from changeflow.llm.tables import broadcast_if_small, read_table, sift, store, unused_name
 from changeflow.sources.scratch import ScratchTable, scratch_scope
 
 
@@ -65,18 +65,22 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as `[EMAIL]`, and correct `n_chars` where it changes.
 
-    Every row stays, repeated ones too, and a null text remains null.
+    Every row stays, repeated ones too, and a null text remains null. Texts without findings are
+    sifted out ahead of the join, so they need not be shuffled however many findings there are.
     """
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     found = find_personal_data(docs).spans.where(F.size("spans") > 0)
     found = store(found.select("doc_key", "spans").distinct().toDF(key, spans))
     n_chars = F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text"))
-    return (
-        docs.join(broadcast_if_small(found), document_key() == F.col(key), "left")
+    hashes = document_key()["text_hash"], found.select(F.col(key)["text_hash"])
+    redacted = (
+        sift(docs, *hashes)
+        .join(broadcast_if_small(found), document_key() == F.col(key), "left")
         .withColumn("text", redact(F.col("text"), F.col(spans)))
         .withColumn("n_chars", n_chars)
         .drop(key, spans)
     )
+    return sift(docs, *hashes, how="left_anti").union(redacted)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from changeflow.llm.queries import TOKENIZER_FILE
 from changeflow.llm.tables import store
 from tests.llm.corpora import edited, odd_texts, prose
 from tests.support.datasets import assert_rows, tuples
+from tests.support.metrics import Run
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +66,16 @@ def test_odd_rows_and_extra_columns_pass_through_the_stages(spark, corpus, docum
     assert pieces.where("start = 0").count() == len(expected)
 
 
+def test_redaction_shuffles_only_the_texts_that_change(spark, documents, configure, monkeypatch):
+    clean = [(n, f"Nothing private in note {n}") for n in range(500)]
+    docs = store(documents([*clean, *[(None, "Write to ann@example.org")] * 2]))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("changeflow.llm.tables.MAX_BROADCAST_BYTES", -1)
+    redacted = corpus_pipeline.redact_personal_data(spark, docs, "")
+    assert Run(redacted).shuffled_rows < 10
+    assert_rows(redacted.select("doc_id", "text"), [*clean, *[(None, "Write to [EMAIL]")] * 2])
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_an_empty_table_stays_empty(spark, corpus, documents, stage):
     assert store(stage(spark, store(documents([])), corpus.folder)).isEmpty()
