Read each batch once in stream_sessions

Symptom: stream_sessions read about fourteen rows for every row of its log.
Evidence: The event log shows up to five scans of each batch, eight of its events just to look up their users, two of the reopened sessions per pass, and three of all paired events.
Fix: Store the batch and the paired events once, in a folder per kind, so that each reader opens only its part. Look users up from one row per user, and take both ends of a reopened session from one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 794 -> 872 s, shuffle 1.41 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 1.90 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2165 -> 2196 s, shuffle 8.44 -> 8.24 GB, spill 0.00 -> 0.00 GB, read 24.76 -> 13.33 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 992 -> 983 s, shuffle 1.64 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.34 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,7 +7,7 @@ true size and lets each reader prune columns, which matters inside loops.
 import functools
 import uuid
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Self
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.sources.files import TemporaryFolder
 
 SHARED_MOUNT_SETTING = "spark.changeflow.sharedMount"
+# A task keeps its few files open side by side. By default it would first sort its rows by file.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _local_default: str | None = None
@@ -75,6 +77,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return _write(df, scratch_path(df.sparkSession))
 
 
+def materialize_apart(df: DataFrame, by: str) -> DataFrame:
+    """Like `materialize`, with a folder for each of the few values in the column `by`.
+
+    A filter on that column reads no other rows, so several readers can share one pass over `df`.
+    """
+    with session_settings(df.sparkSession, UNSORTED_WRITES):
+        return _write(df, scratch_path(df.sparkSession), [by])
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of the block."""
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 class ScratchTable:
     """An intermediate table that a loop extends or replaces.
 

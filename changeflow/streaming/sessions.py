@@ -16,12 +16,13 @@ from changeflow.operators.oplog import is_event
 from changeflow.operators.sessions import as_sessions, pair_events, session_events
 from changeflow.sources.layouts import KeySet
 from changeflow.sources.output import Output, Release
-from changeflow.sources.scratch import materialize
+from changeflow.sources.scratch import materialize, materialize_apart
 from changeflow.streaming.appends import unseen
 from changeflow.streaming.changelog import current, netted_by, reopen, revisions
 
 # Spark cannot skip files by a wall-clock time, but it can by a date.
 _DAY = "logoff_date"
+_LATE, _OUTCOME = "is_late", "outcome"
 
 
 def logons_and_logoffs(log: DataFrame) -> DataFrame:
@@ -36,25 +37,26 @@ def close_sessions(batch: DataFrame, release: Release, is_late: Column) -> None:
     Late logons and logoffs are set aside in `late_events`, and counted.
     """
     output = release.previous
-    late = unseen(once(batch.where(is_late)), output, "late_events")
+    batch = materialize_apart(batch.withColumn(_LATE, is_late), _LATE)
+    late = materialize(unseen(once(batch.where(_LATE).drop(_LATE)), output, "late_events"))
     release.accumulate("late_events", late)
     release.accumulate("late_counts", late.select("event", F.lit(1).alias("events")), _merge_counts)
 
-    events = materialize(session_events(batch.where(~is_late).where(present("actor"))))
+    events = session_events(batch.where(~F.col(_LATE)).where(present("actor")))
     closed = unmatched = opened = None
     if "sessions" in output:
-        reach = _logoff_rows(events), "username", "logoff_time"
+        reach = materialize(_reach_per_user(events)), "username", "logoff_time"
         closed = reopen(output, "sessions", *reach, day=_DAY)
         unmatched = reopen(output, "unmatched_logoffs", *reach, day=_DAY)
         opened = materialize(current(output.read("open_sessions", KeySet.of(*reach[:2]))))
-        stored = _logons(closed), _logons(opened), _logoffs(closed), _logoffs(unmatched)
-        events = stack([events, *stored])
-
-    paired = materialize(pair_events(events)).withColumn(_DAY, F.to_date("logoff_time"))
-    sessions = as_sessions(paired, "logoff_seq", _DAY)
-    still_open = sessions.where(F.isnull("logoff_time")).select("seq", "username", "logon_time")
-    idle = _logoff_rows(paired.where(~F.col("is_logon") & ~F.col("closes")))
-    release.accumulate("sessions", revisions(closed, sessions.where(present(_DAY))), _by_day)
+        events = stack([events, _both_ends(closed), _logons(opened), _logoffs(unmatched)])
+
+    paired = materialize_apart(_with_outcome(pair_events(events)), _OUTCOME)
+    paired, outcome = paired.withColumn(_DAY, F.to_date("logoff_time")), F.col(_OUTCOME)
+    sessions = as_sessions(paired.where(outcome == "closed"), "logoff_seq", _DAY)
+    still_open = as_sessions(paired.where(outcome == "open"))["seq", "username", "logon_time"]
+    idle = _logoff_rows(paired.where(outcome == "unmatched"))
+    release.accumulate("sessions", revisions(closed, sessions), _by_day)
     release.accumulate("unmatched_logoffs", revisions(unmatched, idle), _by_day)
     release.accumulate_by_key(
         "open_sessions", revisions(opened, still_open), "username", netted_by("username")
@@ -79,6 +81,19 @@ def _by_day(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(_DAY)
 
 
+def _reach_per_user(events: DataFrame) -> DataFrame:
+    """The earliest logoff that each user's events may affect. It is all that the lookups need."""
+    users = _logoff_rows(events).groupBy("username")
+    return users.agg(F.min("logoff_time").alias("logoff_time"), F.min(_DAY).alias(_DAY))
+
+
+def _with_outcome(paired: DataFrame) -> DataFrame:
+    """Label the paired events. A logoff that closes sessions is part of their rows, and goes."""
+    logon = F.when(present("logoff_time"), "closed").otherwise("open")
+    outcome = F.when(F.col("is_logon"), logon).otherwise("unmatched")
+    return paired.where(~F.col("closes")).drop("closes").withColumn(_OUTCOME, outcome)
+
+
 def _logoff_rows(events: DataFrame) -> DataFrame:
     rows = events.select("seq", "actor", "ts", F.to_date("ts"))
     return rows.toDF("logoff_seq", "username", "logoff_time", _DAY)
@@ -92,5 +107,12 @@ def _logoffs(rows: DataFrame) -> DataFrame:
     return _events(rows.select("logoff_seq", "logoff_time", "username", F.lit(False)))
 
 
+def _both_ends(sessions: DataFrame) -> DataFrame:
+    """The logons and the logoffs of closed sessions, from one scan."""
+    logon = "seq", "logon_time", "username", F.lit(True)
+    logoff = "logoff_seq", "logoff_time", "username", F.lit(False)
+    return _events(sessions.select(F.stack(F.lit(2), *logon, *logoff)))
+
+
 def _events(rows: DataFrame) -> DataFrame:
     return rows.toDF("seq", "ts", "actor", "is_logon")

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.sessions import session_durations
 from changeflow.sources.output import Output
-from changeflow.streaming.sessions import close_sessions, read_sessions
+from changeflow.streaming.changelog import current
+from changeflow.streaming.sessions import close_sessions, read_late_counts, read_sessions
 from tests.support.datasets import assert_rows
+from tests.support.metrics import record_writes
 
 EVENTS = "seq bigint, ts timestamp_ntz, actor string, event string"
 USERS = 300
@@ -41,3 +43,44 @@ def test_state_stays_flat_and_events_from_long_ago_still_count(spark, table, tmp
     assert_rows(unmatched.where(unmatched[1] != 1), [("U1", 0), ("U2", 2)])
     whole = session_durations(table(EVENTS, [event for batch in batches for event in batch]))
     assert_rows(read_sessions(output), whole.where("logoff_time IS NOT NULL"))
+
+
+def test_a_batch_is_read_once_and_each_table_reads_only_its_share(
+    spark, table, tmp_path, monkeypatch
+):
+    output, is_late = Output(spark, tmp_path / "out"), F.col("seq") % 100 == 0
+    with output.release() as release:
+        close_sessions(table(EVENTS, shift_change(0)), release, is_late)
+    rows, folder = [row for day in range(1, 11) for row in shift_change(day)], f"{tmp_path}/batch"
+    table(EVENTS, rows).write.parquet(folder)
+
+    runs = record_writes(monkeypatch)
+    with output.release() as release:
+        close_sessions(spark.read.parquet(folder), release, is_late)
+    assert sum(run.rows_read(folder) for run in runs) == len(rows)
+    assert sum(scan.rows for run in runs for scan in run.scans) < 5 * len(rows)
+
+
+def test_nulls_repeats_and_empty_batches(spark, table, tmp_path):
+    def at(hour):
+        return datetime(2025, 3, 1, hour)
+
+    first = [
+        *[(1, at(8), "ANA", "LOGON", False), (2, at(9), "BO", "LOGON", True)] * 2,
+        (3, at(9), None, "LOGON", False),
+        (4, at(9), None, "LOGOFF", True),
+        (5, at(9), "ANA", "LOGOFF", None),
+        (6, None, "CY", "LOGON", False),
+        (7, at(9), "BO", "LOGOFF", False),
+    ]
+    second = [*first, (8, at(10), "ANA", "LOGOFF", False), (9, at(11), "ANA", None, False)]
+    output = Output(spark, tmp_path)
+    for rows in ([], first, [], second):
+        with output.release() as release:
+            close_sessions(table(f"{EVENTS}, delayed boolean", rows), release, F.col("delayed"))
+
+    assert_rows(read_sessions(output), [(1, "ANA", at(8), at(10), 120)])
+    assert_rows(current(output.read("open_sessions")), [(6, "CY", None)])
+    assert_rows(current(output.read("unmatched_logoffs")), [(7, "BO", at(9), at(9).date())])
+    assert_rows(output.read("late_events"), [first[1], first[5]])
+    assert_rows(read_late_counts(output), [("LOGON", 1), ("LOGOFF", 1)])

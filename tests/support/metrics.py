@@ -5,6 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from changeflow.sources import scratch
+from changeflow.sources.output import Release
+
 
 class Scan(NamedTuple):
     description: str
@@ -36,6 +39,23 @@ class Run:
         return sum(scan.rows for scan in self.scans_of(folder))
 
 
+def record_writes(monkeypatch) -> list[Run]:
+    """From now on, also run each table that is stored or published, and add it to the list."""
+    runs, store, publish = [], scratch._write, Release._start_write
+
+    def stored(df, *details):
+        runs.append(Run(df))
+        return store(df, *details)
+
+    def published(release, name, table, df):
+        runs.append(Run(df))
+        publish(release, name, table, df)
+
+    monkeypatch.setattr(scratch, "_write", stored)
+    monkeypatch.setattr(Release, "_start_write", published)
+    return runs
+
+
 def _nodes(node, is_moved: bool) -> Iterator[tuple]:
     name = node.nodeName()
     if name == "AdaptiveSparkPlan":
