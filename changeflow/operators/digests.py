@@ -60,9 +60,9 @@ def _hash(value: Column, data_type: DataType) -> Column:
 
 def _key_range(snapshot: DataFrame, key: str) -> Column:
     """Whole numbers are cut by their density between the quartiles, and other keys by hash."""
-    ranges = max(snapshot.count() // ROWS_PER_RANGE, 1)
     if not isinstance(snapshot.schema[key].dataType, IntegralType):
-        return F.pmod(F.xxhash64(key), F.lit(ranges))
-    low, high = snapshot.approxQuantile(key, [0.25, 0.75], 0.05) or (0, 0)
+        return F.pmod(F.xxhash64(key), F.lit(max(snapshot.count() // ROWS_PER_RANGE, 1)))
+    rows, quartiles = snapshot.agg(F.count("*"), F.percentile_approx(key, [0.25, 0.75], 20)).first()
+    ranges, (low, high) = max(rows // ROWS_PER_RANGE, 1), quartiles or (0, 0)
     width = min(max(math.ceil(2 * (high - low) / ranges), ROWS_PER_RANGE), 2**62)
     return F.call_function("div", F.col(key), F.lit(width))

@@ -4,7 +4,7 @@ An output's `employee_changes` gains one capture per run, and `captures` lists t
 stream on the change feed can take that output as its input.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.times import wall_clock
@@ -14,7 +14,6 @@ from changeflow.plans import policy
 from changeflow.plans.changes import KEY, name_audit, next_backup
 from changeflow.sources.output import Output, Release
 from changeflow.sources.schemas import widen
-from changeflow.sources.scratch import materialize
 from changeflow.sources.tables import scan_table
 
 FEED = "employee_changes"
@@ -102,24 +101,27 @@ def _append_capture(
     actor = F.current_user() if user is None else F.lit(user)
     ts = wall_clock(time or output.spark.sql("SELECT string(localtimestamp())").first()[0])
     changes = replicas.capture_changes(before, after, KEY, actor, ts, first_seq)
-    release.append(FEED, changes, widen=True)
 
     content = changes.select("old_id", "new_id", "old_row", "new_row").schema
-    entry = release.added(FEED).agg(
+    totals = F.count("*").alias("rows"), F.bit_xor(row_hash(content)).alias("digest")
+    written = Observation()
+    release.append(FEED, changes.observe(written, *totals), widen=True)
+    # This waits for the write, and fails if that did.
+    added = release.added(FEED)
+
+    entry = output.spark.range(1, numPartitions=1).select(
         F.lit(capture_no).alias("capture_no"),
         actor.alias("actor"),
         ts.alias("ts"),
         F.lit(first_seq).cast("bigint").alias("first_seq"),
-        (F.count("*") + (first_seq - 1)).alias("last_seq"),
-        F.bit_xor(row_hash(content)).alias("digest"),
+        F.lit(first_seq + written.get["rows"] - 1).cast("bigint").alias("last_seq"),
+        F.lit(written.get["digest"]).cast("bigint").alias("digest"),
     )
-    if FEED in output:
-        entry = materialize(entry)
-        if span := _earlier_run(entry, output.read("captures")).first():
-            release.cancel()
-            return output.read(FEED).where(F.col("seq").between(*span)), False
+    if FEED in output and (span := _earlier_run(entry, output.read("captures")).first()):
+        release.cancel()
+        return output.read(FEED).where(F.col("seq").between(*span)), False
     release.accumulate("captures", entry)
-    return release.added(FEED), True
+    return added, True
 
 
 def _earlier_run(entry: DataFrame, captures: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.times import hour_start
@@ -22,20 +22,26 @@ def append_new_rows(
 
     Tables whose rows have the date column `day` are laid out by it.
     """
+    output, start = release.previous, None
+    if any(name in output for name in tables):
+        start = F.lit(batch.agg(F.min("seq")).first()[0])
     for name, derive in tables.items():
-        rows = unseen(once(derive(batch)), release.previous, name)
+        rows = unseen(once(derive(batch)), output, name, start)
         release.accumulate(name, rows, by_day=day if day in rows.columns else None)
 
 
-def unseen(rows: DataFrame, output: Output, name: str) -> DataFrame:
+def unseen(rows: DataFrame, output: Output, name: str, start: Column | None = None) -> DataFrame:
     """The rows whose `seq` is not in the table yet.
 
     Only the table's tail from the batch's smallest `seq` on is read, so the cost follows how late
-    rows really are, and no limit on that has to be set.
+    rows really are, and no limit on that has to be set. Giving that `seq` as `start` saves a pass
+    over `rows`.
     """
     if name not in output:
         return rows
-    tail = output.read(name).where(F.col("seq") >= rows.agg(F.min("seq")).scalar())
+    if start is None:
+        start = rows.agg(F.min("seq")).scalar()
+    tail = output.read(name).where(F.col("seq") >= start)
     return rows.join(tail, "seq", "left_anti")
 
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import digests, replicas
 from changeflow.plans import captures, changes, streams
-from changeflow.sources.output import Output
+from changeflow.sources.output import Output, Release
 from changeflow.sources.scratch import materialize
+from changeflow.streaming.appends import append_new_rows
 from tests.streaming.test_restarts import cut_off
 from tests.support.datasets import assert_rows
-from tests.support.metrics import Run
+from tests.support.metrics import Run, record_writes
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +88,56 @@ def test_only_the_ranges_that_changed_are_shuffled(spark, configure, key):
     old, new = digests.differing_parts(before, after, "k")
     assert whole.count() == 4
     assert Run(old.join(new, "k", "full")).shuffled_rows < 4 * 2 * 2 * digests.ROWS_PER_RANGE
+
+
+def test_a_capture_is_listed_without_reading_it_back(spark, snapshots, tmp_path, monkeypatch):
+    runs, publish = [], Release._start_write
+
+    def record(release, name, table, df):
+        if name == "captures":
+            runs.append(Run(df))
+        publish(release, name, table, df)
+
+    monkeypatch.setattr(Release, "_start_write", record)
+    captures.capture(*snapshots[:2], tmp_path)
+    assert [run.scans for run in runs] == [[]]
+
+    read = Output(spark, tmp_path).read
+    content = read(captures.FEED).select("old_id", "new_id", "old_row", "new_row")
+    totals = content.agg(F.count("*"), F.bit_xor(digests.row_hash(content.schema)))
+    assert_rows(read("captures").select("last_seq", "digest"), totals.collect())
+
+
+@pytest.mark.parametrize("min_digest_bytes", [0, digests.DEFAULT_MIN_DIGEST_BYTES])
+def test_captures_of_empty_and_equal_snapshots(
+    spark, snapshots, tmp_path, configure, min_digest_bytes
+):
+    configure({digests.MIN_DIGEST_BYTES_SETTING: min_digest_bytes})
+    full, empty = snapshots[0], snapshots[0].limit(0)
+    runs = [(empty, empty, 1), (empty, full, 2), (full, full, 3), (full, full, 3)]
+    sizes = [captures.capture(*pair, tmp_path, time=f"2025-04-0{n}").count() for *pair, n in runs]
+    size, listed = full.count(), Output(spark, tmp_path).read("captures")
+    assert sizes == [0, size, 0, 0]
+    assert_rows(
+        listed.select("capture_no", "first_seq", "last_seq", F.isnull("digest")),
+        [(1, 1, 0, True), (2, 1, size, False), (3, size + 1, size, True)],
+    )
+
+
+def test_tables_share_one_look_at_a_batch_and_take_no_row_twice(
+    spark, table, tmp_path, monkeypatch
+):
+    tables = {"all": lambda log: log, "named": lambda log: log.where("name IS NOT NULL")}
+    output, runs = Output(spark, tmp_path / "out"), record_writes(monkeypatch)
+    first = [(1, None), (5, "e"), (5, "e"), (None, "x")]
+    for rows in (first, [], [(None, "y")], [(1, None), (3, "c"), (5, "e"), (7, None)]):
+        batch = materialize(table("seq bigint, name string", rows))
+        runs.clear()
+        with output.release() as release:
+            append_new_rows(batch, release, tables)
+
+    named = [(3, "c"), (5, "e"), (None, "x"), (None, "y")]
+    assert_rows(output.read("named"), named)
+    assert_rows(output.read("all"), [*named, (1, None), (7, None)])
+    tails = [scan for run in runs for scan in run.scans_of(output.path)]
+    assert len(tails) == 2 and not any("subquery" in scan.description.lower() for scan in tails)
