@@ -5,21 +5,26 @@ each cycle it earns its share of a sequence, sends the whole tokens that it has
 the rest as its deficit. What a queue has sent after any number of cycles follows from its share
 alone, so every task knows all deficits without waiting for the partitions before it. The first
 deficits are spread evenly between 0 and 1, so that small queues do not all send in one cycle.
+
+Token ids are never shuffled. They are stored in buckets by the task that encodes them, the cuts
+are worked out from the documents' sizes, and only those travel to the buckets.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.expressions import whole_text
-from changeflow.llm.tables import broadcast_if_small, store
+from changeflow.llm.tables import broadcast_if_small, store, store_in_buckets
 from changeflow.llm.tokens import ID_BYTES, token_ids
 from changeflow.operators.joins import attach
 from changeflow.operators.ordering import number_rows, running_totals
 
 # The golden ratio's fraction. Any run of its multiples is spread evenly modulo 1.
 DEFICIT_STEP = (5**0.5 - 1) / 2
+# A block is 2**10 consecutive documents. Smaller ones mean more files, larger ones a slower join.
+BLOCK_BITS = 10
 
 
 def pack_documents(
@@ -50,25 +55,28 @@ def pack_documents(
         raise ValueError("The sequence length and all weights must be positive.")
     encode = token_ids(documents.sparkSession, tokenizer_file, end_id)
     encoded = documents.select("doc_id", "source", encode(whole_text()).alias("ids"))
-    encoded = store(
-        encoded.withColumns(
-            {
-                "doc_tokens": (F.octet_length("ids") / ID_BYTES).cast("bigint"),
-                "draw": F.xxhash64("doc_id", "ids"),
-                "row": F.monotonically_increasing_id(),
-            }
-        )
+    encoded = encoded.withColumns(
+        {
+            "doc_tokens": (F.octet_length("ids") / ID_BYTES).cast("bigint"),
+            "draw": F.xxhash64("doc_id", "ids"),
+            "row": F.monotonically_increasing_id(),
+        }
     )
+    buckets = _bucket_count(documents.sparkSession)
+    encoded = store_in_buckets(_with_block(encoded), "block", buckets)
 
     sizes = encoded.select("source", "draw", "row", "doc_tokens")
     queued = running_totals(sizes, ["source", "draw", "row"], {"queue_end": "doc_tokens"})
     quanta = broadcast_if_small(_quanta(queued, weights, sequence_length))
     turns = _cut_into_turns(attach(queued, quanta, ["source"]))
     stream = running_totals(turns, ["cycle", "source", "queue_end"], {"stream_end": "length"})
-    cuts = _cut_into_sequences(stream, sequence_length)
+    cuts = _cut_into_sequences(stream, sequence_length, buckets)
 
+    # Spark uses the buckets only if `block` is the join's one equality, so rows match by a range.
+    cut_row = F.col("cut_row")
+    is_own = (F.col("block") == F.col("cut_block")) & F.col("row").between(cut_row, cut_row)
     ids = F.substring("ids", F.col("start") * ID_BYTES + 1, F.col("length") * ID_BYTES)
-    pieces = encoded.join(cuts.hint("shuffle_hash"), "row").select("*", F.inline("cuts"))
+    pieces = encoded.join(cuts.hint("shuffle_hash"), is_own).select("*", F.inline("cuts"))
     places = "start", "length", "sequence_id", "offset"
     return pieces.select("doc_id", "source", "doc_tokens", *places, ids.alias("ids"))
 
@@ -81,6 +89,16 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return gathered.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
+def _bucket_count(spark: SparkSession) -> int:
+    """A bucket per shuffle partition, so that a task joins as many cuts as after a shuffle."""
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    return min(int(spark.conf.get(limit)) for limit in limits)
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("block", F.shiftright("row", BLOCK_BITS))
+
+
 def _quanta(
     queued: DataFrame, weights: Mapping[str | None, float] | None, length: int
 ) -> DataFrame:
@@ -129,17 +147,21 @@ def _cut_into_turns(queued: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_sequences(stream: DataFrame, length: int) -> DataFrame:
-    """For each `row`, the `cuts` that result when the stream of turns is divided into sequences."""
+def _cut_into_sequences(stream: DataFrame, length: int, buckets: int) -> DataFrame:
+    """For each `cut_row`, the `cuts` that dividing the stream of turns into sequences gives.
+
+    They are gathered in the bucket of their `cut_block`, so the join needs no further shuffle.
+    """
     end, sequence = F.col("stream_end"), F.col("sequence_id")
     begin = end - F.col("length")
     spanned = F.sequence(F.floor(begin / length), F.floor((end - 1) / length))
     low, high = F.greatest(begin, sequence * length), F.least(end, (sequence + 1) * length)
-    cut = F.struct(
-        (F.col("start") + low - begin).alias("start"),
-        (high - low).alias("length"),
-        sequence,
-        (low - sequence * length).alias("offset"),
-    )
-    parts = stream.withColumn("sequence_id", F.explode(spanned))
-    return parts.groupBy("row").agg(F.collect_list(cut).alias("cuts"))
+    cut = {
+        "start": F.col("start") + low - begin,
+        "length": high - low,
+        "sequence_id": sequence,
+        "offset": low - sequence * length,
+    }
+    parts = _with_block(stream).withColumn("sequence_id", F.explode(spanned)).withColumns(cut)
+    rows = parts.repartition(buckets, "block").groupBy("block", "row")
+    return rows.agg(F.collect_list(F.struct(*cut))).toDF("cut_block", "cut_row", "cuts")

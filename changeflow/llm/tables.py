@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from changeflow.sources.scratch import materialize
+from changeflow.sources.layouts import read_by_key, write_in_place
+from changeflow.sources.scratch import materialize, scratch_path, session_settings
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -15,6 +16,8 @@ _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+# A task writes to this many buckets side by side, and sorts only the rows of further ones.
+_BUCKET_SETTINGS = _STORE_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -50,6 +53,14 @@ def store(df: DataFrame) -> DataFrame:
             conf.set(key, value)
 
 
+def store_in_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `store`, for rows that come in long runs of a `key`. A join on it will not move them."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession)
+    with session_settings(spark, _BUCKET_SETTINGS):
+        write_in_place(df, path, key, buckets)
+    return read_by_key(spark, path, df.schema.toNullable(), key, buckets)
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether a stored table, measured uncompressed, may be broadcast."""
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))))

@@ -53,6 +53,16 @@ def write_by_key(df: DataFrame, path: str, key: str, buckets: int) -> None:
         writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
 
 
+def write_in_place(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Like `write_by_key` without the shuffle: a task writes a file for each bucket it has rows of.
+
+    This suits keys that come in long runs. Small row groups keep the open files' buffers small.
+    """
+    writer = df.write.format("parquet").options(**{"path": path, "parquet.block.size": 1 << 20})
+    with _borrowed_name(df.sparkSession) as name:
+        writer.bucketBy(buckets, key).saveAsTable(name)
+
+
 def read_by_key(
     spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
 ) -> DataFrame:

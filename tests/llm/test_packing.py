@@ -18,6 +18,7 @@ from changeflow.llm.packing import DEFICIT_STEP, assemble_sequences, pack_docume
 from changeflow.llm.tokens import text_encoder
 from tests.llm.corpora import odd_texts, prose
 from tests.support.datasets import assert_rows
+from tests.support.metrics import Run
 
 END = 2
 FRAGMENTS = [
@@ -141,6 +142,30 @@ def test_many_small_sources_leave_a_large_one_its_share(
         assert max(misses) <= (bound if source == "large" else 7)
 
 
+def test_token_ids_are_neither_shuffled_nor_broadcast(documents, tokenizer_file, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    chance = random.Random(5)
+    docs = documents([(n, prose(chance, 20)) for n in range(3_000)]).coalesce(1)
+    run = Run(pack_documents(docs, tokenizer_file, END))
+    (scan,) = run.scans_of("ids:binary")
+    assert scan.rows == 3_000 and scan.files > 1 and not scan.is_moved
+    assert run.broadcast_rows < 100
+
+
+def test_blocks_and_buckets_never_change_the_pieces(table, tokenizer_file, configure, monkeypatch):
+    chance = random.Random(6)
+    rows = [(n, prose(chance, 10), "web") for n in range(200)]
+    rows += [(None, None, None), (None, "no id", "web"), (1, "", None), rows[7]] * 2
+    docs = table("doc_id bigint, text string, source string", rows).coalesce(1)
+    pieces = pack_documents(docs, tokenizer_file, END, 64)
+    assert_rows(pieces.where("start = 0").select("doc_id", "source"), [row[::2] for row in rows])
+
+    # One task now meets more buckets than it keeps files open.
+    monkeypatch.setattr("changeflow.llm.packing.BLOCK_BITS", 0)
+    configure({"spark.sql.shuffle.partitions": 90})
+    assert_rows(pack_documents(docs, tokenizer_file, END, 64), pieces)
+
+
 def test_a_source_without_a_weight_is_an_error(documents, tokenizer_file):
     with pytest.raises(SparkRuntimeException, match="books has no weight"):
         pack_documents(documents([(1, "a"), (2, "b")]), tokenizer_file, END, weights={"web": 1})
